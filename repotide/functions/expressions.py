@@ -1,0 +1,38 @@
+"""Helpers for writing columns as SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column for each ``name="SQL expression"``, ready for ``select`` or ``agg``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def literal(value: str | date | datetime) -> str:
+    """The SQL literal of a text, date or time. Times become zone-less UTC, like those in the tables."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{naive_utc(value).isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(values: Iterable[str]) -> str:
+    """Comma-separated literals, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(literal, values))
+
+
+def naive_utc(moment: datetime) -> datetime:
+    """The same instant in UTC without a zone. A time that has no zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def weighted_sum(weights: Mapping[str, float]) -> str:
+    """SQL that adds up ``weight * column`` in doubles, left to right."""
+    return " + ".join(f"{weight}D * {column}" for column, weight in weights.items())

@@ -1,0 +1,112 @@
+"""What topics say about each other and about repositories that resemble each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from repotide.functions.expressions import named
+from repotide.functions.topics import category, topic_set
+from repotide.operators.components import connected_components
+from repotide.operators.joins import skew_join
+from repotide.operators.lineage import checkpoint_and_count, save_step
+from repotide.operators.ordering import top_per_group
+
+# Two topics belong together only if they meet at least this many times as often as by chance.
+MIN_LIFT = 1.5
+
+SIMILAR_REPOS = 5
+MIN_TOPICS = 3
+MIN_SIMILARITY = 0.5
+
+# A topic set is represented by this many of its topics: all of a short one, a MinHash sample of a long one.
+_SKETCH_SIZE = 7
+
+
+def topic_communities(pairs: DataFrame) -> DataFrame:
+    """Group topics into themes: each joins the partner it is most strongly drawn to, and what connects is a theme.
+
+    The pull of a pair is its number of repositories times the log of its lift. Topics that go with everything, such as
+    a language's name, have no lift and so cannot glue themes together. A theme is named after its most used topic.
+    ``mapped_category`` is that of its most used topic in the category map; a theme without one is a candidate for a
+    new category.
+    """
+    both_ways = "stack(2, topic_a, repos_a, topic_b, topic_b, repos_b, topic_a) AS (topic, repos, partner)"
+    favourites, count = save_step(
+        pairs.where(f"lift >= {MIN_LIFT}")
+        .selectExpr(both_ways, "repos_both * ln(lift) AS pull")
+        .groupBy("topic", "repos")
+        .agg(*named(closest_topic="min_by(partner, struct(-pull, partner))"))
+    )
+    ties = favourites.selectExpr("explode(array(topic, closest_topic)) AS node", "closest_topic AS tie").distinct()
+    components = connected_components(ties, 2 * count).withColumnRenamed("node", "topic")
+    grouped, _ = save_step(favourites.join(components, "topic").select("*", category("array(topic)", default=None)))
+    themes = grouped.groupBy("component").agg(
+        *named(
+            theme="min_by(topic, struct(-repos, topic))",
+            theme_topics="count(*)",
+            mapped_category="min_by(category, struct(-repos, topic)) FILTER (WHERE category IS NOT NULL)",
+        )
+    )
+    return skew_join(grouped, themes, ["component"], at_most=count).select(
+        "theme", "topic", "repos", "closest_topic", "theme_topics", "mapped_category"
+    )
+
+
+def similar_repos(repos: DataFrame) -> DataFrame:
+    """For each repository, up to five others whose topics have a Jaccard ``similarity`` of at least a half.
+
+    Repositories with the same topics are handled as one set. Similarities are exact, and so is the choice of partners
+    among sets that fit the sketch; longer ones may miss a partner.
+    """
+    described, count = checkpoint_and_count(
+        repos.select("id", topic_set().alias("topics")).where(f"size(topics) >= {MIN_TOPICS}")
+    )
+    # One id more than wanted is kept of every set, since a repository may find itself among them.
+    sets, set_count = save_step(
+        top_per_group(described, ["topics"], ["id"], SIMILAR_REPOS + 1)
+        .groupBy("topics")
+        .agg(*named(set_id="min(id)", ids="collect_list(id)"))
+    )
+    candidates, candidate_count = checkpoint_and_count(_candidate_sets(sets, set_count))
+    others = sets.selectExpr("set_id AS other_id", "topics AS other_topics", "ids")
+    offers = (
+        skew_join(candidates, others, ["other_id"], at_most=candidate_count)
+        .join(sets.drop("ids"), "set_id")
+        .withColumn("shared", F.expr("size(array_intersect(topics, other_topics))"))
+        .withColumn("similarity", F.expr("shared / (size(topics) + size(other_topics) - shared)"))
+        .where(f"similarity >= {MIN_SIMILARITY}")
+        .selectExpr("set_id", "topics", "similarity", "explode(ids) AS similar_id")
+    )
+    best = (
+        top_per_group(offers, ["set_id"], [F.desc("similarity"), "similar_id"], SIMILAR_REPOS + 1)
+        .groupBy("set_id", "topics")
+        .agg(*named(best="sort_array(collect_list(struct(position, similar_id, similarity)))"))
+    )
+    partners = f"slice(filter(best, offer -> offer.similar_id != id), 1, {SIMILAR_REPOS})"
+    return (
+        skew_join(described, best, ["topics"], at_most=count)
+        .selectExpr("id", f"posexplode({partners}) AS (index, partner)")
+        .selectExpr("id", "index + 1 AS position", "partner.similar_id", "partner.similarity")
+    )
+
+
+def _candidate_sets(sets: DataFrame, count: int) -> DataFrame:
+    """Pair each topic set with itself and with the smallest sets that contain a large part of its sketch.
+
+    Of all sets that contain the same part, the smallest are the most similar. So a part that millions of sets have
+    still yields only a handful of candidates for each.
+    """
+    sketch = f"slice(sort_array(transform(topics, topic -> xxhash64(topic))), 1, {_SKETCH_SIZE})"
+    part = " ^ ".join(f"if(bit_get(mask, {bit}) = 1, sketch[{bit}], 0)" for bit in range(_SKETCH_SIZE))
+    # Sets that are half alike share at least half of each. Samples of such sets overlap a little less by chance.
+    least_part = f"if(size <= {_SKETCH_SIZE}, ceil(size * {MIN_SIMILARITY}), {int(_SKETCH_SIZE * MIN_SIMILARITY)})"
+    parts = (
+        sets.selectExpr("set_id", "size(topics) AS size", f"{sketch} AS sketch")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(sketch)) - 1)) AS mask")
+        .where(f"bit_count(mask) >= {least_part}")
+        .selectExpr("set_id", "size", f"{part} AS part")
+    )
+    smallest = top_per_group(parts, ["part"], ["size", "set_id"], SIMILAR_REPOS + 1)
+    met = skew_join(parts, smallest.selectExpr("part", "set_id AS other_id"), ["part"], at_most=count)
+    return met.select("set_id", "other_id").union(sets.select("set_id", "set_id")).distinct()
