@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from repotide.domain import PAGE_URL, RAW_FILE_URL
 from repotide.functions import text
-from repotide.functions.expressions import literal, literals, named
-from repotide.operators.ordering import top_per_group
+from repotide.functions.constants import constant
+from repotide.operators.ordering import first_per_group, top_per_group
 from repotide.plans.cleaning import current_contributors
 
 COMPARE_SLOTS = 4
@@ -26,10 +26,10 @@ _RELATIVE_IMAGES = (
 
 # Each field of the detail card, the column that it shows, and how.
 _CARD_FIELDS = (
-    ("url", "full_name", lambda name: F.expr(f"{literal(PAGE_URL)} || {name}")),
+    ("url", "full_name", lambda name: F.concat(F.lit(PAGE_URL), name)),
     ("description_text", "description", text.or_not_available),
     ("license_text", "license", text.or_not_available),
-    ("homepage", "homepage", lambda address: F.expr(f"nullif({address}, '')")),
+    ("homepage", "homepage", lambda address: F.nullif(address, F.lit(""))),
     ("topic_badges", "topics", text.badges),
     ("stars_text", "stars", text.with_thousands),
     ("forks_text", "forks", text.with_thousands),
@@ -37,16 +37,15 @@ _CARD_FIELDS = (
     ("momentum_text", "momentum_score", partial(text.with_decimals, places=3)),
     ("maintenance_text", "maintenance_score", partial(text.with_decimals, places=3)),
     ("stars_per_day_text", "stars_per_day", partial(text.with_decimals, places=2)),
-    ("archived_text", "is_archived", lambda flag: F.expr(f"if({flag}, 'Yes', 'No')")),
-    ("contributor_count", "contributor_count", F.expr),
-    ("release_count", "release_count", F.expr),
+    ("archived_text", "is_archived", lambda flag: F.when(flag, "Yes").otherwise("No")),
+    ("contributor_count", "contributor_count", lambda count: count),
+    ("release_count", "release_count", lambda count: count),
 )
 
 
 def lookup_by_name(repos: DataFrame, names: Sequence[str]) -> DataFrame:
     """The whole row for each exact full name that exists; of several with one name, the smallest id."""
-    found = repos.where(f"full_name IN ({literals(names)})" if names else "false")
-    return top_per_group(found, ["full_name"], ["id"], 1).drop("position")
+    return first_per_group(repos.where(F.col("full_name").isin(*names)), ["full_name"], ["id"])
 
 
 def compare_repos(repos: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -54,23 +53,23 @@ def compare_repos(repos: DataFrame, names: Sequence[str]) -> DataFrame:
     picked = list(names)[:COMPARE_SLOTS]
     return (
         lookup_by_name(repos, picked)
-        .selectExpr("*", f"posexplode(CAST(array({literals(picked)}) AS ARRAY<STRING>)) AS (index, pick)")
+        .select("*", F.posexplode(constant(picked, "array<string>")).alias("index", "pick"))
         .where("pick = full_name")
         .select(
-            *named(slot="index + 1"),
+            (F.col("index") + 1).alias("slot"),
             "id",
             "full_name",
-            text.or_not_available("category").alias("category"),
+            text.or_not_available(F.col("category")).alias("category"),
             "stars",
             "momentum_score",
-            text.teaser("description", SUMMARY_LENGTH).alias("summary"),
+            text.teaser(F.col("description"), SUMMARY_LENGTH).alias("summary"),
         )
     )
 
 
 def top_contributors(raw_contributors: DataFrame, repo_id: int | None = None) -> DataFrame:
     """The accounts with the most contributions in every repository, or in just the one asked for."""
-    log = raw_contributors if repo_id is None else raw_contributors.where(f"repo_id = {int(repo_id)}")
+    log = raw_contributors if repo_id is None else raw_contributors.where(F.col("repo_id") == repo_id)
     order = [F.desc_nulls_last("contributions"), "login"]
     leaders = top_per_group(current_contributors(log), ["repo_id"], order, LEADING_CONTRIBUTORS)
     return leaders.select("repo_id", "position", "login", "contributions")
@@ -78,26 +77,23 @@ def top_contributors(raw_contributors: DataFrame, repo_id: int | None = None) ->
 
 def repo_detail(repos: DataFrame, leaders: DataFrame) -> DataFrame:
     """Every repository's detail card: display texts, and the logins of its :func:`top_contributors`."""
-    logins = leaders.groupBy(*named(id="repo_id")).agg(
-        *named(top_logins="sort_array(collect_list(struct(position, login))).login")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "login")))
+    logins = leaders.groupBy(F.col("repo_id").alias("id")).agg(in_order.login.alias("top_logins"))
     available = set(repos.columns)
-    fields = [show(column).alias(field) for field, column, show in _CARD_FIELDS if column in available]
-    return repos.join(logins, "id", "left").select("id", *fields, *named(top_logins="coalesce(top_logins, array())"))
+    fields = [show(F.col(column)).alias(field) for field, column, show in _CARD_FIELDS if column in available]
+    top_logins = F.coalesce("top_logins", F.array()).alias("top_logins")
+    return repos.join(logins, "id", "left").select("id", *fields, top_logins)
 
 
 def rewrite_readme_links(repos: DataFrame) -> DataFrame:
     """Every README with its relative image links made absolute, and the number of ``links_rewritten``."""
-    original = "coalesce(readme_content, '')" if "readme_content" in repos.columns else "''"
-    readmes = repos.selectExpr(
-        "id", f"{original} AS original", f"{literal(RAW_FILE_URL)} || full_name || '/HEAD/' AS base"
-    )
-    rewritten = F.col("original")
+    original = F.coalesce("readme_content", F.lit("")) if "readme_content" in repos.columns else F.lit("")
+    base = F.concat(F.lit(RAW_FILE_URL), "full_name", F.lit("/HEAD/"))
+    rewritten = original
     for pattern in _RELATIVE_IMAGES:
-        rewritten = text.insert_into_matches(rewritten, pattern, F.col("base"))
+        rewritten = text.insert_into_matches(rewritten, pattern, base)
     # Each rewritten link adds exactly one base, so the growth in length counts them without a second search.
-    return readmes.withColumn("readme_content", rewritten).selectExpr(
-        "id",
-        "readme_content",
-        "int((octet_length(readme_content) - octet_length(original)) div octet_length(base)) AS links_rewritten",
+    links = (F.octet_length("rewritten") - F.octet_length(original)) / F.octet_length(base)
+    return repos.withColumn("rewritten", rewritten).select(
+        "id", F.col("rewritten").alias("readme_content"), links.cast("int").alias("links_rewritten")
     )

@@ -1,18 +1,19 @@
 """The dashboard's tables and chart data. Each view filters *scored* rows, so a choice never changes a score.
 
-A view shows those of its columns that the table has, which keeps it working on a table of an older layout.
+A view shows those of its columns that the table has, which keeps it working on a table of an older layout. Only ``id``,
+``full_name``, ``category`` and ``stars`` must be there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import CATEGORIES
-from repotide.functions.expressions import literals, named
-from repotide.operators.ordering import in_order, rank_by_each, top, top_per_group
+from repotide.functions.constants import constant
+from repotide.operators.ordering import highest_first, top, top_per_group, with_ranks
 
 # The age slider of the rising tab: its range and step in days, and where it starts.
 MIN_AGE_LIMIT = 7
@@ -28,21 +29,13 @@ _HEAD = ("id", "full_name", "category", "stars")
 _LIST_COLUMNS = (*_HEAD, "forks", "momentum_score", "maintenance_score", "days_since_push")
 _RISING_COLUMNS = (*_HEAD, "momentum_score", "repo_age_days", "stars_per_day", "days_since_push")
 _SCATTER_COLUMNS = (*_HEAD, "momentum_score", "stars_per_day")
-_LEADERBOARD_ORDERS = {
-    "position": "stars",
-    "momentum_position": "momentum_score",
-    "maintenance_position": "maintenance_score",
-}
-
-
-def _present(repos: DataFrame, columns: Iterable[str]) -> list[str]:
-    available = set(repos.columns)
-    return [name for name in columns if name in available]
+_SCORE_POSITIONS = {"momentum_score": "momentum_position", "maintenance_score": "maintenance_position"}
 
 
 def category_breakdown(repos: DataFrame) -> DataFrame:
     """Each category's size and share, with its place by size (``position``) and by name (``name_position``)."""
-    sizes = repos.where("category IS NOT NULL").groupBy("category").agg(*named(repos="count(*)"))
+    sizes = repos.where("category IS NOT NULL").groupBy("category").agg(F.count("*").alias("repos"))
+    # These windows see one row per category.
     return sizes.selectExpr(
         "*",
         "100 * repos / sum(repos) OVER () AS percent",
@@ -53,22 +46,17 @@ def category_breakdown(repos: DataFrame) -> DataFrame:
 
 def category_repos(repos: DataFrame, selection: Sequence[str]) -> DataFrame:
     """The repositories of the categories picked in the chart, most starred first. No pick means all of them."""
-    picked = repos.where(f"category IN ({literals(selection)})") if selection else repos
+    picked = repos.where(F.col("category").isin(*selection)) if selection else repos
     columns = _present(repos, _LIST_COLUMNS)
-    return in_order(picked.select(*columns), [F.desc("stars"), "id"], position="position").select("position", *columns)
+    return with_ranks(picked.select(*columns), {"position": _best("stars")}).select("position", *columns)
 
 
 def leaderboard(repos: DataFrame, ticked: Sequence[str] = CATEGORIES) -> DataFrame:
     """The repositories of the ticked categories with their place by stars and by each score. No tick means none."""
     columns = _present(repos, _LIST_COLUMNS)
-    highest_first = {
-        position: f"coalesce(-double({column}), double('inf'))"
-        for position, column in _LEADERBOARD_ORDERS.items()
-        if column in columns
-    }
-    listed = repos.where(f"category IN ({literals(ticked)})" if ticked else "false")
-    ranked = rank_by_each(listed, highest_first, key="id", keep=[name for name in columns if name != "id"])
-    return ranked.select(*_present(ranked, ["position", *columns, "momentum_position", "maintenance_position"]))
+    listed = repos.where(F.col("category").isin(*ticked)).select(*columns)
+    by_score = {_SCORE_POSITIONS[score]: _best(score) for score in _present(repos, _SCORE_POSITIONS)}
+    return with_ranks(listed, {"position": _best("stars"), **by_score}).select("position", *columns, *by_score)
 
 
 def rising_stars(repos: DataFrame, age_limit: int = DEFAULT_AGE_LIMIT) -> DataFrame:
@@ -76,7 +64,7 @@ def rising_stars(repos: DataFrame, age_limit: int = DEFAULT_AGE_LIMIT) -> DataFr
     if not MIN_AGE_LIMIT <= age_limit <= MAX_AGE_LIMIT:
         raise ValueError(f"The age limit must be from {MIN_AGE_LIMIT} to {MAX_AGE_LIMIT} days, not {age_limit}.")
     columns = _present(repos, _RISING_COLUMNS)
-    young = repos.where(f"{_age(repos)} <= {age_limit}").select(*columns)
+    young = repos.where(_age(repos) <= age_limit).select(*columns)
     return top(young, _by_momentum(repos), RISING_ROWS).select("position", *columns)
 
 
@@ -86,17 +74,20 @@ def momentum_scatter(repos: DataFrame, age_limits: Sequence[int] = AGE_LIMITS) -
     A repository can lead under some limit only if it leads among those of its own age band. Picking the leaders of
     each band first means that only those few rows are repeated for the wider limits.
     """
-    columns = _present(repos, _SCATTER_COLUMNS)
-    limits = f"array({', '.join(str(int(limit)) for limit in sorted(set(age_limits)))})"
-    banded = repos.where(f"{_age(repos)} <= {max(age_limits)}").selectExpr(
-        *columns, f"filter({limits}, age_limit -> {_age(repos)} <= age_limit)[0] AS band"
-    )
-    scored = banded.dropna(subset=_present(repos, ["momentum_score"]))
-    contenders = top_per_group(scored, ["band"], _by_momentum(repos), SCATTER_POINTS).selectExpr(
-        *columns, f"explode(filter({limits}, age_limit -> band <= age_limit)) AS age_limit"
+    limits = constant(sorted(set(age_limits)), "array<int>")
+
+    def limits_from(age: Column) -> Column:
+        return F.filter(limits, lambda limit: limit >= age)
+
+    columns, order = _present(repos, _SCATTER_COLUMNS), _by_momentum(repos)
+    banded = (
+        repos.where(_age(repos) <= F.array_max(limits))
+        .dropna(subset=_present(repos, ["momentum_score"]))
+        .select(*columns, F.array_min(limits_from(_age(repos))).alias("band"))
     )
-    points = top_per_group(contenders, ["age_limit"], _by_momentum(repos), SCATTER_POINTS)
-    return points.select("age_limit", "position", *columns)
+    contenders = top_per_group(banded, ["band"], order, SCATTER_POINTS)
+    contenders = contenders.select(*columns, F.explode(limits_from(F.col("band"))).alias("age_limit"))
+    return top_per_group(contenders, ["age_limit"], order, SCATTER_POINTS).select("age_limit", "position", *columns)
 
 
 def search_by_name(repos: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -104,21 +95,29 @@ def search_by_name(repos: DataFrame, terms: Sequence[str]) -> DataFrame:
 
     Case is ignored and every character is literal, so ``%``, ``_`` and ``.`` are no wildcards.
     """
-    asked = f"CAST(array({literals(dict.fromkeys(terms))}) AS ARRAY<STRING>)"
+    columns = ["id", "full_name", "stars"]
     matches = (
-        repos.selectExpr("id", "full_name", "stars", "lower(full_name) AS lower_name")
-        .selectExpr("*", f"explode({asked}) AS term")
-        .where("contains(lower_name, lower(term))")
-        .drop("lower_name")
+        repos.withColumn("lower_name", F.lower("full_name"))
+        .withColumn("term", F.explode(constant(sorted(set(terms)), "array<string>")))
+        .where(F.contains("lower_name", F.lower("term")))
+        .select("term", *columns)
     )
-    ranked = in_order(matches, [F.desc("stars"), "id"], within=["term"], position="position", few_groups=True)
-    return ranked.select("term", "position", "id", "full_name", "stars")
+    return with_ranks(matches, {"position": _best("stars")}, within=["term"]).select("term", "position", *columns)
+
+
+def _present(repos: DataFrame, columns: Iterable[str]) -> list[str]:
+    available = set(repos.columns)
+    return [name for name in columns if name in available]
+
+
+def _best(column: str) -> list[Column | str]:
+    return [highest_first(column), "id"]
 
 
-def _age(repos: DataFrame) -> str:
+def _age(repos: DataFrame) -> Column:
     """Without an age column, every repository passes the age filter."""
-    return "repo_age_days" if "repo_age_days" in repos.columns else "0"
+    return F.col("repo_age_days") if "repo_age_days" in repos.columns else F.lit(0)
 
 
-def _by_momentum(repos: DataFrame) -> list:
+def _by_momentum(repos: DataFrame) -> list[Column | str]:
     return [*map(F.desc, _present(repos, ["momentum_score"])), "id"]

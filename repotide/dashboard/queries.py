@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.dashboard import cards, lists
 from repotide.domain import AS_OF, CATEGORIES
+from repotide.operators.validation import with_declared_types
 from repotide.plans import cleaning, metrics, scoring
 from repotide.schemas import REPOS
 from repotide.sources.inputs import Inputs
@@ -27,18 +28,13 @@ EXAMPLE_NAMES = (
 )
 
 
-def _as_stored(scored: DataFrame) -> DataFrame:
-    """Those columns of the stored table that ``scored`` has, with their stored types."""
-    available = set(scored.columns)
-    return scored.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in REPOS.columns.items() if name in available))
-
-
 def _with_momentum(data: Inputs, as_of: datetime) -> DataFrame:
-    return _as_stored(scoring.with_momentum(metrics.with_activity(cleaning.categorised_repos(data.raw_repos), as_of)))
+    repos = metrics.with_activity(cleaning.categorised_repos(data.raw_repos), as_of)
+    return with_declared_types(scoring.with_momentum(repos), REPOS)
 
 
 def _with_both_scores(data: Inputs, as_of: datetime) -> DataFrame:
-    return _as_stored(scoring.scored_repos(data.raw_repos, data.raw_releases, as_of))
+    return with_declared_types(scoring.scored_repos(data.raw_repos, data.raw_releases, as_of), REPOS)
 
 
 def _whole_table(data: Inputs, as_of: datetime) -> DataFrame:

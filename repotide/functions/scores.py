@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from repotide.domain import NEVER_PUSHED_DAYS, PUSH_HORIZON_DAYS, RECENT_RELEASE_DAYS
-from repotide.functions.expressions import weighted_sum
 from repotide.functions.times import whole_days_since
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The value, moved into the range from ``low`` to ``high``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def language_key() -> Column:
+    """The language as repositories are grouped by it: in lower case, or ``unknown``."""
+    return F.coalesce(F.lower("language"), F.lit("unknown"))
+
+
 def age_days(as_of: datetime) -> Column:
     """Days since creation, but at least 1, so that it is safe to divide by."""
     return F.greatest(whole_days_since("created_at", as_of), F.lit(1))
@@ -25,24 +36,31 @@ def days_since_push(as_of: datetime) -> Column:
 
 def fork_to_star_ratio() -> Column:
     """Forks per star; 0 without stars."""
-    return F.expr("if(stars > 0, forks / stars, 0D)")
+    stars = F.col("stars")
+    return F.when(stars > 0, F.col("forks") / stars).otherwise(0.0)
 
 
 def push_recency() -> Column:
     """1 for a push today, falling in a straight line to 0 at the push horizon."""
-    return F.expr(f"1 - least(greatest(days_since_push, 0), {PUSH_HORIZON_DAYS}) / {PUSH_HORIZON_DAYS}")
+    return 1 - clamp("days_since_push", 0, PUSH_HORIZON_DAYS) / PUSH_HORIZON_DAYS
 
 
 def recent_release() -> Column:
     """1 if the latest release is recent or dated in the future, else 0."""
-    return F.expr(f"if(days_since_release < {RECENT_RELEASE_DAYS}, 1D, 0D)")
+    return F.when(F.col("days_since_release") < RECENT_RELEASE_DAYS, 1.0).otherwise(0.0)
 
 
 def issue_health() -> Column:
     """1 without open issues, 0 with as many open issues as stars, and a neutral 0.5 without stars."""
-    return F.expr("if(stars > 0, 1 - least(greatest(open_issues / stars, 0D), 1D), 0.5D)")
+    stars = F.col("stars")
+    return F.when(stars > 0, 1 - clamp(F.col("open_issues") / stars, 0.0, 1.0)).otherwise(0.5)
+
+
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of ``weight * column`` in doubles, left to right."""
+    return reduce(operator.add, (F.col(column) * float(weight) for column, weight in weights.items()))
 
 
 def score(weights: Mapping[str, float]) -> Column:
     """The weighted sum of the term columns to four decimals, halves to even."""
-    return F.expr(f"rint(({weighted_sum(weights)}) * 10000) / 10000")
+    return F.rint(weighted_sum(weights) * 10_000) / 10_000

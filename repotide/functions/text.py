@@ -5,53 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal
 
-_BASE64 = literal(r"\A[A-Za-z0-9+/]*+={0,2}\z")
-
-
-def without_white_space(text: str) -> Column:
+def without_white_space(text: Column) -> Column:
     """The text without its spaces, tabs and line breaks."""
-    return F.expr(rf"replace(replace(replace(replace({text}, '\n'), '\r'), '\t'), ' ')")
+    for blank in "\n\r\t ":
+        text = F.replace(text, F.lit(blank))
+    return text
 
 
-def is_base64(text: str) -> Column:
+def is_base64(text: Column) -> Column:
     """Whether the text is standard, fully padded base64. Spark's decoder would also accept cut-off input."""
-    return F.expr(f"coalesce(octet_length({text}) % 4 = 0 AND {text} RLIKE {_BASE64}, false)")
+    return text.isNotNull() & (F.octet_length(text) % 4 == 0) & text.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
 
 
-def decode_base64(text: str) -> Column:
+def decode_base64(text: Column) -> Column:
     """Decode base64 as UTF-8, with one replacement character for each invalid byte sequence."""
-    return F.expr(f"make_valid_utf8(string(unbase64({text})))")
+    return F.make_valid_utf8(F.unbase64(text).cast("string"))
 
 
-def insert_into_matches(text: Column | str, pattern: str, insertion: Column) -> Column:
+def insert_into_matches(text: Column, pattern: str, insertion: Column) -> Column:
     """Insert a text, taken literally, between the groups ``head`` and ``tail`` of every match of the pattern."""
     escaped = F.regexp_replace(insertion, r"[\\$]", r"\\$0")
-    return F.regexp_replace(text, F.lit(pattern), F.concat(F.lit("${head}"), escaped, F.lit("${tail}")))
+    return F.regexp_replace(text, pattern, F.concat(F.lit("${head}"), escaped, F.lit("${tail}")))
 
 
-def or_not_available(text: str) -> Column:
+def or_not_available(text: Column) -> Column:
     """The text, or ``N/A`` if it is null or empty."""
-    return F.expr(f"if({text} != '', {text}, 'N/A')")
+    return F.when(text != "", text).otherwise("N/A")
 
 
-def teaser(text: str, length: int) -> Column:
+def teaser(text: Column, length: int) -> Column:
     """The text for a card: cut to ``length`` with an ellipsis if longer, ``N/A`` if empty."""
-    return or_not_available(f"if(length({text}) > {length}, left({text}, {length}) || '…', {text})")
+    shortened = F.concat(F.substring(text, 1, length), F.lit("…"))
+    return F.when(F.length(text) > length, shortened).otherwise(or_not_available(text))
 
 
-def badges(words: str) -> Column:
+def badges(words: Column) -> Column:
     """The non-null words in backticks, joined by spaces; null if there are none."""
-    return F.expr(f"nullif(array_join(transform({words}, word -> '`' || word || '`'), ' '), '')")
+    tick = F.lit("`")
+    return F.nullif(F.array_join(F.transform(words, lambda word: F.concat(tick, word, tick)), " "), F.lit(""))
 
 
-def with_thousands(number: str) -> Column:
+def with_thousands(number: Column) -> Column:
     """A whole number with commas between thousands."""
-    return F.expr(f"format_number({number}, 0)")
+    return F.format_number(number, 0)
 
 
-def with_decimals(number: str, places: int) -> Column:
+def with_decimals(number: Column, places: int) -> Column:
     """A 32-bit float with a fixed number of decimals, its exact value rounded half to even."""
     scale = 10**places
-    return F.expr(f"string(CAST(rint(double({number}) * {scale}) / {scale} AS DECIMAL(30, {places})))")
+    return (F.rint(number.cast("double") * scale) / scale).cast(f"decimal(30, {places})").cast("string")

@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal
+MICROS_PER_DAY = 86_400_000_000
 
-_LOCAL_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
 _UTC_OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
-_ISO_TIME = literal(rf"\A({_LOCAL_TIME})(?:Z|({_UTC_OFFSET}))?\z")
+_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(Z|{_UTC_OFFSET})?)?\z"
+
+
+def naive_utc(moment: datetime) -> datetime:
+    """The same instant in UTC without a zone. A time that has no zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def utc_date(moment: datetime) -> date:
+    """The calendar day of an instant in UTC."""
+    return naive_utc(moment).date()
+
+
+def time_literal(moment: datetime) -> Column:
+    """An instant as a constant that compares with the tables' timestamps."""
+    return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def whole_days_since(column: str, as_of: datetime) -> Column:
     """Whole 24-hour periods from the column to ``as_of``, cut toward zero and negative for later times."""
-    return F.expr(f"extract(DAY FROM {literal(as_of)} - {column})")
+    return F.extract(F.lit("DAY"), time_literal(as_of) - F.col(column))
 
 
-def exact_days_between(start: str, end: str) -> Column:
-    """The time between two timestamps in days of 24 hours, with fractions."""
-    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(20, 6))) / 86400")
+def micros_between(start: Column, end: Column) -> Column:
+    """The exact time between two timestamps in microseconds."""
+    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
-def parse_iso_time(text: str) -> Column:
+def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 time such as ``2025-06-30T14:00:00+02:00`` as UTC; anything unreadable gives null."""
-    local = f"try_cast(regexp_extract({text}, {_ISO_TIME}, 1) AS TIMESTAMP_NTZ)"
-    zone = f"concat('UTC', regexp_extract({text}, {_ISO_TIME}, 2))"
-    return F.expr(f"if(endswith({text}, 'Z'), {local}, convert_timezone({zone}, 'UTC', {local}))")
+    zone = F.regexp_extract(text, _ISO_TIME, 1)
+    local = F.left(text, F.length(text) - F.length(zone)).try_cast("timestamp_ntz")
+    shifted = F.convert_timezone(F.when(zone != "", zone).otherwise("Z"), F.lit("Z"), local)
+    # Nearly all times come as whole seconds in UTC, and those need no conversion.
+    is_utc = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+    return F.when(is_utc, text.try_cast("timestamp_ntz")).when(text.rlike(_ISO_TIME), shifted)

@@ -1,4 +1,4 @@
-"""Expressions over a repository's list of topics."""
+"""Expressions over a repository's ``topics`` list."""
 
 from __future__ import annotations
 
@@ -6,33 +6,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from repotide.domain import CATEGORY_TOPICS, OTHER_CATEGORY
-from repotide.functions.expressions import literal, literals
+from repotide.functions.constants import constant
 
 _LABELS = {topic: label for label, topics in CATEGORY_TOPICS.items() for topic in topics}
-_LABEL_MAP = f"map_from_arrays(array({literals(_LABELS)}), array({literals(_LABELS.values())}))"
 
 
-def _first_known(topics: str) -> str:
-    return f"get(filter({topics}, topic -> topic IN ({literals(_LABELS)})), 0)"
+def category_of(topic: Column) -> Column:
+    """The category that a single topic leads to; null if there is none."""
+    return F.try_element_at(constant(_LABELS, "map<string, string>"), topic)
 
 
-def matched_topic(topics: str = "topics") -> Column:
+def matched_topic() -> Column:
     """The first topic, in the owner's order, that belongs to a category. Case and white space matter."""
-    return F.expr(f"{_first_known(topics)} AS matched_topic")
+    return F.get(F.filter("topics", lambda topic: topic.isin(*_LABELS)), 0)
 
 
-def category(topics: str = "topics", default: str | None = OTHER_CATEGORY) -> Column:
-    """The category of :func:`matched_topic`, or the ``default`` if there is none."""
-    return F.coalesce(F.expr(f"{_LABEL_MAP}[{_first_known(topics)}]"), F.lit(default)).alias("category")
+def category(matched: Column | None = None) -> Column:
+    """The category of the :func:`matched_topic`, or the catch-all category if there is none."""
+    return F.coalesce(category_of(matched_topic() if matched is None else matched), F.lit(OTHER_CATEGORY))
 
 
-def topic_set(topics: str = "topics") -> Column:
+def topic_set() -> Column:
     """The distinct non-null topics exactly as written, sorted."""
-    return F.expr(f"sort_array(array_distinct(array_compact({topics})))")
+    return F.sort_array(F.array_distinct(F.array_compact("topics")))
 
 
-def tag_set(topics: str = "topics") -> Column:
+def tag_set() -> Column:
     """The distinct topics after trimming and lower-casing, without blank ones, sorted."""
-    return F.expr(
-        f"sort_array(array_distinct(filter(transform({topics}, topic -> lower(trim(topic))), tag -> tag != '')))"
-    )
+    tags = F.transform("topics", lambda topic: F.lower(F.trim(topic)))
+    return F.sort_array(F.array_distinct(F.filter(tags, lambda tag: tag != "")))

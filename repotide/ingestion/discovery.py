@@ -8,13 +8,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide import domain
-from repotide.functions.expressions import literal, literals, naive_utc
 from repotide.functions.scores import age_days
-from repotide.operators.ordering import top, top_per_group
+from repotide.functions.times import utc_date
+from repotide.operators.lineage import checkpoint
+from repotide.operators.ordering import first_per_group, top, top_per_group
+
+# All that the choice depends on.
+POOL_COLUMNS = ("id", "language", "topics", "stars", "created_at")
 
 
 @dataclass(frozen=True)
@@ -33,36 +37,37 @@ class Search:
             raise ValueError("A search needs at least one topic and must keep at least one repository per topic.")
 
 
-def _most_starred(pool: DataFrame, search: Search, per_topic: int) -> DataFrame:
-    """The leading matches of each seed topic; ``seed_order`` is the topic's place in the search."""
-    seeds = f"array({literals(search.topics)})"
-    matches = pool.where(f"lower(language) = lower({literal(search.language)})").selectExpr(
-        *(name for name in pool.columns if name != "stars"),
-        "coalesce(stars, 0) AS stars",
-        f"explode(array_intersect({seeds}, topics)) AS topic",
-    )
-    leaders = top_per_group(matches, ["topic"], [F.desc("stars"), "id"], per_topic)
-    return leaders.withColumn("seed_order", F.expr(f"array_position({seeds}, topic)"))
+def _matching(pool: DataFrame, search: Search) -> DataFrame:
+    """The repositories of the language, in any case, that have a seed topic exactly as written."""
+    has_seed = F.arrays_overlap("topics", F.lit(list(search.topics)))
+    return pool.where((F.lower("language") == F.lower(F.lit(search.language))) & has_seed)
 
 
-def _with_is_first(leaders: DataFrame) -> DataFrame:
-    return leaders.withColumn("is_first", F.expr("seed_order = min(seed_order) OVER (PARTITION BY id)"))
+def _most_starred(pool: DataFrame, search: Search, per_topic: int) -> DataFrame:
+    """The leading matches of each seed topic, with the topic's ``seed_order`` and whether it ``is_first`` for them."""
+    seeds = F.lit(list(search.topics))
+    matches = _matching(pool, search).fillna({"stars": 0})
+    matches = matches.withColumn("topic", F.explode(F.array_intersect(seeds, "topics")))
+    return (
+        top_per_group(matches, ["topic"], [F.desc("stars"), "id"], per_topic)
+        .withColumn("seed_order", F.array_position(seeds, F.col("topic")))
+        .withColumn("is_first", F.col("seed_order") == F.min("seed_order").over(Window.partitionBy("id")))
+    )
 
 
 def top_repos(pool: DataFrame, search: Search) -> DataFrame:
     """The most starred repositories of each topic. ``is_first`` marks the earliest topic that keeps each of them."""
-    return _with_is_first(_most_starred(pool, search, search.per_topic))
+    return _most_starred(pool, search, search.per_topic)
 
 
 def rising_repos(pool: DataFrame, search: Search, as_of: datetime) -> DataFrame:
     """The young repositories with the most stars per day, their ``proxy_score``, each under its earliest topic."""
-    last_day_too_old = naive_utc(as_of).date() - timedelta(days=search.rising_lookback_days)
-    young = pool.where(f"date(created_at) > {literal(last_day_too_old)}")
+    young = pool.where(F.to_date("created_at") > utc_date(as_of) - timedelta(days=search.rising_lookback_days))
     candidates = (
-        _with_is_first(_most_starred(young, search, search.rising_per_topic))
+        _most_starred(young, search, search.rising_per_topic)
         .where("is_first")
         .withColumn("age_days", age_days(as_of))
-        .withColumn("proxy_score", F.expr("stars / age_days"))
+        .withColumn("proxy_score", F.col("stars") / F.col("age_days"))
     )
     return top(candidates, [F.desc("proxy_score"), "seed_order", F.desc("stars"), "id"], search.rising_total)
 
@@ -70,14 +75,10 @@ def rising_repos(pool: DataFrame, search: Search, as_of: datetime) -> DataFrame:
 def select_batch(pool: DataFrame, search: Search, as_of: datetime) -> DataFrame:
     """The pool rows that one run ingests, with the pass (``source``) and the ``topic`` that chose each.
 
-    The rising list is cut to size first, and then gives way to the top list where they overlap. The pool is read
-    twice, so checkpoint it if it is costly to compute.
+    The rising list is cut to size first, and then gives way to the top list where they overlap. Both passes read one
+    checkpoint of the matching rows, so give the pool little more than the :data:`POOL_COLUMNS`.
     """
-    established = top_repos(pool, search).where("is_first").selectExpr(*pool.columns, "'top' AS source", "topic")
-    rising = rising_repos(pool, search, as_of).selectExpr(*pool.columns, "'rising' AS source", "topic")
-    return (
-        established.union(rising)
-        .withColumn("passes", F.expr("count(*) OVER (PARTITION BY id)"))
-        .where("source = 'top' OR passes = 1")
-        .drop("passes")
-    )
+    matches = checkpoint(_matching(pool, search))
+    established = top_repos(matches, search).where("is_first").selectExpr(*pool.columns, "'top' AS source", "topic")
+    rising = rising_repos(matches, search, as_of).selectExpr(*pool.columns, "'rising' AS source", "topic")
+    return first_per_group(established.union(rising), ["id"], [F.col("source") != "top"])

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repotide.domain import AS_OF, SEED_LANGUAGE, TOP_PER_TOPIC
-from repotide.functions.expressions import named
 from repotide.ingestion import discovery, readmes, search_pages
 from repotide.ingestion.discovery import Search
-from repotide.operators.lineage import checkpoint
+from repotide.operators.lineage import checkpoint_and_measure
 from repotide.plans.cleaning import current_repos
 from repotide.schemas import QUARANTINE
 from repotide.sources.inputs import Inputs
@@ -29,14 +29,15 @@ def parse_search_pages(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def search_page_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the responses and results that cannot be ingested, and list them with their reasons."""
-    store = Store.at(spark, store_dir)
-    search_pages.parse_and_quarantine(Inputs(spark, data_dir).search_pages, store)
-    return store.table(QUARANTINE).read().drop("raw_text")
+    quarantine = Store.at(spark, store_dir).table(QUARANTINE)
+    quarantine.upsert(search_pages.rejects(search_pages.page_entries(Inputs(spark, data_dir).search_pages)))
+    return quarantine.read().drop("raw_text")
 
 
 def decode_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every landed README response; empty where the download or the decoding failed."""
-    return readmes.decoded(search_pages.distinct_responses(Inputs(spark, data_dir).readme_payloads))
+    texts = readmes.decoded(search_pages.distinct_responses(Inputs(spark, data_dir).readme_payloads))
+    return texts.select("response_id", "repo_id", "fetched_at", "outcome", "readme_content")
 
 
 def topic_top_repos(
@@ -65,7 +66,7 @@ def select_ingest_batch(
 ) -> DataFrame:
     """The landed repositories that an ingest run would take, and why."""
     landed = search_pages.newest_results(search_pages.page_entries(Inputs(spark, data_dir).search_pages))
-    pool = checkpoint(landed.select("id", "full_name", "language", "stars", "topics", "created_at", "response_id"))
+    pool = landed.select(*discovery.POOL_COLUMNS, "full_name", "response_id")
     batch = discovery.select_batch(pool, Search(language, per_topic=per_topic), as_of)
     return batch.select("id", "source", "topic", "full_name", "stars", "response_id")
 
@@ -74,11 +75,13 @@ def attach_readmes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """The README of every landed repository, from the cache or from a download. The split is logged."""
     data = Inputs(spark, data_dir)
     landed = search_pages.results(search_pages.page_entries(data.search_pages)).select("id").distinct()
-    attached = readmes.attach_readmes(landed, current_repos(data.raw_repos), data.readme_payloads, as_of)
-    split = Observation()
-    counts = named(cached="count_if(source = 'cache')", to_download="count_if(source != 'cache')")
-    attached = checkpoint(attached.observe(split, *counts))
-    log.info("READMEs: %(cached)d cached, %(to_download)d needed a download", split.get)
+    is_cached = F.col("source") == "cache"
+    attached, split = checkpoint_and_measure(
+        readmes.attach_readmes(landed, data.raw_repos, data.readme_payloads, as_of),
+        cached=F.count_if(is_cached),
+        to_download=F.count_if(~is_cached),
+    )
+    log.info("READMEs: %(cached)d cached, %(to_download)d needed a download", split)
     return attached
 
 
@@ -86,7 +89,7 @@ def readme_download_queue(spark: SparkSession, data_dir: str, as_of: datetime =
     """The landed repositories whose README the crawler should ask for next, and why."""
     data = Inputs(spark, data_dir)
     landed = search_pages.newest_results(search_pages.page_entries(data.search_pages))
-    return readmes.download_queue(landed, current_repos(data.raw_repos), data.readme_payloads, as_of)
+    return readmes.download_queue(landed, data.raw_repos, data.readme_payloads, as_of)
 
 
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,69 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import README_CACHE_HOURS, README_LENGTH
-from repotide.functions.expressions import literal
 from repotide.functions.text import decode_base64, is_base64, without_white_space
+from repotide.functions.times import time_literal
 from repotide.operators.latest import latest
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
-    """Each response's ``outcome`` and ``readme_content``: the text as it is stored, or ``''`` after any failure."""
-    outcome = (
-        F.when(F.expr("status != 200"), "http_error").when(is_base64("content"), "ok").otherwise("bad_content")
-    )
-    text = F.substring(decode_base64("content"), 1, README_LENGTH)
+    """Replace each response's ``content`` by its ``outcome`` and ``readme_content``, which is ``''`` after a failure."""
+    content = F.col("content")
+    outcome = F.when(F.col("status") != 200, "http_error").when(is_base64(content), "ok").otherwise("bad_content")
+    text = F.substring(decode_base64(content), 1, README_LENGTH)
     return (
-        payloads.withColumn("content", without_white_space("content"))
+        payloads.withColumn("content", without_white_space(content))
         .withColumn("outcome", outcome)
-        .withColumn("readme_content", F.when(F.expr("outcome = 'ok'"), text).otherwise(""))
-        .select("response_id", "repo_id", "fetched_at", "outcome", "readme_content")
+        .withColumn("readme_content", F.when(F.col("outcome") == "ok", text).otherwise(""))
+        .drop("content")
     )
 
 
-def fresh_readmes(stored: DataFrame, as_of: datetime) -> DataFrame:
-    """The stored READMEs that are recent enough to spare a download.
+def last_downloads(payloads: DataFrame) -> DataFrame:
+    """The last response for each repository ``id``, successful or not. Only that one is decoded."""
+    return decoded(latest(payloads, ["repo_id"], ["fetched_at", "response_id"])).withColumnRenamed("repo_id", "id")
+
+
+def fresh_readmes(raw_repos: DataFrame, as_of: datetime) -> DataFrame:
+    """The README of each repository's latest fetch, where that is recent enough to spare a download.
 
     The empty text of a failed download counts too. Age is that of the stored row, which every ingest renews, so a
     repository that is ingested more often than the cache lasts keeps its first README.
     """
-    oldest = literal(as_of - timedelta(hours=README_CACHE_HOURS))
-    return stored.where(f"readme_content IS NOT NULL AND fetched_at >= {oldest}").select("id", "readme_content")
+    # If a repository has any recent fetch, its latest is among them, so the older ones need not even be read.
+    recent = raw_repos.where(F.col("fetched_at") >= time_literal(as_of - timedelta(hours=README_CACHE_HOURS)))
+    return latest(recent, ["id"]).where("readme_content IS NOT NULL").select("id", "readme_content")
 
 
-def attach_readmes(repos: DataFrame, stored: DataFrame, payloads: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``readme_content`` and its ``source``: the cache if fresh, else the last download, else nothing.
-
-    ``repos`` and ``stored`` have one row per id. Only the last response of a repository is decoded.
-    """
-    cached = fresh_readmes(stored, as_of).selectExpr("id", "readme_content AS cached")
-    downloaded = decoded(latest(payloads, ["repo_id"], ["fetched_at", "response_id"]))
+def attach_readmes(repos: DataFrame, raw_repos: DataFrame, payloads: DataFrame, as_of: datetime) -> DataFrame:
+    """Add ``readme_content`` and its ``source``: the cache if fresh, else the last download, else nothing."""
+    cached = fresh_readmes(raw_repos, as_of).withColumnRenamed("readme_content", "cached")
+    downloaded = last_downloads(payloads).selectExpr("id", "readme_content AS downloaded")
+    source = F.when(F.isnotnull("cached"), "cache").when(F.isnotnull("downloaded"), "fetched").otherwise("missing")
     return (
         repos.join(cached, "id", "left")
-        .join(downloaded.selectExpr("repo_id AS id", "readme_content AS downloaded"), "id", "left")
-        .selectExpr(
-            *repos.columns,
-            """CASE WHEN cached IS NOT NULL THEN 'cache' WHEN downloaded IS NOT NULL THEN 'fetched'
-               ELSE 'missing' END AS source""",
-            "coalesce(cached, downloaded, '') AS readme_content",
-        )
+        .join(downloaded, "id", "left")
+        .withColumns({"source": source, "readme_content": F.coalesce("cached", "downloaded", F.lit(""))})
+        .drop("cached", "downloaded")
     )
 
 
-def download_queue(repos: DataFrame, stored: DataFrame, payloads: DataFrame, as_of: datetime) -> DataFrame:
+def download_queue(repos: DataFrame, raw_repos: DataFrame, payloads: DataFrame, as_of: datetime) -> DataFrame:
     """The repositories without a fresh README whose download was never tried or is worth another try.
 
     A 404 means that there is no README, so it is not retried.
     """
-    last_tries = latest(payloads, ["repo_id"], ["fetched_at", "response_id"])
-    last_tries = last_tries.withColumn("content", without_white_space("content"))
-    last_tries = last_tries.withColumn("is_readable", is_base64("content")).selectExpr(
-        "repo_id AS id", "status AS last_status", "fetched_at AS last_tried_at", "is_readable"
+    tries = last_downloads(payloads).selectExpr(
+        "id", "outcome AS reason", "status AS last_status", "fetched_at AS last_tried_at"
     )
-    reason = """CASE WHEN last_status IS NULL THEN 'never_tried' WHEN last_status NOT IN (200, 404) THEN 'http_error'
-                WHEN last_status = 200 AND NOT is_readable THEN 'bad_content' END AS reason"""
     return (
-        repos.join(fresh_readmes(stored, as_of), "id", "left_anti")
-        .join(last_tries, "id", "left")
-        .selectExpr("id", "full_name", "stars", reason, "last_status", "last_tried_at")
-        .where("reason IS NOT NULL")
+        repos.select("id", "full_name", "stars")
+        .join(fresh_readmes(raw_repos, as_of), "id", "left_anti")
+        .join(tries, "id", "left")
+        .fillna({"reason": "never_tried"})
+        .where("reason != 'ok' AND last_status IS DISTINCT FROM 404")
     )

@@ -6,116 +6,111 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import DESCRIPTION_LENGTH
-from repotide.functions.expressions import named
 from repotide.functions.times import parse_iso_time
 from repotide.operators.latest import latest
 from repotide.operators.lineage import checkpoint
-from repotide.schemas import QUARANTINE
+from repotide.schemas import QUARANTINE, RAW_REPOS
 from repotide.sources.store import Store
 
 # Of several results for one repository, the greatest by these columns is the newest.
 RESULT_ORDER = ("fetched_at", "response_id", "item_pos")
+RESULT_COLUMNS = ("response_id", "item_pos", *(name for name in RAW_REPOS.names if name != "readme_content"))
 
 # Every value is read as text and cast later, so that one of the wrong type costs that value and not its page.
-_ITEM = """struct<
+_ITEM_SCHEMA = """struct<
     id string, full_name string, name string, description string, language string, homepage string,
     default_branch string, stargazers_count string, forks_count string, open_issues_count string,
     watchers_count string, size string, created_at string, updated_at string, pushed_at string, fork string,
     archived string, topics array<string>, owner struct<login string>, license struct<spdx_id string>>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-_PAGE_FAULT = """CASE
-    WHEN status != 200 THEN 'http_error'
-    WHEN parsed.damage IS NULL AND size(parsed.documents) = 2 AND parsed.documents[0] IS NOT NULL
-         AND parsed.documents[1].is_marker = 'true' THEN NULL
-    ELSE 'bad_json' END"""
-_ITEM_FAULT = """CASE
-    WHEN try_cast(item.id AS BIGINT) IS NULL THEN 'no_id'
-    WHEN item.full_name IS NULL THEN 'no_full_name' END"""
+# How the columns of a raw repository follow from a result, apart from its description and times.
+_ITEM_COLUMNS = {
+    "id": "try_cast(item.id AS BIGINT)",
+    "full_name": "item.full_name",
+    "owner": "item.owner.login",
+    "name": "item.name",
+    "language": "item.language",
+    "stars": "coalesce(try_cast(item.stargazers_count AS INT), 0)",
+    "forks": "coalesce(try_cast(item.forks_count AS INT), 0)",
+    "open_issues": "coalesce(try_cast(item.open_issues_count AS INT), 0)",
+    "watchers": "coalesce(try_cast(item.watchers_count AS INT), 0)",
+    "size_kb": "coalesce(try_cast(item.size AS INT), 0)",
+    "topics": "coalesce(item.topics, array())",
+    "license": "item.license.spdx_id",
+    "homepage": "item.homepage",
+    "default_branch": "item.default_branch",
+    "is_fork": "coalesce(try_cast(item.fork AS BOOLEAN), false)",
+    "is_archived": "coalesce(try_cast(item.archived AS BOOLEAN), false)",
+}
 
 
-def _parse_body() -> Column:
-    """Parse the body as the first of two documents in a list.
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Landed responses without their redelivered copies."""
+    return latest(responses, ["response_id"])
+
+
+def _with_items(pages: DataFrame) -> DataFrame:
+    """Add each page's ``items``, or its ``page_fault`` if it cannot be read.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. With a closing marker behind the body,
-    the parser arrives at the marker only if the body is exactly one well-formed value.
+    ``from_json`` stops at the end of the first value and ignores what follows. The body is therefore parsed as the
+    first of two documents in a list: the parser arrives at the second only if the body is one well-formed value.
     """
     framed = F.concat(F.lit('{"documents":['), "body", F.lit(',{"is_marker":"true"}]}'))
-    schema = f"documents array<struct<items array<{_ITEM}>, is_marker string>>, damage string"
-    return F.from_json(framed, schema, _STRICT_JSON)
+    schema = f"documents array<struct<items array<{_ITEM_SCHEMA}>, is_marker string>>, damage string"
+    succeeded = F.col("status") == 200
+    is_one_object = F.expr(
+        """parsed.damage IS NULL AND size(parsed.documents) = 2
+           AND parsed.documents[0] IS NOT NULL AND parsed.documents[1].is_marker = 'true'"""
+    )
+    return pages.withColumn("parsed", F.when(succeeded, F.from_json(framed, schema, _STRICT_JSON))).withColumns(
+        {
+            "page_fault": F.when(~succeeded, "http_error").when(is_one_object, None).otherwise("bad_json"),
+            "items": F.get("parsed.documents", 0)["items"],
+        }
+    )
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Landed responses without their redelivered copies."""
-    return responses.dropDuplicates(["response_id"])
+def _item_fault(item: Column) -> Column:
+    return F.when(item.id.try_cast("bigint").isNull(), "no_id").when(item.full_name.isNull(), "no_full_name")
 
 
 def page_entries(pages: DataFrame) -> DataFrame:
     """One row per result on a readable page, and one with ``item_pos`` 0 per unreadable page.
 
     An entry that cannot be ingested has a ``reason`` and its ``raw_text``: the page's body or the result's JSON.
-    :func:`results` and :func:`rejects` split the entries into the two kinds.
+    :func:`results` and :func:`rejects` split the entries into the two kinds. This works on a stream as well.
     """
     response = [name for name in pages.columns if name != "body"]
-    parsed = pages.withColumn("parsed", F.when(F.expr("status = 200"), _parse_body()))
-    checked = parsed.selectExpr("*", f"{_PAGE_FAULT} AS page_fault", "get(parsed.documents, 0).items AS items")
-    entries = checked.selectExpr(
-        *response,
-        "page_fault",
-        "if(page_fault IS NULL, items, array(NULL)) AS items",
-        f"""CASE WHEN page_fault IS NOT NULL THEN array(body)
-                 WHEN exists(items, item -> {_ITEM_FAULT} IS NOT NULL) THEN from_json(body, 'items array<string>').items
-            END AS texts""",
-    ).selectExpr("*", "posexplode_outer(items) AS (index, item)")
-    return (
-        entries.where("index IS NOT NULL")
-        .withColumn("reason", F.expr(f"coalesce(page_fault, {_ITEM_FAULT})"))
-        .selectExpr(
+    is_faulty, item = F.isnotnull("page_fault"), F.col("item")
+    has_faulty_item = F.exists("items", lambda entry: _item_fault(entry).isNotNull())
+    item_texts = F.from_json("body", "items array<string>")["items"]
+    entries = (
+        _with_items(pages)
+        .select(
             *response,
-            "if(page_fault IS NULL, index + 1, 0) AS item_pos",
-            "item",
-            "reason",
-            "if(reason IS NULL, NULL, get(texts, index)) AS raw_text",
+            "page_fault",
+            F.when(is_faulty, F.array(F.lit(None))).otherwise(F.col("items")).alias("items"),
+            F.when(is_faulty, F.array("body")).when(has_faulty_item, item_texts).alias("texts"),
         )
+        .select("*", F.posexplode_outer("items").alias("index", "item"))
+        .where("index IS NOT NULL")
+        .withColumn("reason", F.coalesce("page_fault", _item_fault(item)))
     )
+    return entries.withColumns(
+        {
+            "item_pos": F.when(is_faulty, 0).otherwise(F.col("index") + 1),
+            "raw_text": F.when(F.isnotnull("reason"), F.get("texts", "index")),
+            "description": F.substring(F.coalesce(item.description, F.lit("")), 1, DESCRIPTION_LENGTH),
+            **{name: parse_iso_time(item[name]) for name in ("created_at", "updated_at", "pushed_at")},
+            **{name: F.expr(source) for name, source in _ITEM_COLUMNS.items()},
+        }
+    ).drop("page_fault", "items", "texts", "index", "item")
 
 
 def results(entries: DataFrame) -> DataFrame:
     """The usable entries as raw repository rows without a README, after their ``response_id`` and ``item_pos``."""
-
-    def counter(field: str) -> str:
-        return f"coalesce(try_cast(item.{field} AS INT), 0)"
-
-    def flag(field: str) -> str:
-        return f"coalesce(try_cast(item.{field} AS BOOLEAN), false)"
-
-    return entries.where("reason IS NULL").select(
-        "response_id",
-        "item_pos",
-        *named(
-            id="try_cast(item.id AS BIGINT)",
-            full_name="item.full_name",
-            owner="item.owner.login",
-            name="item.name",
-            description=f"left(coalesce(item.description, ''), {DESCRIPTION_LENGTH})",
-            language="item.language",
-            stars=counter("stargazers_count"),
-            forks=counter("forks_count"),
-            open_issues=counter("open_issues_count"),
-            watchers=counter("watchers_count"),
-            size_kb=counter("size"),
-        ),
-        *(parse_iso_time(f"item.{name}").alias(name) for name in ("created_at", "updated_at", "pushed_at")),
-        "fetched_at",
-        *named(
-            topics="coalesce(item.topics, array())",
-            license="item.license.spdx_id",
-            homepage="item.homepage",
-            default_branch="item.default_branch",
-            is_fork=flag("fork"),
-            is_archived=flag("archived"),
-        ),
-    )
+    return entries.where("reason IS NULL").selectExpr(*RESULT_COLUMNS)
 
 
 def newest_results(entries: DataFrame) -> DataFrame:
@@ -125,7 +120,7 @@ def newest_results(entries: DataFrame) -> DataFrame:
 
 def rejects(entries: DataFrame) -> DataFrame:
     """The entries that cannot be ingested, each once, in the layout of the quarantine."""
-    return entries.where("reason IS NOT NULL").select(*QUARANTINE.names).dropDuplicates(list(QUARANTINE.key))
+    return latest(entries.where("reason IS NOT NULL").select(*QUARANTINE.names), QUARANTINE.key)
 
 
 def parse_and_quarantine(pages: DataFrame, store: Store) -> tuple[DataFrame, int]:
@@ -144,24 +139,20 @@ def crawl_audit(pages: DataFrame, raw_repos: DataFrame) -> DataFrame:
     yields = (
         page_entries(responses)
         .where("reason IS NULL")
-        .groupBy(*group, *named(id="try_cast(item.id AS BIGINT)"))
+        .groupBy(*group, "id")
         .count()
         .join(known, "id", "left")
         .groupBy(*group)
-        .agg(*named(results="sum(count)", distinct_repos="count(*)", new_repos="count_if(is_known IS NULL)"))
+        .agg(
+            F.sum("count").alias("results"),
+            F.count("*").alias("distinct_repos"),
+            F.sum(F.col("count") - 1).alias("repeated_results"),
+            F.count_if(F.isnull("is_known")).alias("new_repos"),
+        )
     )
     return (
         responses.groupBy(*group)
-        .agg(*named(responses="count(*)", failed="count_if(status != 200)"))
+        .agg(F.count("*").alias("responses"), F.count_if(F.col("status") != 200).alias("failed"))
         .join(yields, group, "left")
         .fillna(0)
-        .selectExpr(
-            *group,
-            "responses",
-            "failed",
-            "results",
-            "distinct_repos",
-            "results - distinct_repos AS repeated_results",
-            "new_repos",
-        )
     )

@@ -6,13 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.operators.validation import empty
 from repotide.schemas import REPOS
 from repotide.sources.files import write_parquet
 from repotide.sources.store import Store
-from repotide.sources.versions import VersionedFolder
+from repotide.sources.versions import VersionedFolder, new_data_name
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def export_repos(store: Store, export_dir: str) -> ExportReport:
     """Write the scored table below ``export_dir``. It takes the place of the earlier export once it is complete."""
     exports = VersionedFolder(store.spark, export_dir)
     number = exports.current()[0] + 1
-    name = exports.new_data_name(number)
+    name = new_data_name(number)
     rows = write_parquet(store.table(REPOS).read(), exports.data_path(name))
     exports.publish(number, {"data": name, "rows": rows})
     report = ExportReport(exports.data_path(name), rows, exports.files.size_bytes(exports.data_path(name)))
@@ -54,12 +54,10 @@ def load_repos(
 def control_totals(repos: DataFrame) -> DataFrame:
     """Sums over columns of every type, which two copies of the scored table must agree on."""
     return repos.agg(
-        *named(
-            repos="count(*)",
-            total_stars="coalesce(sum(stars), 0)",
-            topic_entries="coalesce(sum(array_size(topics)), 0)",
-            readme_chars="coalesce(sum(length(readme_content)), 0)",
-            with_release="count(latest_release_date)",
-            momentum_sum="coalesce(sum(double(momentum_score)), 0D)",
-        )
-    )
+        F.count("*").alias("repos"),
+        F.sum("stars").alias("total_stars"),
+        F.sum(F.array_size("topics")).alias("topic_entries"),
+        F.sum(F.length("readme_content")).alias("readme_chars"),
+        F.count("latest_release_date").alias("with_release"),
+        F.sum("momentum_score").alias("momentum_sum"),
+    ).fillna(0)

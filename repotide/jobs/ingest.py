@@ -9,10 +9,11 @@ from datetime import datetime
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal, named
-from repotide.ingestion.discovery import Search, select_batch
+from repotide.functions.times import time_literal
+from repotide.ingestion.discovery import POOL_COLUMNS, Search, select_batch
 from repotide.ingestion.readmes import attach_readmes
 from repotide.ingestion.search_pages import newest_results, parse_and_quarantine
+from repotide.operators.concurrency import side_by_side
 from repotide.operators.joins import having_keys
 from repotide.operators.lineage import checkpoint_and_count
 from repotide.plans.cleaning import current_repos
@@ -33,8 +34,7 @@ class IngestReport:
 
 
 def open_raw_repos(data: Inputs, store: Store) -> Table:
-    """Set up the store and return its raw table. A new one starts from the latest logged fetch of each repository."""
-    store.initialise()
+    """The store's raw table. A new one starts from the latest logged fetch of each repository."""
     table = store.table(RAW_REPOS)
     table.start_from(current_repos(data.read_or_empty(RAW_REPOS)))
     return table
@@ -43,19 +43,25 @@ def open_raw_repos(data: Inputs, store: Store) -> Table:
 def run_ingest(data: Inputs, store: Store, as_of: datetime, search: Search = Search()) -> IngestReport:
     """Choose the top and rising repositories of the landed pages, attach their READMEs and upsert them by id.
 
-    The batch is far smaller than the store and the landed READMEs, so both are cut down to its ids as they are
-    scanned, and only the batch is written.
+    The choice is made on a few columns. The landed results, the store and the landed READMEs are then cut down to the
+    chosen ids as they are scanned, so only the batch's own texts are shuffled and written.
     """
-    table = open_raw_repos(data, store)
-    entries, quarantined = parse_and_quarantine(data.read_or_empty(SEARCH_PAGES), store)
-    batch, size = checkpoint_and_count(select_batch(newest_results(entries), search, as_of).drop("source", "topic"))
+    store.initialise()
+    table, (entries, quarantined) = side_by_side(
+        store.spark,
+        lambda: open_raw_repos(data, store),
+        lambda: parse_and_quarantine(data.read_or_empty(SEARCH_PAGES), store),
+    )
+    pool = newest_results(entries).select(*POOL_COLUMNS)
+    ids, size = checkpoint_and_count(select_batch(pool, search, as_of).select("id"))
 
-    stored = current_repos(having_keys(table.read(), batch.select("id"), size))
-    payloads = having_keys(data.read_or_empty(README_PAYLOADS), batch.selectExpr("id AS repo_id"), size)
-    rows = attach_readmes(batch.withColumn("fetched_at", F.expr(literal(as_of))), stored, payloads, as_of)
+    batch = newest_results(having_keys(entries, ids, size)).withColumn("fetched_at", time_literal(as_of))
+    stored = having_keys(table.read(), ids, size)
+    payloads = having_keys(data.read_or_empty(README_PAYLOADS), ids.toDF("repo_id"), size)
+    rows = attach_readmes(batch, stored, payloads, as_of)
 
     readmes = Observation()
-    written = table.upsert(rows.observe(readmes, *named(cached="count_if(source = 'cache')")))
+    written = table.upsert(rows.observe(readmes, F.count_if(F.col("source") == "cache").alias("cached")))
     report = IngestReport(written, readmes.get["cached"], quarantined)
     log.info("%s", report)
     return report

@@ -3,49 +3,61 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal, named
+from repotide.functions.times import time_literal
 from repotide.operators.joins import having_keys
 from repotide.operators.latest import latest
-from repotide.operators.lineage import checkpoint
-from repotide.schemas import RAW_RELEASES, STORED_RELEASES
+from repotide.schemas import RAW_RELEASES, STORED_RELEASES, TableSpec
 from repotide.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 
-def load_since(fetches: DataFrame, table: Table, since: datetime, compare: Sequence[str] = ()) -> DataFrame:
-    """Upsert the latest fetch of each key from ``since`` on. A new table first gets the state before that time.
+@dataclass(frozen=True)
+class Load:
+    """A finished upsert, with the table as it was read before and after. ``after`` marks the rows ``in_batch``."""
 
-    Returns the table as read back, with the ``action`` taken on each row (``replaced``, ``inserted`` or ``kept``) and,
-    for each column in ``compare``, the value that was replaced as ``previous_<column>``.
-    """
-    key = list(table.spec.key)
-    table.start_from(latest(fetches.where(f"fetched_at < {literal(since)}"), key))
-    before = table.read().selectExpr(*key, "true AS was_stored", *(f"{name} AS previous_{name}" for name in compare))
-    batch = checkpoint(latest(fetches.where(f"fetched_at >= {literal(since)}"), key))
-    log.info("Upserted %d rows into %s", table.upsert(batch), table.spec.name)
+    spec: TableSpec
+    rows_written: int
+    before: DataFrame
+    after: DataFrame
 
-    touched = batch.selectExpr(*key, "true AS in_batch").join(before, key, "left")
-    return (
-        table.read()
-        .join(touched, key, "left")
-        .selectExpr(
-            *table.spec.names,
-            "CASE WHEN was_stored THEN 'replaced' WHEN in_batch THEN 'inserted' ELSE 'kept' END AS action",
-            *(f"previous_{name}" for name in compare),
-        )
-    )
+    def actions(self, *compare: str) -> DataFrame:
+        """The table with the ``action`` taken on each row: ``replaced``, ``inserted`` or ``kept``.
+
+        For each column in ``compare``, ``previous_<column>`` is the value that was replaced.
+        """
+        key, previous = list(self.spec.key), {name: f"previous_{name}" for name in compare}
+        replaced = self.before.select(*key, *compare, F.lit("replaced").alias("action")).withColumnsRenamed(previous)
+        written = self.after.where("in_batch").join(replaced, key, "left").fillna({"action": "inserted"})
+        kept = self.after.where("NOT in_batch").withColumn("action", F.lit("kept"))
+        both = written.unionByName(kept, allowMissingColumns=True)
+        return both.selectExpr(*self.spec.names, "action", *previous.values())
+
+
+def load_since(fetches: DataFrame, table: Table, since: datetime) -> Load:
+    """Upsert the latest fetch of each key from ``since`` on. A new table first gets the state before that time."""
+    is_recent = F.col("fetched_at") >= time_literal(since)
+    table.start_from(latest(fetches.where(~is_recent), table.spec.key))
+    before = table.read()
+    written = table.upsert(latest(fetches.where(is_recent), table.spec.key))
+    log.info("Upserted %d rows into %s", written, table.spec.name)
+    return Load(table.spec, written, before, table.read(mark_last_write="in_batch"))
 
 
 def _merged_releases(releases: DataFrame) -> DataFrame:
     """Each release's latest state and earliest fetch. Merging is associative, so loads may come in any order."""
-    state = {name: f"max_by({name}, fetched_at)" for name in RAW_RELEASES.names if name != "id"}
-    return releases.groupBy("id").agg(*named(**state, first_fetched_at="min(first_fetched_at)"))
+    state = F.struct(*(name for name in RAW_RELEASES.names if name != "id"))
+    return (
+        releases.groupBy("id")
+        .agg(F.max_by(state, "fetched_at").alias("state"), F.min("first_fetched_at").alias("first_fetched_at"))
+        .select("id", "state.*", "first_fetched_at")
+    )
 
 
 def load_releases(raw_releases: DataFrame, store: Store) -> list[str]:
@@ -55,17 +67,16 @@ def load_releases(raw_releases: DataFrame, store: Store) -> list[str]:
     skips it unless more of its fetches have arrived.
     """
     table = store.table(STORED_RELEASES)
-    done = table.progress
-    sizes = raw_releases.groupBy(*named(month="trunc(date(fetched_at), 'month')")).count().collect()
+    done, fetched_at = table.progress, F.col("fetched_at")
+    months = raw_releases.groupBy(F.trunc(F.to_date(fetched_at), "month"))
     merged = []
-    for month, fetches in sorted(sizes):
+    for month, fetches, first, last in sorted(months.agg(F.count("*"), F.min(fetched_at), F.max(fetched_at)).collect()):
         load = f"{month:%Y-%m}"
         if done.get(load) == fetches:
             continue
-        start = f"CAST({literal(month)} AS TIMESTAMP_NTZ)"
-        arrived = raw_releases.where(f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 MONTH")
+        arrived = raw_releases.where(fetched_at.between(time_literal(first), time_literal(last)))
         stored = having_keys(table.read(), arrived.select("id").distinct(), fetches)
-        both = stored.unionByName(arrived.selectExpr("*", "fetched_at AS first_fetched_at"))
+        both = stored.unionByName(arrived.withColumn("first_fetched_at", fetched_at))
         log.info("Load %s: merged %d releases", load, table.upsert(_merged_releases(both), progress={load: fetches}))
         merged.append(load)
     return merged

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.dashboard import cards, lists
+from repotide.operators.concurrency import side_by_side
 from repotide.operators.lineage import checkpoint
 from repotide.sources.files import write_parquet
-from repotide.sources.versions import VersionedFolder
+from repotide.sources.versions import VersionedFolder, new_data_name
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +35,12 @@ def publish_views(repos: DataFrame, raw_contributors: DataFrame, dashboard_dir:
     }
     dashboard = VersionedFolder(repos.sparkSession, dashboard_dir)
     number = dashboard.current()[0] + 1
-    data = dashboard.new_data_name(number)
+    data = new_data_name(number)
 
     def write(name: str) -> int:
         return write_parquet(views[name](), f"{dashboard.data_path(data)}/{name}")
 
-    with ThreadPoolExecutor(len(views)) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(repos.sparkSession)(write), name) for name in views}
-    sizes = {name: pending.result() for name, pending in writes.items()}
+    sizes = dict(zip(views, side_by_side(repos.sparkSession, *(partial(write, name) for name in views))))
     dashboard.publish(number, {"data": data, "views": sizes})
     log.info("Published %s to %s", sizes, dashboard.data_path(data))
     return sizes

@@ -9,9 +9,9 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repotide.domain import AS_OF, SEED_LANGUAGE, TOP_PER_TOPIC
-from repotide.functions.expressions import literal
 from repotide.ingestion.discovery import Search
 from repotide.jobs import daily, export, ingest, loads, publish, snapshots, transform
 from repotide.operators.lineage import scratch_folder
@@ -76,8 +76,8 @@ def export_and_load_repos(
     totals = []
     for situation, folders in situations.items():
         source, repos = export.load_repos(spark, *folders)
-        labels = f"{literal(situation)} AS situation", f"{literal(source)} AS source"
-        totals.append(export.control_totals(repos).selectExpr(*labels, "*"))
+        labels = F.lit(situation).alias("situation"), F.lit(source).alias("source")
+        totals.append(export.control_totals(repos).select(*labels, "*"))
     return reduce(DataFrame.union, totals)
 
 
@@ -93,7 +93,7 @@ def publish_dashboard(
     repos = build_repos_table(spark, data_dir, as_of, store_dir)
     publish.publish_views(repos, Inputs(spark, data_dir).raw_contributors, dashboard_dir)
     sizes = [
-        view.selectExpr(f"{literal(name)} AS view_name", "count(*) AS row_count")
+        view.select(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
         for name, view in publish.published_views(spark, dashboard_dir).items()
     ]
     return reduce(DataFrame.union, sizes)
@@ -103,7 +103,8 @@ def upsert_raw_repos(
     spark: SparkSession, data_dir: str, since: datetime = _LAST_DAY, store_dir: str | None = None
 ) -> DataFrame:
     """Upsert the recent repository fetches by id; returns the raw table with what happened to each row."""
-    return loads.load_since(Inputs(spark, data_dir).raw_repos, Store.at(spark, store_dir).table(RAW_REPOS), since)
+    table = Store.at(spark, store_dir).table(RAW_REPOS)
+    return loads.load_since(Inputs(spark, data_dir).raw_repos, table, since).actions()
 
 
 def merge_contributors(
@@ -111,7 +112,7 @@ def merge_contributors(
 ) -> DataFrame:
     """Upsert the recent contributor fetches; returns the table with what happened to each row and its former total."""
     table = Store.at(spark, store_dir).table(RAW_CONTRIBUTORS)
-    return loads.load_since(Inputs(spark, data_dir).raw_contributors, table, since, compare=["contributions"])
+    return loads.load_since(Inputs(spark, data_dir).raw_contributors, table, since).actions("contributions")
 
 
 def merge_releases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -133,9 +134,9 @@ def daily_snapshot(
 def backfill_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill missing days of the history from the fetch log; returns the history with each row's ``origin``."""
     store = Store.at(spark, store_dir)
-    added = snapshots.backfill(Inputs(spark, data_dir), store).selectExpr(*HISTORY.key, "'backfilled' AS origin")
-    history = store.table(HISTORY).read().join(added, list(HISTORY.key), "left")
-    return history.selectExpr(*REPO_SNAPSHOTS.names, "coalesce(origin, 'stored') AS origin")
+    snapshots.backfill(Inputs(spark, data_dir), store)
+    history = store.table(HISTORY).read(mark_last_write="is_new")
+    return history.selectExpr(*REPO_SNAPSHOTS.names, "if(is_new, 'backfilled', 'stored') AS origin")
 
 
 def trending_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from repotide.analytics.history import hot_streaks
-from repotide.functions.expressions import literal, naive_utc
+from repotide.functions.times import utc_date
 from repotide.jobs.transform import raw_table
 from repotide.operators.changes import changes_between
-from repotide.operators.lineage import checkpoint
 from repotide.plans.cleaning import daily_counters
 from repotide.plans.scoring import scored_repos
 from repotide.schemas import HISTORY, RAW_RELEASES, RAW_REPOS, REPO_SNAPSHOTS, TableSpec
@@ -44,18 +43,18 @@ def _open_history(data: Inputs, store: Store) -> Table:
 def record_snapshot(data: Inputs, store: Store, as_of: datetime) -> int:
     """Upsert every repository's counters and scores under the date of ``as_of``; only those rows are written."""
     scored = scored_repos(raw_table(data, store, RAW_REPOS), raw_table(data, store, RAW_RELEASES), as_of)
-    today = scored.selectExpr("*", "id AS repo_id", f"{literal(naive_utc(as_of).date())} AS snapshot_date")
+    today = scored.withColumnRenamed("id", "repo_id").withColumn("snapshot_date", F.lit(utc_date(as_of)))
     written = _open_history(data, store).upsert(today)
     log.info("Recorded %d snapshots", written)
     return written
 
 
-def backfill(data: Inputs, store: Store) -> DataFrame:
-    """Insert the days that the fetch log knows and the history lacks, and return them. Stored days always win."""
+def backfill(data: Inputs, store: Store) -> int:
+    """Insert the days that the fetch log knows and the history lacks, and return how many. Stored days always win."""
     history = _open_history(data, store)
-    missing = checkpoint(daily_counters(data.raw_repos).join(history.read(), list(HISTORY.key), "left_anti"))
-    log.info("Backfilled %d snapshots", history.upsert(missing))
-    return missing
+    written = history.upsert(daily_counters(data.raw_repos).join(history.read(), list(HISTORY.key), "left_anti"))
+    log.info("Backfilled %d snapshots", written)
+    return written
 
 
 def raise_alerts(data: Inputs, store: Store) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A change that has this column set to true deletes its key.
 DELETED = "_deleted"
@@ -12,10 +13,10 @@ DELETED = "_deleted"
 
 def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``new`` that ``old`` lacks or has otherwise, and a deletion for each key that only ``old`` has."""
-    values = f"struct({', '.join(name for name in new.columns if name not in key)})"
+    values = F.struct(*(name for name in new.columns if name not in key))
     return (
-        new.selectExpr(*key, f"{values} AS _new")
-        .join(old.selectExpr(*key, f"{values} AS _old"), list(key), "full")
+        new.select(*key, values.alias("_new"))
+        .join(old.select(*key, values.alias("_old")), list(key), "full")
         .where("NOT (_new <=> _old)")
-        .selectExpr(*key, "_new.*", f"_new IS NULL AS {DELETED}")
+        .select(*key, "_new.*", F.isnull("_new").alias(DELETED))
     )

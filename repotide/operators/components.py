@@ -7,38 +7,49 @@ not depend on the length of its chains. See Bögeholz, Brand and Todor, "In-data
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import save_step
+from repotide.operators.lineage import checkpoint_and_count, save_and_count
 
 
-def connected_components(ties: DataFrame, size: int) -> DataFrame:
-    """The ``component`` of every ``node`` that shares a ``tie`` with another node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of every ``node`` that the two columns of ``edges`` connect with another.
 
-    ``ties`` is a saved table of ``size`` distinct pairs of ``node`` and ``tie``; all nodes with the same tie are
-    connected. A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. Edges may repeat and come in either direction.
     """
+    edges, size = save_and_count(_simplified(edges.toDF("a", "b")))
+    components = edges.limit(0).toDF("node", "component")
     merges = []
-    for step in count():
-        draw = f"struct(xxhash64({{0}}, {step}), {{0}})"
-        leaders = ties.groupBy("tie").agg(*named(leader=f"min_by(node, {draw.format('node')})", nodes="count(*)"))
-        led = skew_join(ties, leaders.where("nodes > 1"), ["tie"], at_most=size)
-        led, size = save_step(led.select("node", "leader").distinct())
-        parents = led.groupBy("node").agg(*named(component=f"min_by(leader, {draw.format('leader')})"))
-        if not size:
-            break
-        merges.append((parents, size))
-        ties = skew_join(led, parents, ["node"], at_most=size).selectExpr("component AS node", "leader AS tie").distinct()
+    while size:
+        parents, nodes = checkpoint_and_count(_parents(edges, draw=str(len(merges))))
+        merges.append((parents, nodes))
+        for _ in ("a", "b"):
+            moved = skew_join(edges, parents.toDF("a", "parent"), ["a"], at_most=size, other_at_most=nodes)
+            edges = moved.select("b", "parent").toDF("a", "b")
+        edges, size = save_and_count(_simplified(edges))
 
     # Undo the contractions from the last to the first, handing each node the final name of its parent.
-    components = parents
-    for parents, size in reversed(merges):
-        final = components.selectExpr("node AS component", "component AS final")
-        components = skew_join(parents, final, ["component"], "left", at_most=size).selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+    named = 0
+    for parents, nodes in reversed(merges):
+        names = components.toDF("parent", "component")
+        joined = skew_join(parents, names, ["parent"], "left", at_most=nodes, other_at_most=named)
+        components, named = joined.select("node", F.coalesce("component", "parent").alias("component")), nodes
     return components
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once."""
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _parents(edges: DataFrame, draw: str) -> DataFrame:
+    """For each ``node``, the ``parent`` that has the lowest ticket among the node and its neighbours."""
+    ticket_a, ticket_b = (F.xxhash64(F.lit(draw), end) for end in ("a", "b"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(ticket_a < ticket_b, F.col("a")).otherwise(F.col("b")).alias("winner"),
+        F.least(ticket_a, ticket_b).alias("ticket"),
+    )
+    return offers.groupBy("node").agg(F.min_by("winner", "ticket").alias("parent"))

@@ -8,37 +8,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.operators.joins import skew_join
+from repotide.operators.lineage import checkpoint_and_count
 
 
-def with_running_count(histogram: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+def with_running_count(histogram: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
     """To a histogram with a ``count`` per value, add the rows ``below`` each value and the group's ``population``."""
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
-    return histogram.selectExpr(
-        "*", f"sum(count) OVER ({group} ORDER BY {value}) - count AS below", f"sum(count) OVER ({group}) AS population"
+    group, rows = Window.partitionBy(*within), F.sum("count")
+    return histogram.withColumns(
+        {"below": rows.over(group.orderBy(value)) - F.col("count"), "population": rows.over(group)}
     )
 
 
-def median(value: str) -> str:
-    """SQL that aggregates the result of :func:`with_running_count` to the exact median."""
-    return f"avg({value}) FILTER (WHERE 2 * below <= population AND population <= 2 * (below + count))"
+def median(value: str) -> Column:
+    """The aggregate that turns the result of :func:`with_running_count` into the exact median."""
+    return F.avg(F.when(F.expr("population BETWEEN 2 * below AND 2 * (below + count)"), F.col(value)))
 
 
-def with_standing(
-    rows: DataFrame, counters: Sequence[str], within: Sequence[str] = (), *, at_most: int | None = None
-) -> DataFrame:
+def with_standing(rows: DataFrame, counters: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add the group's ``population`` and, per counter, ``<counter>_below`` and ``<counter>_equal``.
 
     These count the group's rows with a smaller and with the same value, the row itself included. No value may be
-    null. ``rows`` is read several times, so checkpoint it first; ``at_most`` is its size, if known.
+    null. The rows are checkpointed now.
     """
-    result = rows
-    for counter in counters:
-        standings = with_running_count(rows.groupBy(*within, counter).count(), counter, within).select(
-            *within, counter, "population", *named(**{f"{counter}_below": "below", f"{counter}_equal": "count"})
-        )
-        result = skew_join(result.drop("population"), standings, [*within, counter], at_most=at_most)
-    return result
+    rows, count = checkpoint_and_count(rows)
+    values = rows.select(*within, F.posexplode(F.array(*counters)).alias("counter", "value"))
+    histograms = values.groupBy(*values.columns).count()
+    histograms, cells = checkpoint_and_count(with_running_count(histograms, "value", [*within, "counter"]))
+    for index, counter in enumerate(counters):
+        names = {"value": counter, "below": f"{counter}_below", "count": f"{counter}_equal"}
+        standings = histograms.where(F.col("counter") == index).drop("counter").withColumnsRenamed(names)
+        rows = skew_join(rows.drop("population"), standings, [*within, counter], at_most=count, other_at_most=cells)
+    return rows

@@ -3,32 +3,36 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from repotide.functions.expressions import named
+from repotide import settings
 
-# A key with more rows than this session setting allows is spread over several tasks.
-HOT_KEY_SETTING = "spark.repotide.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-
-# A list of numeric keys is broadcast up to this many rows, which is some tens of megabytes.
-BROADCAST_KEYS_SETTING = "spark.repotide.broadcastKeyRows"
-_DEFAULT_BROADCAST_KEY_ROWS = 1_000_000
+# Hot keys are found in a sample that is just large enough to hold this many rows of the smallest of them.
+_SAMPLED_ROWS = 50
 
 # Only this many of the largest keys are spread. Any other key has under a ten-thousandth of the rows.
 _MOST_HOT_KEYS = 10_000
 
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
+
 
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+def fits_broadcast(rows: DataFrame, at_most: int | None) -> bool:
+    """Whether ``at_most`` such rows are certain to stay within the session's broadcast threshold."""
+    schema = rows.schema
+    if at_most is None or not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in schema):
+        return False
+    return at_most * 8 * (len(schema) + 1) <= settings.broadcast_bytes(rows.sparkSession)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
+    """The rows, marked for broadcast if :func:`fits_broadcast` says that this is safe."""
+    return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
 
 
 @dataclass(frozen=True)
@@ -37,69 +41,82 @@ class Salted:
 
     rows: DataFrame
     key: tuple[str, ...]
-    hot_keys: DataFrame | None = None
+    lanes: Column | None = None
 
     @property
     def _join_key(self) -> list[str]:
-        return list(self.key) if self.hot_keys is None else [*self.key, "_lane"]
+        return list(self.key) if self.lanes is None else [*self.key, "_lane"]
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. The rows of ``other`` with a hot key are copied to each of its lanes."""
-        if self.hot_keys is None:
+        if self.lanes is None:
             return self.rows.join(other, self._join_key, how)
-        copies = other.join(F.broadcast(self.hot_keys), list(self.key), "left").selectExpr(
-            *other.columns, "explode(sequence(0, coalesce(_lanes, 1) - 1)) AS _lane"
-        )
+        copies = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), self.lanes - 1)))
         return self.rows.join(copies, self._join_key, how).drop("_lane")
 
-    def cached(self, row_count: int) -> Salted:
+    def cached(self) -> Salted:
         """Partition, sort and cache the rows by the join key, so that repeated joins shuffle only their other side."""
-        spark = self.rows.sparkSession
-        partitions = min(math.ceil((row_count + 1) / _hot_key_rows(spark)), _shuffle_partitions(spark))
+        partitions = settings.shuffle_partitions(self.rows.sparkSession)
         arranged = self.rows.repartition(partitions, *self._join_key).sortWithinPartitions(*self._join_key)
         return replace(self, rows=arranged.persist())
 
 
 def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None) -> Salted:
-    """Find the hot keys of ``rows`` with a counting job and give each as many lanes as it needs.
+    """Find the hot keys of distinct ``rows`` with a sampling job and give each as many lanes as it needs.
 
     ``at_most`` is an upper bound on the rows of one key, such as the number of all rows. It spares the job when no key
     can be hot. A row's lane is a hash of its values, so a task that is run again deals them out in the same way.
     """
-    spark = rows.sparkSession
-    limit = _hot_key_rows(spark)
-    if at_most is not None and at_most <= limit:
+    if at_most is not None and at_most <= settings.hot_key_rows(rows.sparkSession):
         return Salted(rows, tuple(key))
-    largest = (
-        rows.groupBy(*key)
-        .agg(*named(_rows="count(*)"))
-        .where(f"_rows > {limit}")
-        .orderBy(F.desc("_rows"))
-        .limit(_MOST_HOT_KEYS)
-        .selectExpr(*key, f"int(least(ceil(2 * _rows / {limit}), {4 * _shuffle_partitions(spark)})) AS _lanes")
-    )
-    found = largest.collect()
-    if not found:
+    # Keys are told apart by a hash of their text, which is the same on both sides whatever the types there.
+    fingerprint = F.xxhash64(*(F.col(name).cast("string") for name in key))
+    hot_keys = _hot_keys_by_lanes(rows, fingerprint)
+    if not hot_keys:
         return Salted(rows, tuple(key))
-    hot_keys = spark.createDataFrame(found, largest.schema)
-    dealt = rows.join(F.broadcast(hot_keys), list(key), "left").selectExpr(
-        *rows.columns, f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce(_lanes, 1))) AS _lane"
+    lanes = F.coalesce(*(F.when(fingerprint.isin(keys), count) for count, keys in hot_keys.items()), F.lit(1))
+    return Salted(rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes).cast("int")), tuple(key), lanes)
+
+
+def _hot_keys_by_lanes(rows: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
+    """The fingerprints of the hot keys, under the number of lanes (a power of four) that each is to have."""
+    spark = rows.sparkSession
+    limit = settings.hot_key_rows(spark)
+    sampled_limit = min(limit, _SAMPLED_ROWS)
+    largest = (
+        rows.sample(sampled_limit / limit, seed=0)
+        .groupBy(fingerprint)
+        .count()
+        .where(F.col("count") > sampled_limit)
+        .orderBy(F.desc("count"))
+        .take(_MOST_HOT_KEYS)
     )
-    return Salted(dealt, tuple(key), hot_keys)
+    hot_keys = defaultdict(list)
+    for key, sampled in largest:
+        needed = min(4 * sampled / sampled_limit, 8 * settings.shuffle_partitions(spark))
+        hot_keys[4 ** math.ceil(math.log(needed, 4))].append(key)
+    return hot_keys
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", *, at_most: int | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    at_most: int | None = None,
+    other_at_most: int | None = None,
 ) -> DataFrame:
-    """``rows.join(other, key, how)`` for ``rows`` in which any key may be hot."""
+    """``rows.join(other, key, how)`` for distinct ``rows`` in which any key may be hot.
+
+    If ``other_at_most`` proves ``other`` small, it is broadcast and ``rows`` stay where they are. Otherwise ``rows``
+    are salted, which reads them once more; see :func:`salt` for ``at_most``.
+    """
+    if fits_broadcast(other, other_at_most):
+        return rows.join(F.broadcast(other), list(key), how)
     return salt(rows, key, at_most=at_most).join(other, how)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows that match one of ``key_count`` numeric ``keys``.
-
-    A short list is broadcast, so a large table is filtered as it is scanned. A long one is joined by shuffle.
-    """
-    if key_count <= int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEY_ROWS))):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return skew_join(rows, keys, keys.columns, "left_semi")
+    """The rows that match one of at most ``key_count`` keys. A short list filters a large table as it is scanned."""
+    return skew_join(rows, keys, keys.columns, "left_semi", other_at_most=key_count)

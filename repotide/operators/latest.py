@@ -5,33 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.operators.lineage import checkpoint
+from repotide.operators.ordering import first_per_group
 
 
 def latest(log: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """The row that is greatest by ``order`` for each key. Rows that tie must be copies of each other.
 
-    This is an aggregate rather than a window, so each task sends at most one row per key into the shuffle. Every
-    column has its own ``max_by``, which lets Spark prune those the caller does not use all the way to the scan.
+    Each task sends at most one row per key into the shuffle, so a key that fills the log costs no more than any other.
     """
-    recency = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    values = {name: f"max_by(`{name}`, {recency})" for name in log.columns if name not in key}
-    return log.groupBy(*key).agg(*named(**values))
+    return first_per_group(log, key, [F.desc(name) for name in order])
 
 
 def supersede(
-    stored: DataFrame, log: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",)
+    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",)
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``log`` that become current, and the ``stored`` rows that they replace.
+    """The ``arrivals`` that become current, and the ``stored`` rows that they replace. Each has one row per key.
 
-    A key's latest logged row becomes current if nothing is stored for the key or the stored row is older. Both results
-    come from one checkpoint.
+    An arrival becomes current if nothing is stored for its key or the stored row is older. Both results come from one
+    checkpoint.
     """
-    recency = f"struct({', '.join(order)})"
-    known = stored.selectExpr(*key, f"{recency} AS _stored_at", "struct(*) AS _stored")
-    newer = checkpoint(
-        latest(log, key, order).join(known, list(key), "left").where(f"_stored_at IS NULL OR {recency} > _stored_at")
-    )
-    return newer.select(*log.columns), newer.where("_stored IS NOT NULL").select("_stored.*")
+    recency = F.struct(*order)
+    known = stored.select(*key, recency.alias("_stored_at"), F.struct(*stored.columns).alias("_stored"))
+    stored_at = F.col("_stored_at")
+    newer = checkpoint(arrivals.join(known, list(key), "left").where(stored_at.isNull() | (recency > stored_at)))
+    return newer.drop("_stored_at", "_stored"), newer.where(stored_at.isNotNull()).select("_stored.*")

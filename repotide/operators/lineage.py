@@ -5,8 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.sources.files import write_parquet
@@ -44,17 +45,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`checkpoint`, working out aggregates over all rows in the same pass."""
+    seen = Observation()
+    saved = checkpoint(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, seen.get
+
+
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`checkpoint`, counting the rows in the same pass."""
-    seen = Observation()
-    return checkpoint(rows.observe(seen, F.expr("count(*) AS rows"))), seen.get["rows"]
+    saved, measured = checkpoint_and_measure(rows, size=F.count("*"))
+    return saved, measured["size"]
 
 
-def save_step(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write the state of one step of a loop to a scratch table; return it as read back, and its number of rows.
+def save_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`checkpoint_and_count`, but through a Parquet table in the scratch space.
 
-    A checkpoint inherits the size estimate of the plan it replaces, and in a loop those estimates compound. A written
-    table has a true size, so Spark can tell at every step whether it is small enough to broadcast.
+    A checkpoint inherits the size estimate of the plan it replaces, and a loop that joins its state with itself
+    compounds those estimates without limit. A written table starts afresh from its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")

@@ -1,9 +1,4 @@
-"""Exact ranks, neighbours and top-k lists within groups of any size.
-
-An ordinary window sends a whole group through one task. Here the rows are range-partitioned by group *and* order
-into slices of about equal size, so a large group spans many slices. What a slice needs to know of the others (how
-many rows came before it, which value came last) is worked out from one summary row per slice and group.
-"""
+"""Exact ranks and top-k lists, overall or within groups of any size."""
 
 from __future__ import annotations
 
@@ -12,121 +7,55 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
-from repotide.operators.lineage import checkpoint
-
-Order = Sequence[Column | str]
-
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def _sorted_slices(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
-    """Sort the rows across partitions. The checkpoint pins the slice boundaries, which Spark draws by sampling."""
-    keys = [*within, *order]
-    return checkpoint(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr(
-            "*",
-            f"struct({', '.join(within) or 'true'}) AS _group",
-            "spark_partition_id() AS _slice",
-            "monotonically_increasing_id() AS _row",
-        )
-    )
-
-
-def in_order(
-    rows: DataFrame,
-    order: Order,
-    *,
-    within: Sequence[str] = (),
-    position: str | None = None,
-    size: str | None = None,
-    before: Mapping[str, str] | None = None,
-    after: Mapping[str, str] | None = None,
-    few_groups: bool = False,
+from repotide import settings
+from repotide.operators.slices import Order, slice_rows
+
+
+def highest_first(column: str) -> Column:
+    """An ascending sort key that puts the column's greatest number first and nulls last."""
+    return F.coalesce(-F.col(column).cast("double"), F.lit(float("inf")))
+
+
+def with_ranks(
+    rows: DataFrame, ranks: Mapping[str, Order], *, within: Sequence[str] = (), size: str | None = None
 ) -> DataFrame:
-    """Add what a window partitioned by ``within`` and sorted by ``order`` would, without any task holding a group.
-
-    Args:
-        rows: The input. It is sorted and checkpointed when this function is called.
-        order: Sort keys that leave no ties within a group.
-        within: The grouping columns; null is a value like any other.
-        position: Name for the row's place in its group, from 1.
-        size: Name for the number of rows in the group.
-        before: Names and SQL expressions; each gives the nearest non-null value on an earlier row of the group.
-        after: The same for later rows.
-        few_groups: Set when the groups come from a short fixed list. There are then at most as many summary rows as
-            groups plus slices, and they are broadcast.
+    """Add each row's place in its group, from 1, by each named order; and the group's ``size`` if that is named.
+
+    No task holds a large group; see :mod:`repotide.operators.slices`. The rows are checkpointed now and shuffled once
+    per order, so leave out the columns that are not needed.
     """
-    summaries = {"_rows": "count(*)", "_first": "min(_row)"}
-    from_others, results = {}, {}
-    if position:
-        from_others["_shift"] = "sum(_rows) OVER (PARTITION BY _group ORDER BY _slice) - _rows - _first + 1"
-        results[position] = "_row + _shift"
+    sliced = slice_rows(rows, *ranks.values(), within=within)
+    columns = {name: sliced.position(index) for index, name in enumerate(ranks)}
     if size:
-        from_others["_size"] = "sum(_rows) OVER (PARTITION BY _group)"
-        results[size] = "_size"
-    for neighbours, pick, direction in ((before, "max_by", "ASC"), (after, "min_by", "DESC")):
-        for name, value in (neighbours or {}).items():
-            across = f"PARTITION BY _group ORDER BY _slice {direction} {_EARLIER_ROWS}"
-            inside = f"PARTITION BY _slice, _group ORDER BY _row {direction} {_EARLIER_ROWS}"
-            summaries[f"_edge_{name}"] = f"{pick}({value}, _row) FILTER (WHERE ({value}) IS NOT NULL)"
-            from_others[f"_carried_{name}"] = f"last(_edge_{name}, true) OVER ({across})"
-            results[name] = f"coalesce(last({value}, true) OVER ({inside}), _carried_{name})"
-
-    sliced = _sorted_slices(rows, within, order)
-    context = sliced.groupBy("_slice", "_group").agg(*named(**summaries))
-    context = context.select("_slice", "_group", *named(**from_others))
-    if few_groups or not within:
-        context = F.broadcast(context)
-    return sliced.join(context, ["_slice", "_group"]).select(*rows.columns, *named(**results))
-
-
-def rank_by_each(
-    rows: DataFrame,
-    signals: Mapping[str, str],
-    *,
-    key: str,
-    within: Sequence[str] = (),
-    keep: Sequence[str] = (),
-    few_groups: bool = False,
-) -> DataFrame:
-    """Rank the rows on several numeric signals with a single sort.
+        columns[size] = sliced.group_size()
+    return sliced.with_columns(**columns)
 
-    ``signals`` maps the name of each rank column to the SQL expression it ranks, ascending from 1, with ties going to
-    the smaller ``key``. The result has ``key``, ``within``, ``keep``, the ranks and the group's size as ``population``.
-    """
-    values = ", ".join(f"double({signal})" for signal in signals.values())
-    stacked = rows.selectExpr("*", f"posexplode(array({values})) AS (_signal, _value)").selectExpr(
-        key, *within, "_signal", "_value", *(f"if(_signal = 0, {name}, NULL) AS {name}" for name in keep)
-    )
-    ranked = in_order(
-        stacked,
-        ["_value", key],
-        within=["_signal", *within],
-        position="_rank",
-        size="_population",
-        few_groups=few_groups or not within,
-    )
-    kept = {name: f"first({name}, true)" for name in keep}
-    ranks = {name: f"max(if(_signal = {index}, _rank, NULL))" for index, name in enumerate(signals)}
-    return ranked.groupBy(key, *within).agg(*named(**kept, **ranks, population="max(_population)"))
-
-
-def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
+
+def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Only those rows meet in one task."""
     return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, within: Sequence[str], order: Order, count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group with their ``position``.
 
-    Up to a threshold, Spark applies the limit in every task before the shuffle, which defuses large groups. Beyond it
-    that does not happen, so the rows are ranked in slices instead.
+    Spark applies a short limit in every task before the shuffle, which defuses large groups. For a longer one, each
+    group is first thinned out in as many parts as there are tasks.
     """
-    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-        return ranked.where(f"position <= {count}")
-    ranked = in_order(rows, order, within=within, position="position")
-    return ranked.where(f"position <= {count}").withColumn("position", F.expr("int(position)"))
+    return _leading(rows, within, order, count, "position")
+
+
+def first_per_group(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group, found as in :func:`top_per_group`."""
+    return _leading(rows, within, order, 1, "_position").drop("_position")
+
+
+def _leading(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    groupings = [within]
+    if count > settings.group_limit_rows(spark):
+        groupings.insert(0, [*within, F.pmod(F.xxhash64(*rows.columns), F.lit(settings.shuffle_partitions(spark)))])
+    for grouping in groupings:
+        place = F.row_number().over(Window.partitionBy(*grouping).orderBy(*order))
+        rows = rows.withColumn(name, place).where(F.col(name) <= count)
+    return rows

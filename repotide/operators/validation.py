@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal, named
 from repotide.schemas import TableSpec
 
 
@@ -15,12 +15,18 @@ class BrokenRules(ValueError):
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly the declared columns, matched by name and cast. An absent one takes its default; nulls stay null."""
     present = set(rows.columns)
-    sources = {name: f"`{name}`" if name in present else spec.defaults.get(name, "NULL") for name in spec.columns}
-    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
+    absent = {name: F.lit(spec.defaults.get(name)) for name in spec.columns if name not in present}
+    return with_declared_types(rows.withColumns(absent), spec)
+
+
+def with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Those of the declared columns that the rows have, in the declared order and types."""
+    present = set(rows.columns)
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in spec.columns.items() if name in present))
 
 
 def empty(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """A table with the declared columns and no rows."""
+    """A table with the declared columns and no rows, which Spark knows to be empty when it plans."""
     return conform(spark.range(0).limit(0).drop("id"), spec)
 
 
@@ -39,20 +45,25 @@ def rule_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     A required column's violations are its nulls; the key's are the rows beyond the first of each key.
     """
-    nulls = {f"_null_{name}": f"count_if(`{name}` IS NULL)" for name in spec.required}
-    per_key = rows.groupBy(*spec.key).agg(*named(_rows="count(*)", **nulls))
-    totals = per_key.agg(*named(_keys="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in ("_rows", *nulls)}))
-    rules = [f"'not_null', {literal(name)}, _null_{name}" for name in spec.required]
-    rules.append(f"'key', {literal(','.join(spec.key))}, _rows - _keys")
-    return totals.selectExpr(
-        "_rows", f"stack({len(rules)}, {', '.join(rules)}) AS (rule, column_names, violations)"
-    ).selectExpr(
-        f"{literal(spec.name)} AS table_name",
-        "rule",
-        "column_names",
-        "_rows AS checked_rows",
-        "violations",
-        "violations = 0 AS passed",
+
+    def total(counts: Column | str) -> Column:
+        return F.coalesce(F.sum(counts), F.lit(0))
+
+    def line(rule: str, columns: str, violations: Column) -> Column:
+        return F.struct(F.lit(spec.name), F.lit(rule), F.lit(columns), total("_rows"), violations)
+
+    # Nulls in the key show in the groups themselves, so only the other columns need counters in the shuffle.
+    counters = {name: f"_null_{name}" for name in spec.required if name not in spec.key}
+    per_key = rows.groupBy(*spec.key).agg(
+        F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(alias) for name, alias in counters.items())
+    )
+    nulls = {name: counters.get(name) or F.when(F.isnull(name), F.col("_rows")) for name in spec.required}
+    lines = [line("not_null", name, total(counts)) for name, counts in nulls.items()]
+    lines.append(line("key", ",".join(spec.key), total("_rows") - F.count("*")))
+    return (
+        per_key.agg(F.inline(F.array(*lines)))
+        .toDF("table_name", "rule", "column_names", "checked_rows", "violations")
+        .withColumn("passed", F.col("violations") == 0)
     )
 
 

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from repotide.domain import BOT_SUFFIX
-from repotide.functions.expressions import literal
 from repotide.functions.topics import category, matched_topic
 from repotide.operators.latest import latest
-from repotide.schemas import COUNTERS, PACKAGE_DOWNLOADS, RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS
+from repotide.schemas import COUNTERS, PACKAGE_DOWNLOADS, RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS, REPO_SNAPSHOTS
 
 # A fetch is usable if it is known not to be a fork and has what scoring cannot do without.
 USABLE_FETCH = "is_fork = false AND id IS NOT NULL AND full_name IS NOT NULL AND created_at IS NOT NULL"
 
-_IS_PERSON = f"NOT endswith(login, {literal(BOT_SUFFIX)})"
-_NULL_FILLERS = {**dict.fromkeys(COUNTERS, "0"), "description": "''", "readme_content": "''", "topics": "array()"}
+_NULL_FILLERS = {**dict.fromkeys(COUNTERS, 0), "description": "", "readme_content": ""}
 
 
 def usable_fetches(raw_repos: DataFrame) -> DataFrame:
     """The usable fetches, with null counters as 0, null texts as ``''`` and null topics as an empty list."""
-    filled = [
-        f"coalesce({name}, {_NULL_FILLERS[name]}) AS {name}" if name in _NULL_FILLERS else name
-        for name in raw_repos.columns
-    ]
-    return raw_repos.where(USABLE_FETCH).selectExpr(*filled)
+    return raw_repos.where(USABLE_FETCH).fillna(_NULL_FILLERS).withColumn("topics", F.coalesce("topics", F.array()))
 
 
 def clean_repos(raw_repos: DataFrame) -> DataFrame:
@@ -33,15 +28,20 @@ def clean_repos(raw_repos: DataFrame) -> DataFrame:
 
 def categorised_repos(raw_repos: DataFrame) -> DataFrame:
     """The cleaned repositories with their ``category`` and the ``matched_topic`` that decided it."""
-    return clean_repos(raw_repos).select("*", matched_topic(), category())
+    matched = clean_repos(raw_repos).withColumn("matched_topic", matched_topic())
+    return matched.withColumn("category", category(F.col("matched_topic")))
 
 
-def daily_counters(raw_repos: DataFrame) -> DataFrame:
-    """The counters of each repository's last usable fetch of each day. This works on a stream as well."""
-    fetches = usable_fetches(raw_repos).selectExpr(
+def dated_counters(raw_repos: DataFrame) -> DataFrame:
+    """Every usable fetch in the layout of the daily history, with its ``fetched_at``."""
+    return usable_fetches(raw_repos).selectExpr(
         "id AS repo_id", "date(fetched_at) AS snapshot_date", "stars", "forks", "open_issues", "fetched_at"
     )
-    return latest(fetches, ["repo_id", "snapshot_date"])
+
+
+def daily_counters(raw_repos: DataFrame) -> DataFrame:
+    """The counters of each repository's last usable fetch of each day."""
+    return latest(dated_counters(raw_repos), REPO_SNAPSHOTS.key)
 
 
 def current_repos(raw_repos: DataFrame) -> DataFrame:
@@ -61,16 +61,18 @@ def current_releases(raw_releases: DataFrame) -> DataFrame:
 
 def current_downloads(package_downloads: DataFrame) -> DataFrame:
     """The last report for each package and day, where that report names a repository and a count."""
-    reports = latest(package_downloads, PACKAGE_DOWNLOADS.key, ["reported_at"])
-    return reports.where("repo_id IS NOT NULL AND downloads IS NOT NULL")
+    return latest(package_downloads, PACKAGE_DOWNLOADS.key, ["reported_at"]).dropna(subset=["repo_id", "downloads"])
 
 
 def memberships(raw_contributors: DataFrame) -> DataFrame:
     """Who works on what: the distinct pairs of ``repo_id`` and ``login``, without automated accounts."""
-    return raw_contributors.where(_IS_PERSON).select("repo_id", "login").distinct()
+    return raw_contributors.where(_is_person()).select("repo_id", "login").distinct()
 
 
 def commit_totals(raw_contributors: DataFrame) -> DataFrame:
     """The memberships whose latest total of ``contributions`` is positive."""
-    people = current_contributors(raw_contributors.where(_IS_PERSON))
-    return people.where("contributions > 0").select("repo_id", "login", "contributions")
+    return current_contributors(raw_contributors.where(_is_person())).where("contributions > 0").drop("fetched_at")
+
+
+def _is_person() -> Column:
+    return ~F.col("login").endswith(BOT_SUFFIX)

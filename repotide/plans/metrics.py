@@ -8,26 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions import scores
-from repotide.functions.expressions import named
 from repotide.functions.times import whole_days_since
 from repotide.plans.cleaning import current_releases
 
 
 def with_activity(repos: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``repo_age_days``, ``days_since_push``, ``fork_to_star_ratio`` and ``stars_per_day`` to cleaned rows."""
+    """Add ``repo_age_days``, ``days_since_push``, ``stars_per_day`` and ``fork_to_star_ratio`` to cleaned rows."""
+    age = scores.age_days(as_of)
     return repos.withColumns(
         {
-            "repo_age_days": scores.age_days(as_of),
+            "repo_age_days": age,
             "days_since_push": scores.days_since_push(as_of),
+            "stars_per_day": F.col("stars") / age,
             "fork_to_star_ratio": scores.fork_to_star_ratio(),
         }
-    ).withColumn("stars_per_day", F.expr("stars / repo_age_days"))
+    )
 
 
 def contributor_counts(raw_contributors: DataFrame) -> DataFrame:
     """The number of distinct accounts, automated ones included, of each repository that has any."""
-    counts = raw_contributors.groupBy("repo_id").agg(*named(contributor_count="int(count(DISTINCT login))"))
-    return counts.withColumnRenamed("repo_id", "id")
+    return (
+        raw_contributors.groupBy("repo_id")
+        .agg(F.count_distinct("login").cast("int").alias("contributor_count"))
+        .withColumnRenamed("repo_id", "id")
+    )
 
 
 def release_info(raw_releases: DataFrame) -> DataFrame:
@@ -35,24 +39,22 @@ def release_info(raw_releases: DataFrame) -> DataFrame:
     return (
         current_releases(raw_releases)
         .groupBy("repo_id")
-        .agg(*named(release_count="int(count(*))", latest_release_date="max(published_at)"))
+        .agg(F.count("*").cast("int").alias("release_count"), F.max("published_at").alias("latest_release_date"))
         .withColumnRenamed("repo_id", "id")
     )
 
 
 def with_contributors(repos: DataFrame, raw_contributors: DataFrame) -> DataFrame:
     """Add ``contributor_count``. Counting comes before the join, so a huge project is one row like any other."""
-    joined = repos.join(contributor_counts(raw_contributors), "id", "left")
-    return joined.withColumn("contributor_count", F.expr("coalesce(contributor_count, 0)"))
+    return repos.join(contributor_counts(raw_contributors), "id", "left").fillna({"contributor_count": 0})
 
 
 def with_releases(repos: DataFrame, raw_releases: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``release_count``, ``latest_release_date`` and ``days_since_release``; the last two may be null."""
-    return repos.join(release_info(raw_releases), "id", "left").withColumns(
-        {
-            "release_count": F.expr("coalesce(release_count, 0)"),
-            "days_since_release": whole_days_since("latest_release_date", as_of),
-        }
+    return (
+        repos.join(release_info(raw_releases), "id", "left")
+        .fillna({"release_count": 0})
+        .withColumn("days_since_release", whole_days_since("latest_release_date", as_of))
     )
 
 

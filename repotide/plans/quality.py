@@ -1,4 +1,4 @@
-"""Reports on the state of the raw data: what breaks the rules, what cleaning drops and what points nowhere."""
+"""Reports on the state of the raw data: what cleaning drops, what changed and what points nowhere."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal, named
-from repotide.operators.ordering import in_order
+from repotide.functions.times import time_literal
+from repotide.operators.ordering import with_ranks
 from repotide.plans.cleaning import USABLE_FETCH, clean_repos
 
 # Why a fetch is unusable; the first reason that applies is reported.
@@ -23,25 +23,35 @@ _DROP_REASONS = {
 _WATCHED_COLUMNS = ("forks", "full_name", "is_archived", "license", "open_issues", "stars", "topics")
 
 
+def _outcomes_by_repo(raw_repos: DataFrame) -> DataFrame:
+    """One row per id, with a column for each outcome of cleaning that counts the id's rows."""
+    reason = F.coalesce(*(F.when(F.expr(test), name) for name, test in _DROP_REASONS.items()), F.lit("usable"))
+    fetches = raw_repos.groupBy("id", "fetched_at", reason.alias("reason")).count()
+
+    def rows_of(name: str) -> Column:
+        return F.sum(F.when(F.col("reason") == name, F.col("count")).otherwise(0))
+
+    newest = F.coalesce(F.max_by("count", F.when(F.col("reason") == "usable", F.col("fetched_at"))), F.lit(0))
+    return fetches.groupBy("id").agg(
+        *(rows_of(name).alias(name) for name in _DROP_REASONS),
+        F.least(newest, F.lit(1)).alias("kept"),
+        F.greatest(newest - 1, F.lit(0)).alias("repeated"),
+        (rows_of("usable") - newest).alias("superseded"),
+    )
+
+
 def cleaning_report(raw_repos: DataFrame) -> DataFrame:
     """For each thing that cleaning can do with a row: the rows, their repositories, and those that are lost for it."""
-    reason = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _DROP_REASONS.items())
-    fetches = raw_repos.selectExpr("id", "fetched_at", f"CASE {reason} END AS reason")
-    usable = "coalesce(sum(count) FILTER (WHERE reason IS NULL), 0)"
-    newest = "coalesce(max_by(count, fetched_at) FILTER (WHERE reason IS NULL), 0)"
-    outcomes = {
-        **{name: f"sum(if(reason = '{name}', count, 0))" for name in _DROP_REASONS},
-        "kept": f"least({newest}, 1)",
-        "repeated": f"greatest({newest} - 1, 0)",
-        "superseded": f"{usable} - {newest}",
-    }
-    per_repo = fetches.groupBy("id", "fetched_at", "reason").count().groupBy("id").agg(*named(**outcomes))
-    lines = [
-        f"struct('{name}' AS outcome, coalesce(sum({name}), 0) AS row_count, count_if({name} > 0) AS repos,"
-        f" count_if({name} > 0 AND kept = 0) AS lost_repos)"
-        for name in outcomes
-    ]
-    return per_repo.agg(*named(lines=f"array({', '.join(lines)})")).selectExpr("inline(lines)")
+    outcomes = _outcomes_by_repo(raw_repos).drop("id")
+    is_lost = F.col("kept") == 0
+
+    def line(outcome: str) -> Column:
+        applies = F.col(outcome) > 0
+        rows = F.coalesce(F.sum(outcome), F.lit(0))
+        return F.struct(F.lit(outcome), rows, F.count_if(applies), F.count_if(applies & is_lost))
+
+    lines = F.inline(F.array(*map(line, outcomes.columns)))
+    return outcomes.agg(lines).toDF("outcome", "row_count", "repos", "lost_repos")
 
 
 def refresh_changes(raw_repos: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
@@ -49,39 +59,47 @@ def refresh_changes(raw_repos: DataFrame, earlier: datetime, later: datetime) ->
 
     A repository is present at a time if its latest fetch by then is usable. Both states come from one aggregation.
     """
-    fetches = raw_repos.selectExpr(
-        "id", "fetched_at", f"if({USABLE_FETCH}, struct({', '.join(_WATCHED_COLUMNS)}), NULL) AS state"
-    )
-    states = fetches.groupBy("id").agg(
-        *named(
-            was=f"max_by(state, fetched_at) FILTER (WHERE fetched_at <= {literal(earlier)})",
-            became=f"max_by(state, fetched_at) FILTER (WHERE fetched_at <= {literal(later)})",
+    state = F.when(F.expr(USABLE_FETCH), F.struct(*_WATCHED_COLUMNS))
+    fetched_at, was, became = F.col("fetched_at"), F.col("was"), F.col("became")
+
+    def state_at(moment: datetime) -> Column:
+        return F.max_by(state, F.when(fetched_at <= time_literal(moment), fetched_at))
+
+    differing = [F.when(~was[name].eqNullSafe(became[name]), name) for name in _WATCHED_COLUMNS]
+    change = F.when(was.isNull(), "added").when(became.isNull(), "removed").otherwise("changed")
+    return (
+        raw_repos.groupBy("id")
+        .agg(state_at(earlier).alias("was"), state_at(later).alias("became"))
+        .where(~was.eqNullSafe(became))
+        .select(
+            "id",
+            change.alias("change"),
+            F.array_compact(F.when(change == "changed", F.array(*differing)).otherwise(F.array())).alias(
+                "changed_columns"
+            ),
+            was.stars.alias("stars_before"),
+            became.stars.alias("stars_after"),
         )
     )
-    differing = ", ".join(f"if(was.{name} <=> became.{name}, NULL, '{name}')" for name in _WATCHED_COLUMNS)
-    return states.where("NOT (was <=> became)").selectExpr(
-        "id",
-        "CASE WHEN was IS NULL THEN 'added' WHEN became IS NULL THEN 'removed' ELSE 'changed' END AS change",
-        f"if(was IS NULL OR became IS NULL, array(), array_compact(array({differing}))) AS changed_columns",
-        "was.stars AS stars_before",
-        "became.stars AS stars_after",
-    )
 
 
 def orphan_report(raw_repos: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """How the ``repo_id`` of each table's rows links up: matched, cleaned away, unknown or missing."""
-    ids = reduce(
-        DataFrame.union, (rows.selectExpr(f"{literal(name)} AS table_name", "repo_id") for name, rows in tables.items())
+    ids = [rows.select(F.lit(name).alias("table_name"), "repo_id") for name, rows in tables.items()]
+    repos = raw_repos.groupBy(F.col("id").alias("repo_id")).agg(F.count_if(F.expr(USABLE_FETCH)).alias("usable"))
+    link = (
+        F.when(F.isnull("repo_id"), "no_id")
+        .when(F.isnull("usable"), "unknown")
+        .when(F.col("usable") > 0, "matched")
+        .otherwise("dropped")
     )
-    repos = raw_repos.groupBy(F.expr("id AS repo_id")).agg(*named(usable=f"count_if({USABLE_FETCH}) > 0"))
-    link = """CASE WHEN repo_id IS NULL THEN 'no_id' WHEN usable THEN 'matched' WHEN NOT usable THEN 'dropped'
-              ELSE 'unknown' END"""
     return (
-        ids.groupBy("table_name", "repo_id")
+        reduce(DataFrame.union, ids)
+        .groupBy("table_name", "repo_id")
         .count()
         .join(repos, "repo_id", "left")
-        .groupBy("table_name", *named(link=link))
-        .agg(*named(row_count="sum(count)", repos="count(repo_id)"))
+        .groupBy("table_name", link.alias("link"))
+        .agg(F.sum("count").alias("row_count"), F.count("repo_id").alias("repos"))
         .selectExpr("*", "row_count / sum(row_count) OVER (PARTITION BY table_name) AS row_share")
     )
 
@@ -89,5 +107,4 @@ def orphan_report(raw_repos: DataFrame, tables: Mapping[str, DataFrame]) -> Data
 def name_collisions(raw_repos: DataFrame) -> DataFrame:
     """The repositories that a lookup by name never finds, because one with a smaller id has the same name."""
     repos = clean_repos(raw_repos).select("full_name", "id", "stars", "fetched_at")
-    ranked = in_order(repos, ["id"], within=["full_name"], position="position", size="namesakes")
-    return ranked.where("position > 1")
+    return with_ranks(repos, {"position": ["id"]}, within=["full_name"], size="namesakes").where("position > 1")

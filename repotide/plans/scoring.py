@@ -1,8 +1,8 @@
 """The momentum and maintenance scores, and the scored table that the dashboard reads.
 
 Momentum is relative: three of its four terms are a repository's rank within the whole population. Any filter must
-therefore come after scoring. Only a few numbers per repository go through the ranking sort; texts such as the README
-are shuffled once, when the latest fetch is picked, and the scores are joined to them there.
+therefore come after scoring. Only a few numbers per repository go through the ranking; texts such as the README are
+shuffled once, when the latest fetch is picked, and the scores are joined to them there.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from repotide.domain import MAINTENANCE_WEIGHTS, MOMENTUM_WEIGHTS
 from repotide.functions import scores
-from repotide.functions.expressions import literal, named
-from repotide.operators.ordering import in_order, rank_by_each
+from repotide.functions.times import time_literal
+from repotide.operators.ordering import highest_first, with_ranks
 from repotide.operators.validation import conform
 from repotide.plans.cleaning import categorised_repos, clean_repos
 from repotide.plans.metrics import with_activity, with_contributors, with_releases
@@ -30,18 +30,21 @@ RANKED_TERMS = (
 )
 
 
-def momentum_ranks(
-    repos: DataFrame, *, within: Sequence[str] = (), keep: Sequence[str] = (), few_groups: bool = False
-) -> DataFrame:
-    """The exact rank of each row of ``with_activity`` on the three signals, and the ``population`` it is one of."""
-    signals = {rank: metric for _, rank, metric in RANKED_TERMS}
-    return rank_by_each(repos, signals, key="id", within=within, keep=keep, few_groups=few_groups)
+def momentum_ranks(repos: DataFrame, *, within: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The exact rank of each row of ``with_activity`` on the three signals, and the ``population`` it is one of.
+
+    Equal values get different ranks, the smaller id first. Of the other columns, only ``within`` and ``keep`` stay.
+    """
+    signals = [metric for _, _, metric in RANKED_TERMS]
+    orders = {rank: [metric, "id"] for _, rank, metric in RANKED_TERMS}
+    narrow = repos.select("id", *within, *keep, *signals)
+    return with_ranks(narrow, orders, within=within, size="population").drop(*signals)
 
 
-def momentum(repos: DataFrame, *, within: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
+def momentum(repos: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
     """``momentum_score`` and its terms for each row of ``with_activity``, among all rows or those of its group."""
-    ranks = momentum_ranks(repos, within=within, keep=["days_since_push"], few_groups=few_groups)
-    shares = {term: F.expr(f"{rank} / population") for term, rank, _ in RANKED_TERMS}
+    ranks = momentum_ranks(repos, within=within, keep=["days_since_push"])
+    shares = {term: F.col(rank) / F.col("population") for term, rank, _ in RANKED_TERMS}
     terms = ranks.withColumns({**shares, "push": scores.push_recency()})
     return terms.withColumn("momentum_score", scores.score(MOMENTUM_WEIGHTS))
 
@@ -78,38 +81,35 @@ def repos_table(
 
 def score_breakdown(scored: DataFrame) -> DataFrame:
     """One row per repository and score term: its value, the points it brings, and the points it leaves unused."""
-    weights = {"momentum": MOMENTUM_WEIGHTS, "maintenance": MAINTENANCE_WEIGHTS}
-    terms = [f"'{score}', '{term}', {weight}D, {term}" for score in weights for term, weight in weights[score].items()]
-    return scored.selectExpr(
-        "id", f"stack({len(terms)}, {', '.join(terms)}) AS (score, term, weight, term_value)"
-    ).selectExpr("*", "weight * term_value AS points", "weight * (1 - term_value) AS points_missed")
+    terms = [
+        F.struct(F.lit(score), F.lit(term), F.lit(weight), F.col(term).alias("term_value"))
+        for score, weights in (("momentum", MOMENTUM_WEIGHTS), ("maintenance", MAINTENANCE_WEIGHTS))
+        for term, weight in weights.items()
+    ]
+    lines = scored.select("id", F.inline(F.array(*terms)).alias("score", "term", "weight", "term_value"))
+    return lines.selectExpr("*", "weight * term_value AS points", "weight * (1 - term_value) AS points_missed")
 
 
 def momentum_by_language(raw_repos: DataFrame, as_of: datetime) -> DataFrame:
     """Momentum among the repositories of the same language, and the ``position`` that it earns there."""
-    repos = with_activity(clean_repos(raw_repos), as_of)
-    repos = repos.withColumn("language_key", F.expr("coalesce(lower(language), 'unknown')"))
-    scored = momentum(repos, within=["language_key"])
-    scored = scored.selectExpr("id", "language_key", "population AS peers", "momentum_score")
-    return in_order(scored, [F.desc("momentum_score"), "id"], within=["language_key"], position="position")
+    repos = with_activity(clean_repos(raw_repos), as_of).withColumn("language_key", scores.language_key())
+    scored = momentum(repos, within=["language_key"]).selectExpr(
+        "id", "language_key", "population AS peers", "momentum_score"
+    )
+    return with_ranks(scored, {"position": [highest_first("momentum_score"), "id"]}, within=["language_key"])
 
 
 def momentum_change(raw_repos: DataFrame, as_of: datetime, span: timedelta = timedelta(days=7)) -> DataFrame:
     """Momentum at ``as_of`` next to momentum one ``span`` earlier, each from the fetches known at that time."""
 
-    def known_at(moment: datetime, is_now: bool) -> DataFrame:
-        repos = clean_repos(raw_repos.where(f"fetched_at <= {literal(moment)}"))
-        return with_activity(repos, moment).withColumn("is_now", F.lit(is_now))
-
-    both = known_at(as_of, True).unionByName(known_at(as_of - span, False))
-    return (
-        momentum(both, within=["is_now"], few_groups=True)
-        .groupBy("id")
-        .agg(
-            *named(
-                momentum_now="max(momentum_score) FILTER (WHERE is_now)",
-                momentum_before="max(momentum_score) FILTER (WHERE NOT is_now)",
-            )
-        )
-        .selectExpr("*", "momentum_now - momentum_before AS momentum_change")
-    )
+    def known_at(moment: datetime, period: str) -> DataFrame:
+        repos = clean_repos(raw_repos.where(F.col("fetched_at") <= time_literal(moment)))
+        return with_activity(repos, moment).withColumn("period", F.lit(period))
+
+    both = known_at(as_of, "momentum_now").unionByName(known_at(as_of - span, "momentum_before"))
+    by_period = [
+        F.max(F.when(F.col("period") == period, F.col("momentum_score"))).alias(period)
+        for period in ("momentum_now", "momentum_before")
+    ]
+    side_by_side = momentum(both, within=["period"]).groupBy("id").agg(*by_period)
+    return side_by_side.withColumn("momentum_change", F.col("momentum_now") - F.col("momentum_before"))

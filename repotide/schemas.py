@@ -20,7 +20,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, int | bool] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -65,7 +65,7 @@ RAW_REPOS = TableSpec(
     },
     key=("id",),
     required=("id", "full_name", "fetched_at"),
-    defaults={**dict.fromkeys(COUNTERS, "0"), "is_fork": "false", "is_archived": "false"},
+    defaults={**dict.fromkeys(COUNTERS, 0), "is_fork": False, "is_archived": False},
 )
 
 RAW_CONTRIBUTORS = TableSpec(
@@ -73,7 +73,7 @@ RAW_CONTRIBUTORS = TableSpec(
     {"repo_id": "bigint", "login": "string", "contributions": "int", "fetched_at": "timestamp_ntz"},
     key=("repo_id", "login"),
     required=("repo_id", "login", "fetched_at"),
-    defaults={"contributions": "0"},
+    defaults={"contributions": 0},
 )
 
 RAW_RELEASES = TableSpec(
@@ -89,7 +89,7 @@ RAW_RELEASES = TableSpec(
     },
     key=("id",),
     required=("id", "repo_id", "fetched_at"),
-    defaults={"is_prerelease": "false"},
+    defaults={"is_prerelease": False},
 )
 
 REPO_SNAPSHOTS = TableSpec(
@@ -160,7 +160,7 @@ REPOS = TableSpec(
     },
     key=("id",),
     required=("id", "full_name"),
-    defaults={"is_archived": "false"},
+    defaults={"is_archived": False},
 )
 
 STORED_RELEASES = TableSpec(

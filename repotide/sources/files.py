@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def write_parquet(rows: DataFrame, folder: str) -> int:
     """Write the rows to a folder that must not exist yet, and return how many there were."""
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder)
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
     return written.get["rows"]
 
 
@@ -28,14 +28,10 @@ class Files:
     def size_bytes(self, folder: str) -> int:
         return self._system.getContentSummary(self._path(folder)).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the files and folders that match a glob pattern."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of what lies in a folder; none if there is no such folder."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -12,21 +12,24 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal
 from repotide.operators.changes import DELETED
+from repotide.operators.joins import broadcast_if_small
 from repotide.operators.latest import latest
 from repotide.operators.lineage import scratch_folder
 from repotide.operators.validation import conform, empty, enforce_rules
 from repotide.schemas import METADATA, SCHEMA_VERSION, STORE_TABLES, TableSpec
 from repotide.sources.files import write_parquet
-from repotide.sources.versions import VersionedFolder
+from repotide.sources.versions import VersionedFolder, new_data_name, version_of
 
 Progress = Mapping[str, Any]
 
-# Changes are folded together when a table has this many folders of them.
+# Changes are folded together before a table would have more folders of them than this.
 MOST_CHANGE_FOLDERS = 8
 
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -37,6 +40,10 @@ class _Contents:
     changes: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def changed_rows(self) -> int:
+        return sum(self.changes.values())
+
 
 class Table:
     """One stored table. Every write may note ``progress``, which becomes visible together with its rows."""
@@ -45,7 +52,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._change_spec = replace(
-            spec, columns={**spec.columns, DELETED: "boolean"}, defaults={**spec.defaults, DELETED: "false"}
+            spec, columns={**spec.columns, DELETED: "boolean"}, defaults={**spec.defaults, DELETED: False}
         )
         self._versions = VersionedFolder(spark, folder)
 
@@ -72,9 +79,16 @@ class Table:
         if not self.is_written():
             self.replace(rows)
 
-    def read(self) -> DataFrame:
-        """The current version. The DataFrame keeps showing that version whatever is written later."""
-        return self._rows(self._current()[1])
+    def read(self, *, mark_last_write: str | None = None) -> DataFrame:
+        """The current version. The DataFrame keeps showing that version whatever is written later.
+
+        ``mark_last_write`` names a further column that is true for the rows which the latest write put there.
+        """
+        number, contents = self._current()
+        rows = self._rows(contents)
+        if mark_last_write:
+            rows = rows.withColumn(mark_last_write, F.col(_VERSION) == number)
+        return rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, *, validate: bool = False, progress: Progress | None = None) -> int:
         """Make ``rows`` the whole table and return their number.
@@ -83,26 +97,24 @@ class Table:
         """
         number, before = self._current()
         name, count = self._write(conform(rows, self.spec), number + 1)
-        after = _Contents(name, count, progress=before.progress)
         if validate:
-            enforce_rules(self._rows(after), self.spec)
-        self._publish(number + 1, after, progress)
+            enforce_rules(self._scan(name, self.spec), self.spec)
+        self._publish(number + 1, _Contents(name, count, progress=before.progress), progress)
         return count
 
     def upsert(self, rows: DataFrame, *, progress: Progress | None = None) -> int:
         """Replace or insert whole rows by key and return how many were written.
 
-        No key may come twice. A row whose optional ``_deleted`` column is true removes its key instead.
+        No key may come twice or be null. A row whose optional ``_deleted`` column is true removes its key instead.
         """
         number, contents = self._current()
-        changes = conform(rows, self._change_spec)
         if not contents.base_rows and not contents.changes:
-            return self.replace(changes.where(f"NOT {DELETED}"), progress=progress)
-        name, count = self._write(changes, number + 1)
+            return self.replace(rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows, progress=progress)
+        name, count = self._write(conform(rows, self._change_spec), number + 1)
         if count:
+            if len(contents.changes) >= MOST_CHANGE_FOLDERS:
+                contents = self._fold(contents, number)
             contents = replace(contents, changes={**contents.changes, name: count})
-        if len(contents.changes) >= MOST_CHANGE_FOLDERS:
-            contents = self._fold(contents, number + 1)
         self._publish(number + 1, contents, progress)
         return count
 
@@ -114,8 +126,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Data that the current version does not need. It is kept, since a reader may still be on an older one."""
         contents = self._current()[1]
-        unused = set(self._versions.data_names()) - {contents.base, *contents.changes}
-        return [self._versions.data_path(name) for name in sorted(unused)]
+        return self._versions.data_paths_except(contents.base, *contents.changes)
 
     def _current(self) -> tuple[int, _Contents]:
         number, content = self._versions.current()
@@ -125,35 +136,37 @@ class Table:
         self._versions.publish(number, asdict(replace(contents, progress={**contents.progress, **(progress or {})})))
 
     def _write(self, rows: DataFrame, number: int) -> tuple[str, int]:
-        name = self._versions.new_data_name(number)
+        name = new_data_name(number)
         return name, write_parquet(rows, self._versions.data_path(name))
 
     def _scan(self, name: str, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self._versions.data_path(name))
+        rows = self.spark.read.schema(spec.ddl).parquet(self._versions.data_path(name))
+        return rows.withColumn(_VERSION, F.lit(version_of(name)))
+
+    def _all_changes(self, contents: _Contents) -> DataFrame:
+        return reduce(DataFrame.union, (self._scan(name, self._change_spec) for name in contents.changes))
 
     def _last_changes(self, contents: _Contents) -> DataFrame:
-        """The last change of each changed key."""
-        batches = [self._scan(name, self._change_spec) for name in contents.changes]
-        if len(batches) == 1:
-            return batches[0]
-        numbered = [batch.selectExpr("*", f"{index} AS _batch") for index, batch in enumerate(batches)]
-        return latest(reduce(DataFrame.union, numbered), self.spec.key, ["_batch"]).drop("_batch")
+        changes = self._all_changes(contents)
+        return changes if len(contents.changes) == 1 else latest(changes, self.spec.key, [_VERSION])
 
     def _rows(self, contents: _Contents) -> DataFrame:
+        """The rows of a version, each with the version that wrote it."""
         if contents.base is None:
-            return empty(self.spark, self.spec)
+            return empty(self.spark, self.spec).withColumn(_VERSION, F.lit(0))
         base = self._scan(contents.base, self.spec)
         if not contents.changes:
             return base
-        changes = self._last_changes(contents)
-        unchanged = base.join(changes, list(self.spec.key), "left_anti")
-        return unchanged.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED)).selectExpr(*self.spec.names)
+        key = list(self.spec.key)
+        changed_keys = broadcast_if_small(self._all_changes(contents).select(*key), contents.changed_rows)
+        changed = self._last_changes(contents).where(~F.col(DELETED)).drop(DELETED)
+        return changed.unionByName(base.join(changed_keys, key, "left_anti"))
 
     def _fold(self, contents: _Contents, number: int) -> _Contents:
         """Merge the changes with each other, or into the base once they are large enough to pay for rewriting it."""
-        if 4 * sum(contents.changes.values()) >= contents.base_rows:
-            return _Contents(*self._write(self._rows(contents), number), progress=contents.progress)
-        name, count = self._write(self._last_changes(contents), number)
+        if 4 * contents.changed_rows >= contents.base_rows:
+            return _Contents(*self._write(self._rows(contents).drop(_VERSION), number), progress=contents.progress)
+        name, count = self._write(self._last_changes(contents).drop(_VERSION), number)
         return replace(contents, changes={name: count})
 
 
@@ -178,5 +191,5 @@ class Store:
             self.table(spec).create()
         metadata = self.table(METADATA)
         if metadata.progress.get("schema_version") != SCHEMA_VERSION:
-            entry = self.spark.sql(f"SELECT 'schema_version' AS key, {literal(SCHEMA_VERSION)} AS value")
+            entry = self.spark.sql("SELECT 'schema_version' AS key, :version AS value", {"version": SCHEMA_VERSION})
             metadata.upsert(entry, progress={"schema_version": SCHEMA_VERSION})

@@ -22,24 +22,39 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = str(folder)
         self.files = Files(spark, self.folder)
+        self._last_seen = 0
 
     def current(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the newest version; ``(0, {})`` before the first."""
-        name = self.files.last_name(f"{self.folder}/versions/*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self.files.read_text(f"{self.folder}/versions/{name}"))
+        # Numbers have no gaps, so growing strides find the last without listing the files of a year's micro-batches.
+        number, stride = self._last_seen, 1
+        while stride:
+            if self.files.exists(self._version_path(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = number
+        return number, json.loads(self.files.read_text(self._version_path(number))) if number else {}
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
-        self.files.create_text(f"{self.folder}/versions/{number:012d}.json", json.dumps(content, indent=2))
+        self.files.create_text(self._version_path(number), json.dumps(content, indent=2))
 
     def data_path(self, name: str) -> str:
         return f"{self.folder}/data/{name}"
 
-    def data_names(self) -> list[str]:
-        return self.files.names(self.data_path("*"))
+    def data_paths_except(self, *names: str | None) -> list[str]:
+        """The paths of all data folders but the named ones."""
+        return [self.data_path(name) for name in self.files.names(f"{self.folder}/data") if name not in names]
 
-    @staticmethod
-    def new_data_name(number: int) -> str:
-        """A name for data of that version, different from whatever a stopped attempt left behind."""
-        return f"{number:012d}-{uuid.uuid4().hex[:12]}"
+    def _version_path(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:012d}.json"
+
+
+def new_data_name(number: int) -> str:
+    """A name for data of that version, different from whatever a stopped attempt left behind."""
+    return f"{number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def version_of(data_name: str) -> int:
+    """The version that a name from :func:`new_data_name` was made for."""
+    return int(data_name.partition("-")[0])
