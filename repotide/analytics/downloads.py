@@ -5,41 +5,47 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from repotide.analytics.history import week_before
-from repotide.functions.expressions import literal, naive_utc, named
+from repotide.analytics.series import week_before
+from repotide.functions.times import utc_date, week_start
 from repotide.operators.distributions import with_standing
-from repotide.operators.lineage import checkpoint_and_count
 
 USAGE_DAYS = 28
 
 
 def download_trends(downloads: DataFrame) -> DataFrame:
-    """Each repository's downloads per week over all its packages, and their growth on the week before."""
-    per_package = downloads.groupBy("repo_id", "package", *named(week_start="trunc(download_date, 'week')")).agg(
-        *named(downloads="sum(downloads)", weekdays="bit_or(shiftleft(1, weekday(download_date)))")
-    )
+    """Each repository's downloads per week over all its packages, and their growth on the week before.
+
+    The days of a week are kept as seven bits, so that both distinct counts fall out of two plain aggregations.
+    """
+    weekday_bit = F.expr("shiftleft(1, weekday(download_date))")
     return (
-        per_package.groupBy("repo_id", "week_start")
-        .agg(*named(downloads="sum(downloads)", packages="count(*)", days_reported="bit_count(bit_or(weekdays))"))
-        .selectExpr("*", f"{week_before('downloads', 'repo_id')} AS previous_downloads")
+        downloads.groupBy("repo_id", "package", week_start("download_date"))
+        .agg(F.sum("downloads").alias("downloads"), F.bit_or(weekday_bit).alias("weekdays"))
+        .groupBy("repo_id", "week_start")
+        .agg(
+            F.sum("downloads").alias("downloads"),
+            F.count("*").alias("packages"),
+            F.bit_count(F.bit_or("weekdays")).alias("days_reported"),
+        )
+        .withColumn("previous_downloads", week_before("downloads", "repo_id"))
         .selectExpr("*", "if(previous_downloads > 0, downloads / previous_downloads - 1, NULL) AS growth_rate")
     )
 
 
 def downloads_vs_stars(downloads: DataFrame, repos: DataFrame, as_of: datetime) -> DataFrame:
     """Each repository's percentile by stars and by the downloads of the last four full weeks, and their gap."""
-    today = naive_utc(as_of).date()
-    recent = downloads.where(
-        f"download_date >= {literal(today - timedelta(days=USAGE_DAYS))} AND download_date < {literal(today)}"
+    first_day, last_day = (utc_date(as_of) - timedelta(days=days) for days in (USAGE_DAYS, 1))
+    totals = (
+        downloads.where(F.col("download_date").between(first_day, last_day))
+        .groupBy(F.col("repo_id").alias("id"))
+        .agg(F.sum("downloads").alias("downloads"))
     )
-    totals = recent.groupBy(*named(id="repo_id")).agg(*named(downloads="sum(downloads)"))
-    used, count = checkpoint_and_count(repos.select("id", "stars").join(totals, "id"))
-    ranked = with_standing(used, ["stars", "downloads"], at_most=count)
-    return ranked.selectExpr(
-        "id",
-        "stars",
-        "downloads",
+    used = repos.select("id", "stars").join(totals, "id")
+    percentiles = with_standing(used, ["stars", "downloads"]).selectExpr(
+        *used.columns,
         "(stars_below + stars_equal / 2) / population AS star_percentile",
         "(downloads_below + downloads_equal / 2) / population AS download_percentile",
-    ).selectExpr("*", "download_percentile - star_percentile AS usage_gap")
+    )
+    return percentiles.selectExpr("*", "download_percentile - star_percentile AS usage_gap")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import literal, naive_utc, named
-from repotide.operators.distributions import median, with_running_count, with_standing
-from repotide.operators.lineage import checkpoint_and_count
+from repotide.functions.scores import language_key
+from repotide.functions.times import time_literal
+from repotide.operators.distributions import with_standing
 
 ACTIVE_DAYS = 90
 
@@ -19,22 +20,19 @@ NEGLECTED_BELOW = 0.3
 
 def ecosystem_growth(repos: DataFrame, as_of: datetime) -> DataFrame:
     """Each category's new repositories month by month, their running total, and how many are still active."""
-    is_active = f"is_archived IS NOT TRUE AND pushed_at > {literal(as_of - timedelta(days=ACTIVE_DAYS))}"
-    last_month = literal(naive_utc(as_of).date().replace(day=1))
-    months = "PARTITION BY category ORDER BY month"
+    now, months = time_literal(as_of), Window.partitionBy("category").orderBy("month")
+    pushed_lately = F.col("pushed_at") > time_literal(as_of - timedelta(days=ACTIVE_DAYS))
+    month_after_now = F.add_months(F.trunc(F.to_date(now), "month"), 1)
     cohorts = (
-        repos.where(f"created_at <= {literal(as_of)}")
-        .groupBy("category", *named(month="trunc(date(created_at), 'month')"))
-        .agg(*named(created="count(*)", active=f"count_if({is_active})"))
-        .selectExpr(
-            "*",
-            f"sum(created) OVER ({months}) AS total_repos",
-            f"lead(month, 1, add_months({last_month}, 1)) OVER ({months}) AS next_month",
-        )
+        repos.where(F.col("created_at") <= now)
+        .groupBy("category", F.trunc(F.to_date("created_at"), "month").alias("month"))
+        .agg(F.count("*").alias("created"), F.count_if(F.expr("is_archived IS NOT TRUE") & pushed_lately).alias("active"))
+        .withColumn("total_repos", F.sum("created").over(months))
+        .withColumn("next_month", F.coalesce(F.lead("month").over(months), month_after_now))
     )
     # Each cohort also stands for the empty months that follow it.
-    span = "12 * (year(next_month) - year(month)) + month(next_month) - month(month)"
-    return cohorts.selectExpr("*", f"explode(sequence(0, {span} - 1)) AS later").selectExpr(
+    empty_months = F.expr("12 * (year(next_month) - year(month)) + month(next_month) - month(month) - 1")
+    return cohorts.withColumn("later", F.explode(F.sequence(F.lit(0), empty_months))).selectExpr(
         "category",
         "add_months(month, later) AS month_start",
         "if(later = 0, created, 0) AS new_repos",
@@ -46,43 +44,44 @@ def ecosystem_growth(repos: DataFrame, as_of: datetime) -> DataFrame:
 def health_rollup(scored: DataFrame) -> DataFrame:
     """Size and health for every combination of category, language and license; a null label means all.
 
-    The rows are first reduced to a histogram over days since the last push. Only that is multiplied by the cube, and
-    the exact medians are read off it.
+    The rows are first reduced to a histogram over days since the last push, which the calendar bounds. Only that is
+    multiplied by the cube, and the exact medians are read off it.
     """
-    labels = ["category", "language", "license"]
-    sums = {name: f"sum({name})" for name in ("stars", "momentum_score", "maintenance_score")}
-    cells = scored.groupBy(
-        "category",
-        *named(language="coalesce(lower(language), 'unknown')", license="coalesce(license, 'none')"),
-        "days_since_push",
-    ).agg(*named(count="count(*)", **sums))
-    subsets = [[label for bit, label in enumerate(labels) if mask >> bit & 1] for mask in range(2 ** len(labels))]
-    histograms = cells.groupingSets(
-        [[*subset, "days_since_push"] for subset in subsets], *labels, "days_since_push"
-    ).agg(*named(count="sum(count)", **sums))
+    labels, days = ["category", "language", "license"], "days_since_push"
+    sums = [F.sum(name).alias(name) for name in ("repos", "stars", "momentum_score", "maintenance_score")]
+    subsets = [[*subset, days] for size in range(len(labels) + 1) for subset in combinations(labels, size)]
+    histograms = (
+        scored.withColumns({"language": language_key(), "repos": F.lit(1)})
+        .fillna({"license": "none"})
+        .groupBy(*labels, days)
+        .agg(*sums)
+        .groupingSets(subsets, *labels, days)
+        .agg(*sums)
+    )
+    group, repos = Window.partitionBy(*labels), F.sum("repos")
+    so_far = repos.over(group.orderBy(days))
+    holds_middle = repos.over(group).between(2 * (so_far - F.col("repos")), 2 * so_far)
     return (
-        with_running_count(histograms, "days_since_push", labels)
+        histograms.withColumn("middle", F.when(holds_middle, F.col(days)))
         .groupBy(*labels)
         .agg(
-            *named(
-                repos="sum(count)",
-                stars="sum(stars)",
-                mean_momentum="sum(momentum_score) / sum(count)",
-                mean_maintenance="sum(maintenance_score) / sum(count)",
-                median_days_since_push=median("days_since_push"),
-            )
+            repos.alias("repos"),
+            F.sum("stars").alias("stars"),
+            (F.sum("momentum_score") / repos).alias("mean_momentum"),
+            (F.sum("maintenance_score") / repos).alias("mean_maintenance"),
+            F.avg("middle").alias("median_days_since_push"),
         )
     )
 
 
 def neglected_repos(maintained: DataFrame) -> DataFrame:
     """The popular repositories of each category that are poorly maintained without being archived."""
-    head, tail = ["id", "full_name", "category", "stars"], ["maintenance_score", "days_since_push", "days_since_release"]
-    repos, count = checkpoint_and_count(maintained.select(*head, *tail, "is_archived"))
+    head = ["id", "full_name", "category", "stars"]
+    tail = ["maintenance_score", "days_since_push", "days_since_release"]
     return (
-        with_standing(repos, ["stars"], ["category"], at_most=count)
+        with_standing(maintained.select(*head, *tail, "is_archived"), ["stars"], ["category"])
         .withColumn("star_rank", F.expr("population - stars_below - stars_equal + 1"))
-        .where("star_rank <= (population + 9) div 10")
-        .where(f"maintenance_score < {NEGLECTED_BELOW}D AND is_archived IS NOT TRUE")
+        .where("star_rank <= (population + 9) div 10 AND is_archived IS NOT TRUE")
+        .where(F.col("maintenance_score") < NEGLECTED_BELOW)
         .select(*head, "star_rank", *tail)
     )

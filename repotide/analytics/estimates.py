@@ -2,70 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import CATEGORIES, MOMENTUM_WEIGHTS
-from repotide.functions.expressions import literals, named, weighted_sum
-from repotide.functions.scores import push_recency
-from repotide.functions.topics import topic_set
+from repotide.functions.constants import constant
+from repotide.functions.scores import push_recency, weighted_sum
+from repotide.functions.topics import category_code, category_name, topic_set
+from repotide.operators.buckets import bucketise
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import checkpoint
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.plans.cleaning import memberships
 from repotide.plans.scoring import RANKED_TERMS
 
-# A quantile sketch of this accuracy is off by at most a ten-thousandth of the rows.
-_QUANTILE_ACCURACY = 10_000
+# A quantile sketch may be off by this share of the rows.
+_RANK_ERROR = 0.0005
 _QUANTILES = 1_000
 
-# 2^14 registers give a distinct count a standard error of 0.8% in 8 KB.
+# 2^14 registers give a distinct count a standard error of 0.8% in 16 KB.
 _HLL_PRECISION = 14
 
 STAR_PERCENTILES = (50, 90, 99)
 
-# A topic is frequent from this share of all uses. The sketch miscounts by under a ten-thousandth of all uses.
+# A topic is frequent from this share of all uses. A sketch of that many topics miscounts by under 0.0003 of them.
 FREQUENT_SHARE = 0.0045
-_TRACKED_TOPICS = 50_000
+_TRACKED_TOPICS = 10_000
+
+# The tasks' topic sketches are first merged in this many groups, so that no one task has to read them all.
+_MERGE_GROUPS = 128
 
 
 def approx_momentum(repos: DataFrame) -> DataFrame:
-    """Momentum from a thousand quantiles of each signal instead of exact ranks, which spares the sort.
+    """Momentum from a thousand quantiles of each signal instead of exact ranks, which spares the three sorts.
 
     A share is the fraction of quantiles at or below the value, so equal values get equal shares. It is within 0.002
     of the true standing.
     """
-    metrics = [metric for _, _, metric in RANKED_TERMS]
-    signals = checkpoint(repos.selectExpr("id", "days_since_push", *(f"double({name}) AS {name}" for name in metrics)))
-    levels = f"array({', '.join(f'{(step + 0.5) / _QUANTILES}D' for step in range(_QUANTILES))})"
-    sketches = {name: f"percentile_approx({name}, {levels}, {_QUANTILE_ACCURACY})" for name in metrics}
-    quantiles = signals.agg(*named(**sketches)).first()
-
-    for term, _, metric in RANKED_TERMS:
-        # Of equal quantiles, the last one stays in the dictionary.
-        shares = {value: (step + 1) / _QUANTILES for step, value in enumerate(quantiles[metric] or [0.0])}
-        buckets = Bucketizer(splits=[float("-inf"), *shares, float("inf")], inputCol=metric, outputCol=term)
-        by_bucket = f"array({', '.join(f'{share}D' for share in (0.0, *shares.values()))})"
-        signals = buckets.transform(signals).withColumn(term, F.expr(f"{by_bucket}[int({term})]"))
-    return signals.select("id", *(term for term, _, _ in RANKED_TERMS), push_recency().alias("push")).withColumn(
-        "momentum_estimate", F.expr(weighted_sum(MOMENTUM_WEIGHTS))
+    signals = {term: F.col(metric).cast("double") for term, _, metric in RANKED_TERMS}
+    rows = checkpoint(repos.withColumns({**signals, "push": push_recency()}).select("id", *signals, "push"))
+    levels = [(step + 0.5) / _QUANTILES for step in range(_QUANTILES)]
+    quantiles = rows.approxQuantile(list(signals), levels, _RANK_ERROR)
+    return (
+        bucketise(rows, dict(zip(signals, quantiles)))
+        .withColumns({term: F.col(term) / _QUANTILES for term in signals})
+        .withColumn("momentum_estimate", weighted_sum(MOMENTUM_WEIGHTS))
     )
 
 
-def contributor_reach(members: DataFrame, repos: DataFrame) -> DataFrame:
+def contributor_reach(raw_contributors: DataFrame, repos: DataFrame) -> DataFrame:
     """About how many different people work in each category, and in each two categories together.
 
-    There is one sketch per category, and the union of two sketches counts the people of either. ``members`` may hold
-    repeats.
+    There is one sketch per category, and the union of two sketches counts the people of either.
     """
+    codes, count = checkpoint_and_count(repos.select("id", category_code(F.col("category"))).toDF("repo_id", "code"))
     sketches = (
-        skew_join(members, repos.selectExpr("id AS repo_id", "category"), ["repo_id"])
-        .groupBy("category")
-        .agg(*named(people=f"hll_sketch_agg(xxhash64(login), {_HLL_PRECISION})"))
+        skew_join(memberships(raw_contributors), codes, ["repo_id"], other_at_most=count, like=raw_contributors)
+        .groupBy("code")
+        .agg(F.hll_sketch_agg(F.xxhash64("login"), _HLL_PRECISION).alias("people"))
+        .withColumn("category", category_name(F.col("code")))
     )
     return (
-        sketches.selectExpr("*", f"explode(array({literals(CATEGORIES)})) AS partner")
-        .groupBy(*named(category_a="least(category, partner)", category_b="greatest(category, partner)"))
-        .agg(*named(sides="count(*)", people_estimate="hll_sketch_estimate(hll_union_agg(people))"))
+        sketches.withColumn("partner", F.explode(constant(CATEGORIES, "array<string>")))
+        .selectExpr("least(category, partner) AS category_a", "greatest(category, partner) AS category_b", "people")
+        .groupBy("category_a", "category_b")
+        .agg(F.count("*").alias("sides"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("people_estimate"))
         .where("sides = 2 OR category_a = category_b")
         .drop("sides")
     )
@@ -73,24 +73,29 @@ def contributor_reach(members: DataFrame, repos: DataFrame) -> DataFrame:
 
 def star_percentiles(repos: DataFrame) -> DataFrame:
     """The median and upper percentiles of stars in each category and in ``All``."""
-    percentiles = f"array({', '.join(map(str, STAR_PERCENTILES))})"
-    levels = f"array({', '.join(f'{percentile / 100}D' for percentile in STAR_PERCENTILES)})"
+    estimates = F.percentile_approx("stars", [level / 100 for level in STAR_PERCENTILES], round(1 / _RANK_ERROR))
     return (
         repos.selectExpr("explode(array(category, 'All')) AS category", "stars")
         .groupBy("category")
-        .agg(*named(repos="count(*)", estimates=f"percentile_approx(stars, {levels}, {_QUANTILE_ACCURACY})"))
-        .selectExpr("*", "posexplode(estimates) AS (index, stars_estimate)")
-        .selectExpr("category", f"{percentiles}[index] AS percentile", "repos", "stars_estimate")
+        .agg(F.count("*").alias("repos"), estimates.alias("stars_estimate"))
+        .withColumn("percentile", constant(STAR_PERCENTILES, "array<int>"))
+        .select("category", "repos", F.inline(F.arrays_zip("percentile", "stars_estimate")))
+        .select("category", "percentile", "repos", "stars_estimate")
     )
 
 
 def frequent_topics(repos: DataFrame) -> DataFrame:
     """The widely used topics and about how many repositories use each. The long tail is never shuffled."""
-    most = int(1 / FREQUENT_SHARE) + 1
+    sketch = F.call_function("approx_top_k_accumulate", F.col("topic"), F.lit(_TRACKED_TOPICS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_TOPICS))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(1 / FREQUENT_SHARE) + 1))
     return (
-        repos.select(F.explode(topic_set()).alias("topic"))
-        .agg(*named(uses="count(*)", leaders=f"approx_top_k(topic, {most}, {_TRACKED_TOPICS})"))
-        .selectExpr("uses", "inline(leaders) AS (topic, repos_estimate)")
-        .where(f"repos_estimate >= {FREQUENT_SHARE} * uses")
+        repos.select(F.explode(topic_set()).alias("topic"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("uses"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("uses").alias("uses"), merged.alias("sketch"))
+        .select("uses", F.inline(leaders).alias("topic", "repos_estimate"))
+        .where(F.col("repos_estimate") >= FREQUENT_SHARE * F.col("uses"))
         .drop("uses")
     )

@@ -1,16 +1,16 @@
-"""Trends in the daily star history.
-
-The history has at most one row per repository and day. The calendar therefore bounds a repository's series, however
-popular it is, and ordinary windows by repository are safe.
-"""
+"""Trends in the daily star history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
-from repotide.operators.ordering import in_order
+from repotide.analytics.series import by_day, carried_forward, days_ago, observations, rise, week_before
+from repotide.functions.times import week_start
+from repotide.functions.topics import category_code, category_name
+from repotide.operators.joins import skew_join
+from repotide.operators.lineage import checkpoint_and_count
+from repotide.operators.ordering import top_per_group
 
 # A day is hot if it brings at least this many stars, and this multiple of the daily average of the week before.
 HOT_DAY_GAIN = 20
@@ -18,171 +18,89 @@ HOT_DAY_MULTIPLE = 3
 
 BOARD_SIZE = 10
 
-_SERIES = "PARTITION BY repo_id ORDER BY snapshot_date"
-
-
-def days_ago(column: str, days: int) -> str:
-    """SQL for the repository's value exactly so many calendar days earlier; null if that day has no row."""
-    return f"max({column}) OVER ({_SERIES} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING)"
-
-
-def week_before(column: str, within: str) -> str:
-    """SQL for the value of the calendar week before ``week_start``; null if that week has no row."""
-    return f"max({column}) OVER (PARTITION BY {within} ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-
-
-def observations(snapshots: DataFrame) -> DataFrame:
-    """The days on which a repository's stars are known."""
-    return snapshots.where("stars IS NOT NULL").select("repo_id", "snapshot_date", "stars")
-
-
-def daily_gains(snapshots: DataFrame) -> DataFrame:
-    """The days with known stars, with the ``gain`` since the last such day and that gain's ``rate`` per day."""
-    return (
-        snapshots.where("stars IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"bigint(stars) - lag(stars) OVER ({_SERIES}) AS gain",
-            f"datediff(snapshot_date, lag(snapshot_date) OVER ({_SERIES})) AS days",
-        )
-        .selectExpr("* EXCEPT (days)", "gain / days AS rate")
-    )
-
-
-def carried_forward(snapshots: DataFrame, last_day: str) -> DataFrame:
-    """Repeat each observation up to ``last_day``, which is SQL over its ``snapshot_date`` and the ``next_date``."""
-    return (
-        observations(snapshots)
-        .selectExpr("*", f"lead(snapshot_date) OVER ({_SERIES}) AS next_date")
-        .selectExpr("*", f"explode(sequence(0, datediff({last_day}, snapshot_date))) AS days_stale")
-        .selectExpr("repo_id", "snapshot_date + days_stale AS snapshot_date", "stars", "days_stale")
-    )
-
 
 def weekly_star_growth(snapshots: DataFrame) -> DataFrame:
     """Each day's stars against the same weekday one week earlier."""
     return (
-        snapshots.selectExpr("repo_id", "snapshot_date", "stars", f"{days_ago('stars', 7)} AS stars_week_ago")
-        .withColumn("star_gain", F.expr("bigint(stars) - stars_week_ago"))
-        .withColumn("growth_rate", F.expr("if(stars_week_ago > 0, star_gain / stars_week_ago, NULL)"))
+        snapshots.select("repo_id", "snapshot_date", "stars", days_ago("stars", 7).alias("stars_week_ago"))
+        .selectExpr("*", "bigint(stars) - stars_week_ago AS star_gain")
+        .selectExpr("*", "if(stars_week_ago > 0, star_gain / stars_week_ago, NULL) AS growth_rate")
     )
 
 
 def fill_gaps(snapshots: DataFrame) -> DataFrame:
     """An unbroken daily series from each repository's first to its last observation, with a weekly average gain."""
-    return carried_forward(snapshots, "coalesce(next_date - 1, snapshot_date)").selectExpr(
-        "repo_id",
-        "snapshot_date AS series_date",
-        "stars",
-        "days_stale",
-        f"(bigint(stars) - lag(stars, 7) OVER ({_SERIES})) / 7 AS avg_gain_7d",
-    )
+    weekly_gain = F.col("stars").cast("bigint") - F.lag("stars", 7).over(by_day())
+    filled = carried_forward(snapshots).withColumn("avg_gain_7d", weekly_gain / 7)
+    return filled.withColumnRenamed("snapshot_date", "series_date")
 
 
 def hot_streaks(snapshots: DataFrame) -> DataFrame:
     """One row for each unbroken run of hot days of a repository."""
+    yesterday, gain = days_ago("stars", 1).cast("bigint"), F.col("gain")
     hot_days = (
         observations(snapshots)
-        .selectExpr("*", f"bigint({days_ago('stars', 1)}) AS day_before", f"{days_ago('stars', 8)} AS week_earlier")
-        .withColumn("gain", F.expr("stars - day_before"))
-        .where(f"gain >= {HOT_DAY_GAIN} AND 7 * gain >= {HOT_DAY_MULTIPLE} * (day_before - week_earlier)")
+        .withColumns({"gain": F.col("stars") - yesterday, "week_gain": yesterday - days_ago("stars", 8)})
+        .where((gain >= HOT_DAY_GAIN) & (7 * gain >= HOT_DAY_MULTIPLE * F.col("week_gain")))
     )
     # Within a run, the date and the number of the hot day rise together, so their difference names the run.
     return (
-        hot_days.withColumn("run", F.expr(f"snapshot_date - row_number() OVER ({_SERIES})"))
+        hot_days.withColumn("run", F.col("snapshot_date") - F.row_number().over(by_day()))
         .groupBy("repo_id", "run")
         .agg(
-            *named(
-                start_date="min(snapshot_date)",
-                end_date="max(snapshot_date)",
-                hot_days="int(count(*))",
-                stars_gained="sum(gain)",
-                peak_gain="max(gain)",
-            )
+            F.min("snapshot_date").alias("start_date"),
+            F.max("snapshot_date").alias("end_date"),
+            F.count("*").cast("int").alias("hot_days"),
+            F.sum(gain).alias("stars_gained"),
+            F.max(gain).alias("peak_gain"),
         )
         .drop("run")
     )
 
 
-def _by_category(snapshots: DataFrame, repos: DataFrame) -> DataFrame:
-    return observations(snapshots).join(repos.selectExpr("id AS repo_id", "category"), "repo_id")
-
-
 def category_weekly_trend(snapshots: DataFrame, repos: DataFrame) -> DataFrame:
     """The stars that each category gains per week, its share of the week, and the change from the week before."""
-    gains = _by_category(snapshots, repos).selectExpr(
-        "repo_id",
-        "category",
-        "trunc(snapshot_date, 'week') AS week_start",
-        f"bigint(stars) - lag(stars) OVER ({_SERIES}) AS gain",
-    )
+    gained, week_total = F.col("stars_gained"), F.sum("stars_gained").over(Window.partitionBy("week_start"))
     return (
-        gains.where("gain IS NOT NULL")
-        .groupBy("repo_id", "category", "week_start")
-        .agg(*named(gain="sum(gain)"))
+        observations(snapshots)
+        .withColumn("gain", rise("stars"))
+        .where("gain IS NOT NULL")
+        .groupBy("repo_id", week_start("snapshot_date"))
+        .agg(F.sum("gain").alias("gain"))
+        .join(repos.selectExpr("id AS repo_id", "category"), "repo_id")
         .groupBy("category", "week_start")
-        .agg(*named(repos="count(*)", stars_gained="sum(gain)"))
-        .withColumn("week_total", F.expr("sum(stars_gained) OVER (PARTITION BY week_start)"))
-        .selectExpr(
-            "category",
-            "week_start",
-            "repos",
-            "stars_gained",
-            "if(week_total > 0, stars_gained / week_total, NULL) AS week_share",
-            f"stars_gained - {week_before('stars_gained', 'category')} AS gain_change",
-        )
+        .agg(F.count("*").alias("repos"), F.sum("gain").alias("stars_gained"))
+        .withColumn("week_share", F.when(week_total > 0, gained / week_total))
+        .withColumn("gain_change", gained - week_before("stars_gained", "category"))
     )
 
 
 def leaderboard_moves(snapshots: DataFrame, repos: DataFrame) -> DataFrame:
-    """Each category's daily top ten, and where each entry stood among all of the category a week earlier."""
-    # With one group and ten board entries per category and day, the calendar bounds both broadcasts.
-    ranked = in_order(
-        _by_category(snapshots, repos),
-        [F.desc("stars"), "repo_id"],
-        within=["snapshot_date", "category"],
-        position="position",
-        few_groups=True,
+    """Each category's daily top ten, and where each entry stood among all of the category a week earlier.
+
+    The history is never ranked in full. An entry's earlier place is the number of rows that were not behind it then,
+    and those are counted where they lie.
+    """
+    contest = ["snapshot_date", "code"]
+    standings, count = checkpoint_and_count(
+        observations(snapshots)
+        .select("repo_id", "snapshot_date", "stars", days_ago("stars", 7).alias("stars_then"))
+        .join(repos.select(F.col("id").alias("repo_id"), category_code(F.col("category")).alias("code")), "repo_id")
+    )
+    board, entries = checkpoint_and_count(top_per_group(standings, contest, [F.desc("stars"), "repo_id"], BOARD_SIZE))
+    rivals = standings.selectExpr("snapshot_date + 7 AS snapshot_date", "code", "repo_id AS rival", "stars AS had")
+    places_then = (
+        skew_join(rivals, board, contest, at_most=count, other_at_most=entries)
+        .where("had > stars_then OR (had = stars_then AND rival <= repo_id)")
+        .groupBy("snapshot_date", "repo_id")
+        .agg(F.count("*").alias("position_week_ago"))
     )
-    week_ago = ranked.selectExpr("repo_id", "snapshot_date + 7 AS snapshot_date", "position AS position_week_ago")
-    board = ranked.where(f"position <= {BOARD_SIZE}")
-    entries = F.broadcast(board.select("repo_id", "snapshot_date"))
-    return board.join(week_ago.join(entries, entries.columns, "left_semi"), entries.columns, "left").selectExpr(
+    return board.join(places_then, ["snapshot_date", "repo_id"], "left").select(
         "snapshot_date",
-        "category",
-        "int(position) AS position",
+        category_name(F.col("code")).alias("category"),
+        "position",
         "repo_id",
         "stars",
         "position_week_ago",
-        "position_week_ago - position AS places_gained",
-    )
-
-
-def change_history(raw_repos: DataFrame) -> DataFrame:
-    """The periods in which a repository kept one name, license and archived flag.
-
-    Unlike the daily history, the fetch log can hold any number of rows per repository, so it is ordered in slices.
-    """
-    fetches = (
-        raw_repos.where("full_name IS NOT NULL AND is_archived IS NOT NULL")
-        .selectExpr("id", "fetched_at", "struct(full_name, license, is_archived) AS state")
-        .distinct()
-    )
-    starts = in_order(
-        fetches, ["fetched_at"], within=["id"], position="fetch", size="all_fetches", before={"was": "state"}
-    ).where("NOT (was <=> state)")
-    versions = in_order(
-        starts.drop("was"),
-        ["fetched_at"],
-        within=["id"],
-        position="version",
-        after={"valid_to": "fetched_at", "next_fetch": "fetch"},
-    )
-    return versions.selectExpr(
-        "id",
-        "int(version) AS version",
-        "state.*",
-        "fetched_at AS valid_from",
-        "valid_to",
-        "coalesce(next_fetch, all_fetches + 1) - fetch AS fetches",
+        (F.col("position_week_ago") - F.col("position")).alias("places_gained"),
     )

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import checkpoint_and_count
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.operators.ordering import leader
 
 
 def contributor_scores(commits: DataFrame, repos: DataFrame) -> DataFrame:
     """Share out each repository's stars among its people by their contributions, and add up each person's credit."""
     commits, count = checkpoint_and_count(commits)
-    totals = commits.groupBy("repo_id").agg(*named(repo_total="sum(contributions)"))
+    totals = commits.groupBy("repo_id").agg(F.sum("contributions").alias("repo_total"))
     stakes = totals.join(repos.selectExpr("id AS repo_id", "stars"), "repo_id")
     return (
-        skew_join(commits, stakes, ["repo_id"], at_most=count)
+        skew_join(commits, stakes, ["repo_id"], at_most=count, other_at_most=count)
         .groupBy("login")
         .agg(
-            *named(
-                repos="count(*)",
-                contributions="sum(contributions)",
-                star_credit="sum(bigint(stars) * contributions / repo_total)",
-                main_repo_id="min_by(repo_id, struct(-contributions, repo_id))",
-            )
+            F.count("*").alias("repos"),
+            F.sum("contributions").alias("contributions"),
+            F.sum(F.expr("bigint(stars) * contributions / repo_total")).alias("star_credit"),
+            leader("repo_id", by="contributions").alias("main_repo_id"),
         )
     )
 
@@ -35,45 +33,39 @@ def contributor_concentration(commits: DataFrame) -> DataFrame:
     People with the same total are interchangeable, so the running sum goes over a repository's *distinct* totals.
     A billion commits allow fewer than 45,000 of those, however many people made them.
     """
-    tiers = commits.groupBy("repo_id", *named(each="contributions")).agg(*named(people="count(*)", login="min(login)"))
-    running = tiers.selectExpr(
-        "*",
-        "sum(each * people) OVER (PARTITION BY repo_id ORDER BY each DESC) - each * people AS done_above",
-        "sum(each * people) OVER (PARTITION BY repo_id) AS total",
+    repo, work = Window.partitionBy("repo_id"), F.col("each") * F.col("people")
+    tiers = (
+        commits.groupBy("repo_id", F.col("contributions").cast("bigint").alias("each"))
+        .agg(F.count("*").alias("people"), F.min("login").alias("login"))
+        .withColumns({"above": F.sum(work).over(repo.orderBy(F.desc("each"))) - work, "total": F.sum(work).over(repo)})
     )
-    needed_from_tier = "least(people, greatest(0, (total - 2 * done_above + 2L * each - 1) div (2L * each)))"
-    return running.groupBy("repo_id").agg(
-        *named(
-            people="sum(people)",
-            contributions="max(total)",
-            bus_factor=f"sum({needed_from_tier})",
-            top_login="max_by(login, each)",
-            top_share="max(each) / max(total)",
-        )
+    needed_from_tier = F.expr("least(people, greatest(0, (total - 2 * above + 2 * each - 1) div (2 * each)))")
+    return tiers.groupBy("repo_id").agg(
+        F.sum("people").alias("people"),
+        F.max("total").alias("contributions"),
+        F.sum(needed_from_tier).alias("bus_factor"),
+        F.max_by("login", "each").alias("top_login"),
+        (F.max("each") / F.max("total")).alias("top_share"),
     )
 
 
 def owner_portfolios(scored: DataFrame, members: DataFrame) -> DataFrame:
     """Each owner's repositories in sum: size, stars, leading project, mean scores and distinct people."""
-    owned = scored.where("owner IS NOT NULL").select(
-        "id", "owner", "stars", "is_archived", "category", "momentum_score", "maintenance_score"
-    )
-    owned, _ = checkpoint_and_count(owned)
+    columns = ["id", "owner", "stars", "is_archived", "category", "momentum_score", "maintenance_score"]
+    owned = checkpoint(scored.where("owner IS NOT NULL").select(*columns))
     members, count = checkpoint_and_count(members)
     people = (
         skew_join(members, owned.selectExpr("id AS repo_id", "owner"), ["repo_id"], at_most=count)
         .groupBy("owner")
-        .agg(*named(people="count(DISTINCT login)"))
+        .agg(F.count_distinct("login").alias("people"))
     )
     portfolios = owned.groupBy("owner").agg(
-        *named(
-            repos="count(*)",
-            archived_repos="count_if(is_archived)",
-            stars="sum(stars)",
-            top_repo_id="min_by(id, struct(-bigint(stars), id))",
-            categories="size(collect_set(category))",
-            mean_momentum="avg(momentum_score)",
-            mean_maintenance="avg(maintenance_score)",
-        )
+        F.count("*").alias("repos"),
+        F.count_if("is_archived").alias("archived_repos"),
+        F.sum("stars").alias("stars"),
+        leader("id", by="stars").alias("top_repo_id"),
+        F.size(F.collect_set("category")).alias("categories"),
+        F.avg("momentum_score").alias("mean_momentum"),
+        F.avg("maintenance_score").alias("mean_maintenance"),
     )
-    return portfolios.join(people, "owner", "left").withColumn("people", F.expr("coalesce(people, 0)"))
+    return portfolios.join(people, "owner", "left").fillna({"people": 0})

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotide.analytics import downloads, ecosystem, estimates, history, people, releases, topics
+from repotide.analytics import changes, downloads, ecosystem, estimates, history, people, releases, topics
 from repotide.domain import AS_OF
 from repotide.plans import cleaning, metrics, scoring
 from repotide.sources.inputs import Inputs
@@ -36,7 +36,7 @@ def leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's renames, license changes and archiving as periods of validity."""
-    return history.change_history(Inputs(spark, data_dir).raw_repos)
+    return changes.change_history(Inputs(spark, data_dir).raw_repos)
 
 
 def release_cadence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -118,8 +118,7 @@ def approx_momentum(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def approx_contributor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people work in each category, and in each pair of categories."""
     data = Inputs(spark, data_dir)
-    members = cleaning.memberships(data.raw_contributors)
-    return estimates.contributor_reach(members, cleaning.categorised_repos(data.raw_repos))
+    return estimates.contributor_reach(data.raw_contributors, cleaning.categorised_repos(data.raw_repos))
 
 
 def approx_star_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.analytics.history import carried_forward, days_ago
-from repotide.functions.expressions import literal, named
-from repotide.functions.times import exact_days_between
+from repotide.analytics.series import carried_forward, days_ago
+from repotide.functions.times import MICROS_PER_DAY, micros_between, time_literal
 from repotide.operators.joins import skew_join
-from repotide.operators.ordering import in_order
+from repotide.operators.lineage import checkpoint_and_count
+from repotide.operators.ordering import with_ranks
+from repotide.operators.slices import slice_rows
 
 # A release is overdue after this multiple of the median gap, once there are enough releases to know the gap.
 OVERDUE_MULTIPLE = 2
@@ -26,35 +27,24 @@ def release_cadence(releases: DataFrame, as_of: datetime) -> DataFrame:
 
     One project can have most of all releases, so both the gaps and their exact median come from sorted slices.
     """
-    shipped = releases.where(f"published_at <= {literal(as_of)} AND is_prerelease IS NOT TRUE")
-    gaps = in_order(
-        shipped.select("repo_id", "id", "tag_name", "published_at"),
-        ["published_at", "id"],
-        within=["repo_id"],
-        before={"previous_at": "published_at"},
-    ).withColumn("gap", exact_days_between("previous_at", "published_at"))
-    # The first release has no gap and sorts last, which leaves the gaps at places 1 to releases - 1.
-    by_gap = in_order(
-        gaps.drop("previous_at"), [F.asc_nulls_last("gap"), "id"], within=["repo_id"], position="place", size="total"
-    )
-    return (
-        by_gap.groupBy("repo_id")
-        .agg(
-            *named(
-                releases="count(*)",
-                latest_tag="max_by(tag_name, struct(published_at, id))",
-                median_gap_days="avg(gap) FILTER (WHERE place IN (total div 2, (total + 1) div 2))",
-                max_gap_days="max(gap)",
-                last_at="max(published_at)",
-            )
-        )
-        .withColumn("days_since_last", exact_days_between("last_at", literal(as_of)))
-        .withColumn(
-            "overdue",
-            F.expr(f"releases >= {OVERDUE_MIN_RELEASES} AND days_since_last > {OVERDUE_MULTIPLE} * median_gap_days"),
-        )
-        .drop("last_at")
+    now, published_at = time_literal(as_of), F.col("published_at")
+    shipped = releases.where(published_at <= now).where("is_prerelease IS NOT TRUE")
+    shipped = shipped.select("repo_id", "id", "tag_name", "published_at")
+    in_time = slice_rows(shipped, ["published_at", "id"], within=["repo_id"])
+    gaps = in_time.with_columns(gap=micros_between(published_at, in_time.following("published_at")))
+    by_gap = with_ranks(gaps, {"place": ["gap", "id"]}, within=["repo_id"], size="total")
+
+    # The latest release has no gap after it and so takes the first place, which leaves places 2 to total to the gaps.
+    is_latest, is_middle = F.col("place") == 1, F.expr("abs(2 * place - 2 - total) <= 1")
+    cadence = by_gap.groupBy("repo_id").agg(
+        F.count("*").alias("releases"),
+        F.max(F.when(is_latest, F.col("tag_name"))).alias("latest_tag"),
+        (F.avg(F.when(is_middle, F.col("gap"))) / MICROS_PER_DAY).alias("median_gap_days"),
+        (F.max("gap") / MICROS_PER_DAY).alias("max_gap_days"),
+        (micros_between(F.max(published_at), now) / MICROS_PER_DAY).alias("days_since_last"),
     )
+    is_late = F.col("days_since_last") > OVERDUE_MULTIPLE * F.col("median_gap_days")
+    return cadence.withColumn("overdue", (F.col("releases") >= OVERDUE_MIN_RELEASES) & is_late)
 
 
 def release_star_lift(releases: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -62,16 +52,14 @@ def release_star_lift(releases: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The two gains are worked out once per repository and day and then joined to the releases of that day.
     """
-    last_day = f"least(next_date - 1, snapshot_date + {STALE_DAYS})"
-    weeks = carried_forward(snapshots, last_day).selectExpr(
+    on_the_eve = days_ago("stars", 7).cast("bigint")
+    weeks = carried_forward(snapshots, STALE_DAYS).select(
         "repo_id",
-        "snapshot_date - 6 AS release_date",
-        f"bigint({days_ago('stars', 7)}) - {days_ago('stars', 14)} AS gain_before",
-        f"bigint(stars) - {days_ago('stars', 7)} AS gain_after",
-    )
-    dated = releases.where("published_at IS NOT NULL").selectExpr(
-        "id AS release_id", "repo_id", "date(published_at) AS release_date"
-    )
-    return skew_join(dated, weeks.where("gain_before IS NOT NULL"), ["repo_id", "release_date"]).selectExpr(
-        "release_id", "repo_id", "release_date", "gain_before", "gain_after", "gain_after - gain_before AS lift"
+        F.date_sub("snapshot_date", 6).alias("release_date"),
+        (on_the_eve - days_ago("stars", 14)).alias("gain_before"),
+        (F.col("stars") - on_the_eve).alias("gain_after"),
     )
+    dated = releases.selectExpr("id AS release_id", "repo_id", "date(published_at) AS release_date")
+    dated, count = checkpoint_and_count(dated.where("release_date IS NOT NULL"))
+    lifted = skew_join(dated, weeks.where("gain_before IS NOT NULL"), ["repo_id", "release_date"], at_most=count)
+    return lifted.selectExpr(*dated.columns, "gain_before", "gain_after", "gain_after - gain_before AS lift")

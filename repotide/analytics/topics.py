@@ -5,60 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide import settings
 from repotide.domain import OTHER_CATEGORY
-from repotide.functions.expressions import literal, named
 from repotide.functions.topics import tag_set, topic_set
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import checkpoint_and_count
+from repotide.operators.lineage import checkpoint_and_count, checkpoint_and_measure
+from repotide.operators.ordering import leader
 
 MIN_REPOS_PER_PAIR = 3
 
+# The code host allows twenty topics. Longer lists still count in full, but are thinned and spread before pairing.
+_SHORT_LIST = 20
+
 
 def topic_pairs(repos: DataFrame, min_repos: int = MIN_REPOS_PER_PAIR) -> DataFrame:
     """The pairs of tags that at least ``min_repos`` repositories have together, and their ``lift`` over chance.
 
-    Pairs are formed inside each repository's own short tag list and counted before the shuffle. Repositories are never
+    Pairs are formed inside each repository's own tag list and counted before the shuffle. Repositories are never
     paired with each other, so a tag that is on most of them costs no more than a rare one.
     """
-    tagged, population = checkpoint_and_count(repos.select(tag_set().alias("tags")).where("size(tags) > 0"))
-    usage = tagged.selectExpr("explode(tags) AS topic").groupBy("topic").count()
+    tagged, lists = checkpoint_and_measure(
+        repos.select("id", tag_set().alias("tags")),
+        filled=F.count_if(F.size("tags") > 0),
+        long=F.count_if(F.size("tags") > _SHORT_LIST),
+    )
+    usage = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").count().where(F.col("count") >= min_repos)
+    heads = _with_later_tags(tagged.where(F.size("tags") <= _SHORT_LIST))
+    if lists["long"]:
+        thinned = _only_tags(tagged.where(F.size("tags") > _SHORT_LIST), usage)
+        heads = heads.union(_with_later_tags(thinned).repartition(settings.shuffle_partitions(repos.sparkSession)))
     pairs, count = checkpoint_and_count(
-        tagged.selectExpr("tags", "posexplode(tags) AS (index, topic_a)")
-        .selectExpr("topic_a", "explode(slice(tags, index + 2, size(tags))) AS topic_b")
+        heads.select("topic_a", F.explode("later").alias("topic_b"))
         .groupBy("topic_a", "topic_b")
-        .agg(*named(repos_both="count(*)"))
-        .where(f"repos_both >= {min_repos}")
-    )
-    for side in "ab":
-        pairs = skew_join(pairs, usage.toDF(f"topic_{side}", f"repos_{side}"), [f"topic_{side}"], at_most=count)
-    return pairs.selectExpr(
-        "topic_a",
-        "topic_b",
-        "repos_both",
-        "repos_a",
-        "repos_b",
-        f"double(repos_both) * {population} / (double(repos_a) * repos_b) AS lift",
+        .agg(F.count("*").alias("repos_both"))
+        .where(F.col("repos_both") >= min_repos)
     )
+    counted = pairs
+    for topic, uses in (("topic_a", "repos_a"), ("topic_b", "repos_b")):
+        counted = skew_join(counted, usage.toDF(topic, uses), [topic], at_most=count, like=pairs)
+    lift = F.col("repos_both") * float(lists["filled"]) / F.expr("double(repos_a) * repos_b")
+    return counted.select(*pairs.columns, "repos_a", "repos_b", lift.alias("lift"))
+
+
+def _with_later_tags(tagged: DataFrame) -> DataFrame:
+    """Each tag of each list as ``topic_a``, with the ``later`` ones of that list."""
+    each = tagged.select("tags", F.posexplode("tags").alias("index", "topic_a"))
+    return each.selectExpr("topic_a", "slice(tags, index + 2, size(tags)) AS later")
+
+
+def _only_tags(tagged: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lists without the tags that are not ``wanted``. A tag that is rare by itself is in no frequent pair."""
+    uses = skew_join(tagged.select("id", F.explode("tags").alias("tag")), wanted, ["tag"], "left_semi")
+    return uses.groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
 
 
 def unmapped_topics(repos: DataFrame) -> DataFrame:
     """The topics of uncategorised repositories, each with the category that most of its other users are in."""
+    is_other = F.col("category") == OTHER_CATEGORY
     usage = (
         repos.select("category", "stars", F.explode(topic_set()).alias("topic"))
         .groupBy("topic", "category")
-        .agg(*named(repos="count(*)", stars="sum(stars)"))
-        .withColumn("is_other", F.expr(f"category = {literal(OTHER_CATEGORY)}"))
+        .agg(F.count_if(is_other).alias("others"), F.count_if(~is_other).alias("votes"), F.sum("stars").alias("stars"))
     )
+    votes = F.sum("votes")
     return (
         usage.groupBy("topic")
         .agg(
-            *named(
-                other_repos="sum(repos) FILTER (WHERE is_other)",
-                other_stars="sum(stars) FILTER (WHERE is_other)",
-                categorised_repos="sum(if(is_other, 0, repos))",
-                suggested_category="min_by(category, struct(-repos, category)) FILTER (WHERE NOT is_other)",
-                support="max(repos) FILTER (WHERE NOT is_other) / sum(repos) FILTER (WHERE NOT is_other)",
-            )
+            F.sum("others").alias("other_repos"),
+            F.sum(F.when(is_other, F.col("stars"))).alias("other_stars"),
+            votes.alias("categorised_repos"),
+            F.when(votes > 0, leader("category", by="votes")).alias("suggested_category"),
+            F.try_divide(F.max("votes"), votes).alias("support"),
         )
         .where("other_repos > 0")
     )

@@ -38,6 +38,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
+def week_start(day: str) -> Column:
+    """The Monday of the date's week, as a column named ``week_start``."""
+    return F.trunc(day, "week").alias("week_start")
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 time such as ``2025-06-30T14:00:00+02:00`` as UTC; anything unreadable gives null."""
     zone = F.regexp_extract(text, _ISO_TIME, 1)

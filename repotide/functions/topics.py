@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repotide.domain import CATEGORY_TOPICS, OTHER_CATEGORY
+from repotide.domain import CATEGORIES, CATEGORY_TOPICS, OTHER_CATEGORY
 from repotide.functions.constants import constant
 
 _LABELS = {topic: label for label, topics in CATEGORY_TOPICS.items() for topic in topics}
@@ -26,6 +26,16 @@ def category(matched: Column | None = None) -> Column:
     return F.coalesce(category_of(matched_topic() if matched is None else matched), F.lit(OTHER_CATEGORY))
 
 
+def category_code(name: Column) -> Column:
+    """A number for the category that sorts like its name and has a fixed width."""
+    return F.array_position(constant(sorted(CATEGORIES), "array<string>"), name).cast("int")
+
+
+def category_name(code: Column) -> Column:
+    """The category of a :func:`category_code`."""
+    return F.element_at(constant(sorted(CATEGORIES), "array<string>"), code)
+
+
 def topic_set() -> Column:
     """The distinct non-null topics exactly as written, sorted."""
     return F.sort_array(F.array_distinct(F.array_compact("topics")))

@@ -7,14 +7,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from repotide.operators.joins import Salted, salt, skew_join
-from repotide.operators.lineage import save_step
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
 
 
 @dataclass(frozen=True)
 class Network:
-    """The same links twice: arranged for joins on ``repo_id``, and for joins on ``login``."""
+    """The same links twice: arranged for joins on ``repo_id``, and for joins on ``person``."""
 
     by_repo: Salted
     by_person: Salted
@@ -22,8 +23,8 @@ class Network:
 
 @contextmanager
 def network_of(links: DataFrame, count: int) -> Iterator[Network]:
-    """Salt and cache ``count`` saved links for the length of a loop. Lost cache blocks are rebuilt from the table."""
-    network = Network(*(salt(links, [end], at_most=count).cached(count) for end in ("repo_id", "login")))
+    """Salt and cache ``count`` checkpointed links for a loop. Lost cache blocks are rebuilt from the checkpoint."""
+    network = Network(*(salt(links, [end], at_most=count).cached() for end in ("repo_id", "person")))
     try:
         yield network
     finally:
@@ -31,13 +32,14 @@ def network_of(links: DataFrame, count: int) -> Iterator[Network]:
         network.by_person.rows.unpersist()
 
 
-def with_degree_of_at_least(links: DataFrame, end: str, degree: int, at_most: int) -> DataFrame:
-    """The links whose repository or person, as ``end`` says, has at least so many of them."""
-    well_linked = links.groupBy(end).count().where(f"count >= {degree}").select(end)
-    return skew_join(links, well_linked, [end], "left_semi", at_most=at_most)
+def numbered_people(members: DataFrame, min_repos: int = 2) -> DataFrame:
+    """A ``person`` number for each login with at least so many repositories, fixed by a checkpoint."""
+    people = members.groupBy("login").count().where(F.col("count") >= min_repos)
+    return checkpoint(people.select("login", F.monotonically_increasing_id().alias("person")))
 
 
-def bridges(members: DataFrame) -> tuple[DataFrame, int]:
-    """Save the links of people with several repositories. Most have just one, and no path leads through them."""
-    members, count = save_step(members)
-    return save_step(with_degree_of_at_least(members, "login", 2, count))
+def shared_links(members: DataFrame, min_repos: int = 2) -> tuple[DataFrame, int]:
+    """Checkpoint and count the links of :func:`numbered_people`. Most people have one, and no path leads through them."""
+    members, count = checkpoint_and_count(members)
+    links = skew_join(members, numbered_people(members, min_repos), ["login"], at_most=count)
+    return checkpoint_and_count(links.drop("login"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.analytics.topics import topic_pairs
-from repotide.graph import related, spreading, structure, topics
+from repotide.graph import related, similar, spreading, structure, themes
 from repotide.plans.cleaning import categorised_repos, clean_repos, commit_totals, memberships
 from repotide.sources.inputs import Inputs
 
@@ -45,9 +45,9 @@ def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes of topics that are used together, as candidates for new categories."""
-    return topics.topic_communities(topic_pairs(clean_repos(Inputs(spark, data_dir).raw_repos)))
+    return themes.topic_communities(topic_pairs(clean_repos(Inputs(spark, data_dir).raw_repos)))
 
 
 def approx_similar_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repository, up to five others with nearly the same topics."""
-    return topics.similar_repos(clean_repos(Inputs(spark, data_dir).raw_repos))
+    return similar.similar_repos(clean_repos(Inputs(spark, data_dir).raw_repos))

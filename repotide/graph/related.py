@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import save_step
+from repotide.operators.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from repotide.operators.ordering import top_per_group
 
 PARTNERS = 5
@@ -22,22 +21,26 @@ MIN_SHARED = 2
 # Someone with more repositories than this is a hub. It only divides the work; the result is the same for any value.
 HUB_DEGREE = 128
 
+_PAIR = ("repo_id", "size", "related_id", "related_size")
+_CLASS_PAIR = ("hub_class", "hubs", "related_class", "related_hubs")
+
 
 def related_repos(
     members: DataFrame, partners: int = PARTNERS, min_shared: int = MIN_SHARED, hub_degree: int = HUB_DEGREE
 ) -> DataFrame:
     """The ``partners`` others with the highest Jaccard ``similarity`` of people, of those sharing ``min_shared``."""
-    members, count = save_step(members)
-    degrees = members.groupBy("login").agg(*named(degree="count(*)")).where("degree > 1")
-    sizes = members.groupBy("repo_id").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
+    members, count = checkpoint_and_count(members)
+    degrees = members.groupBy("login").agg(F.count("*").alias("degree")).where("degree > 1")
+    sizes = members.groupBy("repo_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     links = skew_join(members, degrees, ["login"], at_most=count)
-    links, count = save_step(skew_join(links, sizes, ["repo_id"], at_most=count))
-
-    pairs = _listed_pairs(links.where(f"degree <= {hub_degree}"))
-    hub_links = links.where(f"degree > {hub_degree}")
-    if not hub_links.isEmpty():
-        pairs = _with_hubs(pairs, hub_links, count, partners, min_shared)
-    scored = pairs.where(f"shared >= {min_shared}").selectExpr(
+    links = skew_join(links, sizes, ["repo_id"], at_most=count, other_at_most=count, like=members)
+    is_hub = F.col("degree") > hub_degree
+    links, found = checkpoint_and_measure(links, hub_links=F.count_if(is_hub))
+
+    pairs = _listed_pairs(links.where(~is_hub))
+    if found["hub_links"]:
+        pairs = _with_hubs(pairs, links.where(is_hub), found["hub_links"], partners, min_shared)
+    scored = pairs.where(F.col("shared") >= min_shared).selectExpr(
         "repo_id", "related_id", "shared AS shared_people", "shared / (size + related_size - shared) AS similarity"
     )
     best = top_per_group(scored, ["repo_id"], [F.desc("similarity"), F.desc("shared_people"), "related_id"], partners)
@@ -48,46 +51,45 @@ def _listed_pairs(links: DataFrame) -> DataFrame:
     """How many of these people, none of them a hub, each two repositories have ``shared``, in both directions."""
     return (
         links.groupBy("login")
-        .agg(*named(repos="collect_list(struct(repo_id, size))"))
+        .agg(F.collect_list(F.struct("repo_id", "size")).alias("repos"))
         .selectExpr("repos", "inline(repos)")
         .selectExpr("repo_id", "size", "inline(repos) AS (related_id, related_size)")
         .where("repo_id != related_id")
-        .groupBy("repo_id", "size", "related_id", "related_size")
-        .agg(*named(shared="count(*)"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
     )
 
 
 def _with_hubs(pairs: DataFrame, hub_links: DataFrame, at_most: int, partners: int, min_shared: int) -> DataFrame:
     """Add the shared hubs to the listed pairs, and add the pairs that could win on shared hubs alone."""
-    fingerprint = "struct(bit_xor(xxhash64(1, login)), bit_xor(xxhash64(2, login)))"
-    classes, _ = save_step(hub_links.groupBy("repo_id", "size").agg(*named(hub_class=fingerprint, hubs="count(*)")))
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
+    classes = hub_links.groupBy("repo_id", "size").agg(fingerprint.alias("hub_class"), F.count("*").alias("hubs"))
+    classes = checkpoint(classes)
     class_links = skew_join(hub_links.drop("size"), classes, ["repo_id"], at_most=at_most)
-    class_links, _ = save_step(class_links.select("hub_class", "hubs", "login", "degree").distinct())
+    class_links = checkpoint(class_links.select("hub_class", "hubs", "login", "degree").distinct())
 
-    listed, count = save_step(pairs)
-    related = classes.selectExpr("repo_id AS related_id", "hub_class AS related_class", "hubs AS related_hubs")
-    listed = skew_join(listed, classes.drop("size"), ["repo_id"], "left", at_most=count)
-    listed, _ = save_step(skew_join(listed, related, ["related_id"], "left", at_most=count))
+    pairs, count = checkpoint_and_count(pairs)
+    related = classes.toDF("related_id", "related_size", "related_class", "related_hubs")
+    listed = skew_join(pairs, classes.drop("size"), ["repo_id"], "left", at_most=count)
+    listed = skew_join(listed, related.drop("related_size"), ["related_id"], "left", at_most=count, like=pairs)
+    listed = checkpoint(listed)
 
-    class_pair = ["hub_class", "hubs", "related_class", "related_hubs"]
-    to_compare = _possible_class_pairs(class_links, at_most, min_shared).union(listed.select(*class_pair).dropna())
-    overlaps, compared = save_step(_shared_hubs(to_compare.distinct(), class_links))
+    to_compare = _possible_class_pairs(class_links, at_most, min_shared).union(listed.select(*_CLASS_PAIR).dropna())
+    overlaps, compared = checkpoint_and_count(_shared_hubs(to_compare.distinct(), class_links))
     listed = skew_join(listed, overlaps, ["hub_class", "related_class"], "left", at_most=count)
 
     # One more than wanted, since a repository may find itself among the smallest.
     by_size, wanted = ["related_size", "related_id"], partners + 1
-    members = classes.selectExpr("hub_class AS related_class", "repo_id AS related_id", "size AS related_size")
-    smallest = top_per_group(members, ["related_class"], by_size, wanted)
-    offers = skew_join(overlaps.where(f"shared_hubs >= {min_shared}"), smallest, ["related_class"], at_most=compared)
-    offers = top_per_group(offers.drop("position"), ["hub_class", "shared_hubs"], by_size, wanted)
+    smallest = top_per_group(related, ["related_class"], by_size, wanted).drop("position")
+    offers = skew_join(overlaps.where(F.col("shared_hubs") >= min_shared), smallest, ["related_class"], at_most=compared)
+    offers = top_per_group(offers, ["hub_class", "shared_hubs"], by_size, wanted)
     hubs_alone = skew_join(classes, offers, ["hub_class"], at_most=at_most).where("repo_id != related_id")
 
-    pair = ["repo_id", "size", "related_id", "related_size"]
     return (
-        listed.selectExpr(*pair, "shared + coalesce(shared_hubs, 0) AS shared")
-        .union(hubs_alone.select(*pair, "shared_hubs"))
-        .groupBy(*pair)
-        .agg(*named(shared="max(shared)"))
+        listed.selectExpr(*_PAIR, "shared + coalesce(shared_hubs, 0) AS shared")
+        .union(hubs_alone.select(*_PAIR, "shared_hubs"))
+        .groupBy(*_PAIR)
+        .agg(F.max("shared").alias("shared"))
     )
 
 
@@ -101,13 +103,12 @@ def _possible_class_pairs(class_links: DataFrame, at_most: int, min_shared: int)
         busiest = top_per_group(class_links, ["hub_class"], [F.desc("degree"), "login"], min_shared - 1)
         class_links = class_links.join(busiest, ["hub_class", "login"], "left_anti")
     others = class_links.selectExpr("login", "hub_class AS related_class", "hubs AS related_hubs")
-    meeting = skew_join(class_links, others, ["login"], at_most=at_most)
-    return meeting.select("hub_class", "hubs", "related_class", "related_hubs")
+    return skew_join(class_links, others, ["login"], at_most=at_most).select(*_CLASS_PAIR)
 
 
 def _shared_hubs(class_pairs: DataFrame, class_links: DataFrame) -> DataFrame:
     """Count each pair's ``shared_hubs`` by looking up the hubs of the class with fewer in the other."""
-    pairs, count = save_step(
+    pairs, count = checkpoint_and_count(
         class_pairs.selectExpr(
             "hub_class",
             "related_class",
@@ -117,4 +118,4 @@ def _shared_hubs(class_pairs: DataFrame, class_links: DataFrame) -> DataFrame:
     )
     probes = skew_join(pairs, class_links.selectExpr("hub_class AS fewer", "login"), ["fewer"], at_most=count)
     found = skew_join(probes, class_links.selectExpr("hub_class AS more", "login"), ["more", "login"], "left_semi")
-    return found.groupBy("hub_class", "related_class").agg(*named(shared_hubs="count(*)"))
+    return found.groupBy("hub_class", "related_class").agg(F.count("*").alias("shared_hubs"))

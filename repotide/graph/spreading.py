@@ -9,42 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import OTHER_CATEGORY
-from repotide.functions.expressions import literal, named
-from repotide.graph.network import Network, bridges, network_of
-from repotide.operators.joins import skew_join
-from repotide.operators.lineage import save_step
+from repotide.functions.topics import category_code, category_name
+from repotide.graph.network import Network, network_of, shared_links
+from repotide.operators.joins import broadcast_if_small, skew_join
+from repotide.operators.lineage import checkpoint_and_count
+from repotide.operators.ordering import leader
 
 FLAGSHIPS = 10
 
 
-def _spread(seeds: DataFrame, members: DataFrame, pass_on: Callable[[Network, DataFrame], DataFrame]) -> DataFrame:
+def _spread(seeds: DataFrame, network: Network, pass_on: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search breadth-first from the ``seeds`` until nothing new is reached; return all reached with their ``level``.
 
-    ``pass_on`` labels the neighbours of one level. They can only lie in that level, the one before or the next, so
-    each step writes just its new repositories and looks at just two earlier levels.
+    ``pass_on`` turns the labelled links of one level into labels for its neighbours. Those can only lie in that level,
+    the one before or the next, so each step writes just its new repositories and looks at just two earlier levels.
     """
-    frontier, size = save_step(seeds.withColumn("level", F.lit(0)))
-    levels = [frontier]
-    with network_of(*bridges(members)) as network:
-        while size:
-            behind = reduce(DataFrame.unionByName, levels[-2:])
-            reached = pass_on(network, frontier).join(behind, "repo_id", "left_anti")
-            frontier, size = save_step(reached.withColumn("level", F.lit(len(levels))))
-            levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+    levels = [checkpoint_and_count(seeds)]
+    while levels[-1][1]:
+        recent = [broadcast_if_small(rows, size) for rows, size in levels[-2:]]
+        neighbours = pass_on(network.by_repo.join(recent[-1]))
+        for known in recent:
+            neighbours = neighbours.join(known, "repo_id", "left_anti")
+        levels.append(checkpoint_and_count(neighbours))
+    return reduce(DataFrame.union, (rows.withColumn("level", F.lit(level)) for level, (rows, _) in enumerate(levels)))
 
 
 def collaboration_distance(repos: DataFrame, members: DataFrame, flagships: int = FLAGSHIPS) -> DataFrame:
     """The fewest ``hops`` from each repository to one of the most starred, and the smallest id at that distance."""
+    repos, _ = checkpoint_and_count(repos.selectExpr("id AS repo_id", "stars"))
+    seeds = repos.orderBy(F.desc("stars"), "repo_id").limit(flagships).selectExpr("repo_id", "repo_id AS flagship_id")
+    smallest = F.min("flagship_id").alias("flagship_id")
+    with network_of(*shared_links(members)) as network:
 
-    def nearest_flagship(network: Network, frontier: DataFrame) -> DataFrame:
-        smallest = named(flagship_id="min(flagship_id)")
-        people = network.by_repo.join(frontier).groupBy("login").agg(*smallest)
-        return network.by_person.join(people).groupBy("repo_id").agg(*smallest)
+        def nearest_flagship(labelled: DataFrame) -> DataFrame:
+            return network.by_person.join(labelled.groupBy("person").agg(smallest)).groupBy("repo_id").agg(smallest)
 
-    seeds = repos.orderBy(F.desc("stars"), "id").limit(flagships).selectExpr("id AS repo_id", "id AS flagship_id")
-    reached = _spread(seeds, members, nearest_flagship).selectExpr("repo_id AS id", "level AS hops", "flagship_id")
-    return repos.select("id").join(reached, "id", "left")
+        reached = _spread(seeds, network, nearest_flagship)
+    return repos.join(reached, "repo_id", "left").selectExpr("repo_id AS id", "level AS hops", "flagship_id")
 
 
 def propagate_categories(repos: DataFrame, members: DataFrame) -> DataFrame:
@@ -52,17 +53,18 @@ def propagate_categories(repos: DataFrame, members: DataFrame) -> DataFrame:
 
     A neighbour votes once for each person it shares. ``labelled_in`` is the step in which the label arrived.
     """
-
-    def majority(network: Network, frontier: DataFrame) -> DataFrame:
-        people = network.by_repo.join(frontier).groupBy("login", "category").count()
-        votes = network.by_person.join(people).groupBy("repo_id", "category").agg(*named(votes="sum(count)"))
-        return votes.groupBy("repo_id").agg(*named(category="min_by(category, struct(-votes, category))"))
-
-    repos, _ = save_step(repos.selectExpr("id AS repo_id", "category"))
-    tracked = skew_join(members, repos.select("repo_id"), ["repo_id"], "left_semi")
-    labelled = _spread(repos.where(f"category != {literal(OTHER_CATEGORY)}"), tracked, majority)
-    return (
-        repos.select("repo_id")
-        .join(labelled, "repo_id", "left")
-        .selectExpr("repo_id AS id", f"coalesce(category, {literal(OTHER_CATEGORY)}) AS category", "level AS labelled_in")
-    )
+    code = category_code(F.nullif("category", F.lit(OTHER_CATEGORY)))
+    repos, tracked = checkpoint_and_count(repos.select("id", code).toDF("repo_id", "code"))
+    links, count = shared_links(members)
+    links = skew_join(links, repos.select("repo_id"), ["repo_id"], "left_semi", at_most=count, other_at_most=tracked)
+    with network_of(*checkpoint_and_count(links)) as network:
+
+        def majority(labelled: DataFrame) -> DataFrame:
+            offers = network.by_person.join(labelled.groupBy("person", "code").count())
+            votes = offers.groupBy("repo_id", "code").agg(F.sum("count").alias("votes"))
+            return votes.groupBy("repo_id").agg(leader("code", by="votes").alias("code"))
+
+        reached = _spread(repos.where("code IS NOT NULL"), network, majority)
+    category = F.coalesce(category_name(F.col("code")), F.lit(OTHER_CATEGORY))
+    everyone = repos.select("repo_id").join(reached, "repo_id", "left")
+    return everyone.select("repo_id", category, "level").toDF("id", "category", "labelled_in")

@@ -2,69 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import cycle
 
-from repotide.functions.expressions import named
-from repotide.graph.network import network_of, with_degree_of_at_least
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from repotide.graph.network import network_of, numbered_people, shared_links
 from repotide.operators.components import connected_components
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import save_step
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
 
 DAMPING = 0.85
-INFLUENCE_STEPS = 20
 CORE_DEGREE = 3
 
-_STEPS_PER_SAVE = 5
+# A sweep is two steps of PageRank: from the repositories to the people, and back.
+INFLUENCE_SWEEPS = 10
+_SWEEPS_PER_CHECKPOINT = 2
 
 
-def repo_influence(commits: DataFrame, steps: int = INFLUENCE_STEPS) -> DataFrame:
+def repo_influence(commits: DataFrame, sweeps: int = INFLUENCE_SWEEPS) -> DataFrame:
     """Each repository's PageRank after a fixed number of steps, with links weighted by contributions.
 
     Values are scaled so that the average node has 1. A repository's value depends only on people's values one step
     earlier and the other way about, so each step needs to update just one side.
     """
-    links, count = save_step(commits)
-    totals = {"weight": "sum(contributions)", "links": "count(*)"}
-    inflow = f"{1 - DAMPING:.2f}D + {DAMPING}D * sum(per_commit * contributions)"
+    inflow, weight = DAMPING * F.sum(F.col("per_commit") * F.col("weight")), F.sum("weight")
+
+    def gathered(flows: DataFrame, side: str, nodes: Column | int) -> DataFrame:
+        return flows.groupBy(side).agg((((1 - DAMPING) * nodes + inflow) / weight).alias("per_commit"))
+
+    links, count = _pooled_links(commits)
+    totals = links.groupBy("repo_id").agg(weight.alias("total"), F.sum("people").alias("people"))
+    repos = totals.selectExpr("repo_id", "1 / total AS per_commit")
     with network_of(links, count) as network:
-        side, other = ("repo_id", "login") if steps % 2 == 0 else ("login", "repo_id")
-        nodes = links.groupBy(side).agg(*named(value="1D", **totals))
-        for step in range(1, steps + 1):
-            outgoing = network.by_repo if side == "repo_id" else network.by_person
-            flows = outgoing.join(nodes.selectExpr(side, "value / weight AS per_commit"))
-            side, other = other, side
-            nodes = flows.groupBy(side).agg(*named(value=inflow, **totals))
-            if step % _STEPS_PER_SAVE == 0 or step == steps:
-                nodes, _ = save_step(nodes)
-    return nodes.selectExpr("repo_id", "value AS influence", "links AS people")
+        for remaining in reversed(range(sweeps)):
+            people = gathered(network.by_repo.join(repos), "person", F.max("people"))
+            repos = gathered(network.by_person.join(people), "repo_id", 1)
+            if remaining % _SWEEPS_PER_CHECKPOINT == 0:
+                repos = checkpoint(repos)
+    return repos.join(totals, "repo_id").selectExpr("repo_id", "per_commit * total AS influence", "people")
+
+
+def _pooled_links(commits: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint and count the links with their ``weight`` and the number of ``people`` that each stands for.
+
+    People with a single repository only ever hand their value back to it, so all of those become one node there.
+    """
+    commits, count = checkpoint_and_count(commits)
+    return checkpoint_and_count(
+        skew_join(commits, numbered_people(commits), ["login"], "left", at_most=count)
+        .groupBy("repo_id", "person")
+        .agg(F.sum("contributions").alias("weight"), F.count("*").alias("people"))
+        .withColumn("person", F.coalesce("person", -1 - F.monotonically_increasing_id()))
+    )
 
 
 def repo_communities(members: DataFrame, repo_ids: DataFrame) -> DataFrame:
-    """The community of each of ``repo_ids``: all that shared people connect it with, named by its smallest id."""
-    members, count = save_step(members)
-    shared, size = save_step(with_degree_of_at_least(members, "login", 2, count))
-    components = connected_components(shared.selectExpr("repo_id AS node", "login AS tie"), size)
-    # Each person is counted at one of their repositories, so that a plain sum gives a community's distinct people.
-    homes = members.groupBy("login").agg(*named(repo_id="min(repo_id)")).groupBy("repo_id").count()
-    labelled, repos = save_step(
-        repo_ids.join(components.withColumnRenamed("node", "repo_id"), "repo_id", "left")
-        .join(homes, "repo_id", "left")
+    """The community of each of ``repo_ids``: all that shared people connect it with, named by its smallest id.
+
+    Each person has one repository as their home. Their others are tied to that one only, and they are counted there.
+    """
+    members, count = checkpoint_and_count(members)
+    homes = checkpoint(members.groupBy("login").agg(F.min("repo_id").alias("home"), F.count("*").alias("repos")))
+    ties = skew_join(members, homes.where("repos > 1"), ["login"], at_most=count)
+    components = connected_components(ties.select("repo_id", "home")).toDF("repo_id", "component")
+    labelled, repos = checkpoint_and_count(
+        repo_ids.join(components, "repo_id", "left")
+        .join(homes.groupBy(F.col("home").alias("repo_id")).count(), "repo_id", "left")
         .selectExpr("repo_id", "coalesce(component, repo_id) AS component", "coalesce(count, 0) AS people")
     )
     communities = labelled.groupBy("component").agg(
-        *named(community_id="min(repo_id)", community_repos="count(*)", community_people="sum(people)")
+        F.min("repo_id").alias("community_id"),
+        F.count("*").alias("community_repos"),
+        F.sum("people").alias("community_people"),
     )
-    return skew_join(labelled.drop("people"), communities, ["component"], at_most=repos).drop("component")
+    named = skew_join(labelled, communities, ["component"], at_most=repos, other_at_most=repos)
+    return named.drop("component", "people")
 
 
 def contributor_core(members: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
-    """The repositories left when people and repositories with fewer than ``degree`` links are peeled off repeatedly."""
-    members, count = save_step(members)
-    core, before = members, None
-    while count and count != before:
-        before = count
-        for end in ("login", "repo_id"):
-            core = with_degree_of_at_least(core, end, degree, count)
-        core, count = save_step(core)
-    everyone = members.groupBy("repo_id").agg(*named(all_people="count(*)"))
-    return core.groupBy("repo_id").agg(*named(core_people="count(*)")).join(everyone, "repo_id")
+    """The repositories left when people and repositories with fewer than ``degree`` links are peeled off in turn."""
+    core, links = shared_links(members, degree)
+    for side in cycle(("repo_id", "person")):
+        weak, count = checkpoint_and_count(core.groupBy(side).count().where(F.col("count") < degree).select(side))
+        if not count:
+            break
+        core, links = checkpoint_and_count(skew_join(core, weak, [side], "left_anti", at_most=links, other_at_most=count))
+    everyone = members.groupBy("repo_id").agg(F.count("*").alias("all_people"))
+    return core.groupBy("repo_id").agg(F.count("*").alias("core_people")).join(everyone, "repo_id")

@@ -5,23 +5,35 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.analytics.history import daily_gains
-from repotide.functions.expressions import literal, named
-from repotide.functions.times import exact_days_between
+from repotide.analytics.series import daily_gains
+from repotide.functions.times import MICROS_PER_DAY, micros_between, time_literal
 from repotide.learning.holdout import is_held_out
-from repotide.operators.lineage import checkpoint
+from repotide.operators.lineage import checkpoint_and_measure
 
 STAR_HORIZON = timedelta(days=14)
 RELEASE_HORIZON = timedelta(days=90)
 
+# The steady pace is taken over the first of these spans of days, and compared with the pace over the others.
+_STEADY_DAYS = 28
+_RECENT_DAYS = (2, 7, 14)
+
 # With fewer examples than this, a fitted correction to the steady pace would mostly be noise.
 _MIN_EXAMPLES = 200
 
+_RELEASE_COUNT_DAYS = (30, 90, 180, 365)
+
+
+def _fitted_sum(regression: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+    """Fit the regression to the ``label`` of the examples, and return its weighted sum of the ``features`` array."""
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * F.get("features", index) for index, weight in enumerate(weights)), F.lit(model.intercept))
+
 
 def _pace(gains: DataFrame, origins: list[date]) -> DataFrame:
     """For each origin day and each repository observed on it: its pace up to then, and its gain over the horizon.
@@ -29,33 +41,31 @@ def _pace(gains: DataFrame, origins: list[date]) -> DataFrame:
     ``steady`` is the gain at the mean daily rate of the last four weeks, with bursts and purges trimmed away. The
     ``features`` say how the latest days differ from that. All are on a log scale.
     """
-    horizon = STAR_HORIZON.days
-    seen = gains.selectExpr("*", f"explode(array({', '.join(map(literal, origins))})) AS origin")
-    seen = seen.withColumn("age", F.expr("datediff(origin, snapshot_date)"))
-    recent = {f"last_{days}": f"avg(rate) FILTER (WHERE age BETWEEN 0 AND {days - 1})" for days in (2, 7, 14)}
-    series = seen.groupBy("repo_id", "origin").agg(
-        *named(
-            stars_at_cutoff="max(stars) FILTER (WHERE age = 0)",
-            stars_at_end=f"max(stars) FILTER (WHERE age = -{horizon})",
-            rates="sort_array(collect_list(rate) FILTER (WHERE age BETWEEN 0 AND 27))",
-            **recent,
-        )
-    )
-    usual = "filter(rates, rate -> rate BETWEEN 0 AND 3 + 3 * rates[size(rates) div 2])"
-    features = ", ".join(f"coalesce(log1p({horizon} * if({name} < 0, 0, {name})) - steady, 0)" for name in recent)
+    horizon, age = STAR_HORIZON.days, F.datediff("origin", "snapshot_date")
+
+    def rate_within(days: int) -> Column:
+        return F.when(age.between(0, days - 1), F.col("rate"))
+
+    def against_steady(rate: Column) -> Column:
+        return F.when(rate.isNull(), 0.0).otherwise(F.log1p(horizon * F.greatest(rate, F.lit(0))) - F.col("steady"))
+
     return (
-        series.where("stars_at_cutoff IS NOT NULL")
-        .withColumn("usual", F.expr(usual))
-        .withColumn("daily", F.expr("aggregate(usual, 0D, (total, rate) -> total + rate) / greatest(size(usual), 1)"))
-        .withColumn("steady", F.expr(f"log1p({horizon} * daily)"))
-        .select(
-            "repo_id",
-            "origin",
-            "stars_at_cutoff",
-            "steady",
-            array_to_vector(F.expr(f"array({features})")).alias("features"),
-            *named(actual_gain="if(stars_at_end < stars_at_cutoff, 0, bigint(stars_at_end) - stars_at_cutoff)"),
+        gains.withColumn("origin", F.explode(F.lit(origins)))
+        .where(age.between(-horizon, _STEADY_DAYS))
+        .groupBy("repo_id", "origin")
+        .agg(
+            F.max(F.when(age == 0, F.col("stars"))).alias("stars_at_cutoff"),
+            F.max(F.when(age == -horizon, F.col("stars").cast("bigint"))).alias("stars_at_end"),
+            F.sort_array(F.collect_list(rate_within(_STEADY_DAYS))).alias("rates"),
+            F.array(*(F.avg(rate_within(days)) for days in _RECENT_DAYS)).alias("recent"),
         )
+        .where("stars_at_cutoff IS NOT NULL")
+        .withColumn("usual", F.expr("filter(rates, rate -> rate BETWEEN 0 AND 3 + 3 * rates[size(rates) div 2])"))
+        .withColumn("daily", F.expr("aggregate(usual, 0D, (total, rate) -> total + rate) / greatest(size(usual), 1)"))
+        .withColumn("steady", F.log1p(horizon * F.col("daily")))
+        .withColumn("features", F.transform("recent", against_steady))
+        .withColumn("actual_gain", F.expr("if(stars_at_end < stars_at_cutoff, 0, stars_at_end - stars_at_cutoff)"))
+        .select("repo_id", "origin", "stars_at_cutoff", "steady", "features", "actual_gain")
     )
 
 
@@ -66,45 +76,52 @@ def forecast_star_gain(snapshots: DataFrame, cutoff: date) -> DataFrame:
     fitted on the two weeks that end at the cutoff, so no later row can influence it.
     """
     rehearsal = cutoff - STAR_HORIZON
-    paces = checkpoint(_pace(daily_gains(snapshots), [rehearsal, cutoff]))
-    examples = paces.where(f"origin = {literal(rehearsal)} AND actual_gain IS NOT NULL")
-    current = paces.where(f"origin = {literal(cutoff)}")
-    if examples.count() >= _MIN_EXAMPLES:
-        regression = LinearRegression(regParam=0.1, fitIntercept=False, solver="normal")
-        current = regression.fit(examples.withColumn("label", F.expr("log1p(actual_gain) - steady"))).transform(current)
-    else:
-        current = current.withColumn("prediction", F.lit(0.0))
-    return current.selectExpr(
-        "repo_id", "stars_at_cutoff", "greatest(expm1(steady + prediction), 0D) AS predicted_gain", "actual_gain"
+    is_example = (F.col("origin") == rehearsal) & F.isnotnull("actual_gain")
+    paces = _pace(daily_gains(snapshots), [rehearsal, cutoff])
+    paces, found = checkpoint_and_measure(paces, examples=F.count_if(is_example))
+    log_gain = F.col("steady")
+    if found["examples"] >= _MIN_EXAMPLES:
+        examples = paces.where(is_example).withColumn("label", F.log1p("actual_gain") - log_gain)
+        log_gain += _fitted_sum(LinearRegression(regParam=0.1, fitIntercept=False, solver="normal"), examples)
+    predicted = F.greatest(F.expm1(log_gain), F.lit(0.0)).alias("predicted_gain")
+    return paces.where(F.col("origin") == cutoff).select("repo_id", "stars_at_cutoff", predicted, "actual_gain")
+
+
+def _release_habits(releases: DataFrame, cutoff: datetime) -> DataFrame:
+    """The ``features`` of each repository's releases before the cutoff, and whether it ``released`` soon after.
+
+    All features are plain aggregates, so a repository with millions of releases is summed up where its rows lie.
+    """
+    age, count, quiet, active = (F.col(name) for name in ("age", "releases", "quiet_days", "active_days"))
+    recent = {f"within_{days}": F.count_if((age > 0) & (age <= days)) for days in _RELEASE_COUNT_DAYS}
+    mean_gap = F.when(count > 1, (active - quiet) / (count - 1)).otherwise(quiet)
+    signals = [count, quiet, active, *recent, mean_gap, quiet / (1 + mean_gap)]
+    return (
+        releases.withColumn("age", micros_between(F.col("published_at"), time_literal(cutoff)) / MICROS_PER_DAY)
+        .groupBy("repo_id")
+        .agg(
+            F.bool_or((age <= 0) & (age > -RELEASE_HORIZON.days)).alias("released"),
+            F.count_if(age > 0).alias("releases"),
+            F.min(F.when(age > 0, age)).alias("quiet_days"),
+            F.max(age).alias("active_days"),
+            *(value.alias(name) for name, value in recent.items()),
+        )
+        .where(count > 0)
+        .select("repo_id", "released", F.array(*map(F.log1p, signals)).alias("features"))
     )
 
 
 def predict_next_release(releases: DataFrame, cutoff: datetime) -> DataFrame:
     """For each held-out repository, the ``probability`` of a release within 90 days of ``cutoff``, and the outcome.
 
-    A logistic regression learns it from the other repositories' recency, frequency and rhythm of earlier releases. All
-    features are plain aggregates, so a repository with millions of releases is summed up where its rows lie.
+    A logistic regression learns it from the other repositories' recency, frequency and rhythm of earlier releases. If
+    those all had the same outcome, that is the prediction; if there are none, it is an even chance.
     """
-    dated = releases.withColumn("age", exact_days_between("published_at", literal(cutoff)))
-    windows = {f"within_{days}": f"count_if(age > 0 AND age <= {days})" for days in (30, 90, 180, 365)}
-    histories = dated.groupBy("repo_id").agg(
-        *named(
-            released=f"count_if(age <= 0 AND age > -{RELEASE_HORIZON.days}) > 0",
-            releases="count_if(age > 0)",
-            quiet_days="min(age) FILTER (WHERE age > 0)",
-            active_days="max(age)",
-            **windows,
-        )
-    )
-    mean_gap = "if(releases > 1, (active_days - quiet_days) / (releases - 1), quiet_days)"
-    signals = ["releases", "quiet_days", "active_days", *windows, mean_gap, f"quiet_days / (1 + {mean_gap})"]
-    features = array_to_vector(F.expr(f"array({', '.join(f'log1p({signal})' for signal in signals)})"))
-    rows = checkpoint(histories.where("releases > 0").select("repo_id", "released", features.alias("features")))
-
-    held_out = rows.where(is_held_out("repo_id"))
-    training = rows.where(f"NOT {is_held_out('repo_id')}").withColumn("label", F.expr("double(released)"))
-    rate = training.agg(F.expr("avg(label)")).first()[0]
-    if rate in (None, 0, 1):
-        return held_out.select("repo_id", "released", F.lit(0.5 if rate is None else rate).alias("probability"))
-    predicted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(held_out)
-    return predicted.select("repo_id", "released", vector_to_array(F.col("probability"))[1].alias("probability"))
+    label = F.when(~is_held_out("repo_id"), F.col("released").cast("double"))
+    rows, known = checkpoint_and_measure(_release_habits(releases, cutoff), rate=F.avg(label))
+    if known["rate"] in (None, 0, 1):
+        probability = F.lit(0.5 if known["rate"] is None else known["rate"])
+    else:
+        examples = rows.withColumn("label", label).where("label IS NOT NULL")
+        probability = 1 / (1 + F.exp(-_fitted_sum(LogisticRegression(regParam=0.01, tol=1e-4), examples)))
+    return rows.where(is_held_out("repo_id")).select("repo_id", "released", probability.alias("probability"))

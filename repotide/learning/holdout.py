@@ -1,8 +1,11 @@
 """Which repositories a model is checked on rather than trained on."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _FOLDS = 5
 
 
-def is_held_out(id_column: str) -> str:
-    """SQL that picks a fixed fifth of the repositories, the same in every run."""
-    return f"{id_column} % {_FOLDS} = 0"
+def is_held_out(id_column: str) -> Column:
+    """True for a fixed fifth of the repositories, the same in every run."""
+    return F.col(id_column) % _FOLDS == 0

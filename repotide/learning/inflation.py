@@ -6,57 +6,56 @@ over days, and the stars stay. A burst is suspect to the extent that these are m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.analytics.history import HOT_DAY_GAIN, daily_gains
-from repotide.functions.expressions import named
+from repotide.analytics.history import HOT_DAY_GAIN
+from repotide.analytics.series import by_day, daily_gains, rise
 
 # A day belongs to a burst if it brings this multiple of the repository's median daily gain, and enough stars to be hot.
 BURST_MULTIPLE = 5
 
-# Each sign of inflation, its weight, and its test on a burst. A test that lacks the data to decide counts as not met.
+# Each sign of inflation, its points out of 100, and its test on a burst. A test that lacks data counts as not met.
 SIGNS = {
-    "forks_flat": (0.30, "expected_forks >= 3 AND burst_forks < expected_forks / 4"),
-    "stars_removed": (0.25, "stars_lost_after >= burst_stars / 2"),
-    "no_afterglow": (0.20, "afterglow < peak_excess / 20"),
-    "downloads_flat": (0.15, "downloads_after < 1.1 * downloads_before"),
-    "no_release": (0.10, "NOT near_release"),
+    "forks_flat": (30, "expected_forks >= 3 AND burst_forks < expected_forks / 4"),
+    "stars_removed": (25, "stars_lost_after >= burst_stars / 2"),
+    "no_afterglow": (20, "afterglow < peak_excess / 20"),
+    "downloads_flat": (15, "downloads_after < 1.1 * downloads_before"),
+    "no_release": (10, "NOT near_release"),
 }
 FLAG_FROM = 0.5
 
-_SERIES = "PARTITION BY repo_id ORDER BY snapshot_date"
-
 
 def _bursts(snapshots: DataFrame) -> DataFrame:
     """One row per run of burst days, with what the star and fork series show during and after it."""
+    zero, gain, rate, usual = F.lit(0), F.col("gain"), F.col("rate"), F.col("usual")
     days = (
         daily_gains(snapshots)
-        .selectExpr(
-            "*",
-            "greatest(median(rate) OVER (PARTITION BY repo_id), 0) AS usual",
-            f"bigint(forks) - lag(forks) OVER ({_SERIES}) AS fork_gain",
-            f"lag(try_divide(forks, stars)) OVER ({_SERIES}) AS forks_per_star",
-            f"sum(greatest(-gain, 0)) OVER ({_SERIES} RANGE BETWEEN 1 FOLLOWING AND 28 FOLLOWING) AS lost_after",
-            f"avg(greatest(rate, 0)) OVER ({_SERIES} RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS rate_after",
+        .withColumns(
+            {
+                "usual": F.greatest(F.median(rate).over(Window.partitionBy("repo_id")), zero),
+                "fork_gain": rise("forks"),
+                "forks_per_star": F.lag(F.try_divide("forks", "stars")).over(by_day()),
+                "lost_after": F.sum(F.greatest(-gain, zero)).over(by_day().rangeBetween(1, 28)),
+                "rate_after": F.avg(F.greatest(rate, zero)).over(by_day().rangeBetween(1, 3)),
+            }
         )
-        .withColumn("in_burst", F.expr(f"coalesce(rate >= greatest({HOT_DAY_GAIN}, {BURST_MULTIPLE} * usual), false)"))
-        .withColumn("calm_days", F.expr(f"count_if(NOT in_burst) OVER ({_SERIES})"))
+        .withColumn("in_burst", (rate >= HOT_DAY_GAIN) & (rate >= BURST_MULTIPLE * usual))
+        .withColumn("calm_days", F.count_if(~F.col("in_burst")).over(by_day()))
     )
+    stars_with_forks = F.sum(F.when(F.isnotnull("fork_gain"), gain))
     return (
         days.where("in_burst")
         .groupBy("repo_id", "calm_days")
         .agg(
-            *named(
-                burst_start="min(snapshot_date)",
-                burst_end="max(snapshot_date)",
-                burst_stars="sum(gain)",
-                burst_forks="sum(fork_gain)",
-                expected_forks="sum(gain) FILTER (WHERE fork_gain IS NOT NULL) * min_by(forks_per_star, snapshot_date)",
-                peak_excess="max(rate - usual)",
-                afterglow="max_by(rate_after - usual, snapshot_date)",
-                stars_lost_after="max_by(lost_after, snapshot_date)",
-            )
+            F.min("snapshot_date").alias("burst_start"),
+            F.max("snapshot_date").alias("burst_end"),
+            F.sum(gain).alias("burst_stars"),
+            F.sum("fork_gain").alias("burst_forks"),
+            (stars_with_forks * F.min_by("forks_per_star", "snapshot_date")).alias("expected_forks"),
+            F.max(rate - usual).alias("peak_excess"),
+            F.max_by(F.col("rate_after") - usual, "snapshot_date").alias("afterglow"),
+            F.max_by("lost_after", "snapshot_date").alias("stars_lost_after"),
         )
         .drop("calm_days")
     )
@@ -64,34 +63,32 @@ def _bursts(snapshots: DataFrame) -> DataFrame:
 
 def _with_context(bursts: DataFrame, releases: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add the releases and downloads of the week either side of each burst's start, by an equi-join on those days."""
+    offset = F.col("offset")
     release_days = releases.selectExpr("repo_id", "date(published_at) AS day", "true AS released").distinct()
-    download_days = downloads.groupBy("repo_id", *named(day="download_date")).agg(*named(downloads="sum(downloads)"))
+    download_days = downloads.groupBy("repo_id", "download_date").sum("downloads").toDF("repo_id", "day", "downloads")
     return (
         bursts.withColumn("offset", F.expr("explode(sequence(-7, 6))"))
-        .withColumn("day", F.expr("burst_start + offset"))
+        .withColumn("day", F.col("burst_start") + offset)
         .join(release_days, ["repo_id", "day"], "left")
         .join(download_days, ["repo_id", "day"], "left")
         .groupBy(*bursts.columns)
         .agg(
-            *named(
-                near_release="count_if(released AND offset <= 1) > 0",
-                downloads_before="avg(downloads) FILTER (WHERE offset < 0)",
-                downloads_after="avg(downloads) FILTER (WHERE offset >= 0)",
-            )
+            (F.count_if(F.col("released") & (offset <= 1)) > 0).alias("near_release"),
+            F.avg(F.when(offset < 0, F.col("downloads"))).alias("downloads_before"),
+            F.avg(F.when(offset >= 0, F.col("downloads"))).alias("downloads_after"),
         )
     )
 
 
 def inflated_stars(snapshots: DataFrame, releases: DataFrame, downloads: DataFrame) -> DataFrame:
     """The most suspect burst of each repository that had any, with its ``signs``, ``suspicion`` and verdict."""
-    suspicion = " + ".join(f"if({test}, {weight}, 0)" for weight, test in SIGNS.values())
-    signs = ", ".join(f"if({test}, '{name}', NULL)" for name, (_, test) in SIGNS.items())
-    judged = _with_context(_bursts(snapshots), releases, downloads).select(
-        "*", *named(suspicion=f"double({suspicion})", signs=f"array_compact(array({signs}))")
-    )
-    worst = "max(struct(suspicion, burst_stars, burst_start, burst_end, signs))"
+    points = sum(F.when(F.expr(test), worth).otherwise(0) for worth, test in SIGNS.values())
+    signs = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, (_, test) in SIGNS.items())))
+    worst = F.max(F.struct("suspicion", "burst_stars", "burst_start", "burst_end", "signs"))
     return (
-        judged.groupBy("repo_id")
-        .agg(*named(bursts="count(*)", worst=worst))
-        .selectExpr("repo_id", f"worst.suspicion >= {FLAG_FROM} AS is_inflated", "worst.*", "bursts")
+        _with_context(_bursts(snapshots), releases, downloads)
+        .withColumns({"suspicion": points / 100, "signs": signs})
+        .groupBy("repo_id")
+        .agg(F.count("*").alias("bursts"), worst.alias("worst"))
+        .select("repo_id", (F.col("worst.suspicion") >= FLAG_FROM).alias("is_inflated"), "worst.*", "bursts")
     )

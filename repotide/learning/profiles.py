@@ -2,64 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import PUSH_HORIZON_DAYS
-from repotide.functions.expressions import named
+from repotide.functions.constants import constant
+from repotide.functions.scores import clamp
+from repotide.operators.concurrency import side_by_side
 from repotide.operators.lineage import checkpoint_and_count
 
 PROFILES = 6
 
-_FEATURES = (
-    *(f"log1p(greatest({name}, 0))" for name in ("stars", "stars_per_day", "contributor_count", "release_count")),
-    f"double(least(greatest(days_since_push, 0), {PUSH_HORIZON_DAYS}))",
-)
+# These have long tails, so their logarithms are compared.
+_SKEWED_METRICS = ("stars", "stars_per_day", "contributor_count", "release_count")
+_AXES = range(len(_SKEWED_METRICS) + 1)
 
 # K-means can settle on a poor split, so the best of a few starts is kept.
 _STARTS = 2
 
 
-def _per_axis(template: str) -> str:
-    return f"array({', '.join(template.format(axis=axis) for axis in range(len(_FEATURES)))})"
-
-
-def _standardised(points: DataFrame) -> DataFrame:
-    spread = "if(max(point[{axis}]) > min(point[{axis}]), stddev_pop(point[{axis}]), 0)"
-    means, spreads = points.agg(*named(means=_per_axis("avg(point[{axis}])"), spreads=_per_axis(spread))).first()
-    axes = [
-        f"(point[{axis}] - {mean!r}D) / {spread!r}D" if spread else "0D"
-        for axis, (mean, spread) in enumerate(zip(means, spreads))
-    ]
-    return points.withColumn("point", F.expr(f"array({', '.join(axes)})"))
-
-
-def _with_distance(assigned: DataFrame) -> tuple[DataFrame, set[int]]:
-    """Add each point's ``distance`` to the mean of its profile; also return the profiles that are in use."""
-    centres = dict(assigned.groupBy("profile").agg(*named(centre=_per_axis("avg(point[{axis}])"))).collect())
-    cases = " ".join(
-        f"WHEN {profile} THEN " + " + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre))
-        for profile, centre in centres.items()
-    )
-    return assigned.withColumn("distance", F.expr(f"sqrt(CASE profile {cases} END)")), set(centres)
-
-
 def health_profiles(measured: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Each repository's k-means ``profile`` over five standardised metrics, and its ``distance`` to that centre."""
-    points, count = checkpoint_and_count(measured.selectExpr("id", f"array({', '.join(_FEATURES)}) AS point"))
+    logarithms = (F.log1p(F.greatest(name, F.lit(0))) for name in _SKEWED_METRICS)
+    point = F.array(*logarithms, clamp("days_since_push", 0, PUSH_HORIZON_DAYS))
+    points, count = checkpoint_and_count(measured.select("id", point.alias("point")))
     if not count:
         return points.selectExpr("id", "0 AS profile", "0D AS distance")
     points = _standardised(points).withColumn("features", array_to_vector(F.col("point")))
-    fits = [KMeans(k=profiles, seed=seed, predictionCol="profile", tol=0.01).fit(points) for seed in range(_STARTS)]
+    starts = (KMeans(k=profiles, seed=seed, predictionCol="profile", tol=0.01) for seed in range(_STARTS))
+    fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned, used = _with_distance(min(fits, key=lambda fit: fit.summary.trainingCost).transform(points))
 
     # Among few different points, k-means can leave a profile empty. The worst-placed point then founds it.
     for vacant in sorted(set(range(profiles)) - used):
-        worst = assigned.agg(*named(point="max_by(point, distance)", distance="max(distance)")).first()
+        worst = assigned.orderBy(F.desc("distance"), "id").first()
         if worst.distance < 1e-9:
             break
         moved = F.when(F.col("point") == F.lit(worst.point), vacant).otherwise(F.col("profile"))
         assigned, _ = _with_distance(assigned.withColumn("profile", moved))
     return assigned.select("id", "profile", "distance")
+
+
+def _per_axis(aggregate: Callable[[Column], Column]) -> Column:
+    return F.array(*(aggregate(F.get("point", axis)) for axis in _AXES))
+
+
+def _standardised(points: DataFrame) -> DataFrame:
+    """Every axis moved to mean 0 and standard deviation 1; a constant one becomes 0."""
+    spread = _per_axis(lambda value: F.when(F.max(value) > F.min(value), F.stddev_pop(value)))
+    means, spreads = points.agg(_per_axis(F.avg), spread).first()
+    axes = ((F.get("point", axis) - means[axis]) / spreads[axis] if spreads[axis] else F.lit(0.0) for axis in _AXES)
+    return points.withColumn("point", F.array(*axes))
+
+
+def _with_distance(assigned: DataFrame) -> tuple[DataFrame, set[int]]:
+    """Add each point's ``distance`` to the mean of its profile; also return the profiles that are in use."""
+    centres = dict(assigned.groupBy("profile").agg(_per_axis(F.avg)).collect())
+    listed = constant([centres.get(profile) for profile in range(max(centres) + 1)], "array<array<double>>")
+    squares = ((F.get("point", axis) - F.get(listed, "profile")[axis]) ** 2 for axis in _AXES)
+    return assigned.withColumn("distance", F.sqrt(sum(squares))), set(centres)

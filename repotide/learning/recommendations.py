@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.functions.expressions import named
 from repotide.graph.related import related_repos
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import checkpoint, checkpoint_and_count, save_step
-from repotide.operators.ordering import in_order, top_per_group
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.operators.ordering import highest_first, top_per_group, with_ranks
 
 RECOMMENDATIONS = 10
 ACTIVE_REPOS = 3
@@ -19,45 +18,45 @@ _NEIGHBOURS = 20
 
 
 def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
-    """Ten repositories for each of ``people`` that they do not work on yet, given ``count`` saved memberships.
+    """Ten repositories for each of ``people`` that they do not work on yet, given ``count`` checkpointed memberships.
 
     A repository scores the sum of its similarities to the person's own ones that it is a nearest neighbour of. Where
     that yields fewer than ten, the most popular repositories fill the list, with scores below zero.
     """
     neighbours = related_repos(members, _NEIGHBOURS, min_shared=1).select("repo_id", "related_id", "similarity")
-    own = skew_join(members, people, ["login"], "left_semi", at_most=count)
+    own, owned = checkpoint_and_count(skew_join(members, people, ["login"], "left_semi", at_most=count))
     similar = (
-        skew_join(own, neighbours, ["repo_id"], at_most=count)
-        .groupBy("login", *named(repo_id="related_id"))
-        .agg(*named(score="bround(sum(similarity), 12)"))
-        .join(members, ["login", "repo_id"], "left_anti")
+        skew_join(own, neighbours, ["repo_id"], at_most=owned)
+        .groupBy("login", F.col("related_id").alias("repo_id"))
+        .agg(F.bround(F.sum("similarity"), 12).alias("score"))
+        .join(own, ["login", "repo_id"], "left_anti")
     )
     by_score = [F.desc("score"), "repo_id"]
     similar = checkpoint(top_per_group(similar, ["login"], by_score, RECOMMENDATIONS))
-    served = similar.where(f"position = {RECOMMENDATIONS}").select("login")
-    short = skew_join(own, served, ["login"], "left_anti", at_most=count)
-    offers = similar.drop("position").unionByName(_popular_others(members, short, count))
-    best_offers = offers.groupBy("login", "repo_id").agg(*named(score="max(score)"))
+    served = similar.where(F.col("position") == RECOMMENDATIONS).select("login")
+    short = skew_join(own, served, ["login"], "left_anti", at_most=owned)
+    offers = similar.drop("position").unionByName(_popular_others(members, short, owned))
+    best_offers = offers.groupBy("login", "repo_id").agg(F.max("score").alias("score"))
     return top_per_group(best_offers, ["login"], by_score, RECOMMENDATIONS)
 
 
 def _popular_others(members: DataFrame, own: DataFrame, at_most: int) -> DataFrame:
     """Popular repositories for each person of ``own``, looking far enough down the list to pass all of their own."""
-    chart = in_order(members.groupBy("repo_id").count(), [F.desc("count"), "repo_id"], position="place")
-    places = own.groupBy("login").count().selectExpr("login", f"explode(sequence(1, count + {RECOMMENDATIONS})) AS place")
+    chart = with_ranks(members.groupBy("repo_id").count(), {"place": [highest_first("count"), "repo_id"]})
+    places = F.explode(F.sequence(F.lit(1), F.col("count") + RECOMMENDATIONS)).alias("place")
     return (
-        skew_join(places, chart, ["place"], at_most=at_most)
+        skew_join(own.groupBy("login").count().select("login", places), chart, ["place"], at_most=at_most)
         .selectExpr("login", "repo_id", "-1 / count AS score")
-        .join(members, ["login", "repo_id"], "left_anti")
+        .join(own, ["login", "repo_id"], "left_anti")
     )
 
 
 def recommend_and_check(members: DataFrame) -> DataFrame:
     """Hide one repository of every active person, recommend from the rest, and mark where the hidden one comes up."""
-    members, count = checkpoint_and_count(members)
-    active = members.groupBy("login").agg(*named(repos="count(*)", repo_id="max(repo_id)"))
-    hidden, _ = save_step(active.where(f"repos >= {ACTIVE_REPOS}").select("login", "repo_id"))
-    visible, count = save_step(members.join(hidden, ["login", "repo_id"], "left_anti"))
+    members = checkpoint(members)
+    active = members.groupBy("login").agg(F.count("*").alias("repos"), F.max("repo_id").alias("repo_id"))
+    hidden = checkpoint(active.where(F.col("repos") >= ACTIVE_REPOS).select("login", "repo_id"))
+    visible, count = checkpoint_and_count(members.join(hidden, ["login", "repo_id"], "left_anti"))
     return (
         recommend(visible, count, hidden.select("login"))
         .join(hidden.selectExpr("login", "repo_id AS hidden_id"), "login")

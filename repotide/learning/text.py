@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import OTHER_CATEGORY
-from repotide.functions.expressions import literal, literals, named
+from repotide.functions.constants import constant
 from repotide.learning.holdout import is_held_out
-from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.operators.joins import broadcast_if_small
+from repotide.operators.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 # The models know this many of the most widespread words, which bounds their size whatever that of the corpus.
 VOCABULARY = 2**18
@@ -29,14 +30,13 @@ _RAREST_WORD = 3
 _COMMONEST_WORD = 0.2
 
 # Link targets and HTML tags are skipped: they name files and hosts, not what a project does.
-_SEPARATORS = literal(r"\]\([^)\s]*+\)|<[^<>]*+>|https?://\S++|[^\p{L}\p{N}]")
+_SEPARATORS = r"\]\([^)\s]*+\)|<[^<>]*+>|https?://\S++|[^\p{L}\p{N}]"
 
 
 def words() -> Column:
     """The distinct lower-case words of the whole description and README. Repeats would let long texts dominate."""
-    return F.expr(
-        f"array_remove(array_distinct(split(lower(description || ' ' || readme_content), {_SEPARATORS})), '') AS words"
-    )
+    text = F.lower(F.concat_ws(" ", "description", "readme_content"))
+    return F.array_remove(F.array_distinct(F.split(text, _SEPARATORS)), "").alias("words")
 
 
 def categories_from_text(repos: DataFrame) -> DataFrame:
@@ -45,14 +45,14 @@ def categories_from_text(repos: DataFrame) -> DataFrame:
     Those are the ``unlabelled`` ones, whose topics gave no category, and a ``held_out`` fifth of the others, on which
     the accuracy can be measured. With nothing to train on, everything stays uncategorised at confidence 0.
     """
-    role = f"""CASE WHEN category = {literal(OTHER_CATEGORY)} THEN 'unlabelled'
-               WHEN {is_held_out('id')} THEN 'held_out' ELSE 'training' END"""
-    texts = repos.select("id", *named(role=role, known_category="category"), words())
+    role = F.when(F.col("category") == OTHER_CATEGORY, "unlabelled").when(is_held_out("id"), "held_out")
+    texts = repos.select("id", role.alias("role"), F.col("category").alias("known_category"), words())
     # A blank is no word, so it can stand for the absence of text, which is a clue like any other.
-    texts = checkpoint(texts.withColumn("words", F.expr("if(size(words) = 0, array(' '), words)")))
-    training, rest = texts.where("role = 'training'"), texts.where("role != 'training'")
-    if training.isEmpty():
-        return rest.drop("words").select("*", *named(predicted_category=literal(OTHER_CATEGORY), confidence="0D"))
+    texts = texts.withColumn("words", F.expr("if(size(words) = 0, array(' '), words)"))
+    texts, found = checkpoint_and_measure(texts, examples=F.count_if(F.isnull("role")))
+    training, rest = texts.where("role IS NULL"), texts.where("role IS NOT NULL")
+    if not found["examples"]:
+        return rest.drop("words").withColumns({"predicted_category": F.lit(OTHER_CATEGORY), "confidence": F.lit(0.0)})
 
     labels = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     model = Pipeline(
@@ -66,8 +66,8 @@ def categories_from_text(repos: DataFrame) -> DataFrame:
     return model.transform(rest).select("id", "role", "known_category", "predicted_category", confidence)
 
 
-def _clustered(texts: DataFrame, count: int, themes: int) -> DataFrame:
-    """Add the ``theme`` and ``theme_words`` of each text that has a telling word, by k-means on TF-IDF directions."""
+def _clustered(texts: DataFrame, count: int, themes: int) -> tuple[DataFrame, list[list[str]]]:
+    """Give each text with a telling word a ``theme``, by k-means on TF-IDF directions; also list each theme's words."""
     vectoriser = CountVectorizer(
         inputCol="words",
         outputCol="present",
@@ -75,8 +75,8 @@ def _clustered(texts: DataFrame, count: int, themes: int) -> DataFrame:
         minDF=_RAREST_WORD,
         maxDF=max(_RAREST_WORD, _COMMONEST_WORD * count),
     ).fit(texts)
-    no_themes = texts.limit(0).selectExpr("*", "0 AS theme", "array('') AS theme_words")
-    vocabulary = np.array(vectoriser.vocabulary)
+    no_themes = texts.limit(0).withColumn("theme", F.lit(0)), []
+    vocabulary = np.array(vectoriser.vocabulary, dtype=object)
     if not vocabulary.size:
         return no_themes
     present = vectoriser.transform(texts)
@@ -89,8 +89,7 @@ def _clustered(texts: DataFrame, count: int, themes: int) -> DataFrame:
 
     centres = np.array(model.clusterCenters())
     leading = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :THEME_WORDS]
-    word_lists = ", ".join(f"array({literals(vocabulary[indices])})" for indices in leading)
-    return model.transform(vectors).withColumn("theme_words", F.expr(f"array({word_lists})[theme]"))
+    return checkpoint(model.transform(vectors).drop("features")), vocabulary[leading].tolist()
 
 
 def themes(repos: DataFrame, count: int = THEMES) -> DataFrame:
@@ -99,20 +98,21 @@ def themes(repos: DataFrame, count: int = THEMES) -> DataFrame:
     A theme ``is_missed`` by the fixed categories if more of its repositories are uncategorised than in any one category.
     """
     texts, size = checkpoint_and_count(repos.select("id", "full_name", "category", words()))
-    assigned = _clustered(texts, size, count)
-    other = literal(OTHER_CATEGORY)
+    assigned, word_lists = _clustered(texts, size, count)
+    is_other = F.col("category") == OTHER_CATEGORY
+    uncategorised = F.sum(F.when(is_other, F.col("count")).otherwise(0))
     summaries = (
         assigned.groupBy("theme", "category")
         .count()
         .groupBy("theme")
         .agg(
-            *named(
-                theme_repos="sum(count)",
-                uncategorised_share=f"sum(if(category = {other}, count, 0)) / sum(count)",
-                is_missed=f"max_by(category, struct(count, category != {other})) = {other}",
-            )
+            F.sum("count").alias("theme_repos"),
+            (uncategorised / F.sum("count")).alias("uncategorised_share"),
+            (uncategorised > F.max(F.when(is_other, 0).otherwise(F.col("count")))).alias("is_missed"),
         )
     )
-    return assigned.join(F.broadcast(summaries), "theme").select(
-        "theme", "theme_words", "theme_repos", "uncategorised_share", "is_missed", "id", "full_name", "category"
+    return (
+        assigned.join(broadcast_if_small(summaries, count), "theme")
+        .withColumn("theme_words", F.get(constant(word_lists, "array<array<string>>"), "theme"))
+        .select("theme", "theme_words", "theme_repos", "uncategorised_share", "is_missed", "id", "full_name", "category")
     )

@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while size:
         parents, nodes = checkpoint_and_count(_parents(edges, draw=str(len(merges))))
         merges.append((parents, nodes))
-        for _ in ("a", "b"):
-            moved = skew_join(edges, parents.toDF("a", "parent"), ["a"], at_most=size, other_at_most=nodes)
-            edges = moved.select("b", "parent").toDF("a", "b")
-        edges, size = save_and_count(_simplified(edges))
+        moved = edges
+        for end in ("a", "b"):
+            renamed = parents.toDF(end, f"parent_{end}")
+            moved = skew_join(moved, renamed, [end], at_most=size, other_at_most=nodes, like=edges)
+        edges, size = save_and_count(_simplified(moved.selectExpr("parent_a AS a", "parent_b AS b")))
 
     # Undo the contractions from the last to the first, handing each node the final name of its parent.
     named = 0

@@ -1,31 +1,15 @@
-"""Exact order statistics of counters, from a histogram rather than from the rows.
-
-These suit whole numbers that count something. A group with *d* different values holds at least *d²/4* of the counted
-things, so its histogram stays tiny however many rows it has: a trillion stars allow two million values at most.
-"""
+"""Exact order statistics from a histogram, so that a value which most rows share is handled once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import checkpoint_and_count
-
-
-def with_running_count(histogram: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
-    """To a histogram with a ``count`` per value, add the rows ``below`` each value and the group's ``population``."""
-    group, rows = Window.partitionBy(*within), F.sum("count")
-    return histogram.withColumns(
-        {"below": rows.over(group.orderBy(value)) - F.col("count"), "population": rows.over(group)}
-    )
-
-
-def median(value: str) -> Column:
-    """The aggregate that turns the result of :func:`with_running_count` into the exact median."""
-    return F.avg(F.when(F.expr("population BETWEEN 2 * below AND 2 * (below + count)"), F.col(value)))
+from repotide.operators.slices import slice_rows
 
 
 def with_standing(rows: DataFrame, counters: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -36,10 +20,13 @@ def with_standing(rows: DataFrame, counters: Sequence[str], within: Sequence[str
     """
     rows, count = checkpoint_and_count(rows)
     values = rows.select(*within, F.posexplode(F.array(*counters)).alias("counter", "value"))
-    histograms = values.groupBy(*values.columns).count()
-    histograms, cells = checkpoint_and_count(with_running_count(histograms, "value", [*within, "counter"]))
+    bars = slice_rows(values.groupBy(*values.columns).count(), ["value"], within=[*within, "counter"], weight="count")
+    histograms, cells = checkpoint_and_count(bars.with_columns(below=bars.position() - 1, population=bars.group_size()))
+    placed = rows
     for index, counter in enumerate(counters):
         names = {"value": counter, "below": f"{counter}_below", "count": f"{counter}_equal"}
         standings = histograms.where(F.col("counter") == index).drop("counter").withColumnsRenamed(names)
-        rows = skew_join(rows.drop("population"), standings, [*within, counter], at_most=count, other_at_most=cells)
-    return rows
+        placed = skew_join(
+            placed.drop("population"), standings, [*within, counter], at_most=count, other_at_most=cells, like=rows
+        )
+    return placed

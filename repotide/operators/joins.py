@@ -61,17 +61,18 @@ class Salted:
         return replace(self, rows=arranged.persist())
 
 
-def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None) -> Salted:
+def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None, like: DataFrame | None = None) -> Salted:
     """Find the hot keys of distinct ``rows`` with a sampling job and give each as many lanes as it needs.
 
     ``at_most`` is an upper bound on the rows of one key, such as the number of all rows. It spares the job when no key
-    can be hot. A row's lane is a hash of its values, so a task that is run again deals them out in the same way.
+    can be hot. ``like`` is a table with the same keys that is cheaper to sample. A row's lane is a hash of its values,
+    so a task that is run again deals the rows out in the same way.
     """
     if at_most is not None and at_most <= settings.hot_key_rows(rows.sparkSession):
         return Salted(rows, tuple(key))
     # Keys are told apart by a hash of their text, which is the same on both sides whatever the types there.
     fingerprint = F.xxhash64(*(F.col(name).cast("string") for name in key))
-    hot_keys = _hot_keys_by_lanes(rows, fingerprint)
+    hot_keys = _hot_keys_by_lanes(rows if like is None else like, fingerprint)
     if not hot_keys:
         return Salted(rows, tuple(key))
     lanes = F.coalesce(*(F.when(fingerprint.isin(keys), count) for count, keys in hot_keys.items()), F.lit(1))
@@ -106,15 +107,16 @@ def skew_join(
     *,
     at_most: int | None = None,
     other_at_most: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(other, key, how)`` for distinct ``rows`` in which any key may be hot.
 
     If ``other_at_most`` proves ``other`` small, it is broadcast and ``rows`` stay where they are. Otherwise ``rows``
-    are salted, which reads them once more; see :func:`salt` for ``at_most``.
+    are salted, which reads them once more; see :func:`salt` for ``at_most`` and ``like``.
     """
     if fits_broadcast(other, other_at_most):
         return rows.join(F.broadcast(other), list(key), how)
-    return salt(rows, key, at_most=at_most).join(other, how)
+    return salt(rows, key, at_most=at_most, like=like).join(other, how)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.operators.joins import fits_broadcast
 from repotide.operators.lineage import checkpoint
 from repotide.operators.ordering import first_per_group
 
@@ -15,20 +16,24 @@ def latest(log: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_
     """The row that is greatest by ``order`` for each key. Rows that tie must be copies of each other.
 
     Each task sends at most one row per key into the shuffle, so a key that fills the log costs no more than any other.
+    On a stream, Spark's state store holds that row, and the update output mode hands on those of the keys it met.
     """
+    if log.isStreaming:
+        return log.groupBy(*key).agg(F.max_by(F.struct(*log.columns), F.struct(*order)).alias("row")).select("row.*")
     return first_per_group(log, key, [F.desc(name) for name in order])
 
 
 def supersede(
-    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",)
+    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",), *, at_most: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``arrivals`` that become current, and the ``stored`` rows that they replace. Each has one row per key.
+    """Those of ``at_most`` ``arrivals`` that become current, and the ``stored`` rows that they replace.
 
-    An arrival becomes current if nothing is stored for its key or the stored row is older. Both results come from one
-    checkpoint.
+    Both inputs have one row per key. An arrival becomes current if nothing is stored for its key or the stored row is
+    older. The keys of a few arrivals filter the stored rows as they are scanned, so that the rest are not shuffled.
     """
-    recency = F.struct(*order)
+    keys, recency, stored_at = arrivals.select(*key), F.struct(*order), F.col("_stored_at")
+    if fits_broadcast(keys, at_most):
+        stored = stored.join(F.broadcast(keys), list(key), "left_semi")
     known = stored.select(*key, recency.alias("_stored_at"), F.struct(*stored.columns).alias("_stored"))
-    stored_at = F.col("_stored_at")
     newer = checkpoint(arrivals.join(known, list(key), "left").where(stored_at.isNull() | (recency > stored_at)))
     return newer.drop("_stored_at", "_stored"), newer.where(stored_at.isNotNull()).select("_stored.*")

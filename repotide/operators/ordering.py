@@ -16,6 +16,11 @@ def highest_first(column: str) -> Column:
     return F.coalesce(-F.col(column).cast("double"), F.lit(float("inf")))
 
 
+def leader(column: str, *, by: str) -> Column:
+    """An aggregate: the column's value on the row with the greatest number in ``by``; the smallest value on ties."""
+    return F.min_by(column, F.struct(highest_first(by), column))
+
+
 def with_ranks(
     rows: DataFrame, ranks: Mapping[str, Order], *, within: Sequence[str] = (), size: str | None = None
 ) -> DataFrame:

@@ -57,6 +57,7 @@ class SlicedRows:
     rows: DataFrame
     within: Sequence[str]
     slicings: Sequence[_Slicing]
+    weight: str | None = None
 
     def position(self, order: int = 0) -> Column:
         """The row's place in its group, from 1, by the first of the sort orders or the one given."""
@@ -64,7 +65,9 @@ class SlicedRows:
         for slices in slicing.cut_groups:
             for number in slices[1:]:
                 offsets[number] = offsets.get(number - 1, 0) + self._sizes[order, number - 1]
-        return F.row_number().over(self._window(slicing)) + F.coalesce(slicing.lookup(offsets, LongType()), F.lit(0))
+        window = self._window(slicing)
+        inside = F.sum(self.weight).over(window) - self._weight + 1 if self.weight else F.row_number().over(window)
+        return inside + F.coalesce(slicing.lookup(offsets, LongType()), F.lit(0))
 
     def group_size(self) -> Column:
         """The number of rows in the row's group."""
@@ -73,7 +76,7 @@ class SlicedRows:
             totals |= dict.fromkeys(slices, sum(self._sizes[0, number] for number in slices))
         if totals and not self.within:
             return slicing.lookup(totals, LongType())
-        whole = F.count("*").over(Window.partitionBy(*self.within, slicing.column))
+        whole = F.sum(self._weight).over(Window.partitionBy(*self.within, slicing.column))
         return F.coalesce(slicing.lookup(totals, LongType()), whole)
 
     def previous(self, column: str) -> Column:
@@ -92,6 +95,10 @@ class SlicedRows:
         """The same slices over some of :attr:`rows`. A second window over those needs no further shuffle."""
         return replace(self, rows=rows)
 
+    @property
+    def _weight(self) -> Column:
+        return F.col(self.weight) if self.weight else F.lit(1)
+
     def _window(self, slicing: _Slicing) -> WindowSpec:
         return Window.partitionBy(*self.within, slicing.column).orderBy(*slicing.order)
 
@@ -105,8 +112,8 @@ class SlicedRows:
     def _sizes(self) -> Counter:
         """The number of rows by order and slice."""
         numbers = F.posexplode(F.array(*(slicing.column for slicing in self.slicings)))
-        counts = self._cut_rows().select(numbers).groupBy("pos", "col").count().collect()
-        return Counter({(order, number): size for order, number, size in counts})
+        sizes = self._cut_rows().select(numbers, self._weight.alias("size")).groupBy("pos", "col").sum("size")
+        return Counter({(order, number): size for order, number, size in sizes.collect()})
 
     def _nearest(self, column: str, earlier: bool) -> Column:
         slicing = self.slicings[0]
@@ -123,10 +130,11 @@ class SlicedRows:
         return F.coalesce(inside, slicing.lookup(carried, self.rows.schema[column].dataType))
 
 
-def slice_rows(rows: DataFrame, *orders: Order, within: Sequence[str] = ()) -> SlicedRows:
+def slice_rows(rows: DataFrame, *orders: Order, within: Sequence[str] = (), weight: str | None = None) -> SlicedRows:
     """Checkpoint and sample the rows, and cut their large groups along each of the ``orders``.
 
-    Without ``within``, all rows are one group. Null is a group value like any other.
+    Without ``within``, all rows are one group. Null is a group value like any other. With a ``weight`` column, each
+    row takes up that many places.
     """
     spark = rows.sparkSession
     rows, count = checkpoint_and_count(rows)
@@ -136,12 +144,12 @@ def slice_rows(rows: DataFrame, *orders: Order, within: Sequence[str] = ()) -> S
 
     keys = {f"_slice{index}": _sort_key(within, order) for index, order in enumerate(orders)}
     keyed = rows.withColumns(keys)
-    sample = keyed.sample(stride / slice_size, seed=0).select(*keys).collect()
+    sample = keyed.sample(stride / slice_size, seed=0).select(*keys).collect() if count > slice_size else []
     cuts, slicings = {}, []
     for column, order in zip(keys, orders):
         cuts[column], cut_groups = _choose_cuts([row[column] for row in sample], len(within), stride)
         slicings.append(_Slicing(order, column, cut_groups))
-    return SlicedRows(bucketise(keyed, cuts), within, slicings)
+    return SlicedRows(bucketise(keyed, cuts), within, slicings, weight)
 
 
 def _sort_key(within: Sequence[str], order: Order) -> Column:
@@ -152,12 +160,13 @@ def _sort_key(within: Sequence[str], order: Order) -> Column:
 
 def _choose_cuts(sample: list[Row], group_width: int, stride: int) -> tuple[list[dict], list[range]]:
     """Cut each group at every ``stride``-th sampled key and at both ends; also return each such group's slices."""
-    cuts, cut_groups = [], []
     sample.sort(key=lambda key: [(part is not None, part) for part in key])
-    for _, (first, *others) in groupby(sample, key=lambda key: key[:group_width]):
-        inner = others[stride - 1 :: stride]
-        if inner or not group_width:
-            start, end = ({**first.asDict(), f"part{group_width}": side} for side in (-1, 1))
-            cut_groups.append(range(len(cuts) + 1, len(cuts) + len(inner) + 2))
-            cuts += [start, *(key.asDict() for key in inner), end]
-    return cuts, cut_groups
+    inner_cuts = {} if group_width else {(): []}
+    for group, keys in groupby(sample, key=lambda key: key[:group_width]):
+        if inner := list(keys)[stride::stride]:
+            inner_cuts[group] = inner
+    cuts, cut_groups = [], []
+    for group, inner in inner_cuts.items():
+        cut_groups.append(range(len(cuts) + 1, len(cuts) + len(inner) + 2))
+        cuts += [(*group, -1), *inner, (*group, 1)]
+    return [{f"part{index}": part for index, part in enumerate(cut)} for cut in cuts], cut_groups

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.dashboard.lists import DEFAULT_AGE_LIMIT, RISING_ROWS
-from repotide.functions.expressions import named
 from repotide.functions.scores import age_days
 from repotide.functions.topics import category
 from repotide.operators.changes import changes_between
 from repotide.operators.latest import latest, supersede
-from repotide.operators.ordering import in_order, top_per_group
-from repotide.plans.cleaning import daily_counters, usable_fetches
+from repotide.operators.ordering import top_per_group
+from repotide.operators.slices import slice_rows
+from repotide.plans.cleaning import dated_counters, usable_fetches
 from repotide.schemas import RAW_REPOS, REPO_SNAPSHOTS, TableSpec
 from repotide.sources.store import Store
 from repotide.streaming.runner import MicroBatch, start
@@ -64,23 +65,19 @@ def start_category_counts(fetches: DataFrame, store: Store, every: str | None =
     members, counts = store.table(CATEGORY_MEMBERS), store.table(CATEGORY_COUNTS)
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.selectExpr("category", f"{sign}L", f"{sign}L * stars", f"if(is_archived, {sign}L, 0)")
+        one = F.lit(sign).cast("bigint")
+        return rows.select("category", one, one * F.col("stars"), F.when(F.col("is_archived"), one).otherwise(0))
 
     def apply(batch: MicroBatch) -> None:
-        entering, leaving = supersede(batch.touched(members.read()), batch.rows, CATEGORY_MEMBERS.key)
+        entering, leaving = supersede(members.read(), batch.rows, CATEGORY_MEMBERS.key, at_most=batch.size)
         if not batch.is_applied_to(counts):
-            totals = (
-                counts.read()
-                .union(signed(entering, 1))
-                .union(signed(leaving, -1))
-                .groupBy("category")
-                .agg(*named(repos="sum(repos)", stars="sum(stars)", archived_repos="sum(archived_repos)"))
-            )
+            terms = counts.read().union(signed(entering, 1)).union(signed(leaving, -1))
+            totals = terms.groupBy("category").sum().toDF(*CATEGORY_COUNTS.names)
             counts.replace(totals.where("repos > 0"), progress=batch.progress)
         members.upsert(entering)
 
-    stream = usable_fetches(fetches).select("id", "fetched_at", "stars", "is_archived", category())
-    return start(stream, apply, store, CATEGORY_COUNTS.name, every)
+    stream = usable_fetches(fetches).withColumn("category", category()).select(*CATEGORY_MEMBERS.names)
+    return start(stream, apply, store, CATEGORY_COUNTS.name, every, prepare=partial(latest, key=CATEGORY_MEMBERS.key))
 
 
 def start_rising_board(
@@ -96,25 +93,24 @@ def start_rising_board(
     def apply(batch: MicroBatch) -> None:
         age = age_days(as_of or datetime.now(timezone.utc))
         stored = young.read()
-        current = stored.join(batch.rows, "id", "left_anti").unionByName(batch.rows.select(*YOUNG_REPOS.names))
+        current = batch.rows.select(*YOUNG_REPOS.names).unionByName(stored.join(batch.rows, "id", "left_anti"))
         young.upsert(changes_between(stored, current.where(age <= DEFAULT_AGE_LIMIT), YOUNG_REPOS.key))
-        rated = young.read().withColumn("repo_age_days", age).selectExpr("*", "stars / repo_age_days AS stars_per_day")
+        rated = young.read().withColumns({"repo_age_days": age, "stars_per_day": F.col("stars") / age})
         board.replace(top_per_group(rated, ["category"], [F.desc("stars_per_day"), "id"], RISING_ROWS))
 
-    stream = usable_fetches(fetches).select("id", "fetched_at", "full_name", "stars", "created_at", category())
-    return start(latest(stream, YOUNG_REPOS.key), apply, store, RISING_BOARD.name, every, "update")
+    stream = usable_fetches(fetches).withColumn("category", category()).select(*YOUNG_REPOS.names, "fetched_at")
+    return start(latest(stream, YOUNG_REPOS.key), apply, store, RISING_BOARD.name, every)
 
 
 def star_jumps(readings: DataFrame) -> DataFrame:
     """The readings that are an alert when compared with the repository's reading before."""
-    paired = in_order(readings, ["fetched_at"], within=["id"], before={"previous": "struct(fetched_at, stars)"})
+    in_time = slice_rows(readings.withColumn("reading", F.struct("fetched_at", "stars")), ["fetched_at"], within=["id"])
     return (
-        paired.selectExpr(
-            "*", "previous.fetched_at AS previous_fetched_at", "bigint(stars) - previous.stars AS star_gain"
-        )
-        .where(f"fetched_at - previous_fetched_at <= INTERVAL {ALERT_SPAN.days} DAYS")
-        .where(f"star_gain >= {ALERT_GAIN} AND 10 * star_gain >= previous.stars")
-        .drop("previous")
+        in_time.with_columns(previous=in_time.previous("reading"))
+        .selectExpr("*", "previous.fetched_at AS previous_fetched_at", "bigint(stars) - previous.stars AS star_gain")
+        .where(F.col("fetched_at") - F.col("previous_fetched_at") <= ALERT_SPAN)
+        .where((F.col("star_gain") >= ALERT_GAIN) & (10 * F.col("star_gain") >= F.col("previous.stars")))
+        .select(*STAR_ALERTS.names)
     )
 
 
@@ -126,21 +122,28 @@ def start_star_alerts(fetches: DataFrame, store: Store, every: str | None = None
     readings, alerts = store.table(STAR_READINGS), store.table(STAR_ALERTS)
 
     def apply(batch: MicroBatch) -> None:
-        readings.upsert(batch.rows.distinct())
+        readings.upsert(batch.rows)
         nearby = batch.touched(readings.read().where(batch.near("fetched_at", ALERT_SPAN, ALERT_SPAN)))
         affected = batch.near("fetched_at", after=ALERT_SPAN)
         raised = batch.touched(alerts.read().where(affected))
         alerts.upsert(changes_between(raised, star_jumps(nearby).where(affected), STAR_ALERTS.key))
 
     stream = fetches.where("stars IS NOT NULL").select(*STAR_READINGS.names)
-    return start(stream, apply, store, STAR_ALERTS.name, every)
+    return start(stream, apply, store, STAR_ALERTS.name, every, prepare=DataFrame.distinct)
 
 
 def start_daily_snapshots(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``live_snapshots``: the counters of each repository's last fetch of each day."""
+    """Keep ``live_snapshots``: the counters of each repository's last fetch of each day.
+
+    Only the stored days that the batch has fetches for are looked at.
+    """
     history = store.table(LIVE_SNAPSHOTS)
 
     def apply(batch: MicroBatch) -> None:
-        history.upsert(batch.rows.withColumnRenamed("fetched_at", "last_fetched_at"))
+        stored = history.read().where(F.col("snapshot_date").between(batch.first.date(), batch.last.date()))
+        arrivals = batch.rows.withColumnRenamed("fetched_at", "last_fetched_at")
+        newer, _ = supersede(stored, arrivals, LIVE_SNAPSHOTS.key, ["last_fetched_at"], at_most=batch.size)
+        history.upsert(newer)
 
-    return start(daily_counters(fetches), apply, store, LIVE_SNAPSHOTS.name, every, "update")
+    last_of_day = partial(latest, key=LIVE_SNAPSHOTS.key)
+    return start(dated_counters(fetches), apply, store, LIVE_SNAPSHOTS.name, every, prepare=last_of_day)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repotide.functions.expressions import named
 from repotide.operators.joins import having_keys
-from repotide.operators.latest import supersede
+from repotide.operators.latest import latest, supersede
 from repotide.schemas import RAW_RELEASES, TableSpec
 from repotide.sources.store import Store
 from repotide.streaming.runner import MicroBatch, start
@@ -35,21 +36,21 @@ def _window_changes(stored: DataFrame, entering: DataFrame, leaving: DataFrame)
     """
 
     def weighted(rows: DataFrame, held: int, change: int) -> DataFrame:
-        return rows.where("day IS NOT NULL").selectExpr(
-            "repo_id", "day", f"{held} AS held", f"{change} AS releases", f"if(is_prerelease, {change}, 0) AS prereleases"
-        )
+        prereleases = F.when(F.col("is_prerelease"), change).otherwise(0)
+        weights = {"held": F.lit(held), "releases": F.lit(change), "prereleases": prereleases}
+        return rows.where("day IS NOT NULL").withColumns(weights)
 
-    sums = {name: f"sum({name})" for name in ("releases", "prereleases")}
+    sums = [F.sum(name).alias(name) for name in ("held", "releases", "prereleases")]
     return (
         weighted(stored, 1, 0)
-        .union(weighted(entering, 0, 1))
-        .union(weighted(leaving, 0, -1))
+        .unionByName(weighted(entering, 0, 1))
+        .unionByName(weighted(leaving, 0, -1))
         .groupBy("repo_id", "day")
-        .agg(*named(held="sum(held)", **sums))
-        .withColumn("days_in", F.expr(f"explode(sequence(0, {WINDOW_DAYS - 1}))"))
-        .groupBy("repo_id", *named(window_start="day - days_in"))
-        .agg(*named(held="sum(held)", **sums))
-        .selectExpr("window_start", *sums, "int(held + releases > 0) - int(held > 0) AS repos")
+        .agg(*sums)
+        .withColumn("days_in", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+        .groupBy("repo_id", F.date_sub("day", "days_in").alias("window_start"))
+        .agg(*sums)
+        .selectExpr("window_start", "releases", "prereleases", "int(held + releases > 0) - int(held > 0) AS repos")
     )
 
 
@@ -61,18 +62,14 @@ def start_release_activity(fetches: DataFrame, store: Store, every: str | None =
     states, activity = store.table(RELEASE_STATES), store.table(RELEASE_ACTIVITY)
 
     def apply(batch: MicroBatch) -> None:
-        entering, leaving = supersede(batch.touched(states.read()), batch.rows, RELEASE_STATES.key)
+        stored = states.read()
+        entering, leaving = supersede(stored, batch.rows, RELEASE_STATES.key, at_most=batch.size)
         if not batch.is_applied_to(activity):
             repos = entering.unionByName(leaving).select("repo_id").distinct()
-            changes = _window_changes(having_keys(states.read(), repos, 2 * batch.size), entering, leaving)
-            totals = (
-                activity.read()
-                .unionByName(changes)
-                .groupBy("window_start")
-                .agg(*named(releases="sum(releases)", prereleases="sum(prereleases)", repos="sum(repos)"))
-            )
+            changes = _window_changes(having_keys(stored, repos, 2 * batch.size), entering, leaving)
+            totals = activity.read().unionByName(changes).groupBy("window_start").sum().toDF(*RELEASE_ACTIVITY.names)
             activity.replace(totals.where("releases > 0"), progress=batch.progress)
         states.upsert(entering)
 
-    stream = fetches.selectExpr("id", "fetched_at", "repo_id", "is_prerelease", "date(published_at) AS day")
-    return start(stream, apply, store, RELEASE_ACTIVITY.name, every)
+    stream = fetches.withColumn("day", F.to_date("published_at")).select(*RELEASE_STATES.names)
+    return start(stream, apply, store, RELEASE_ACTIVITY.name, every, prepare=partial(latest, key=RELEASE_STATES.key))

@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repotide.functions.expressions import named
 from repotide.ingestion import readmes, search_pages
 from repotide.operators.changes import changes_between
 from repotide.operators.joins import having_keys
 from repotide.operators.latest import supersede
-from repotide.operators.ordering import in_order
+from repotide.operators.slices import slice_rows
 from repotide.plans.cleaning import current_repos
-from repotide.schemas import QUARANTINE, RAW_REPOS, TableSpec
+from repotide.schemas import QUARANTINE, RAW_REPOS, SEARCH_PAGES, TableSpec
 from repotide.sources.store import Store
 from repotide.streaming.runner import MicroBatch, start
 
-# A crawl run ends after this many minutes without a response, and a README belongs to a result for this long.
-RUN_GAP_MINUTES = 30
-MATCH_MINUTES = 60
+# A crawl run ends after this long without a response, and a README belongs to a result for this long.
+RUN_GAP = timedelta(minutes=30)
+MATCH_WAIT = timedelta(minutes=60)
+
+# The HTTP statuses with which the code host turns away a client that asks too often.
+_THROTTLED = (403, 429)
 
 NEWEST_RESULTS = TableSpec(
     "newest_results",
     {"id": "bigint", "fetched_at": "timestamp_ntz", "response_id": "bigint", "item_pos": "int"},
     key=("id",),
 )
+COUNTED_RESPONSES = TableSpec(
+    "counted_responses", SEARCH_PAGES.types_of("response_id", "fetched_at"), key=SEARCH_PAGES.key
+)
 _RUN_COUNTS = ("responses", "succeeded", "throttled", "failed")
 CRAWL_RUNS = TableSpec(
     "crawl_runs",
@@ -68,65 +73,64 @@ def start_ingest(pages: DataFrame, store: Store, every: str | None = None) -> St
 
     def apply(batch: MicroBatch) -> None:
         store.table(QUARANTINE).upsert(search_pages.rejects(batch.rows))
-        results = search_pages.results(batch.rows)
-        ids = results.select("id").distinct()
-        newer, _ = supersede(having_keys(winners.read(), ids, batch.size), results, ["id"], search_pages.RESULT_ORDER)
-        stored = current_repos(having_keys(raw.read(), ids, batch.size))
-        raw.upsert(
-            newer.join(stored.selectExpr("id", "fetched_at AS stored_at", "readme_content"), "id", "left").where(
-                "stored_at IS NULL OR stored_at <= fetched_at"
-            )
-        )
+        results = search_pages.newest_results(batch.rows)
+        newer, _ = supersede(winners.read(), results, ["id"], search_pages.RESULT_ORDER, at_most=batch.size)
+        stored = current_repos(having_keys(raw.read(), newer.select("id"), batch.size))
+        merged = newer.join(stored.selectExpr("id", "fetched_at AS stored_at", "readme_content"), "id", "left")
+        raw.upsert(merged.where("stored_at IS NULL OR stored_at <= fetched_at"))
         winners.upsert(newer)
 
     return start(search_pages.page_entries(pages), apply, store, RAW_REPOS.name, every)
 
 
 def _short_runs(responses: DataFrame) -> DataFrame:
-    """Sum up each topic's responses per half hour of the clock. Within one, no gap can be long enough to end a run."""
-    slot = f"(60 * hour(fetched_at) + minute(fetched_at)) div {RUN_GAP_MINUTES}"
+    """Sum up each topic's responses per tumbling window as long as the gap. No run can end within one of those."""
+    succeeded, throttled = F.col("status") == 200, F.col("status").isin(*_THROTTLED)
     return (
-        responses.groupBy("topic", *named(day="date(fetched_at)", slot=slot))
+        responses.groupBy("topic", F.window("fetched_at", f"{RUN_GAP.seconds} seconds"))
         .agg(
-            *named(
-                run_start="min(fetched_at)",
-                run_end="max(fetched_at)",
-                responses="count(*)",
-                succeeded="count_if(status = 200)",
-                throttled="count_if(status IN (403, 429))",
-                failed="count_if(status NOT IN (200, 403, 429))",
-            )
+            F.min("fetched_at").alias("run_start"),
+            F.max("fetched_at").alias("run_end"),
+            F.count("*").alias("responses"),
+            F.count_if(succeeded).alias("succeeded"),
+            F.count_if(throttled).alias("throttled"),
+            F.count_if(~succeeded & ~throttled).alias("failed"),
         )
-        .drop("day", "slot")
+        .drop("window")
     )
 
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
     """Join the runs of a topic that overlap or nearly touch. A topic has at most a few of them per hour."""
-    by_start = "PARTITION BY topic ORDER BY run_start, run_end"
-    reached = f"max(run_end) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    by_start = Window.partitionBy("topic").orderBy("run_start", "run_end")
+    reached = F.max("run_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("is_new", F.expr(f"run_start > {reached} + INTERVAL {RUN_GAP_MINUTES} MINUTES"))
-        .withColumn("run", F.expr(f"count_if(is_new) OVER ({by_start})"))
+        runs.withColumn("is_new", F.col("run_start") - reached > RUN_GAP)
+        .withColumn("run", F.count_if("is_new").over(by_start))
         .groupBy("topic", "run")
-        .agg(*named(run_start="min(run_start)", run_end="max(run_end)", **{n: f"sum({n})" for n in _RUN_COUNTS}))
+        .agg(F.min("run_start"), F.max("run_end"), *map(F.sum, _RUN_COUNTS))
         .drop("run")
+        .toDF(*CRAWL_RUNS.names)
     )
 
 
 def start_crawl_health(pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``crawl_runs``: each topic's bursts of requests and how they ended. A late response may join two runs."""
-    runs = store.table(CRAWL_RUNS)
+    """Keep ``crawl_runs``: each topic's bursts of requests and how they ended. A late response may join two runs.
+
+    A redelivered response has its original time, so only the batch's span of ``counted_responses`` can hold it.
+    """
+    counted, runs = store.table(COUNTED_RESPONSES), store.table(CRAWL_RUNS)
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_applied_to(runs):
-            gap = timedelta(minutes=RUN_GAP_MINUTES)
-            reachable = runs.read().where(batch.overlaps("run_start", "run_end", gap))
-            joined = _joined_runs(reachable.unionByName(_short_runs(batch.rows)))
+            new = batch.rows.join(counted.read().where(batch.near("fetched_at")), "response_id", "left_anti")
+            reachable = runs.read().where(batch.overlaps("run_start", "run_end", RUN_GAP))
+            joined = _joined_runs(reachable.unionByName(_short_runs(new)))
             runs.upsert(changes_between(reachable, joined, CRAWL_RUNS.key), progress=batch.progress)
+        counted.upsert(batch.rows)
 
-    stream = search_pages.distinct_responses(pages.select("response_id", "topic", "fetched_at", "status"))
-    return start(stream, apply, store, CRAWL_RUNS.name, every)
+    stream = pages.select("response_id", "topic", "fetched_at", "status")
+    return start(stream, apply, store, CRAWL_RUNS.name, every, prepare=DataFrame.distinct)
 
 
 def match_readmes(events: DataFrame) -> DataFrame:
@@ -135,24 +139,15 @@ def match_readmes(events: DataFrame) -> DataFrame:
     Both kinds of event are sorted together and each result looks ahead to the nearest README. Unlike a join on a time
     range, that does not multiply a popular repository's results by its READMEs.
     """
-    timeline = in_order(
-        events,
-        ["fetched_at", F.expr("readme_chars IS NOT NULL"), "response_id"],
-        within=["id"],
-        after={"readme": "if(readme_chars IS NULL, NULL, struct(response_id, fetched_at, readme_chars))"},
-    )
-    in_time = f"readme.fetched_at <= fetched_at + INTERVAL {MATCH_MINUTES} MINUTES"
+    is_readme, following = F.isnotnull("readme_chars"), F.col("following")
+    marked = events.withColumn("readme", F.when(is_readme, F.struct("response_id", "fetched_at", "readme_chars")))
+    timeline = slice_rows(marked, ["fetched_at", is_readme, "response_id"], within=["id"])
     return (
-        timeline.where("readme_chars IS NULL")
-        .withColumn("readme", F.expr(f"if({in_time}, readme, NULL)"))
-        .selectExpr(
-            "response_id",
-            "id",
-            "fetched_at AS seen_at",
-            "readme.response_id AS readme_response_id",
-            "readme.fetched_at AS readme_fetched_at",
-            "readme.readme_chars",
-        )
+        timeline.with_columns(following=timeline.following("readme"))
+        .where(~is_readme)
+        .withColumn("readme", F.when(following.fetched_at - F.col("fetched_at") <= MATCH_WAIT, following))
+        .select("response_id", "id", "fetched_at", "readme.*")
+        .toDF(*README_MATCHES.names)
     )
 
 
@@ -163,19 +158,18 @@ def start_readme_matches(
     landed, matches = store.table(LANDED_READMES), store.table(README_MATCHES)
 
     def apply(batch: MicroBatch) -> None:
-        wait = timedelta(minutes=MATCH_MINUTES)
-        listed = batch.touched(matches.read().where(batch.near("seen_at", before=wait)))
+        listed = batch.touched(matches.read().where(batch.near("seen_at", before=MATCH_WAIT)))
         events = (
-            batch.touched(landed.read().where(batch.near("fetched_at", wait, wait)))
+            batch.touched(landed.read().where(batch.near("fetched_at", MATCH_WAIT, MATCH_WAIT)))
             .unionByName(listed.selectExpr("response_id", "id", "seen_at AS fetched_at"), allowMissingColumns=True)
             .unionByName(batch.rows)
         )
         matches.upsert(changes_between(listed, match_readmes(events.distinct()), README_MATCHES.key))
-        landed.upsert(batch.rows.where("readme_chars IS NOT NULL").distinct())
+        landed.upsert(batch.rows.where("readme_chars IS NOT NULL"))
 
-    results = search_pages.results(search_pages.page_entries(pages))
-    downloads = readmes.decoded(payloads.where("status = 200"))
-    stream = results.selectExpr("response_id", "id", "fetched_at", "int(NULL) AS readme_chars").union(
-        downloads.selectExpr("response_id", "repo_id", "fetched_at", "length(readme_content)")
+    results = search_pages.results(search_pages.page_entries(pages)).select("response_id", "id", "fetched_at")
+    downloads = readmes.decoded(payloads.where("status = 200")).selectExpr(
+        "response_id", "repo_id AS id", "fetched_at", "length(readme_content) AS readme_chars"
     )
-    return start(stream, apply, store, README_MATCHES.name, every)
+    stream = results.unionByName(downloads, allowMissingColumns=True)
+    return start(stream, apply, store, README_MATCHES.name, every, prepare=DataFrame.distinct)

@@ -6,18 +6,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repotide.functions.expressions import literal, named
+from repotide.functions.times import time_literal
 from repotide.operators.joins import having_keys
-from repotide.operators.lineage import checkpoint
+from repotide.operators.lineage import checkpoint_and_measure
 from repotide.sources.store import Store, Table
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger, computed once, with their number and the span of their ``fetched_at``."""
+    """The checkpointed rows of one trigger, with their number and the span of their ``fetched_at``."""
 
     number: int
     rows: DataFrame
@@ -29,13 +30,13 @@ class MicroBatch:
         """The stored rows whose ``id`` occurs in the batch."""
         return having_keys(stored, self.rows.select("id").distinct(), self.size)
 
-    def near(self, column: str, before: timedelta = timedelta(), after: timedelta = timedelta()) -> str:
-        """SQL that tests whether a time lies in the batch's span, widened on either side."""
-        return f"{column} BETWEEN {literal(self.first - before)} AND {literal(self.last + after)}"
+    def near(self, column: str, before: timedelta = timedelta(), after: timedelta = timedelta()) -> Column:
+        """Whether a time lies in the batch's span, widened on either side. Parquet skips what lies outside."""
+        return F.col(column).between(time_literal(self.first - before), time_literal(self.last + after))
 
-    def overlaps(self, start: str, end: str, margin: timedelta) -> str:
-        """SQL that tests whether a period comes within ``margin`` of the batch's span."""
-        return f"{end} >= {literal(self.first - margin)} AND {start} <= {literal(self.last + margin)}"
+    def overlaps(self, start: str, end: str, margin: timedelta) -> Column:
+        """Whether a period comes within ``margin`` of the batch's span."""
+        return (F.col(end) >= time_literal(self.first - margin)) & (F.col(start) <= time_literal(self.last + margin))
 
     @property
     def progress(self) -> dict[str, int]:
@@ -53,23 +54,21 @@ def start(
     store: Store,
     name: str,
     every: str | None,
-    output_mode: str = "append",
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch that has rows.
+    """Call ``apply`` with each micro-batch that has rows, after ``prepare`` has reduced or reshaped it.
 
     With an interval such as ``"1 minute"`` for ``every``, the stream runs until it is stopped; without, it works off
     what has landed and ends. Its offsets live in the store, so that they stay with the tables they describe.
     """
 
-    def handle(rows: DataFrame, number: int) -> None:
-        summary = Observation()
-        span = named(size="count(*)", first="string(min(fetched_at))", last="string(max(fetched_at))")
-        rows = checkpoint(rows.observe(summary, *span))
-        seen = summary.get
+    def handle(arrived: DataFrame, number: int) -> None:
+        span = {"first": F.min("fetched_at").cast("string"), "last": F.max("fetched_at").cast("string")}
+        rows, seen = checkpoint_and_measure(prepare(arrived), size=F.count("*"), **span)
         if seen["size"]:
-            first, last = (datetime.fromisoformat(seen[end]) for end in ("first", "last"))
-            apply(MicroBatch(number, rows, seen["size"], first, last))
+            apply(MicroBatch(number, rows, seen["size"], *(datetime.fromisoformat(seen[end]) for end in span)))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.folder}/streams/{name}").start()
