@@ -17,6 +17,8 @@ ACTIVE_DAYS = 90
 # A repository is neglected if it is in the most starred tenth of its category and its maintenance is below this.
 NEGLECTED_BELOW = 0.3
 
+ROLLUP_COLUMNS = ("category", "language", "license", "stars", "days_since_push", "momentum_score", "maintenance_score")
+
 
 def ecosystem_growth(repos: DataFrame, as_of: datetime) -> DataFrame:
     """Each category's new repositories month by month, their running total, and how many are still active."""

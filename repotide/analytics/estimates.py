@@ -12,7 +12,6 @@ from repotide.functions.topics import category_code, category_name, topic_set
 from repotide.operators.buckets import bucketise
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count
-from repotide.plans.cleaning import memberships
 from repotide.plans.scoring import RANKED_TERMS
 
 # A quantile sketch may be off by this share of the rows.
@@ -49,14 +48,15 @@ def approx_momentum(repos: DataFrame) -> DataFrame:
     )
 
 
-def contributor_reach(raw_contributors: DataFrame, repos: DataFrame) -> DataFrame:
+def contributor_reach(members: DataFrame, repos: DataFrame) -> DataFrame:
     """About how many different people work in each category, and in each two categories together.
 
-    There is one sketch per category, and the union of two sketches counts the people of either.
+    There is one sketch per category, and the union of two sketches counts the people of either. Sketches ignore
+    repeats, so the memberships need not be made distinct first.
     """
     codes, count = checkpoint_and_count(repos.select("id", category_code(F.col("category"))).toDF("repo_id", "code"))
     sketches = (
-        skew_join(memberships(raw_contributors), codes, ["repo_id"], other_at_most=count, like=raw_contributors)
+        skew_join(members, codes, ["repo_id"], other_at_most=count)
         .groupBy("code")
         .agg(F.hll_sketch_agg(F.xxhash64("login"), _HLL_PRECISION).alias("people"))
         .withColumn("category", category_name(F.col("code")))

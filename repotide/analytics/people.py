@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.operators.lineage import checkpoint_and_count
 from repotide.operators.ordering import leader
 
+PORTFOLIO_COLUMNS = ("id", "owner", "stars", "is_archived", "category", "momentum_score", "maintenance_score")
+
 
 def contributor_scores(commits: DataFrame, repos: DataFrame) -> DataFrame:
     """Share out each repository's stars among its people by their contributions, and add up each person's credit."""
@@ -51,11 +53,9 @@ def contributor_concentration(commits: DataFrame) -> DataFrame:
 
 def owner_portfolios(scored: DataFrame, members: DataFrame) -> DataFrame:
     """Each owner's repositories in sum: size, stars, leading project, mean scores and distinct people."""
-    columns = ["id", "owner", "stars", "is_archived", "category", "momentum_score", "maintenance_score"]
-    owned = checkpoint(scored.where("owner IS NOT NULL").select(*columns))
-    members, count = checkpoint_and_count(members)
+    owned = scored.where("owner IS NOT NULL")
     people = (
-        skew_join(members, owned.selectExpr("id AS repo_id", "owner"), ["repo_id"], at_most=count)
+        skew_join(members, owned.selectExpr("id AS repo_id", "owner"), ["repo_id"])
         .groupBy("owner")
         .agg(F.count_distinct("login").alias("people"))
     )

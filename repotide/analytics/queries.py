@@ -77,7 +77,7 @@ def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_portfolios(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each owner's repositories in sum: size, stars, leading project, mean scores and people."""
     data = Inputs(spark, data_dir)
-    scored = scoring.scored_repos(data.raw_repos, data.raw_releases, as_of)
+    scored = scoring.scored_repos(data.raw_repos, data.raw_releases, as_of, people.PORTFOLIO_COLUMNS)
     return people.owner_portfolios(scored, cleaning.memberships(data.raw_contributors))
 
 
@@ -99,7 +99,8 @@ def ecosystem_growth(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def health_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Size and health for every combination of category, language and license, with all subtotals."""
     data = Inputs(spark, data_dir)
-    return ecosystem.health_rollup(scoring.scored_repos(data.raw_repos, data.raw_releases, as_of))
+    scored = scoring.scored_repos(data.raw_repos, data.raw_releases, as_of, ecosystem.ROLLUP_COLUMNS)
+    return ecosystem.health_rollup(scored)
 
 
 def neglected_repos(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -118,7 +119,8 @@ def approx_momentum(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def approx_contributor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people work in each category, and in each pair of categories."""
     data = Inputs(spark, data_dir)
-    return estimates.contributor_reach(data.raw_contributors, cleaning.categorised_repos(data.raw_repos))
+    members = cleaning.memberships(data.raw_contributors)
+    return estimates.contributor_reach(members, cleaning.categorised_repos(data.raw_repos))
 
 
 def approx_star_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

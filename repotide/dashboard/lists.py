@@ -26,8 +26,8 @@ RISING_ROWS = 20
 SCATTER_POINTS = 50
 
 _HEAD = ("id", "full_name", "category", "stars")
-_LIST_COLUMNS = (*_HEAD, "forks", "momentum_score", "maintenance_score", "days_since_push")
-_RISING_COLUMNS = (*_HEAD, "momentum_score", "repo_age_days", "stars_per_day", "days_since_push")
+LIST_COLUMNS = (*_HEAD, "forks", "momentum_score", "maintenance_score", "days_since_push")
+RISING_COLUMNS = (*_HEAD, "momentum_score", "repo_age_days", "stars_per_day", "days_since_push")
 _SCATTER_COLUMNS = (*_HEAD, "momentum_score", "stars_per_day")
 _SCORE_POSITIONS = {"momentum_score": "momentum_position", "maintenance_score": "maintenance_position"}
 
@@ -47,13 +47,13 @@ def category_breakdown(repos: DataFrame) -> DataFrame:
 def category_repos(repos: DataFrame, selection: Sequence[str]) -> DataFrame:
     """The repositories of the categories picked in the chart, most starred first. No pick means all of them."""
     picked = repos.where(F.col("category").isin(*selection)) if selection else repos
-    columns = _present(repos, _LIST_COLUMNS)
+    columns = _present(repos, LIST_COLUMNS)
     return with_ranks(picked.select(*columns), {"position": _best("stars")}).select("position", *columns)
 
 
 def leaderboard(repos: DataFrame, ticked: Sequence[str] = CATEGORIES) -> DataFrame:
     """The repositories of the ticked categories with their place by stars and by each score. No tick means none."""
-    columns = _present(repos, _LIST_COLUMNS)
+    columns = _present(repos, LIST_COLUMNS)
     listed = repos.where(F.col("category").isin(*ticked)).select(*columns)
     by_score = {_SCORE_POSITIONS[score]: _best(score) for score in _present(repos, _SCORE_POSITIONS)}
     return with_ranks(listed, {"position": _best("stars"), **by_score}).select("position", *columns, *by_score)
@@ -63,7 +63,7 @@ def rising_stars(repos: DataFrame, age_limit: int = DEFAULT_AGE_LIMIT) -> DataFr
     """The repositories with the highest momentum among those at most ``age_limit`` days old."""
     if not MIN_AGE_LIMIT <= age_limit <= MAX_AGE_LIMIT:
         raise ValueError(f"The age limit must be from {MIN_AGE_LIMIT} to {MAX_AGE_LIMIT} days, not {age_limit}.")
-    columns = _present(repos, _RISING_COLUMNS)
+    columns = _present(repos, RISING_COLUMNS)
     young = repos.where(_age(repos) <= age_limit).select(*columns)
     return top(young, _by_momentum(repos), RISING_ROWS).select("position", *columns)
 

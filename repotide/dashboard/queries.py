@@ -28,13 +28,14 @@ EXAMPLE_NAMES = (
 )
 
 
-def _with_momentum(data: Inputs, as_of: datetime) -> DataFrame:
+def _with_momentum(data: Inputs, as_of: datetime, columns: Sequence[str] = ()) -> DataFrame:
     repos = metrics.with_activity(cleaning.categorised_repos(data.raw_repos), as_of)
-    return with_declared_types(scoring.with_momentum(repos), REPOS)
+    return with_declared_types(scoring.with_momentum(repos, columns), REPOS)
 
 
 def _with_both_scores(data: Inputs, as_of: datetime) -> DataFrame:
-    return with_declared_types(scoring.scored_repos(data.raw_repos, data.raw_releases, as_of), REPOS)
+    scored = scoring.scored_repos(data.raw_repos, data.raw_releases, as_of, lists.LIST_COLUMNS)
+    return with_declared_types(scored, REPOS)
 
 
 def _whole_table(data: Inputs, as_of: datetime) -> DataFrame:
@@ -64,12 +65,12 @@ def rising_stars(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, age_limit: int = lists.DEFAULT_AGE_LIMIT
 ) -> DataFrame:
     """The 20 young repositories with the highest momentum."""
-    return lists.rising_stars(_with_momentum(Inputs(spark, data_dir), as_of), age_limit)
+    return lists.rising_stars(_with_momentum(Inputs(spark, data_dir), as_of, lists.RISING_COLUMNS), age_limit)
 
 
 def momentum_scatter(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 50 points of the stars-against-momentum chart for every position of the age slider."""
-    return lists.momentum_scatter(_with_momentum(Inputs(spark, data_dir), as_of))
+    return lists.momentum_scatter(_with_momentum(Inputs(spark, data_dir), as_of, lists.RISING_COLUMNS))
 
 
 def search_by_name(spark: SparkSession, data_dir: str, terms: Sequence[str] = EXAMPLE_TERMS) -> DataFrame:

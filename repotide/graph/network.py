@@ -15,16 +15,18 @@ from repotide.operators.lineage import checkpoint, checkpoint_and_count
 
 @dataclass(frozen=True)
 class Network:
-    """The same links twice: arranged for joins on ``repo_id``, and for joins on ``person``."""
+    """The links as they came, arranged for joins on ``repo_id``, and arranged for joins on ``person``."""
 
+    links: DataFrame
     by_repo: Salted
     by_person: Salted
 
 
 @contextmanager
-def network_of(links: DataFrame, count: int) -> Iterator[Network]:
-    """Salt and cache ``count`` checkpointed links for a loop. Lost cache blocks are rebuilt from the checkpoint."""
-    network = Network(*(salt(links, [end], at_most=count).cached() for end in ("repo_id", "person")))
+def network_of(links: DataFrame) -> Iterator[Network]:
+    """Checkpoint the links, and salt and cache them for a loop. Lost cache blocks are rebuilt from the checkpoint."""
+    links, count = checkpoint_and_count(links)
+    network = Network(links, *(salt(links, [end], at_most=count).cached() for end in ("repo_id", "person")))
     try:
         yield network
     finally:
@@ -32,14 +34,17 @@ def network_of(links: DataFrame, count: int) -> Iterator[Network]:
         network.by_person.rows.unpersist()
 
 
-def numbered_people(members: DataFrame, min_repos: int = 2) -> DataFrame:
-    """A ``person`` number for each login with at least so many repositories, fixed by a checkpoint."""
-    people = members.groupBy("login").count().where(F.col("count") >= min_repos)
+def repo_spans(members: DataFrame) -> DataFrame:
+    """Each login's ``first_repo`` and ``last_repo`` by id. They differ just for the people who link repositories."""
+    return members.groupBy("login").agg(F.min("repo_id").alias("first_repo"), F.max("repo_id").alias("last_repo"))
+
+
+def numbered_people(members: DataFrame) -> DataFrame:
+    """A ``person`` number for each login with several repositories, fixed by a checkpoint."""
+    people = repo_spans(members).where("first_repo < last_repo")
     return checkpoint(people.select("login", F.monotonically_increasing_id().alias("person")))
 
 
-def shared_links(members: DataFrame, min_repos: int = 2) -> tuple[DataFrame, int]:
-    """Checkpoint and count the links of :func:`numbered_people`. Most people have one, and no path leads through them."""
-    members, count = checkpoint_and_count(members)
-    links = skew_join(members, numbered_people(members, min_repos), ["login"], at_most=count)
-    return checkpoint_and_count(links.drop("login"))
+def shared_links(members: DataFrame) -> DataFrame:
+    """The distinct links of the :func:`numbered_people`. Most people have just one, and no path leads through them."""
+    return skew_join(members, numbered_people(members), ["login"]).select("repo_id", "person").distinct()

@@ -1,9 +1,15 @@
 """Each repository's closest others by shared people, exactly, without pairing up all of a prolific person's projects.
 
-Most people have a handful of repositories, and the few pairs among those are listed and counted. The rest are *hubs*.
-Repositories with the same set of hubs form a *class*. A class shares the same hubs with a given repository throughout,
-so only its smallest members can be that repository's best partners through hubs alone. Classes are compared in place
-of repositories, and a class is not even compared through its most prolific hubs if that cannot reach the minimum.
+Of all repositories that share the same people with a given one, the smallest are the most similar to it. The more
+repositories a person has, the more use is made of that:
+
+* Most people have a handful. The few pairs among those are listed and counted.
+* The rest are *hubs*. Repositories with the same hubs form a *class*, classes are paired in place of repositories, and
+  each class offers only its smallest members.
+* The few most prolific hubs are *giants*, through whom not even classes are paired. Each is one bit of a mask, and
+  every combination of bits offers only the smallest repositories that have it.
+
+An offer may understate what two repositories share, but then the pair is either also found in full or out of the race.
 """
 
 from __future__ import annotations
@@ -18,18 +24,25 @@ from repotide.operators.ordering import top_per_group
 PARTNERS = 5
 MIN_SHARED = 2
 
-# Someone with more repositories than this is a hub. It only divides the work; the result is the same for any value.
+# A hub has more repositories than this, and so many hubs are giants. Both only divide the work, not change the result.
 HUB_DEGREE = 128
+GIANTS = 10
 
-_PAIR = ("repo_id", "size", "related_id", "related_size")
-_CLASS_PAIR = ("hub_class", "hubs", "related_class", "related_hubs")
+_PAIR = ("repo_id", "size", "other_repo_id", "other_size")
+_SMALLEST_FIRST = ("other_size", "other_repo_id")
+_SHARED_GIANTS = "coalesce(bit_count(giants & other_giants), 0)"
 
 
 def related_repos(
-    members: DataFrame, partners: int = PARTNERS, min_shared: int = MIN_SHARED, hub_degree: int = HUB_DEGREE
+    members: DataFrame,
+    partners: int = PARTNERS,
+    min_shared: int = MIN_SHARED,
+    *,
+    hub_degree: int = HUB_DEGREE,
+    giants: int = GIANTS,
 ) -> DataFrame:
     """The ``partners`` others with the highest Jaccard ``similarity`` of people, of those sharing ``min_shared``."""
-    members, count = checkpoint_and_count(members)
+    members, count = checkpoint_and_count(members.distinct())
     degrees = members.groupBy("login").agg(F.count("*").alias("degree")).where("degree > 1")
     sizes = members.groupBy("repo_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     links = skew_join(members, degrees, ["login"], at_most=count)
@@ -37,85 +50,88 @@ def related_repos(
     is_hub = F.col("degree") > hub_degree
     links, found = checkpoint_and_measure(links, hub_links=F.count_if(is_hub))
 
-    pairs = _listed_pairs(links.where(~is_hub))
+    ordinary, shares_enough = links.where(~is_hub).drop("degree"), F.col("shared") >= min_shared
     if found["hub_links"]:
-        pairs = _with_hubs(pairs, links.where(is_hub), found["hub_links"], partners, min_shared)
-    scored = pairs.where(F.col("shared") >= min_shared).selectExpr(
-        "repo_id", "related_id", "shared AS shared_people", "shared / (size + related_size - shared) AS similarity"
+        # One more than wanted is offered, since a repository may find itself among the smallest.
+        claims = _pairs_with_hubs(ordinary, _with_giant_bit(links.where(is_hub), giants), count, partners + 1)
+        pairs = claims.where(shares_enough).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    else:
+        pairs = _listed_pairs(ordinary).where(shares_enough)
+    scored = pairs.selectExpr(
+        "repo_id",
+        "other_repo_id AS related_id",
+        "shared AS shared_people",
+        "shared / (size + other_size - shared) AS similarity",
     )
     best = top_per_group(scored, ["repo_id"], [F.desc("similarity"), F.desc("shared_people"), "related_id"], partners)
     return best.select("repo_id", "position", "related_id", "shared_people", "similarity")
 
 
+def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in unchanged})
+
+
 def _listed_pairs(links: DataFrame) -> DataFrame:
-    """How many of these people, none of them a hub, each two repositories have ``shared``, in both directions."""
+    """How many of these people, none of them a hub, each two repositories have ``shared``.
+
+    A pair is counted once and then returned in both directions, with the columns of its second as ``other_<name>``.
+    """
+    own = [name for name in links.columns if name != "login"]
+    other = [f"other_{name}" for name in own]
+    mirrored = F.struct(*(F.col(source).alias(name) for source, name in zip(other + own, own + other)))
     return (
         links.groupBy("login")
-        .agg(F.collect_list(F.struct("repo_id", "size")).alias("repos"))
-        .selectExpr("repos", "inline(repos)")
-        .selectExpr("repo_id", "size", "inline(repos) AS (related_id, related_size)")
-        .where("repo_id != related_id")
-        .groupBy(*_PAIR)
+        .agg(F.collect_list(F.struct(*own)).alias("repos"))
+        .select("repos", F.inline("repos"))
+        .select(*own, F.inline("repos").alias(*other))
+        .where("repo_id < other_repo_id")
+        .groupBy(*own, *other)
         .agg(F.count("*").alias("shared"))
+        .select(F.inline(F.array(F.struct(*own, *other), mirrored)), "shared")
     )
 
 
-def _with_hubs(pairs: DataFrame, hub_links: DataFrame, at_most: int, partners: int, min_shared: int) -> DataFrame:
-    """Add the shared hubs to the listed pairs, and add the pairs that could win on shared hubs alone."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
-    classes = hub_links.groupBy("repo_id", "size").agg(fingerprint.alias("hub_class"), F.count("*").alias("hubs"))
-    classes = checkpoint(classes)
-    class_links = skew_join(hub_links.drop("size"), classes, ["repo_id"], at_most=at_most)
-    class_links = checkpoint(class_links.select("hub_class", "hubs", "login", "degree").distinct())
-
-    pairs, count = checkpoint_and_count(pairs)
-    related = classes.toDF("related_id", "related_size", "related_class", "related_hubs")
-    listed = skew_join(pairs, classes.drop("size"), ["repo_id"], "left", at_most=count)
-    listed = skew_join(listed, related.drop("related_size"), ["related_id"], "left", at_most=count, like=pairs)
-    listed = checkpoint(listed)
-
-    to_compare = _possible_class_pairs(class_links, at_most, min_shared).union(listed.select(*_CLASS_PAIR).dropna())
-    overlaps, compared = checkpoint_and_count(_shared_hubs(to_compare.distinct(), class_links))
-    listed = skew_join(listed, overlaps, ["hub_class", "related_class"], "left", at_most=count)
-
-    # One more than wanted, since a repository may find itself among the smallest.
-    by_size, wanted = ["related_size", "related_id"], partners + 1
-    smallest = top_per_group(related, ["related_class"], by_size, wanted).drop("position")
-    offers = skew_join(overlaps.where(F.col("shared_hubs") >= min_shared), smallest, ["related_class"], at_most=compared)
-    offers = top_per_group(offers, ["hub_class", "shared_hubs"], by_size, wanted)
-    hubs_alone = skew_join(classes, offers, ["hub_class"], at_most=at_most).where("repo_id != related_id")
-
-    return (
-        listed.selectExpr(*_PAIR, "shared + coalesce(shared_hubs, 0) AS shared")
-        .union(hubs_alone.select(*_PAIR, "shared_hubs"))
-        .groupBy(*_PAIR)
-        .agg(F.max("shared").alias("shared"))
-    )
-
+def _with_giant_bit(hub_links: DataFrame, giants: int) -> DataFrame:
+    """Add the ``bit`` that stands for the link's hub in a mask; 0 if it is no giant."""
+    most_prolific = hub_links.select("login", "degree").distinct().orderBy(F.desc("degree"), "login").take(giants)
+    bits = (F.when(F.col("login") == giant.login, 1 << place) for place, giant in enumerate(most_prolific))
+    return hub_links.withColumn("bit", F.coalesce(*bits, F.lit(0)))
 
-def _possible_class_pairs(class_links: DataFrame, at_most: int, min_shared: int) -> DataFrame:
-    """The pairs of classes that may share ``min_shared`` hubs.
 
-    Of the hubs that two classes share, the least prolific is not among the ``min_shared - 1`` most prolific of either.
-    So those can be left out of the join, which removes the largest groups from it.
-    """
-    if min_shared > 1:
-        busiest = top_per_group(class_links, ["hub_class"], [F.desc("degree"), "login"], min_shared - 1)
-        class_links = class_links.join(busiest, ["hub_class", "login"], "left_anti")
-    others = class_links.selectExpr("login", "hub_class AS related_class", "hubs AS related_hubs")
-    return skew_join(class_links, others, ["login"], at_most=at_most).select(*_CLASS_PAIR)
-
-
-def _shared_hubs(class_pairs: DataFrame, class_links: DataFrame) -> DataFrame:
-    """Count each pair's ``shared_hubs`` by looking up the hubs of the class with fewer in the other."""
-    pairs, count = checkpoint_and_count(
-        class_pairs.selectExpr(
-            "hub_class",
-            "related_class",
-            "if(hubs <= related_hubs, hub_class, related_class) AS fewer",
-            "if(hubs <= related_hubs, related_class, hub_class) AS more",
-        )
+def _pairs_with_hubs(links: DataFrame, hub_links: DataFrame, at_most: int, offered: int) -> DataFrame:
+    """The listed pairs with their shared hubs added, and the pairs that could win on shared hubs alone."""
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
+    repos, classed = checkpoint_and_count(
+        hub_links.groupBy("repo_id", "size").agg(fingerprint.alias("class"), F.bit_or("bit").alias("giants"))
+    )
+    class_links = skew_join(hub_links.where("bit = 0").select("repo_id", "login"), repos, ["repo_id"], at_most=at_most)
+    class_links = checkpoint(class_links.select("login", "class", "giants").distinct())
+    meetings = skew_join(class_links, _as_other(class_links, "login"), ["login"], at_most=classed)
+    overlaps = checkpoint(meetings.groupBy("class", "giants", "other_class").agg(F.count("*").alias("hubs")))
+
+    links = skew_join(links, repos.drop("size"), ["repo_id"], "left", at_most=at_most)
+    listed, count = checkpoint_and_count(_listed_pairs(links))
+    listed = skew_join(listed, overlaps.drop("giants"), ["class", "other_class"], "left", at_most=count)
+    on_offer = skew_join(repos, _class_offers(repos, overlaps, classed, offered), ["class"], at_most=classed)
+    in_full = listed.selectExpr(*_PAIR, f"shared + coalesce(hubs, 0) + {_SHARED_GIANTS} AS shared")
+    return in_full.union(on_offer.where("repo_id != other_repo_id").select(*_PAIR, "shared"))
+
+
+def _class_offers(repos: DataFrame, overlaps: DataFrame, at_most: int, offered: int) -> DataFrame:
+    """For each ``class`` and number of ``shared`` hubs, the ``offered`` smallest repositories that share so many."""
+
+    def smallest(rows: DataFrame, *within: str) -> DataFrame:
+        return top_per_group(rows, within, _SMALLEST_FIRST, offered).drop("position")
+
+    def with_combinations(rows: DataFrame, mask: str) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0, {mask})) AS bits").where(f"bits > 0 AND bits & {mask} = bits")
+
+    members = checkpoint(smallest(_as_other(repos), "other_class"))
+    by_class = skew_join(overlaps, members, ["other_class"], at_most=at_most)
+    by_bits = smallest(with_combinations(smallest(members, "other_giants"), "other_giants"), "bits")
+    classes = members.selectExpr("other_class AS class", "other_giants AS giants").distinct()
+    by_giants = skew_join(with_combinations(classes, "giants"), by_bits, ["bits"], at_most=at_most)
+    offers = by_class.unionByName(by_giants, allowMissingColumns=True).selectExpr(
+        "class", *_SMALLEST_FIRST, f"coalesce(hubs, 0) + {_SHARED_GIANTS} AS shared"
     )
-    probes = skew_join(pairs, class_links.selectExpr("hub_class AS fewer", "login"), ["fewer"], at_most=count)
-    found = skew_join(probes, class_links.selectExpr("hub_class AS more", "login"), ["more", "login"], "left_semi")
-    return found.groupBy("hub_class", "related_class").agg(F.count("*").alias("shared_hubs"))
+    return smallest(offers.distinct(), "class", "shared")

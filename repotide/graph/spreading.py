@@ -12,7 +12,7 @@ from repotide.domain import OTHER_CATEGORY
 from repotide.functions.topics import category_code, category_name
 from repotide.graph.network import Network, network_of, shared_links
 from repotide.operators.joins import broadcast_if_small, skew_join
-from repotide.operators.lineage import checkpoint_and_count
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
 from repotide.operators.ordering import leader
 
 FLAGSHIPS = 10
@@ -36,10 +36,10 @@ def _spread(seeds: DataFrame, network: Network, pass_on: Callable[[DataFrame], D
 
 def collaboration_distance(repos: DataFrame, members: DataFrame, flagships: int = FLAGSHIPS) -> DataFrame:
     """The fewest ``hops`` from each repository to one of the most starred, and the smallest id at that distance."""
-    repos, _ = checkpoint_and_count(repos.selectExpr("id AS repo_id", "stars"))
+    repos = checkpoint(repos.selectExpr("id AS repo_id", "stars"))
     seeds = repos.orderBy(F.desc("stars"), "repo_id").limit(flagships).selectExpr("repo_id", "repo_id AS flagship_id")
     smallest = F.min("flagship_id").alias("flagship_id")
-    with network_of(*shared_links(members)) as network:
+    with network_of(shared_links(members)) as network:
 
         def nearest_flagship(labelled: DataFrame) -> DataFrame:
             return network.by_person.join(labelled.groupBy("person").agg(smallest)).groupBy("repo_id").agg(smallest)
@@ -55,9 +55,8 @@ def propagate_categories(repos: DataFrame, members: DataFrame) -> DataFrame:
     """
     code = category_code(F.nullif("category", F.lit(OTHER_CATEGORY)))
     repos, tracked = checkpoint_and_count(repos.select("id", code).toDF("repo_id", "code"))
-    links, count = shared_links(members)
-    links = skew_join(links, repos.select("repo_id"), ["repo_id"], "left_semi", at_most=count, other_at_most=tracked)
-    with network_of(*checkpoint_and_count(links)) as network:
+    links = skew_join(shared_links(members), repos, ["repo_id"], "left_semi", other_at_most=tracked, like=members)
+    with network_of(links) as network:
 
         def majority(labelled: DataFrame) -> DataFrame:
             offers = network.by_person.join(labelled.groupBy("person", "code").count())

@@ -7,7 +7,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotide.graph.network import network_of, numbered_people, shared_links
+from repotide.graph.network import network_of, numbered_people, repo_spans, shared_links
 from repotide.operators.components import connected_components
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count
@@ -31,10 +31,9 @@ def repo_influence(commits: DataFrame, sweeps: int = INFLUENCE_SWEEPS) -> DataFr
     def gathered(flows: DataFrame, side: str, nodes: Column | int) -> DataFrame:
         return flows.groupBy(side).agg((((1 - DAMPING) * nodes + inflow) / weight).alias("per_commit"))
 
-    links, count = _pooled_links(commits)
-    totals = links.groupBy("repo_id").agg(weight.alias("total"), F.sum("people").alias("people"))
-    repos = totals.selectExpr("repo_id", "1 / total AS per_commit")
-    with network_of(links, count) as network:
+    with network_of(_pooled_links(commits)) as network:
+        totals = network.links.groupBy("repo_id").agg(weight.alias("total"), F.sum("people").alias("people"))
+        repos = totals.selectExpr("repo_id", "1 / total AS per_commit")
         for remaining in reversed(range(sweeps)):
             people = gathered(network.by_repo.join(repos), "person", F.max("people"))
             repos = gathered(network.by_person.join(people), "repo_id", 1)
@@ -43,13 +42,13 @@ def repo_influence(commits: DataFrame, sweeps: int = INFLUENCE_SWEEPS) -> DataFr
     return repos.join(totals, "repo_id").selectExpr("repo_id", "per_commit * total AS influence", "people")
 
 
-def _pooled_links(commits: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint and count the links with their ``weight`` and the number of ``people`` that each stands for.
+def _pooled_links(commits: DataFrame) -> DataFrame:
+    """The links with their ``weight`` and the number of ``people`` that each stands for.
 
     People with a single repository only ever hand their value back to it, so all of those become one node there.
     """
     commits, count = checkpoint_and_count(commits)
-    return checkpoint_and_count(
+    return (
         skew_join(commits, numbered_people(commits), ["login"], "left", at_most=count)
         .groupBy("repo_id", "person")
         .agg(F.sum("contributions").alias("weight"), F.count("*").alias("people"))
@@ -60,15 +59,14 @@ def _pooled_links(commits: DataFrame) -> tuple[DataFrame, int]:
 def repo_communities(members: DataFrame, repo_ids: DataFrame) -> DataFrame:
     """The community of each of ``repo_ids``: all that shared people connect it with, named by its smallest id.
 
-    Each person has one repository as their home. Their others are tied to that one only, and they are counted there.
+    A person's repositories are tied to their first one only, not to each other, and the person is counted there.
     """
-    members, count = checkpoint_and_count(members)
-    homes = checkpoint(members.groupBy("login").agg(F.min("repo_id").alias("home"), F.count("*").alias("repos")))
-    ties = skew_join(members, homes.where("repos > 1"), ["login"], at_most=count)
-    components = connected_components(ties.select("repo_id", "home")).toDF("repo_id", "component")
+    people = checkpoint(repo_spans(members))
+    ties = skew_join(members, people.where("first_repo < last_repo"), ["login"])
+    components = connected_components(ties.select("repo_id", "first_repo")).toDF("repo_id", "component")
     labelled, repos = checkpoint_and_count(
         repo_ids.join(components, "repo_id", "left")
-        .join(homes.groupBy(F.col("home").alias("repo_id")).count(), "repo_id", "left")
+        .join(people.groupBy(F.col("first_repo").alias("repo_id")).count(), "repo_id", "left")
         .selectExpr("repo_id", "coalesce(component, repo_id) AS component", "coalesce(count, 0) AS people")
     )
     communities = labelled.groupBy("component").agg(
@@ -82,11 +80,13 @@ def repo_communities(members: DataFrame, repo_ids: DataFrame) -> DataFrame:
 
 def contributor_core(members: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     """The repositories left when people and repositories with fewer than ``degree`` links are peeled off in turn."""
-    core, links = shared_links(members, degree)
-    for side in cycle(("repo_id", "person")):
+    core, links = checkpoint_and_count(shared_links(members))
+    for step, side in enumerate(cycle(("person", "repo_id"))):
         weak, count = checkpoint_and_count(core.groupBy(side).count().where(F.col("count") < degree).select(side))
-        if not count:
+        if count:
+            peeled = skew_join(core, weak, [side], "left_anti", at_most=links, other_at_most=count)
+            core, links = checkpoint_and_count(peeled)
+        elif step:
             break
-        core, links = checkpoint_and_count(skew_join(core, weak, [side], "left_anti", at_most=links, other_at_most=count))
-    everyone = members.groupBy("repo_id").agg(F.count("*").alias("all_people"))
+    everyone = members.groupBy("repo_id").agg(F.count_distinct("login").alias("all_people"))
     return core.groupBy("repo_id").agg(F.count("*").alias("core_people")).join(everyone, "repo_id")

@@ -42,7 +42,8 @@ def _open_history(data: Inputs, store: Store) -> Table:
 
 def record_snapshot(data: Inputs, store: Store, as_of: datetime) -> int:
     """Upsert every repository's counters and scores under the date of ``as_of``; only those rows are written."""
-    scored = scored_repos(raw_table(data, store, RAW_REPOS), raw_table(data, store, RAW_RELEASES), as_of)
+    columns = ["id", *(name for name in HISTORY.names if name not in HISTORY.key)]
+    scored = scored_repos(raw_table(data, store, RAW_REPOS), raw_table(data, store, RAW_RELEASES), as_of, columns)
     today = scored.withColumnRenamed("id", "repo_id").withColumn("snapshot_date", F.lit(utc_date(as_of)))
     written = _open_history(data, store).upsert(today)
     log.info("Recorded %d snapshots", written)

@@ -53,7 +53,7 @@ def _popular_others(members: DataFrame, own: DataFrame, at_most: int) -> DataFra
 
 def recommend_and_check(members: DataFrame) -> DataFrame:
     """Hide one repository of every active person, recommend from the rest, and mark where the hidden one comes up."""
-    members = checkpoint(members)
+    members = checkpoint(members.distinct())
     active = members.groupBy("login").agg(F.count("*").alias("repos"), F.max("repo_id").alias("repo_id"))
     hidden = checkpoint(active.where(F.col("repos") >= ACTIVE_REPOS).select("login", "repo_id"))
     visible, count = checkpoint_and_count(members.join(hidden, ["login", "repo_id"], "left_anti"))

@@ -28,4 +28,7 @@ def bucketise(rows: DataFrame, cuts: Mapping[str, Sequence[Any]]) -> DataFrame:
     leap = "if(get({0}_cuts, {0} + {1} - 1) <= {0}_value, {0} + {1}, {0})"
     for power in reversed(range(max(map(len, cuts.values())).bit_length())):
         found = found.withColumns({name: F.expr(leap.format(name, 2**power)) for name in cuts})
-    return found.drop(*(start.keys() - cuts.keys()))
+    # Spark would push a later filter below the search by writing it out in full, three times longer with every step.
+    # Handing the results through a one-row generator stops that.
+    others = [name for name in schema.names if name not in cuts]
+    return found.select(*others, F.inline(F.array(F.struct(*cuts)))).select(*schema.names)

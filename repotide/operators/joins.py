@@ -22,12 +22,16 @@ _MOST_HOT_KEYS = 10_000
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
+def has_fixed_width(rows: DataFrame) -> bool:
+    """Whether every value takes eight bytes at most, unlike a text or a list."""
+    return all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in rows.schema)
+
+
 def fits_broadcast(rows: DataFrame, at_most: int | None) -> bool:
     """Whether ``at_most`` such rows are certain to stay within the session's broadcast threshold."""
-    schema = rows.schema
-    if at_most is None or not all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in schema):
+    if at_most is None or not has_fixed_width(rows):
         return False
-    return at_most * 8 * (len(schema) + 1) <= settings.broadcast_bytes(rows.sparkSession)
+    return at_most * 8 * (len(rows.schema) + 1) <= settings.broadcast_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
@@ -62,11 +66,11 @@ class Salted:
 
 
 def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None, like: DataFrame | None = None) -> Salted:
-    """Find the hot keys of distinct ``rows`` with a sampling job and give each as many lanes as it needs.
+    """Find the hot keys of ``rows`` with a sampling job and give each as many lanes as it needs.
 
     ``at_most`` is an upper bound on the rows of one key, such as the number of all rows. It spares the job when no key
-    can be hot. ``like`` is a table with the same keys that is cheaper to sample. A row's lane is a hash of its values,
-    so a task that is run again deals the rows out in the same way.
+    can be hot. ``like`` is a table with the same keys that is cheaper to sample. A row's lane is a hash of its values
+    and its partition, so copies are spread too, and a task that is run again deals the rows out in the same way.
     """
     if at_most is not None and at_most <= settings.hot_key_rows(rows.sparkSession):
         return Salted(rows, tuple(key))
@@ -76,7 +80,8 @@ def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None, lik
     if not hot_keys:
         return Salted(rows, tuple(key))
     lanes = F.coalesce(*(F.when(fingerprint.isin(keys), count) for count, keys in hot_keys.items()), F.lit(1))
-    return Salted(rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes).cast("int")), tuple(key), lanes)
+    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
+    return Salted(rows.withColumn("_lane", lane), tuple(key), lanes)
 
 
 def _hot_keys_by_lanes(rows: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
@@ -109,7 +114,7 @@ def skew_join(
     other_at_most: int | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(other, key, how)`` for distinct ``rows`` in which any key may be hot.
+    """``rows.join(other, key, how)`` for ``rows`` in which any key may be hot.
 
     If ``other_at_most`` proves ``other`` small, it is broadcast and ``rows`` stay where they are. Otherwise ``rows``
     are salted, which reads them once more; see :func:`salt` for ``at_most`` and ``like``.

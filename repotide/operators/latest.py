@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.joins import fits_broadcast
+from repotide.operators.joins import fits_broadcast, has_fixed_width
 from repotide.operators.lineage import checkpoint
 from repotide.operators.ordering import first_per_group
 
@@ -18,8 +18,12 @@ def latest(log: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_
     Each task sends at most one row per key into the shuffle, so a key that fills the log costs no more than any other.
     On a stream, Spark's state store holds that row, and the update output mode hands on those of the keys it met.
     """
-    if log.isStreaming:
-        return log.groupBy(*key).agg(F.max_by(F.struct(*log.columns), F.struct(*order)).alias("row")).select("row.*")
+    values = log.drop(*key)
+    if log.isStreaming or has_fixed_width(values):
+        # Numbers and times fit Spark's hash aggregation, which needs no sort.
+        recency = F.struct(*order) if len(order) > 1 else order[0]
+        newest = (F.max_by(name, recency).alias(name) for name in values.columns)
+        return log.groupBy(*key).agg(*newest).select(*log.columns)
     return first_per_group(log, key, [F.desc(name) for name in order])
 
 

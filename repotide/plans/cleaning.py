@@ -65,8 +65,8 @@ def current_downloads(package_downloads: DataFrame) -> DataFrame:
 
 
 def memberships(raw_contributors: DataFrame) -> DataFrame:
-    """Who works on what: the distinct pairs of ``repo_id`` and ``login``, without automated accounts."""
-    return raw_contributors.where(_is_person()).select("repo_id", "login").distinct()
+    """Who works on what, without automated accounts. A pair of ``repo_id`` and ``login`` comes once per fetch."""
+    return raw_contributors.where(_is_person()).select("repo_id", "login")
 
 
 def commit_totals(raw_contributors: DataFrame) -> DataFrame:

@@ -62,14 +62,14 @@ def momentum_ranks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def score_repos(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each repository's momentum score, maintenance score and category."""
     data = Inputs(spark, data_dir)
-    scored = scoring.scored_repos(data.raw_repos, data.raw_releases, as_of)
-    return scored.select("id", "full_name", "stars", "momentum_score", "maintenance_score", "category")
+    columns = ("id", "full_name", "stars", "momentum_score", "maintenance_score", "category")
+    return scoring.scored_repos(data.raw_repos, data.raw_releases, as_of, columns)
 
 
 def score_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Why each repository scores as it does: the points that every term brings and misses."""
     data = Inputs(spark, data_dir)
-    return scoring.score_breakdown(scoring.scored_repos(data.raw_repos, data.raw_releases, as_of))
+    return scoring.score_breakdown(data.raw_repos, data.raw_releases, as_of)
 
 
 def momentum_by_language(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -35,23 +35,29 @@ def momentum_ranks(repos: DataFrame, *, within: Sequence[str] = (), keep: Sequen
 
     Equal values get different ranks, the smaller id first. Of the other columns, only ``within`` and ``keep`` stay.
     """
-    signals = [metric for _, _, metric in RANKED_TERMS]
+    kept = [name for name in repos.columns if name in ("id", *within, *keep)]
+    signals = [metric for _, _, metric in RANKED_TERMS if metric not in kept]
     orders = {rank: [metric, "id"] for _, rank, metric in RANKED_TERMS}
-    narrow = repos.select("id", *within, *keep, *signals)
-    return with_ranks(narrow, orders, within=within, size="population").drop(*signals)
+    return with_ranks(repos.select(*kept, *signals), orders, within=within, size="population").drop(*signals)
 
 
-def momentum(repos: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
-    """``momentum_score`` and its terms for each row of ``with_activity``, among all rows or those of its group."""
-    ranks = momentum_ranks(repos, within=within, keep=["days_since_push"])
+def momentum(repos: DataFrame, *, within: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`momentum_ranks`, with the ``momentum_score`` that follows from the ranks, and its terms."""
+    ranks = momentum_ranks(repos, within=within, keep=[*keep, "days_since_push"])
     shares = {term: F.col(rank) / F.col("population") for term, rank, _ in RANKED_TERMS}
     terms = ranks.withColumns({**shares, "push": scores.push_recency()})
     return terms.withColumn("momentum_score", scores.score(MOMENTUM_WEIGHTS))
 
 
-def with_momentum(repos: DataFrame) -> DataFrame:
-    """Add ``momentum_score`` and its ranked terms to the rows of ``with_activity``."""
-    return repos.join(momentum(repos).select("id", "momentum_score", *(term for term, _, _ in RANKED_TERMS)), "id")
+def with_momentum(repos: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``momentum_score`` to the rows of ``with_activity``.
+
+    If only a few short ``columns`` of the result are wanted, name them. They then travel through the ranking, which
+    spares reading the rows a second time and joining the scores to them.
+    """
+    if columns:
+        return momentum(repos, keep=columns).select(*columns)
+    return repos.join(momentum(repos).select("id", "momentum_score"), "id")
 
 
 def with_maintenance(repos: DataFrame, raw_releases: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,10 +72,12 @@ def with_maintenance(repos: DataFrame, raw_releases: DataFrame, as_of: datetime)
     return terms.withColumn("maintenance_score", scores.score(MAINTENANCE_WEIGHTS))
 
 
-def scored_repos(raw_repos: DataFrame, raw_releases: DataFrame, as_of: datetime) -> DataFrame:
-    """Every cleaned repository with its category, both scores as doubles, and all that they are made of."""
+def scored_repos(
+    raw_repos: DataFrame, raw_releases: DataFrame, as_of: datetime, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Every cleaned repository with its metrics, category and both scores as doubles; see :func:`with_momentum`."""
     repos = with_activity(categorised_repos(raw_repos), as_of)
-    return with_maintenance(with_momentum(repos), raw_releases, as_of)
+    return with_momentum(with_maintenance(repos, raw_releases, as_of), columns)
 
 
 def repos_table(
@@ -79,8 +87,9 @@ def repos_table(
     return conform(with_contributors(scored_repos(raw_repos, raw_releases, as_of), raw_contributors), REPOS)
 
 
-def score_breakdown(scored: DataFrame) -> DataFrame:
+def score_breakdown(raw_repos: DataFrame, raw_releases: DataFrame, as_of: datetime) -> DataFrame:
     """One row per repository and score term: its value, the points it brings, and the points it leaves unused."""
+    scored = scored_repos(raw_repos, raw_releases, as_of, ["id", *(MOMENTUM_WEIGHTS | MAINTENANCE_WEIGHTS)])
     terms = [
         F.struct(F.lit(score), F.lit(term), F.lit(weight), F.col(term).alias("term_value"))
         for score, weights in (("momentum", MOMENTUM_WEIGHTS), ("maintenance", MAINTENANCE_WEIGHTS))

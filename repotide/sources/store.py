@@ -118,15 +118,12 @@ class Table:
         self._publish(number + 1, contents, progress)
         return count
 
-    def compact(self) -> None:
-        """Rewrite the table with its changes applied, so that reading it is a plain scan again."""
-        if self._current()[1].changes:
+    def compact(self) -> bool:
+        """Rewrite the table with its changes applied, so that reading it is a plain scan; say whether it had any."""
+        has_changes = bool(self._current()[1].changes)
+        if has_changes:
             self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Data that the current version does not need. It is kept, since a reader may still be on an older one."""
-        contents = self._current()[1]
-        return self._versions.data_paths_except(contents.base, *contents.changes)
+        return has_changes
 
     def _current(self) -> tuple[int, _Contents]:
         number, content = self._versions.current()

@@ -42,10 +42,6 @@ class VersionedFolder:
     def data_path(self, name: str) -> str:
         return f"{self.folder}/data/{name}"
 
-    def data_paths_except(self, *names: str | None) -> list[str]:
-        """The paths of all data folders but the named ones."""
-        return [self.data_path(name) for name in self.files.names(f"{self.folder}/data") if name not in names]
-
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:012d}.json"
 
@@ -58,3 +54,18 @@ def new_data_name(number: int) -> str:
 def version_of(data_name: str) -> int:
     """The version that a name from :func:`new_data_name` was made for."""
     return int(data_name.partition("-")[0])
+
+
+def unused_data(spark: SparkSession, folder: str) -> list[str]:
+    """The data folders that only earlier versions need, of a versioned folder or of those directly inside a folder.
+
+    They are never removed here, since a reader may still be on such a version. A write under way is not listed.
+    """
+    files, unused = Files(spark, folder), []
+    for place in (folder, *(f"{folder}/{name}" for name in files.names(folder))):
+        versions = VersionedFolder(spark, place)
+        number, content = versions.current()
+        for name in files.names(f"{place}/data") if number else ():
+            if version_of(name) < number and name not in json.dumps(content):
+                unused.append(versions.data_path(name))
+    return unused
