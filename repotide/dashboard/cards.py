@@ -21,7 +21,7 @@ LEADING_CONTRIBUTORS = 10
 # Markdown and HTML images whose target is not a web address. The base goes between ``head`` and ``tail``.
 _RELATIVE_IMAGES = (
     r"(?<head>!\[[^\]]*+\]\()(?!https?://)(?<tail>[^)]++\))",
-    r'(?<head><img[^>]*?\bsrc=")(?!https?://)(?<tail>[^"]++")',
+    r'(?<head><img[^>]*?(?<![\p{L}\p{N}_])src=")(?!https?://)(?<tail>[^"]++")',
 )
 
 # Each field of the detail card, the column that it shows, and how.

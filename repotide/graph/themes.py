@@ -14,19 +14,26 @@ from repotide.operators.ordering import leader
 # Two topics belong together only if they meet at least this many times as often as by chance.
 MIN_LIFT = 1.5
 
+# A topic is drawn only to a partner that is on at least this share of its repositories.
+MIN_COVERAGE = 0.1
+
 
 def topic_communities(pairs: DataFrame) -> DataFrame:
     """Each topic joins the partner that it is most strongly drawn to, and what connects in this way is a theme.
 
     The pull of a pair is its number of repositories times the log of its lift. Topics that go with everything, such as
-    a language's name, have no lift and so cannot glue themes together. A theme is named after its most used topic.
-    ``mapped_category`` is that of its most used topic in the category map; a theme without one is a candidate for a
-    new category.
+    a language's name, are drawn to none and are left out, so they cannot glue themes together. A theme is named after
+    its most used topic. ``mapped_category`` is that of its most used topic in the category map; a theme without one is
+    a candidate for a new category.
     """
     both_ways = "stack(2, topic_a, repos_a, topic_b, topic_b, repos_b, topic_a) AS (topic, repos, partner)"
-    favourites, count = checkpoint_and_count(
+    pulls, count = checkpoint_and_count(
         pairs.where(F.col("lift") >= MIN_LIFT)
-        .selectExpr(both_ways, "repos_both * ln(lift) AS pull")
+        .selectExpr(both_ways, "repos_both", "repos_both * ln(lift) AS pull")
+        .where(F.col("repos_both") >= MIN_COVERAGE * F.col("repos"))
+    )
+    favourites = checkpoint(
+        skew_join(pulls, pulls.selectExpr("topic AS partner").distinct(), ["partner"], "left_semi", at_most=count)
         .groupBy("topic", "repos")
         .agg(leader("partner", by="pull").alias("closest_topic"))
     )

@@ -1,7 +1,8 @@
 """Tell bursts of stars that were earned from those that look bought.
 
 Real attention has a cause and leaves traces: a release comes before it, forks and downloads rise with it, it fades
-over days, and the stars stay. A burst is suspect to the extent that these are missing.
+over days, and the stars stay. Growth is suspect to the extent that these are missing. The signs are rules of thumb,
+not a fitted model, so a flag is a reason to look and not a proof.
 """
 
 from __future__ import annotations
@@ -15,28 +16,31 @@ from repotide.analytics.series import by_day, daily_gains, rise
 # A day belongs to a burst if it brings this multiple of the repository's median daily gain, and enough stars to be hot.
 BURST_MULTIPLE = 5
 
-# Each sign of inflation, its points out of 100, and its test on a burst. A test that lacks data counts as not met.
-SIGNS = {
-    "forks_flat": (30, "expected_forks >= 3 AND burst_forks < expected_forks / 4"),
-    "stars_removed": (25, "stars_lost_after >= burst_stars / 2"),
-    "no_afterglow": (20, "afterglow < peak_excess / 20"),
-    "downloads_flat": (15, "downloads_after < 1.1 * downloads_before"),
-    "no_release": (10, "NOT near_release"),
+# What speaks against a burst, and the test for it. A test that lacks the data to decide counts as not met.
+BURST_SIGNS = {
+    "no_release": "NOT near_release",
+    "downloads_flat": "downloads_after < 1.1 * downloads_before",
+    "forks_flat": "expected_forks >= 8 AND burst_forks < expected_forks / 4",
+    "abrupt_end": "afterglow < last_excess / 10",
+    "stars_doubled": "burst_stars >= greatest(stars_before, 100)",
 }
-FLAG_FROM = 0.5
 
+# Honest bursts often show one sign, so it takes this many to make one suspect.
+SUSPECT_FROM = 2
 
-def _bursts(snapshots: DataFrame) -> DataFrame:
+# Losing this share of all stars at once is what happens when the code host removes fake accounts.
+PURGE_SHARE = 0.05
+
+
+def _bursts(gains: DataFrame) -> DataFrame:
     """One row per run of burst days, with what the star and fork series show during and after it."""
     zero, gain, rate, usual = F.lit(0), F.col("gain"), F.col("rate"), F.col("usual")
     days = (
-        daily_gains(snapshots)
-        .withColumns(
+        gains.withColumns(
             {
                 "usual": F.greatest(F.median(rate).over(Window.partitionBy("repo_id")), zero),
                 "fork_gain": rise("forks"),
                 "forks_per_star": F.lag(F.try_divide("forks", "stars")).over(by_day()),
-                "lost_after": F.sum(F.greatest(-gain, zero)).over(by_day().rangeBetween(1, 28)),
                 "rate_after": F.avg(F.greatest(rate, zero)).over(by_day().rangeBetween(1, 3)),
             }
         )
@@ -49,13 +53,12 @@ def _bursts(snapshots: DataFrame) -> DataFrame:
         .groupBy("repo_id", "calm_days")
         .agg(
             F.min("snapshot_date").alias("burst_start"),
-            F.max("snapshot_date").alias("burst_end"),
+            F.min(F.col("stars") - gain).alias("stars_before"),
             F.sum(gain).alias("burst_stars"),
             F.sum("fork_gain").alias("burst_forks"),
             (stars_with_forks * F.min_by("forks_per_star", "snapshot_date")).alias("expected_forks"),
-            F.max(rate - usual).alias("peak_excess"),
+            F.max_by(rate - usual, "snapshot_date").alias("last_excess"),
             F.max_by(F.col("rate_after") - usual, "snapshot_date").alias("afterglow"),
-            F.max_by("lost_after", "snapshot_date").alias("stars_lost_after"),
         )
         .drop("calm_days")
     )
@@ -81,14 +84,35 @@ def _with_context(bursts: DataFrame, releases: DataFrame, downloads: DataFrame)
 
 
 def inflated_stars(snapshots: DataFrame, releases: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The most suspect burst of each repository that had any, with its ``signs``, ``suspicion`` and verdict."""
-    points = sum(F.when(F.expr(test), worth).otherwise(0) for worth, test in SIGNS.values())
-    signs = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, (_, test) in SIGNS.items())))
-    worst = F.max(F.struct("suspicion", "burst_stars", "burst_start", "burst_end", "signs"))
-    return (
-        _with_context(_bursts(snapshots), releases, downloads)
-        .withColumns({"suspicion": points / 100, "signs": signs})
+    """Every repository that had a burst or a purge of stars. It ``is_inflated`` after a purge or a suspect burst.
+
+    ``suspect_stars`` came in suspect bursts and ``purged_stars`` went in purges. The ``signs`` are those of its worst
+    burst, which began on ``burst_start``.
+    """
+    gains, loss = daily_gains(snapshots), -F.col("gain")
+    signs = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in BURST_SIGNS.items())))
+    bursts = (
+        _with_context(_bursts(gains), releases, downloads)
+        .withColumn("signs", signs)
         .groupBy("repo_id")
-        .agg(F.count("*").alias("bursts"), worst.alias("worst"))
-        .select("repo_id", (F.col("worst.suspicion") >= FLAG_FROM).alias("is_inflated"), "worst.*", "bursts")
+        .agg(
+            F.count("*").alias("bursts"),
+            F.sum(F.when(F.size("signs") >= SUSPECT_FROM, F.col("burst_stars"))).alias("suspect_stars"),
+            F.max(F.struct(F.size("signs"), "burst_stars", "burst_start", "signs")).alias("worst"),
+        )
+    )
+    is_purge = (loss >= HOT_DAY_GAIN) & (loss >= PURGE_SHARE * (F.col("stars") + loss))
+    purges = gains.where(is_purge).groupBy("repo_id").agg(F.sum(loss).alias("purged_stars"))
+    return (
+        bursts.join(purges, "repo_id", "full")
+        .fillna(0)
+        .selectExpr(
+            "repo_id",
+            "suspect_stars + purged_stars > 0 AS is_inflated",
+            "suspect_stars",
+            "purged_stars",
+            "bursts",
+            "worst.burst_start",
+            "coalesce(worst.signs, array()) AS signs",
+        )
     )

@@ -6,9 +6,10 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repotide.dashboard import lists
 from repotide.domain import AS_OF
-from repotide.learning import forecasts, inflation, profiles, recommendations, text
-from repotide.plans import cleaning, metrics
+from repotide.learning import forecasts, inflation, profiles, recommendations, text, themes
+from repotide.plans import cleaning, metrics, scoring
 from repotide.sources.inputs import Inputs
 
 # The latest cutoffs whose outcome the last full day before ``AS_OF`` still shows.
@@ -23,7 +24,7 @@ def learn_category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readme_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes found in descriptions and READMEs, with their words and repositories, and which the categories miss."""
-    return text.themes(cleaning.categorised_repos(Inputs(spark, data_dir).raw_repos))
+    return themes.text_themes(cleaning.categorised_repos(Inputs(spark, data_dir).raw_repos))
 
 
 def forecast_star_gain(spark: SparkSession, data_dir: str, cutoff: date = _STAR_CUTOFF) -> DataFrame:
@@ -49,7 +50,17 @@ def recommend_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_inflated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repositories with a burst of stars, flagged where it looks bought rather than earned."""
+    """The repositories with a burst or purge of stars, flagged where their growth looks bought rather than earned."""
     data = Inputs(spark, data_dir)
     releases = cleaning.current_releases(data.raw_releases)
     return inflation.inflated_stars(data.repo_snapshots, releases, cleaning.current_downloads(data.package_downloads))
+
+
+def earned_rising_stars(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, age_limit: int = lists.DEFAULT_AGE_LIMIT
+) -> DataFrame:
+    """The rising list without the repositories whose stars look bought; the next best take their places."""
+    repos = metrics.with_activity(cleaning.categorised_repos(Inputs(spark, data_dir).raw_repos), as_of)
+    flagged = detect_inflated_stars(spark, data_dir).where("is_inflated").selectExpr("repo_id AS id")
+    earned = scoring.with_momentum(repos, lists.RISING_COLUMNS).join(flagged, "id", "left_anti")
+    return lists.rising_stars(earned, age_limit)

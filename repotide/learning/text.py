@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import OTHER_CATEGORY
-from repotide.functions.constants import constant
 from repotide.learning.holdout import is_held_out
-from repotide.operators.joins import broadcast_if_small
-from repotide.operators.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from repotide.operators.lineage import checkpoint_and_measure
 
 # The models know this many of the most widespread words, which bounds their size whatever that of the corpus.
 VOCABULARY = 2**18
 
 _SMOOTHING = 0.3
 
-THEMES = 16
-THEME_WORDS = 10
-
-# A word helps to tell themes apart if it is in at least so many texts, and in at most this share of them.
-_RAREST_WORD = 3
-_COMMONEST_WORD = 0.2
-
 # Link targets and HTML tags are skipped: they name files and hosts, not what a project does.
-_SEPARATORS = r"\]\([^)\s]*+\)|<[^<>]*+>|https?://\S++|[^\p{L}\p{N}]"
+_SEPARATORS = r"\]\([^)\s]*+\)|<[^<>]*+>|https?://\S++|[^\p{L}\p{M}\p{N}]"
 
 
 def words() -> Column:
@@ -64,55 +53,3 @@ def categories_from_text(repos: DataFrame) -> DataFrame:
     ).fit(labels.transform(training))
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return model.transform(rest).select("id", "role", "known_category", "predicted_category", confidence)
-
-
-def _clustered(texts: DataFrame, count: int, themes: int) -> tuple[DataFrame, list[list[str]]]:
-    """Give each text with a telling word a ``theme``, by k-means on TF-IDF directions; also list each theme's words."""
-    vectoriser = CountVectorizer(
-        inputCol="words",
-        outputCol="present",
-        vocabSize=VOCABULARY,
-        minDF=_RAREST_WORD,
-        maxDF=max(_RAREST_WORD, _COMMONEST_WORD * count),
-    ).fit(texts)
-    no_themes = texts.limit(0).withColumn("theme", F.lit(0)), []
-    vocabulary = np.array(vectoriser.vocabulary, dtype=object)
-    if not vocabulary.size:
-        return no_themes
-    present = vectoriser.transform(texts)
-    weighted = IDF(inputCol="present", outputCol="features").fit(present).transform(present)
-    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
-    vectors, usable = checkpoint_and_count(weighted.where(has_direction).drop("words", "present"))
-    if not usable:
-        return no_themes
-    model = KMeans(k=themes, distanceMeasure="cosine", predictionCol="theme", seed=1).fit(vectors)
-
-    centres = np.array(model.clusterCenters())
-    leading = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :THEME_WORDS]
-    return checkpoint(model.transform(vectors).drop("features")), vocabulary[leading].tolist()
-
-
-def themes(repos: DataFrame, count: int = THEMES) -> DataFrame:
-    """Sort the repositories into themes by their texts alone, and describe each theme by its most distinctive words.
-
-    A theme ``is_missed`` by the fixed categories if more of its repositories are uncategorised than in any one category.
-    """
-    texts, size = checkpoint_and_count(repos.select("id", "full_name", "category", words()))
-    assigned, word_lists = _clustered(texts, size, count)
-    is_other = F.col("category") == OTHER_CATEGORY
-    uncategorised = F.sum(F.when(is_other, F.col("count")).otherwise(0))
-    summaries = (
-        assigned.groupBy("theme", "category")
-        .count()
-        .groupBy("theme")
-        .agg(
-            F.sum("count").alias("theme_repos"),
-            (uncategorised / F.sum("count")).alias("uncategorised_share"),
-            (uncategorised > F.max(F.when(is_other, 0).otherwise(F.col("count")))).alias("is_missed"),
-        )
-    )
-    return (
-        assigned.join(broadcast_if_small(summaries, count), "theme")
-        .withColumn("theme_words", F.get(constant(word_lists, "array<array<string>>"), "theme"))
-        .select("theme", "theme_words", "theme_repos", "uncategorised_share", "is_missed", "id", "full_name", "category")
-    )

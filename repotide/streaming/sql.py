@@ -2,7 +2,7 @@
 
 from repotide.ingestion.sql import DECODE_READMES, NEWEST_RESULTS, PARSE_SEARCH_PAGES
 from repotide.jobs.sql import DAILY_COUNTERS
-from repotide.plans.sql import CATEGORISED_REPOS, CURRENT_RELEASES, CURRENT_REPOS, SCORED_REPOS
+from repotide.plans.sql import CATEGORISED_REPOS, CURRENT_RELEASES, CURRENT_REPOS, NOW
 
 STREAM_INGEST_PAGES = f"""
 WITH stored AS ({CURRENT_REPOS}),
@@ -19,7 +19,11 @@ FROM ({CATEGORISED_REPOS}) GROUP BY category"""
 STREAM_RISING_BOARD = f"""
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY stars_per_day DESC, id)::INT AS position,
     id, full_name, stars, repo_age_days, stars_per_day
-FROM ({SCORED_REPOS}) WHERE repo_age_days <= 90 QUALIFY position <= 20"""
+FROM (
+    SELECT *, greatest(date_sub('day', created_at, {NOW}), 1)::INT AS repo_age_days,
+        stars / repo_age_days AS stars_per_day
+    FROM ({CATEGORISED_REPOS}))
+WHERE repo_age_days <= 90 QUALIFY position <= 20"""
 
 STREAM_STAR_ALERTS = """
 SELECT *, lag(fetched_at) OVER fetches AS previous_fetched_at, stars::BIGINT - lag(stars) OVER fetches AS star_gain

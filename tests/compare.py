@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -54,3 +57,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left.keys() == right.keys()
         differences = {name: (left[name], right[name]) for name in left if not _same(left[name], right[name])}
         assert not differences, f"{differences} in {left}"
+
+
+def by(rows: DataFrame | pa.Table, key: str, *values: str) -> dict:
+    """The rows by a column in which no value comes twice: one named value, a tuple of several, or the whole row."""
+    found = records(rows)
+    pick = itemgetter(*values) if values else dict
+    assert len({row[key] for row in found}) == len(found), f"{key} repeats"
+    return {row[key]: pick(row) for row in found}
+
+
+def column(rows: DataFrame, name: str, order: str | None = None) -> list:
+    """The values of one column, in order of another or of themselves."""
+    return [row[name] for row in sorted(records(rows), key=itemgetter(order or name))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
