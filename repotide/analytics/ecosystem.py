@@ -24,11 +24,12 @@ def ecosystem_growth(repos: DataFrame, as_of: datetime) -> DataFrame:
     """Each category's new repositories month by month, their running total, and how many are still active."""
     now, months = time_literal(as_of), Window.partitionBy("category").orderBy("month")
     pushed_lately = F.col("pushed_at") > time_literal(as_of - timedelta(days=ACTIVE_DAYS))
+    is_active = pushed_lately & F.expr("is_archived IS NOT TRUE")
     month_after_now = F.add_months(F.trunc(F.to_date(now), "month"), 1)
     cohorts = (
         repos.where(F.col("created_at") <= now)
         .groupBy("category", F.trunc(F.to_date("created_at"), "month").alias("month"))
-        .agg(F.count("*").alias("created"), F.count_if(F.expr("is_archived IS NOT TRUE") & pushed_lately).alias("active"))
+        .agg(F.count("*").alias("created"), F.count_if(is_active).alias("active"))
         .withColumn("total_repos", F.sum("created").over(months))
         .withColumn("next_month", F.coalesce(F.lead("month").over(months), month_after_now))
     )

@@ -76,7 +76,8 @@ REPO_CHANGE_HISTORY = """
 WITH fetches AS (
     SELECT DISTINCT id, fetched_at, full_name, license, is_archived, row(full_name, license, is_archived) AS state
     FROM raw_repos WHERE full_name IS NOT NULL AND is_archived IS NOT NULL),
-marked AS (SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY fetched_at) AS is_new FROM fetches),
+marked AS (
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY fetched_at) AS is_new FROM fetches),
 numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY id ORDER BY fetched_at)::INT AS version FROM marked)
 SELECT id, version, full_name, license, is_archived, min(fetched_at) AS valid_from,
     lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS fetches
@@ -84,10 +85,12 @@ FROM numbered GROUP BY id, version, full_name, license, is_archived"""
 
 RELEASE_CADENCE = f"""
 SELECT repo_id, count(*) AS releases, last(tag_name ORDER BY published_at, id) AS latest_tag,
-    median(gap) AS median_gap_days, max(gap) AS max_gap_days, epoch({NOW} - max(published_at)) / 86400 AS days_since_last,
+    median(gap) AS median_gap_days, max(gap) AS max_gap_days,
+    epoch({NOW} - max(published_at)) / 86400 AS days_since_last,
     releases >= 3 AND days_since_last > 2 * median_gap_days AS overdue
 FROM (
-    SELECT *, epoch(published_at - lag(published_at) OVER (PARTITION BY repo_id ORDER BY published_at, id)) / 86400 AS gap
+    SELECT *,
+        epoch(published_at - lag(published_at) OVER (PARTITION BY repo_id ORDER BY published_at, id)) / 86400 AS gap
     FROM ({CURRENT_RELEASES}) WHERE published_at <= {NOW} AND is_prerelease IS NOT TRUE)
 GROUP BY repo_id"""
 

@@ -139,7 +139,7 @@ def stream(
 def compact(spark: SparkSession, store_dir: str) -> dict:
     """Rewrite the batch jobs' tables with their upserts applied, so that reading them is a plain scan."""
     store = Store(spark, store_dir)
-    return {"compacted": [spec.name for spec in schemas.STORE_TABLES if store.table(spec).compact()]}
+    return {"compacted": [spec.name for spec in schemas.KEYED_TABLES if store.table(spec).compact()]}
 
 
 def unused(spark: SparkSession, folders: Sequence[str]) -> dict:

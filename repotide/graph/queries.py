@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotide.analytics.topics import topic_pairs
 from repotide.graph import related, similar, spreading, structure, themes
+from repotide.operators.lineage import checkpoint_and_count
 from repotide.plans.cleaning import categorised_repos, clean_repos, commit_totals, memberships
 from repotide.sources.inputs import Inputs
 
@@ -40,7 +41,8 @@ def propagate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repository, the five others whose contributors overlap most with its own."""
-    return related.related_repos(memberships(Inputs(spark, data_dir).raw_contributors))
+    members = memberships(Inputs(spark, data_dir).raw_contributors).distinct()
+    return related.related_repos(*checkpoint_and_count(members))
 
 
 def topic_communities(spark: SparkSession, data_dir: str) -> DataFrame:

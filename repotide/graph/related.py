@@ -35,14 +35,17 @@ _SHARED_GIANTS = "coalesce(bit_count(giants & other_giants), 0)"
 
 def related_repos(
     members: DataFrame,
+    count: int,
     partners: int = PARTNERS,
     min_shared: int = MIN_SHARED,
     *,
     hub_degree: int = HUB_DEGREE,
     giants: int = GIANTS,
 ) -> DataFrame:
-    """The ``partners`` others with the highest Jaccard ``similarity`` of people, of those sharing ``min_shared``."""
-    members, count = checkpoint_and_count(members.distinct())
+    """The ``partners`` others with the highest Jaccard ``similarity`` of people, of those sharing ``min_shared``.
+
+    ``members`` are ``count`` distinct memberships. They are read several times, so checkpoint them first.
+    """
     degrees = members.groupBy("login").agg(F.count("*").alias("degree")).where("degree > 1")
     sizes = members.groupBy("repo_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     links = skew_join(members, degrees, ["login"], at_most=count)

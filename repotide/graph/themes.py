@@ -15,7 +15,7 @@ from repotide.operators.ordering import leader
 MIN_LIFT = 1.5
 
 # A topic is drawn only to a partner that is on at least this share of its repositories.
-MIN_COVERAGE = 0.1
+MIN_COVERAGE = 0.05
 
 
 def topic_communities(pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from repotide.operators.latest import latest
 
 
 def decoded(payloads: DataFrame) -> DataFrame:
-    """Replace each response's ``content`` by its ``outcome`` and ``readme_content``, which is ``''`` after a failure."""
+    """Replace each response's ``content`` by its ``outcome`` and ``readme_content``, which is empty on failure."""
     content = F.col("content")
     outcome = F.when(F.col("status") != 200, "http_error").when(is_base64(content), "ok").otherwise("bad_content")
     text = F.substring(decode_base64(content), 1, README_LENGTH)

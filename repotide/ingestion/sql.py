@@ -93,7 +93,8 @@ RISING_CANDIDATES = _rising(CURRENT_REPOS)
 
 SELECT_INGEST_BATCH = f"""
 WITH pool AS ({NEWEST_RESULTS}),
-top AS (SELECT id, 'top' AS source, arg_min(topic, seed_order) AS topic FROM ({_leaders("FROM pool", 150)}) GROUP BY id),
+top AS (
+    SELECT id, 'top' AS source, arg_min(topic, seed_order) AS topic FROM ({_leaders("FROM pool", 150)}) GROUP BY id),
 rising AS (SELECT id, 'rising', topic FROM ({_rising("FROM pool")}) WHERE id NOT IN (SELECT id FROM top))
 SELECT id, source, topic, full_name, stars, response_id FROM (FROM top UNION ALL FROM rising) JOIN pool USING (id)"""
 
@@ -107,7 +108,8 @@ QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY fetched_at DESC, respon
 
 ATTACH_READMES = f"""
 SELECT id,
-    CASE WHEN fresh.id IS NOT NULL THEN 'cache' WHEN download.id IS NOT NULL THEN 'fetched' ELSE 'missing' END AS source,
+    CASE WHEN fresh.id IS NOT NULL THEN 'cache' WHEN download.id IS NOT NULL THEN 'fetched'
+        ELSE 'missing' END AS source,
     coalesce(fresh.readme_content, download.readme_content, '') AS readme_content
 FROM ({NEWEST_RESULTS})
 LEFT JOIN ({_FRESH_READMES}) AS fresh USING (id) LEFT JOIN ({_LAST_DOWNLOADS}) AS download USING (id)"""

@@ -128,15 +128,14 @@ def daily_snapshot(
     """Add the day's counters and scores of every repository to the history; returns the whole history."""
     store = Store.at(spark, store_dir)
     snapshots.record_snapshot(Inputs(spark, data_dir), store, as_of)
-    return store.table(HISTORY).read()
+    return store.daily_table(HISTORY).read().drop("origin")
 
 
 def backfill_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill missing days of the history from the fetch log; returns the history with each row's ``origin``."""
     store = Store.at(spark, store_dir)
     snapshots.backfill(Inputs(spark, data_dir), store)
-    history = store.table(HISTORY).read(mark_last_write="is_new")
-    return history.selectExpr(*REPO_SNAPSHOTS.names, "if(is_new, 'backfilled', 'stored') AS origin")
+    return store.daily_table(HISTORY).read().select(*REPO_SNAPSHOTS.names, "origin")
 
 
 def trending_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,9 @@ from repotide.operators.changes import changes_between
 from repotide.plans.cleaning import daily_counters
 from repotide.plans.scoring import scored_repos
 from repotide.schemas import HISTORY, RAW_RELEASES, RAW_REPOS, REPO_SNAPSHOTS, TableSpec
+from repotide.sources.daily import DailyTable
 from repotide.sources.inputs import Inputs
-from repotide.sources.store import Store, Table
+from repotide.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +34,16 @@ TRENDING_ALERTS = TableSpec(
 )
 
 
-def _open_history(data: Inputs, store: Store) -> Table:
+def _open_history(data: Inputs, store: Store) -> DailyTable:
     """The stored history. A new one starts from that of the data folder, which has no scores."""
-    table = store.table(HISTORY)
+    table = store.daily_table(HISTORY)
     table.start_from(data.read_or_empty(REPO_SNAPSHOTS))
     return table
 
 
 def record_snapshot(data: Inputs, store: Store, as_of: datetime) -> int:
-    """Upsert every repository's counters and scores under the date of ``as_of``; only those rows are written."""
-    columns = ["id", *(name for name in HISTORY.names if name not in HISTORY.key)]
+    """Upsert every repository's counters and scores under the date of ``as_of``; only that day is written."""
+    columns = ("id", "stars", "forks", "open_issues", "momentum_score", "maintenance_score")
     scored = scored_repos(raw_table(data, store, RAW_REPOS), raw_table(data, store, RAW_RELEASES), as_of, columns)
     today = scored.withColumnRenamed("id", "repo_id").withColumn("snapshot_date", F.lit(utc_date(as_of)))
     written = _open_history(data, store).upsert(today)
@@ -53,15 +54,16 @@ def record_snapshot(data: Inputs, store: Store, as_of: datetime) -> int:
 def backfill(data: Inputs, store: Store) -> int:
     """Insert the days that the fetch log knows and the history lacks, and return how many. Stored days always win."""
     history = _open_history(data, store)
-    written = history.upsert(daily_counters(data.raw_repos).join(history.read(), list(HISTORY.key), "left_anti"))
+    missing = daily_counters(data.raw_repos).join(history.read(), list(HISTORY.key), "left_anti")
+    written = history.upsert(missing.withColumn("origin", F.lit("backfilled")))
     log.info("Backfilled %d snapshots", written)
     return written
 
 
 def raise_alerts(data: Inputs, store: Store) -> int:
     """Bring the alert table in line with the history and return how many alerts were raised, extended or withdrawn."""
-    alerts = store.table(TRENDING_ALERTS)
-    streaks = hot_streaks(raw_table(data, store, REPO_SNAPSHOTS))
+    alerts, history = store.table(TRENDING_ALERTS), store.daily_table(HISTORY)
+    streaks = hot_streaks(history.read() if history.is_written() else data.repo_snapshots)
     changed = alerts.upsert(changes_between(alerts.read(), streaks, TRENDING_ALERTS.key))
     log.info("%d alerts changed", changed)
     return changed

@@ -16,6 +16,9 @@ ACTIVE_REPOS = 3
 # The model is each repository's nearest neighbours by shared people.
 _NEIGHBOURS = 20
 
+# A person's walk down the list of popular repositories is shared out in stretches of this many places.
+_STRETCH = 1_000
+
 
 def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
     """Ten repositories for each of ``people`` that they do not work on yet, given ``count`` checkpointed memberships.
@@ -23,7 +26,7 @@ def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
     A repository scores the sum of its similarities to the person's own ones that it is a nearest neighbour of. Where
     that yields fewer than ten, the most popular repositories fill the list, with scores below zero.
     """
-    neighbours = related_repos(members, _NEIGHBOURS, min_shared=1).select("repo_id", "related_id", "similarity")
+    neighbours = related_repos(members, count, _NEIGHBOURS, min_shared=1)
     own, owned = checkpoint_and_count(skew_join(members, people, ["login"], "left_semi", at_most=count))
     similar = (
         skew_join(own, neighbours, ["repo_id"], at_most=owned)
@@ -43,9 +46,16 @@ def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
 def _popular_others(members: DataFrame, own: DataFrame, at_most: int) -> DataFrame:
     """Popular repositories for each person of ``own``, looking far enough down the list to pass all of their own."""
     chart = with_ranks(members.groupBy("repo_id").count(), {"place": [highest_first("count"), "repo_id"]})
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + RECOMMENDATIONS)).alias("place")
+    start, last = F.col("start"), F.col("count") + RECOMMENDATIONS
+    places = (
+        own.groupBy("login")
+        .count()
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_STRETCH))))
+        .repartition("login", "start")
+        .select("login", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, last))).alias("place"))
+    )
     return (
-        skew_join(own.groupBy("login").count().select("login", places), chart, ["place"], at_most=at_most)
+        skew_join(places, chart, ["place"], at_most=at_most)
         .selectExpr("login", "repo_id", "-1 / count AS score")
         .join(own, ["login", "repo_id"], "left_anti")
     )

@@ -19,7 +19,7 @@ def latest(log: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_
     On a stream, Spark's state store holds that row, and the update output mode hands on those of the keys it met.
     """
     values = log.drop(*key)
-    if log.isStreaming or has_fixed_width(values):
+    if log.isStreaming or (len(order) == 1 and has_fixed_width(values)):
         # Numbers and times fit Spark's hash aggregation, which needs no sort.
         recency = F.struct(*order) if len(order) > 1 else order[0]
         newest = (F.max_by(name, recency).alias(name) for name in values.columns)

@@ -194,4 +194,5 @@ _NULL_CHECKS = [
 
 CHECK_CONTRACT = f"""
 SELECT *, violations = 0 AS passed
-FROM ({" UNION ALL ".join(_KEY_CHECKS + _NULL_CHECKS)}) AS r(table_name, rule, column_names, checked_rows, violations)"""
+FROM ({" UNION ALL ".join(_KEY_CHECKS + _NULL_CHECKS)})
+    AS checks(table_name, rule, column_names, checked_rows, violations)"""

@@ -20,7 +20,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
-    defaults: Mapping[str, int | bool] = field(default_factory=dict)
+    defaults: Mapping[str, int | bool | str] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -172,9 +172,10 @@ STORED_RELEASES = TableSpec(
 
 HISTORY = TableSpec(
     REPO_SNAPSHOTS.name,
-    {**REPO_SNAPSHOTS.columns, **REPOS.types_of("momentum_score", "maintenance_score")},
+    {**REPO_SNAPSHOTS.columns, **REPOS.types_of("momentum_score", "maintenance_score"), "origin": "string"},
     key=REPO_SNAPSHOTS.key,
     required=REPO_SNAPSHOTS.required,
+    defaults={"origin": "stored"},
 )
 
 QUARANTINE = TableSpec(
@@ -200,4 +201,4 @@ INPUT_TABLES = (
     README_PAYLOADS,
     PACKAGE_DOWNLOADS,
 )
-STORE_TABLES = (RAW_REPOS, RAW_CONTRIBUTORS, STORED_RELEASES, REPOS, HISTORY, QUARANTINE, METADATA)
+KEYED_TABLES = (RAW_REPOS, RAW_CONTRIBUTORS, STORED_RELEASES, REPOS, QUARANTINE, METADATA)

@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark drop a checkpoint once no DataFrame uses it, which keeps a long-running stream's scratch space flat.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps a stream's state, which has a row for every repository, on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,7 +19,8 @@ from repotide.operators.joins import broadcast_if_small
 from repotide.operators.latest import latest
 from repotide.operators.lineage import scratch_folder
 from repotide.operators.validation import conform, empty, enforce_rules
-from repotide.schemas import METADATA, SCHEMA_VERSION, STORE_TABLES, TableSpec
+from repotide.schemas import HISTORY, KEYED_TABLES, METADATA, SCHEMA_VERSION, TableSpec
+from repotide.sources.daily import DailyTable
 from repotide.sources.files import write_parquet
 from repotide.sources.versions import VersionedFolder, new_data_name, version_of
 
@@ -169,7 +170,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder with one :class:`Table` per sub-folder."""
+    """A folder with one table per sub-folder."""
 
     spark: SparkSession
     folder: str
@@ -182,10 +183,14 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.name}", spec)
 
+    def daily_table(self, spec: TableSpec) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/{spec.name}", spec)
+
     def initialise(self) -> None:
         """Create the tables that are missing and record the schema version. Existing rows are kept."""
-        for spec in STORE_TABLES:
+        for spec in KEYED_TABLES:
             self.table(spec).create()
+        self.daily_table(HISTORY).create()
         metadata = self.table(METADATA)
         if metadata.progress.get("schema_version") != SCHEMA_VERSION:
             entry = self.spark.sql("SELECT 'schema_version' AS key, :version AS value", {"version": SCHEMA_VERSION})

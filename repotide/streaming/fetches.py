@@ -133,17 +133,11 @@ def start_star_alerts(fetches: DataFrame, store: Store, every: str | None = None
 
 
 def start_daily_snapshots(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``live_snapshots``: the counters of each repository's last fetch of each day.
-
-    Only the stored days that the batch has fetches for are looked at.
-    """
-    history = store.table(LIVE_SNAPSHOTS)
+    """Keep ``live_snapshots``: the counters of each repository's last fetch of each day, however late it arrives."""
+    history = store.daily_table(LIVE_SNAPSHOTS)
 
     def apply(batch: MicroBatch) -> None:
-        stored = history.read().where(F.col("snapshot_date").between(batch.first.date(), batch.last.date()))
-        arrivals = batch.rows.withColumnRenamed("fetched_at", "last_fetched_at")
-        newer, _ = supersede(stored, arrivals, LIVE_SNAPSHOTS.key, ["last_fetched_at"], at_most=batch.size)
-        history.upsert(newer)
+        history.upsert(batch.rows.withColumnRenamed("fetched_at", "last_fetched_at"), newest_by=["last_fetched_at"])
 
     last_of_day = partial(latest, key=LIVE_SNAPSHOTS.key)
     return start(dated_counters(fetches), apply, store, LIVE_SNAPSHOTS.name, every, prepare=last_of_day)

@@ -53,7 +53,7 @@ def stream_daily_snapshots(spark: SparkSession, data_dir: str, store_dir: str |
     """A daily history built from arriving fetches, in which late fetches correct past days."""
     store = Store.at(spark, store_dir)
     fetches.start_daily_snapshots(Inputs(spark, data_dir).stream(RAW_REPOS), store).awaitTermination()
-    return store.table(fetches.LIVE_SNAPSHOTS).read()
+    return store.daily_table(fetches.LIVE_SNAPSHOTS).read()
 
 
 def stream_release_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

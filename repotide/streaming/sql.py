@@ -29,7 +29,8 @@ STREAM_STAR_ALERTS = """
 SELECT *, lag(fetched_at) OVER fetches AS previous_fetched_at, stars::BIGINT - lag(stars) OVER fetches AS star_gain
 FROM (SELECT DISTINCT id, fetched_at, stars FROM raw_repos WHERE stars IS NOT NULL)
 WINDOW fetches AS (PARTITION BY id ORDER BY fetched_at)
-QUALIFY fetched_at <= previous_fetched_at + INTERVAL 14 DAYS AND star_gain >= 50 AND 10 * star_gain >= stars - star_gain"""
+QUALIFY fetched_at <= previous_fetched_at + INTERVAL 14 DAYS
+    AND star_gain >= 50 AND 10 * star_gain >= stars - star_gain"""
 
 STREAM_DAILY_SNAPSHOTS = DAILY_COUNTERS
 

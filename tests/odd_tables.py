@@ -80,7 +80,8 @@ def _release(draw: Random) -> dict:
 def _snapshot(draw: Random) -> dict:
     days = draw.randrange(36)
     stars = draw.choice(_COUNTS) if draw.random() < 0.15 else 5 * (40 - days) + draw.choice((0, 0, 30, 90))
-    return {"repo_id": draw.randrange(40), "snapshot_date": ago(days).date(), "stars": stars, "forks": draw.choice(_COUNTS)}
+    counters = {"stars": stars, "forks": draw.choice(_COUNTS)}
+    return {"repo_id": draw.randrange(40), "snapshot_date": ago(days).date(), **counters}
 
 
 def _page(draw: Random) -> dict:
@@ -96,6 +97,7 @@ def _page(draw: Random) -> dict:
         )
         for _ in range(draw.randrange(6))
     ]
+    # The cut-off, doubled and non-JSON bodies are made up for the tests.
     whole = json.dumps({"items": items}, indent=draw.choice((None, 1)))
     return page(
         draw.randrange(120),
@@ -108,6 +110,7 @@ def _page(draw: Random) -> dict:
 
 
 def _payload(draw: Random) -> dict:
+    # The broken UTF-8 and base64 are made up for the tests.
     data = draw.choice((b"", b"# Title\r\n", "𝒳é".encode() * 40, b"cut \xf0\x9f\x98 \xff\xed\xa0\x80"))
     sent = payload(draw.randrange(200), _repo(draw), data, fetched_at=ago(minutes=30 * draw.randrange(40)))
     content = draw.choice((None, "!!!!", "YQ", "YQ==YQ==", *[sent["content"]] * 8))

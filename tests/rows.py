@@ -64,9 +64,10 @@ def release(release_id: int, repo_id: int, published_at: datetime | None, **valu
 
 def star_series(repo_id: int, stars: list[int | None], forks: list[int] | None = None) -> list[dict]:
     """One snapshot per day, ending the day before ``AS_OF``."""
+    days = [ago(back).date() for back in range(len(stars), 0, -1)]
     return [
-        {"repo_id": repo_id, "snapshot_date": ago(len(stars) - day).date(), "stars": count, "forks": forks and forks[day]}
-        for day, count in enumerate(stars)
+        {"repo_id": repo_id, "snapshot_date": day, "stars": stars[index], "forks": forks and forks[index]}
+        for index, day in enumerate(days)
     ]
 
 

@@ -73,7 +73,8 @@ def test_approximate_shares_are_close_and_keep_the_order(source):
 
 def test_reach_is_within_five_percent(source):
     reach = defaultdict(set)
-    for row in run_sql(f"FROM ({MEMBERSHIPS}) JOIN ({CATEGORISED_REPOS}) ON id = repo_id SELECT login, category", source[1]).to_pylist():
+    people = f"SELECT login, category FROM ({MEMBERSHIPS}) JOIN ({CATEGORISED_REPOS}) ON id = repo_id"
+    for row in run_sql(people, source[1]).to_pylist():
         reach[row["category"]].add(row["login"])
     expected = {(a, b): len(reach[a] | reach[b]) for a, b in combinations_with_replacement(sorted(reach), 2)}
     found = {(a, b): estimate for a, b, estimate in queries.approx_contributor_reach(*source).collect()}
@@ -96,7 +97,8 @@ def test_star_percentiles_are_within_a_fifth_of_a_percent(source):
 def _assert_frequent(found: dict[str, int], uses: Counter) -> None:
     total = uses.total()
     assert {topic for topic, count in uses.items() if count >= 0.005 * total} <= found.keys()
-    assert all(uses[topic] >= 0.004 * total and abs(count - uses[topic]) <= 0.001 * total for topic, count in found.items())
+    for topic, count in found.items():
+        assert uses[topic] >= 0.004 * total and abs(count - uses[topic]) <= 0.001 * total
 
 
 def test_frequent_topics_are_all_found(source):

@@ -90,8 +90,8 @@ def _rewritten(full_name: str, readme: str | None) -> tuple[str, int]:
 
 def test_links_in_tangled_markup_are_rewritten_as_python_would(spark):
     # The READMEs are made up for the test, from random scraps of markup.
-    scraps = ("![", "](", "![a](", ")", "]", "<img", "<IMG ", ' src="', 'src="', '"', ">", "'", "\r\n", "x.png", "/", "é")
-    scraps += ("http://", "https://", "HTTPS://", "data-", "$1", "\\", "́", "²", "_")
+    scraps = ("![", "](", "![a](", ")", "]", "<img", "<IMG ", ' src="', 'src="', '"', ">", "'", "\r\n")
+    scraps += ("x.png", "/", "é", "http://", "https://", "HTTPS://", "data-", "$1", "\\", "́", "²", "_")
     draw = Random(3)
     texts = [None, "", *("".join(draw.choices(scraps, k=40)) for _ in range(1_500))]
     rows = [{"id": number, "full_name": "o$0/\\n", "readme_content": text} for number, text in enumerate(texts)]

@@ -12,6 +12,7 @@ from repotide.analytics.topics import topic_pairs
 from repotide.graph import queries
 from repotide.graph.related import related_repos
 from repotide.graph.themes import topic_communities
+from repotide.plans.cleaning import memberships
 from repotide.plans.sql import CATEGORISED_REPOS, COMMIT_TOTALS, MEMBERSHIPS
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_REPOS
 from tests.compare import assert_same_rows, by, records, run_sql
@@ -134,16 +135,14 @@ def test_related_repos_are_exact_however_the_work_is_divided(strained, min_share
         ranked = sorted((-both / either, -both, other) for both, either, other in partners if both >= min_shared)
         expected += [(repo, place, other, -both, -share) for place, (share, both, other) in enumerate(ranked[:5], 1)]
     members = frame(strained, RAW_CONTRIBUTORS, [member(repo, login) for repo in teams for login in teams[repo]])
-    found = related_repos(members.select("repo_id", "login"), 5, min_shared, hub_degree=hub_degree, giants=giants)
+    found = related_repos(memberships(members), members.count(), 5, min_shared, hub_degree=hub_degree, giants=giants)
     assert sorted(found.collect()) == expected
 
 
 def test_people_on_every_repository_do_not_pair_them_all(spark):
     members = spark.range(100_000).selectExpr("id AS repo_id", "explode(array('a', 'b', string(id % 200))) AS login")
-    found = related_repos(members).groupBy("shared_people", "similarity").agg({"related_id": "max", "*": "count"})
-    assert [(row.shared_people, row.similarity, row["max(related_id)"], row["count(1)"]) for row in found.collect()] == [
-        (3, 1.0, 1_199, 500_000)
-    ]
+    found = related_repos(members, 300_000).selectExpr("count(*)", "min(similarity)", "max(related_id)")
+    assert found.first() == (500_000, 1.0, 1_199)
 
 
 def test_a_topic_that_goes_with_everything_does_not_glue_themes_together(spark):

@@ -1,4 +1,4 @@
-"""Parsing landed responses and choosing a batch from them. The damaged responses here are made up for the tests."""
+"""Parsing landed responses and choosing a batch from them."""
 
 from __future__ import annotations
 
@@ -43,6 +43,7 @@ def test_times_become_utc_in_any_session_and_unreadable_ones_null(strained):
 
 
 def test_nothing_is_salvaged_from_a_body_that_is_not_one_json_object(spark):
+    # The damaged bodies are made up for the test.
     whole = json.dumps({"items": [item(1)]})
     bodies = [None, "", "null", "7", "[]", f"[{whole}]", "<html>", whole[:-1], whole.replace('"', "'"), '{"a": NaN}']
     bodies += [whole + tail for tail in ("x", "}", "]}", whole, f",{whole}")]
@@ -67,6 +68,7 @@ def test_empty_pages_are_no_rejects_and_a_bad_item_costs_only_itself(spark):
 
 
 def test_readmes_decode_as_python_decodes_them(spark):
+    # The broken UTF-8 is made up for the test.
     draw = Random(2)
     awkward = b"a\r\n\x00\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xf5\xff"
     texts = [bytes(draw.choices(awkward, k=draw.randrange(90))) for _ in range(400)] + ["𝒳".encode() * 50_001]
@@ -76,6 +78,7 @@ def test_readmes_decode_as_python_decodes_them(spark):
 
 
 def test_a_failed_readme_is_empty(spark):
+    # The broken base64 is made up for the test.
     outcomes = {
         " Y\tQ\r\n= =": ("ok", "a"),
         "": ("ok", ""),

@@ -57,7 +57,7 @@ def test_the_daily_run_survives_a_stop_after_every_commit(spark, odd_dir, store,
         (queries.merge_contributors, ["action", "previous_contributions"]),
         (queries.merge_releases, []),
         (queries.daily_snapshot, []),
-        (queries.backfill_snapshots, ["origin"]),
+        (queries.backfill_snapshots, []),
         (queries.trending_alerts, []),
     ],
 )
@@ -136,7 +136,7 @@ def test_backfill_never_overwrites_a_stored_day(data, store):
     land(data.folder, REPO_SNAPSHOTS, star_series(1, [None]))
     land(data.folder, RAW_REPOS, [fetch(1, stars=5, fetched_at=ago(1)), fetch(1, stars=4, fetched_at=ago(2))])
     assert [snapshots.backfill(data, store), snapshots.backfill(data, store)] == [1, 0]
-    assert column(store.table(HISTORY).read(), "stars", "snapshot_date") == [4, None]
+    assert column(store.daily_table(HISTORY).read(), "stars", "snapshot_date") == [4, None]
 
 
 def test_an_alert_is_raised_once_and_extended_while_its_run_lasts(data, store):

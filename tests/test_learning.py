@@ -20,7 +20,7 @@ from tests.compare import assert_same_rows, by, column, records, run_sql
 from tests.rows import ago, fetch, frame, land, release, star_series
 
 
-@pytest.fixture(params=["sf0.1", "odd", "empty"])
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd", "empty"])
 def source(request, datasets):
     return datasets[request.param]
 
@@ -32,9 +32,10 @@ def test_categories_from_text(source):
     assert found.keys() == {repo for repo, category in known.items() if repo % 5 == 0 or category == "Other AI"}
     assert all(row["predicted_category"] in training and 0 <= row["confidence"] <= 1 for row in found.values())
     held_out = [row for row in found.values() if row["role"] == "held_out"]
-    if len(held_out) >= 1_000:
+    if len(held_out) >= 150:
         accuracy = np.mean([row["predicted_category"] == known[row["id"]] for row in held_out])
-        assert accuracy >= 0.35 + np.mean([known[row["id"]] == max(training, key=training.get) for row in held_out])
+        baseline = np.mean([known[row["id"]] == max(training, key=training.get) for row in held_out])
+        assert accuracy - baseline >= (0.35 if len(held_out) >= 1_000 else 0.1)
 
 
 def test_held_out_categories_do_not_influence_a_prediction(datasets):
@@ -45,7 +46,8 @@ def test_held_out_categories_do_not_influence_a_prediction(datasets):
 
 def test_star_forecast(source):
     outcomes = """
-        SELECT repo_id, now.stars, CASE WHEN later.stars IS NOT NULL THEN greatest(later.stars::BIGINT - now.stars, 0) END AS gain
+        SELECT repo_id, now.stars,
+            CASE WHEN later.stars IS NOT NULL THEN greatest(later.stars::BIGINT - now.stars, 0) END AS gain
         FROM (FROM repo_snapshots WHERE snapshot_date = '2025-06-15' AND stars IS NOT NULL) AS now
         LEFT JOIN (FROM repo_snapshots WHERE snapshot_date = '2025-06-29') AS later USING (repo_id)"""
     found = queries.forecast_star_gain(*source).toArrow()
@@ -82,8 +84,8 @@ def test_next_release(source):
 def test_held_out_outcomes_do_not_influence_a_probability(datasets):
     releases, cutoff = cleaning.current_releases(Inputs(*datasets["sf0.01"]).raw_releases), datetime(2025, 4, 1)
     versions = releases, releases.where("repo_id % 5 != 0 OR published_at < '2025-04-01'")
-    with_them, without = (by(forecasts.predict_next_release(rows, cutoff), "repo_id", "probability") for rows in versions)
-    assert with_them == pytest.approx(without)
+    with_them, without = (forecasts.predict_next_release(rows, cutoff) for rows in versions)
+    assert by(with_them, "repo_id", "probability") == pytest.approx(by(without, "repo_id", "probability"))
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "sf0.1", "odd"])

@@ -97,7 +97,8 @@ def test_leader_takes_the_smallest_value_on_ties(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained, skewed, how):
-    other = strained.createDataFrame([("hot", 1), ("hot", 2), ("rare3", 3), (None, 4), ("gone", 5)], "team string, n int")
+    teams = ["hot", "hot", "rare3", None, "absent"]
+    other = strained.createDataFrame(list(enumerate(teams)), "n int, team string")
     assert_same_rows(skew_join(skewed, other, ["team"], how), skewed.join(other, "team", how))
 
 

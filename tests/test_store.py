@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from repotide.operators.lineage import CHECKPOINT_SETTING, scratch_root
 from repotide.operators.validation import BrokenRules, layout_differences
-from repotide.schemas import METADATA, RAW_REPOS, STORE_TABLES, TableSpec
+from repotide.schemas import HISTORY, KEYED_TABLES, METADATA, RAW_REPOS, REPO_SNAPSHOTS, TableSpec
 from repotide.sources.store import MOST_CHANGE_FOLDERS
 from repotide.sources.versions import VersionedFolder, unused_data
 from tests.compare import by, column, plan_of
-from tests.rows import fetch, frame
+from tests.rows import fetch, frame, star_series
 
 NOTES = TableSpec("notes", {"id": "bigint", "text": "string"}, key=("id",), required=("id", "text"))
 
@@ -50,6 +50,16 @@ def test_an_upsert_leaves_the_stored_files_alone_and_readers_keep_their_version(
     assert files == {path: path.read_bytes() for path in files}
 
 
+def test_a_daily_table_rewrites_only_the_days_that_it_is_given(spark, store):
+    history = store.daily_table(HISTORY)
+    history.start_from(frame(spark, REPO_SNAPSHOTS, star_series(1, [10, 11, 12]) + star_series(2, [20])))
+    before = set(history.read().inputFiles())
+    assert history.upsert(frame(spark, REPO_SNAPSHOTS, star_series(1, [5]) + star_series(3, [30]))) == 2
+    assert column(history.read(), "stars") == [5, 10, 11, 20, 30]
+    assert {Path(path).parent.name for path in before ^ set(history.read().inputFiles())} == {"day=2025-06-29"}
+    assert "Exchange" not in plan_of(history.read())
+
+
 @pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_a_write_that_fails_half_way_changes_nothing(spark, store, write):
     table = store.table(NOTES)
@@ -75,7 +85,7 @@ def test_initialising_creates_what_is_missing_and_keeps_the_rest(spark, store):
     store.table(RAW_REPOS).replace(frame(spark, RAW_REPOS, [fetch(7)]))
     store.table(METADATA).replace(frame(spark, METADATA, [{"key": "schema_version", "value": "0"}, {"key": "team"}]))
     store.initialise()
-    assert all(store.table(spec).version for spec in STORE_TABLES)
+    assert {path.name for path in Path(store.folder).iterdir()} == {spec.name for spec in (*KEYED_TABLES, HISTORY)}
     assert column(store.table(RAW_REPOS).read(), "id") == [7]
     assert by(store.table(METADATA).read(), "key", "value") == {"schema_version": "0.1.0", "team": None}
 
