@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.joins import skew_join
+from repotide.operators.joins import salt, skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from repotide.operators.ordering import top_per_group
 
@@ -109,13 +109,13 @@ def _pairs_with_hubs(links: DataFrame, hub_links: DataFrame, at_most: int, offer
     )
     class_links = skew_join(hub_links.where("bit = 0").select("repo_id", "login"), repos, ["repo_id"], at_most=at_most)
     class_links = checkpoint(class_links.select("login", "class", "giants").distinct())
-    meetings = skew_join(class_links, _as_other(class_links, "login"), ["login"], at_most=classed)
+    meetings = salt(class_links, ["login"], hot_above=HUB_DEGREE).spread().join(_as_other(class_links, "login"))
     overlaps = checkpoint(meetings.groupBy("class", "giants", "other_class").agg(F.count("*").alias("hubs")))
 
     links = skew_join(links, repos.drop("size"), ["repo_id"], "left", at_most=at_most)
     listed, count = checkpoint_and_count(_listed_pairs(links))
     listed = skew_join(listed, overlaps.drop("giants"), ["class", "other_class"], "left", at_most=count)
-    on_offer = skew_join(repos, _class_offers(repos, overlaps, classed, offered), ["class"], at_most=classed)
+    on_offer = salt(repos, ["class"], at_most=classed).spread().join(_class_offers(repos, overlaps, classed, offered))
     in_full = listed.selectExpr(*_PAIR, f"shared + coalesce(hubs, 0) + {_SHARED_GIANTS} AS shared")
     return in_full.union(on_offer.where("repo_id != other_repo_id").select(*_PAIR, "shared"))
 

@@ -58,25 +58,40 @@ class Salted:
         copies = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), self.lanes - 1)))
         return self.rows.join(copies, self._join_key, how).drop("_lane")
 
-    def cached(self) -> Salted:
-        """Partition, sort and cache the rows by the join key, so that repeated joins shuffle only their other side."""
+    def spread(self) -> Salted:
+        """Use all tasks for a join that multiplies the rows, which Spark would otherwise size by its small input."""
         partitions = settings.shuffle_partitions(self.rows.sparkSession)
-        arranged = self.rows.repartition(partitions, *self._join_key).sortWithinPartitions(*self._join_key)
-        return replace(self, rows=arranged.persist())
+        return replace(self, rows=self.rows.repartition(partitions, *self._join_key))
+
+    def cached(self) -> Salted:
+        """Spread, sort and cache the rows by the join key, so that repeated joins shuffle only their other side."""
+        return replace(self, rows=self.spread().rows.sortWithinPartitions(*self._join_key).persist())
 
 
-def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None, like: DataFrame | None = None) -> Salted:
+def salt(
+    rows: DataFrame,
+    key: Sequence[str],
+    *,
+    at_most: int | None = None,
+    like: DataFrame | None = None,
+    hot_above: int | None = None,
+) -> Salted:
     """Find the hot keys of ``rows`` with a sampling job and give each as many lanes as it needs.
 
-    ``at_most`` is an upper bound on the rows of one key, such as the number of all rows. It spares the job when no key
-    can be hot. ``like`` is a table with the same keys that is cheaper to sample. A row's lane is a hash of its values
-    and its partition, so copies are spread too, and a task that is run again deals the rows out in the same way.
+    A row's lane is a hash of its values and its partition, so copies are spread too, and a task that is run again deals
+    the rows out in the same way.
+
+    :param at_most: an upper bound on the rows of one key, such as the number of all rows. If it is low enough, no key
+        can be hot and the job is spared.
+    :param like: a table with the same keys that is cheaper to sample than ``rows``.
+    :param hot_above: the number of rows that makes a key hot, in place of the session's setting.
     """
-    if at_most is not None and at_most <= settings.hot_key_rows(rows.sparkSession):
+    limit = hot_above or settings.hot_key_rows(rows.sparkSession)
+    if at_most is not None and at_most <= limit:
         return Salted(rows, tuple(key))
     # Keys are told apart by a hash of their text, which is the same on both sides whatever the types there.
     fingerprint = F.xxhash64(*(F.col(name).cast("string") for name in key))
-    hot_keys = _hot_keys_by_lanes(rows if like is None else like, fingerprint)
+    hot_keys = _hot_keys_by_lanes(rows if like is None else like, fingerprint, limit)
     if not hot_keys:
         return Salted(rows, tuple(key))
     lanes = F.coalesce(*(F.when(fingerprint.isin(keys), count) for count, keys in hot_keys.items()), F.lit(1))
@@ -84,10 +99,8 @@ def salt(rows: DataFrame, key: Sequence[str], *, at_most: int | None = None, lik
     return Salted(rows.withColumn("_lane", lane), tuple(key), lanes)
 
 
-def _hot_keys_by_lanes(rows: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
+def _hot_keys_by_lanes(rows: DataFrame, fingerprint: Column, limit: int) -> dict[int, list[int]]:
     """The fingerprints of the hot keys, under the number of lanes (a power of four) that each is to have."""
-    spark = rows.sparkSession
-    limit = settings.hot_key_rows(spark)
     sampled_limit = min(limit, _SAMPLED_ROWS)
     largest = (
         rows.sample(sampled_limit / limit, seed=0)
@@ -99,7 +112,7 @@ def _hot_keys_by_lanes(rows: DataFrame, fingerprint: Column) -> dict[int, list[i
     )
     hot_keys = defaultdict(list)
     for key, sampled in largest:
-        needed = min(4 * sampled / sampled_limit, 8 * settings.shuffle_partitions(spark))
+        needed = min(4 * sampled / sampled_limit, 8 * settings.shuffle_partitions(rows.sparkSession))
         hot_keys[4 ** math.ceil(math.log(needed, 4))].append(key)
     return hot_keys
 
