@@ -1,11 +1,13 @@
-"""How a repository's name, license and archived flag changed over its fetches."""
+"""How a repository's name, license, archived flag and category changed over its fetches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.functions.topics import category, category_code, category_name
 from repotide.operators.slices import slice_rows
+from repotide.plans.cleaning import usable_fetches
 
 
 def change_history(raw_repos: DataFrame) -> DataFrame:
@@ -36,3 +38,20 @@ def change_history(raw_repos: DataFrame) -> DataFrame:
         "next.fetched_at AS valid_to",
         "coalesce(next.number, all_fetches + 1) - start.number AS fetches",
     )
+
+
+def category_migrations(raw_repos: DataFrame) -> DataFrame:
+    """How many repositories, with how many stars now, went from one category to another since their first fetch."""
+    return (
+        usable_fetches(raw_repos)
+        .withColumn("code", category_code(category()))
+        .groupBy("id")
+        .agg(
+            category_name(F.min_by("code", "fetched_at")).alias("from_category"),
+            category_name(F.max_by("code", "fetched_at")).alias("to_category"),
+            F.max_by("stars", "fetched_at").alias("stars"),
+        )
+        .where("from_category != to_category")
+        .groupBy("from_category", "to_category")
+        .agg(F.count("*").alias("repos"), F.sum("stars").alias("stars"))
+    )

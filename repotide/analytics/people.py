@@ -51,6 +51,29 @@ def contributor_concentration(commits: DataFrame) -> DataFrame:
     )
 
 
+def contributor_activity(fetches: DataFrame) -> DataFrame:
+    """Of each repository's people whose total was seen at two times: how many added commits in between, and how many.
+
+    A total can fall when history is rewritten; that counts as no commits.
+    """
+    first, last = F.min_by("contributions", "fetched_at"), F.max_by("contributions", "fetched_at")
+    return (
+        fetches.where("contributions IS NOT NULL")
+        .groupBy("repo_id", "login")
+        .agg(
+            F.greatest(last.cast("bigint") - first, F.lit(0)).alias("added"),
+            (F.max("fetched_at") > F.min("fetched_at")).alias("seen_twice"),
+        )
+        .where("seen_twice")
+        .groupBy("repo_id")
+        .agg(
+            F.count("*").alias("observed_people"),
+            F.count_if(F.col("added") > 0).alias("active_people"),
+            F.sum("added").alias("commits_added"),
+        )
+    )
+
+
 def owner_portfolios(scored: DataFrame, members: DataFrame) -> DataFrame:
     """Each owner's repositories in sum: size, stars, leading project, mean scores and distinct people."""
     owned = scored.where("owner IS NOT NULL")

@@ -39,6 +39,11 @@ def repo_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_history(Inputs(spark, data_dir).raw_repos)
 
 
+def category_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repositories moved between categories by changing their topics, to tell relabelling from growth."""
+    return changes.category_migrations(Inputs(spark, data_dir).raw_repos)
+
+
 def release_cadence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How regularly each repository ships, and whether its next release is overdue."""
     return releases.release_cadence(cleaning.current_releases(Inputs(spark, data_dir).raw_releases), as_of)
@@ -74,6 +79,11 @@ def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.contributor_concentration(cleaning.commit_totals(Inputs(spark, data_dir).raw_contributors))
 
 
+def contributor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each repository's people are still committing, which a count of all contributors hides."""
+    return people.contributor_activity(cleaning.people_only(Inputs(spark, data_dir).raw_contributors))
+
+
 def owner_portfolios(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each owner's repositories in sum: size, stars, leading project, mean scores and people."""
     data = Inputs(spark, data_dir)

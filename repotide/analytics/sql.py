@@ -8,6 +8,8 @@ from repotide.plans.sql import (
     MEMBERSHIPS,
     NOW,
     SCORED_REPOS,
+    USABLE,
+    categorised,
 )
 
 _OBSERVED = "SELECT repo_id, snapshot_date, stars FROM repo_snapshots WHERE stars IS NOT NULL"
@@ -83,6 +85,14 @@ SELECT id, version, full_name, license, is_archived, min(fetched_at) AS valid_fr
     lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS fetches
 FROM numbered GROUP BY id, version, full_name, license, is_archived"""
 
+_FIRST_FETCHES = f"(FROM raw_repos WHERE {USABLE} QUALIFY fetched_at = min(fetched_at) OVER (PARTITION BY id))"
+
+CATEGORY_MIGRATIONS = f"""
+SELECT earlier.category AS from_category, later.category AS to_category, count(*) AS repos,
+    sum(later.stars)::BIGINT AS stars
+FROM ({categorised(_FIRST_FETCHES)}) AS earlier JOIN ({CATEGORISED_REPOS}) AS later USING (id)
+WHERE from_category != to_category GROUP BY ALL"""
+
 RELEASE_CADENCE = f"""
 SELECT repo_id, count(*) AS releases, last(tag_name ORDER BY published_at, id) AS latest_tag,
     median(gap) AS median_gap_days, max(gap) AS max_gap_days,
@@ -146,6 +156,15 @@ FROM (
     FROM ({COMMIT_TOTALS}) WINDOW ranking AS (PARTITION BY repo_id ORDER BY contributions DESC, login))
 GROUP BY repo_id"""
 
+CONTRIBUTOR_ACTIVITY = """
+SELECT repo_id, count(*) AS observed_people, count(*) FILTER (totals[-1] > totals[1]) AS active_people,
+    sum(greatest(totals[-1] - totals[1], 0))::BIGINT AS commits_added
+FROM (
+    SELECT repo_id, list(contributions::BIGINT ORDER BY fetched_at) AS totals FROM raw_contributors
+    WHERE contributions IS NOT NULL AND NOT ends_with(login, '[bot]')
+    GROUP BY repo_id, login HAVING count(DISTINCT fetched_at) > 1)
+GROUP BY repo_id"""
+
 OWNER_PORTFOLIOS = f"""
 WITH scored AS ({SCORED_REPOS})
 SELECT owner, count(*) AS repos, count(*) FILTER (is_archived) AS archived_repos, sum(stars)::BIGINT AS stars,

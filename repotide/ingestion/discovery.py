@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from repotide import domain
 from repotide.functions.scores import age_days
-from repotide.functions.times import utc_date
+from repotide.functions.times import utc_date, whole_days_since
 from repotide.operators.lineage import checkpoint
-from repotide.operators.ordering import first_per_group, top, top_per_group
+from repotide.operators.ordering import first_per_group, highest_first, top, top_per_group, with_ranks
 
 # All that the choice depends on.
 POOL_COLUMNS = ("id", "language", "topics", "stars", "created_at")
@@ -82,3 +82,19 @@ def select_batch(pool: DataFrame, search: Search, as_of: datetime) -> DataFrame:
     established = top_repos(matches, search).where("is_first").selectExpr(*pool.columns, "'top' AS source", "topic")
     rising = rising_repos(matches, search, as_of).selectExpr(*pool.columns, "'rising' AS source", "topic")
     return first_per_group(established.union(rising), ["id"], [F.col("source") != "top"])
+
+
+def refetch_queue(repos: DataFrame, as_of: datetime, stale_days: int) -> DataFrame:
+    """The cleaned, unarchived repositories that were not fetched for ``stale_days``, the most outdated first.
+
+    A repository that drops out of the searches keeps being scored on its last fetch. ``stars_missed`` estimates by how
+    much that is off, at the pace the repository had from its creation until then.
+    """
+    unseen = F.col("days_unseen")
+    stale = (
+        repos.withColumn("days_unseen", whole_days_since("fetched_at", as_of))
+        .where((unseen >= stale_days) & F.expr("is_archived IS NOT TRUE"))
+        .withColumn("stars_missed", F.col("stars") / F.greatest(age_days(as_of) - unseen, F.lit(1)) * unseen)
+        .select("id", "full_name", "stars", "days_unseen", "stars_missed")
+    )
+    return with_ranks(stale, {"position": [highest_first("stars_missed"), "id"]})

@@ -12,7 +12,7 @@ from repotide.domain import AS_OF, SEED_LANGUAGE, TOP_PER_TOPIC
 from repotide.ingestion import discovery, readmes, search_pages
 from repotide.ingestion.discovery import Search
 from repotide.operators.lineage import checkpoint_and_measure
-from repotide.plans.cleaning import current_repos
+from repotide.plans.cleaning import clean_repos, current_repos
 from repotide.schemas import QUARANTINE
 from repotide.sources.inputs import Inputs
 from repotide.sources.store import Store
@@ -92,6 +92,11 @@ def readme_download_queue(spark: SparkSession, data_dir: str, as_of: datetime =
     return readmes.download_queue(landed, data.raw_repos, data.readme_payloads, as_of)
 
 
+def refetch_queue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, stale_days: int = 7) -> DataFrame:
+    """The tracked repositories that the crawler should fetch again, because their scores rest on old counters."""
+    return discovery.refetch_queue(clean_repos(Inputs(spark, data_dir).raw_repos), as_of, stale_days)
+
+
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the crawl returned per day, topic and pass, and how much of it was repeated or new."""
     data = Inputs(spark, data_dir)

@@ -1,7 +1,7 @@
 """The ingestion queries in plain DuckDB SQL, which the tests hold the Spark plans to."""
 
 from repotide.domain import SEED_TOPICS
-from repotide.plans.sql import CURRENT_REPOS, NOW
+from repotide.plans.sql import CLEAN_REPOS, CURRENT_REPOS, NOW
 
 _RESPONSES = """
 SELECT DISTINCT *, CASE WHEN status != 200 THEN 'http_error'
@@ -121,6 +121,12 @@ FROM ({NEWEST_RESULTS}) LEFT JOIN ({_LAST_DOWNLOADS}) AS download USING (id)
 LEFT JOIN (SELECT DISTINCT response_id, status FROM readme_payloads) AS sent ON sent.response_id = download.response_id
 WHERE id NOT IN (SELECT id FROM ({_FRESH_READMES})) AND reason != 'ok' AND status IS DISTINCT FROM 404"""
 
+REFETCH_QUEUE = f"""
+SELECT id, full_name, stars, date_sub('day', fetched_at, {NOW})::INT AS days_unseen,
+    stars / greatest(date_sub('day', created_at, {NOW}) - days_unseen, 1) * days_unseen AS stars_missed,
+    row_number() OVER (ORDER BY stars_missed DESC, id) AS position
+FROM ({CLEAN_REPOS}) WHERE days_unseen >= 7 AND is_archived IS NOT TRUE"""
+
 CRAWL_AUDIT = f"""
 SELECT page.fetched_at::DATE AS crawl_date, topic, if(created_after IS NULL, 'top', 'rising') AS search_pass,
     count(DISTINCT response_id) AS responses, count(DISTINCT response_id) FILTER (status != 200) AS failed,

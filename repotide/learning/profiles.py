@@ -34,8 +34,9 @@ def health_profiles(measured: DataFrame, profiles: int = PROFILES) -> DataFrame:
     if not count:
         return points.selectExpr("id", "0 AS profile", "0D AS distance")
     points = _standardised(points).withColumn("features", array_to_vector(F.col("point")))
-    starts = (KMeans(k=profiles, seed=seed, predictionCol="profile", tol=0.01) for seed in range(_STARTS))
-    fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    # MLlib's block solver fails when there are fewer points than profiles.
+    k_means = partial(KMeans, k=profiles, predictionCol="profile", tol=0.01, solver="row")
+    fits = side_by_side(points.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)))
     assigned, used = _with_distance(min(fits, key=lambda fit: fit.summary.trainingCost).transform(points))
 
     # Among few different points, k-means can leave a profile empty. The worst-placed point then founds it.

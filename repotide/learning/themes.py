@@ -63,7 +63,8 @@ def _assign_themes(texts: DataFrame, count: int, clusters: int) -> tuple[DataFra
     present = checkpoint(vectoriser.transform(texts).drop("words"))
     vectors = IDF(inputCol="present", outputCol="features").fit(present).transform(present)
     is_telling = F.size(F.unwrap_udt("present")["values"]) > 0
-    model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=1).fit(vectors.where(is_telling))
+    k_means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, solver="row", seed=1)
+    model = k_means.fit(vectors.where(is_telling))
 
     theme_of_cluster, directions = _join_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))
     theme = F.get(constant(theme_of_cluster, "array<int>"), "prediction")

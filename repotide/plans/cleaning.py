@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import BOT_SUFFIX
@@ -64,15 +64,16 @@ def current_downloads(package_downloads: DataFrame) -> DataFrame:
     return latest(package_downloads, PACKAGE_DOWNLOADS.key, ["reported_at"]).dropna(subset=["repo_id", "downloads"])
 
 
-def memberships(raw_contributors: DataFrame) -> DataFrame:
-    """Who works on what, without automated accounts. A pair of ``repo_id`` and ``login`` comes once per fetch."""
-    return raw_contributors.where(_is_person()).select("repo_id", "login")
+def people_only(raw_contributors: DataFrame) -> DataFrame:
+    """The contributor fetches without those of automated accounts."""
+    return raw_contributors.where(~F.col("login").endswith(BOT_SUFFIX))
 
 
-def commit_totals(raw_contributors: DataFrame) -> DataFrame:
-    """The memberships whose latest total of ``contributions`` is positive."""
-    return current_contributors(raw_contributors.where(_is_person())).where("contributions > 0").drop("fetched_at")
+def memberships(raw_contributors: DataFrame) -> DataFrame:
+    """Which people work on what. A pair of ``repo_id`` and ``login`` comes once for each time it was fetched."""
+    return people_only(raw_contributors).select("repo_id", "login")
 
 
-def _is_person() -> Column:
-    return ~F.col("login").endswith(BOT_SUFFIX)
+def commit_totals(raw_contributors: DataFrame) -> DataFrame:
+    """Each person's latest total of ``contributions`` in each repository, where that is positive."""
+    return current_contributors(people_only(raw_contributors)).where("contributions > 0").drop("fetched_at")

@@ -25,7 +25,8 @@ def _cleaned(source: str) -> str:
     FROM ({last_fetch(source, where=USABLE)})"""
 
 
-def _categorised(source: str) -> str:
+def categorised(source: str) -> str:
+    """The cleaned repositories of these raw rows, with their category."""
     return f"""
     WITH cleaned AS ({_cleaned(source)}),
     listed AS (SELECT id, unnest(topics) AS topic, generate_subscripts(topics, 1) AS place FROM cleaned),
@@ -48,7 +49,7 @@ def _scored(source: str = "raw_repos", now: str = NOW, peers: str = "") -> str:
             stars::DOUBLE / repo_age_days AS stars_per_day,
             CASE WHEN stars > 0 THEN forks::DOUBLE / stars ELSE 0 END AS fork_to_star_ratio,
             coalesce(lower(language), 'unknown') AS language_key
-        FROM ({_categorised(source)}) AS repos
+        FROM ({categorised(source)}) AS repos
         LEFT JOIN ({RELEASE_INFO}) USING (id) LEFT JOIN ({CONTRIBUTOR_COUNTS}) USING (id)),
     ranked AS (
         SELECT *, count(*) OVER ({peers}) AS population,
@@ -95,7 +96,7 @@ SELECT repo_id AS id, count(*)::INT AS release_count, max(published_at) AS lates
 FROM ({CURRENT_RELEASES}) GROUP BY repo_id"""
 
 CLEAN_REPOS = _cleaned("raw_repos")
-CATEGORISED_REPOS = _categorised("raw_repos")
+CATEGORISED_REPOS = categorised("raw_repos")
 SCORED_REPOS = _scored()
 REPOS_TABLE = repos_table("raw_repos")
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from repotide import cli
+from repotide.jobs import queries as jobs
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS, SEARCH_PAGES
+from repotide.streaming import queries as streams
 from tests.compare import column
 from tests.rows import fetch, item, land, member, page, release
 
@@ -64,3 +68,10 @@ def test_a_query_is_written_whole(run, spark, tmp_path):
 def test_a_bad_command_line_is_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)
+
+
+def test_the_catalogue_lists_every_query():
+    catalogue = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    modules = (*cli.QUERY_MODULES, jobs, streams)
+    defined = {query.__name__ for module in modules for query in cli.public_functions(module)}
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == defined

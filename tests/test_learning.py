@@ -103,9 +103,9 @@ def test_profiles_are_compact(datasets, dataset):
     assert (found.distance**2).sum() <= 0.45 * (points**2).sum().sum()
 
 
-@pytest.mark.parametrize("different", [0, 1, 3, 6])
-def test_few_different_points_use_as_many_profiles_as_they_can(spark, different):
-    rows = [{"id": number, "stars": min(number, different - 1)} for number in range(40 * different)]
+@pytest.mark.parametrize("size, different", [(0, 0), (1, 1), (40, 1), (120, 3), (240, 6)])
+def test_few_different_points_use_as_many_profiles_as_they_can(spark, size, different):
+    rows = [{"id": number, "stars": min(number, different - 1)} for number in range(size)]
     found = records(profiles.health_profiles(frame(spark, REPOS, rows)))
     assert len(found) == len(rows) and len({row["profile"] for row in found}) == different
     assert all(row["distance"] < 1e-9 for row in found)
