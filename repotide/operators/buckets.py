@@ -16,19 +16,18 @@ def bucketise(rows: DataFrame, cuts: Mapping[str, Sequence[Any]]) -> DataFrame:
     """Replace each named column by the number of its ascending ``cuts`` that are at or below the value.
 
     Unlike MLlib's ``Bucketizer`` this takes any sortable type, structs included. It is a binary search with one
-    projection per halving, all of which Spark compiles into a single stage.
+    projection per bit of the result, all of which Spark compiles into a single stage. Each step is given only the cuts
+    that it can land on, so the plan holds every cut once.
     """
     schema = rows.schema
-    start = {}
-    for name, points in cuts.items():
-        start[f"{name}_cuts"] = constant(list(points), ArrayType(schema[name].dataType))
-        start[f"{name}_value"] = F.col(name)
-        start[name] = F.lit(0)
-    found = rows.withColumns(start)
-    leap = "if(get({0}_cuts, {0} + {1} - 1) <= {0}_value, {0} + {1}, {0})"
-    for power in reversed(range(max(map(len, cuts.values())).bit_length())):
-        found = found.withColumns({name: F.expr(leap.format(name, 2**power)) for name in cuts})
-    # Spark would push a later filter below the search by writing it out in full, three times longer with every step.
+    found = rows.withColumns({f"{name}_value": F.col(name) for name in cuts} | dict.fromkeys(cuts, F.lit(0)))
+    next_bit = "2 * {0} + if(get({0}_cuts, {0}) <= {0}_value, 1, 0)"
+    step = {name: F.expr(next_bit.format(name)) for name in cuts}
+    for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
+        middles = slice(2**bit - 1, None, 2 ** (bit + 1))
+        level = {f"{name}_cuts": constant(list(cuts[name][middles]), ArrayType(schema[name].dataType)) for name in cuts}
+        found = found.withColumns(level).withColumns(step)
+    # Spark would push a later filter below the search by writing it out in full, twice as long with every step.
     # Handing the results through a one-row generator stops that.
     others = [name for name in schema.names if name not in cuts]
     return found.select(*others, F.inline(F.array(F.struct(*cuts)))).select(*schema.names)
