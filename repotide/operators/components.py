@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-In every step each node merges into the neighbour that wins a fresh pseudo-random draw, which shrinks a graph of any
-shape by a constant factor on average. The number of steps is therefore logarithmic in the size of a component and does
-not depend on the length of its chains. See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
+In every step each node merges into the neighbour that wins a pseudo-random draw. A fresh draw shrinks a graph of any
+shape by a constant factor on average, so the number of steps is logarithmic in the size of a component and does not
+depend on the length of its chains. See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import checkpoint_and_count, save_and_count
 
+# Keeping a draw for a few steps lets its winners go on winning, which collapses hubs much sooner.
+_STEPS_PER_DRAW = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that the two columns of ``edges`` connect with another.
@@ -23,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.limit(0).toDF("node", "component")
     merges = []
     while size:
-        parents, nodes = checkpoint_and_count(_parents(edges, draw=str(len(merges))))
+        parents, nodes = checkpoint_and_count(_parents(edges, draw=len(merges) // _STEPS_PER_DRAW))
         merges.append((parents, nodes))
         moved = edges
         for end in ("a", "b"):
@@ -45,9 +48,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _parents(edges: DataFrame, draw: str) -> DataFrame:
+def _parents(edges: DataFrame, draw: int) -> DataFrame:
     """For each ``node``, the ``parent`` that has the lowest ticket among the node and its neighbours."""
-    ticket_a, ticket_b = (F.xxhash64(F.lit(draw), end) for end in ("a", "b"))
+    ticket_a, ticket_b = (F.xxhash64(F.lit(f"draw {draw}"), end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(ticket_a < ticket_b, F.col("a")).otherwise(F.col("b")).alias("winner"),

@@ -60,7 +60,7 @@ class SlicedRows:
     weight: str | None = None
 
     def position(self, order: int = 0) -> Column:
-        """The row's place in its group, from 1, by the first of the sort orders or the one given."""
+        """The row's place in its group, from 1, by the first of the sort orders or the one with that index."""
         slicing, offsets = self.slicings[order], {}
         for slices in slicing.cut_groups:
             for number in slices[1:]:
@@ -116,6 +116,7 @@ class SlicedRows:
         return Counter({(order, number): size for order, number, size in sizes.collect()})
 
     def _nearest(self, column: str, earlier: bool) -> Column:
+        """Look inside the row's slice first, and else take the value at the edge of the nearest slice that has one."""
         slicing = self.slicings[0]
         inside = F.expr(f"{'lag' if earlier else 'lead'}({column}) IGNORE NULLS").over(self._window(slicing))
         if not slicing.cut_groups:
@@ -139,12 +140,13 @@ def slice_rows(rows: DataFrame, *orders: Order, within: Sequence[str] = (), weig
     spark = rows.sparkSession
     rows, count = checkpoint_and_count(rows)
     slices = min(_SLICES_PER_TASK * settings.shuffle_partitions(spark), _MOST_SLICES)
-    slice_size = max(count / slices, settings.min_slice_rows(spark))
+    hot_above = settings.hot_key_rows(spark)
+    slice_size = max(count / slices, hot_above / _SLICES_PER_TASK, 1)
     stride = min(_SAMPLES_PER_SLICE, int(slice_size))
 
     keys = {f"_slice{index}": _sort_key(within, order) for index, order in enumerate(orders)}
     keyed = rows.withColumns(keys)
-    sample = keyed.sample(stride / slice_size, seed=0).select(*keys).collect() if count > slice_size else []
+    sample = keyed.sample(stride / slice_size, seed=0).select(*keys).collect() if count > hot_above else []
     cuts, slicings = {}, []
     for column, order in zip(keys, orders):
         cuts[column], cut_groups = _choose_cuts([row[column] for row in sample], len(within), stride)

@@ -6,21 +6,15 @@ import re
 
 from pyspark.sql import SparkSession
 
-# A join key with more rows than this is spread over several tasks.
+# A join key or a sorted group with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.repotide.hotKeyRows"
 
-# A sorted group is never cut into slices smaller than about this.
-MIN_SLICE_ROWS = "spark.repotide.minSliceRows"
-
 
 def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that are left to a single task."""
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS, "5000"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -23,9 +23,11 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def size_bytes(self, folder: str) -> int:
+        """The size of all files below the folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
 
     def names(self, folder: str) -> list[str]:
@@ -34,6 +36,7 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

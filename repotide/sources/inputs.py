@@ -25,15 +25,19 @@ class Inputs:
     folder: str
 
     def path(self, spec: TableSpec) -> str:
+        """Where the table is expected."""
         return f"{self.folder}/{spec.name}.parquet"
 
     def has(self, spec: TableSpec) -> bool:
+        """Whether the table has landed."""
         return Files(self.spark, self.path(spec)).exists(self.path(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The table with its declared columns and types; nothing is inferred."""
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
+        """Like :meth:`read`, but a missing table has no rows."""
         return self.read(spec) if self.has(spec) else empty(self.spark, spec)
 
     def read_as_written(self, spec: TableSpec) -> DataFrame:

@@ -57,13 +57,9 @@ class Table:
         )
         self._versions = VersionedFolder(spark, folder)
 
-    @property
-    def version(self) -> int:
-        """The number of the current version; 0 if the table does not exist."""
-        return self._current()[0]
-
     @property
     def progress(self) -> Progress:
+        """All notes that were committed with writes so far, such as which loads are done."""
         return self._current()[1].progress
 
     def is_written(self) -> bool:
@@ -72,7 +68,7 @@ class Table:
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        if self.version == 0:
+        if self._current()[0] == 0:
             self._publish(1, _Contents())
 
     def start_from(self, rows: DataFrame) -> None:
@@ -181,9 +177,11 @@ class Store:
         return cls(spark, str(folder or scratch_folder(spark, "store")))
 
     def table(self, spec: TableSpec) -> Table:
+        """A keyed table of the store. It need not exist yet."""
         return Table(self.spark, f"{self.folder}/{spec.name}", spec)
 
     def daily_table(self, spec: TableSpec) -> DailyTable:
+        """A table of the store that is partitioned by day. It need not exist yet."""
         return DailyTable(self.spark, f"{self.folder}/{spec.name}", spec)
 
     def initialise(self) -> None:

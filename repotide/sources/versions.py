@@ -37,9 +37,11 @@ class VersionedFolder:
         return number, json.loads(self.files.read_text(self._version_path(number))) if number else {}
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
+        """Make ``content`` the current version. Its number must follow that of the last."""
         self.files.create_text(self._version_path(number), json.dumps(content, indent=2))
 
     def data_path(self, name: str) -> str:
+        """Where the data folder of that name lies."""
         return f"{self.folder}/data/{name}"
 
     def _version_path(self, number: int) -> str:

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep tables of a store current as files land.
 
-Fetches can arrive days late and still count, so no stream has a watermark that would drop them. Where the answer is
-simply the latest row per key, Spark's state store holds it. Where a late row can take back an earlier answer, the
-state is a table of the store, and a micro-batch reworks only the keys and times that it touches.
+Fetches can arrive days late and still count, so no stream has a watermark that would drop them. The rising board needs
+only each repository's latest row, which Spark's state store holds. The other streams must also see the rows that a late
+one replaces or falls between. Their state is a table of the store, of which a micro-batch reworks only the keys and
+times that it touches.
 
 A micro-batch that was stopped is replayed. Every handler is written so that applying a batch twice, or half and then
 whole, equals applying it once.

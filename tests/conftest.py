@@ -29,7 +29,6 @@ def strained(spark):
     """A session that treats a few rows like billions: it salts, slices and never broadcasts. It is not on UTC."""
     session = spark.newSession()
     session.conf.set(settings.HOT_KEY_ROWS, "12")
-    session.conf.set(settings.MIN_SLICE_ROWS, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")

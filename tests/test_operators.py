@@ -63,7 +63,7 @@ def test_a_huge_group_of_equal_values_is_cut_into_small_slices(spark):
     rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS team", "0 AS points")
     sliced = slice_rows(rows, ["points", "id"], within=["team"])
     sizes = sliced.rows.groupBy("team", sliced.slicings[0].column).count()
-    assert sizes.agg(F.max("count")).first()[0] < 3 * settings.min_slice_rows(spark)
+    assert sizes.agg(F.max("count")).first()[0] < 15_000
 
 
 def test_bucketise_counts_the_cuts_at_or_below_and_survives_a_filter(spark):
