@@ -19,7 +19,7 @@ from repotide.jobs.ingest import open_raw_repos, run_ingest
 from repotide.jobs.migration import migrate_raw_repos
 from repotide.jobs.publish import publish_views
 from repotide.jobs.transform import raw_table, run_transform
-from repotide.sources.inputs import Inputs
+from repotide.sources.inputs import FILES_PER_BATCH, Inputs
 from repotide.sources.store import Store
 from repotide.sources.versions import unused_data
 from repotide.streaming import fetches, releases, responses
@@ -124,7 +124,7 @@ def stream(
     data_dir: str,
     store_dir: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> dict:
     """Work off the files that have landed and end or, with an interval such as '1 minute', keep running."""
     data, store = Inputs(spark, data_dir), Store(spark, store_dir)

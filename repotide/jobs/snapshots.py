@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from repotide.analytics.history import hot_streaks
 from repotide.functions.times import utc_date
-from repotide.jobs.transform import raw_table
+from repotide.jobs.transform import scores_as_of
 from repotide.operators.changes import changes_between
 from repotide.plans.cleaning import daily_counters
-from repotide.plans.scoring import scored_repos
-from repotide.schemas import HISTORY, RAW_RELEASES, RAW_REPOS, REPO_SNAPSHOTS, TableSpec
+from repotide.schemas import HISTORY, REPO_SNAPSHOTS, TableSpec
 from repotide.sources.daily import DailyTable
 from repotide.sources.inputs import Inputs
 from repotide.sources.store import Store
@@ -44,7 +43,7 @@ def _open_history(data: Inputs, store: Store) -> DailyTable:
 def record_snapshot(data: Inputs, store: Store, as_of: datetime) -> int:
     """Upsert every repository's counters and scores under the date of ``as_of``; only that day is written."""
     columns = ("id", "stars", "forks", "open_issues", "momentum_score", "maintenance_score")
-    scored = scored_repos(raw_table(data, store, RAW_REPOS), raw_table(data, store, RAW_RELEASES), as_of, columns)
+    scored = scores_as_of(data, store, as_of, columns)
     today = scored.withColumnRenamed("id", "repo_id").withColumn("snapshot_date", F.lit(utc_date(as_of)))
     written = _open_history(data, store).upsert(today)
     log.info("Recorded %d snapshots", written)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from repotide.plans.scoring import repos_table
+from repotide.functions.times import naive_utc
+from repotide.plans.scoring import repos_table, scored_repos
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS, REPOS, TableSpec
 from repotide.sources.inputs import Inputs
 from repotide.sources.store import Store
@@ -30,6 +32,15 @@ def run_transform(data: Inputs, store: Store, as_of: datetime) -> int:
     or repeated id, or a null name, is refused and the earlier table stays.
     """
     raw = (raw_table(data, store, spec) for spec in (RAW_REPOS, RAW_CONTRIBUTORS, RAW_RELEASES))
-    written = store.table(REPOS).replace(repos_table(*raw, as_of), validate=True)
+    note = {"as_of": naive_utc(as_of).isoformat()}
+    written = store.table(REPOS).replace(repos_table(*raw, as_of), validate=True, progress=note)
     log.info("Wrote %d scored repositories", written)
     return written
+
+
+def scores_as_of(data: Inputs, store: Store, as_of: datetime, columns: Sequence[str]) -> DataFrame:
+    """Some short columns of the scored table: as stored if it was built for that time, else worked out anew."""
+    table = store.table(REPOS)
+    if table.progress.get("as_of") == naive_utc(as_of).isoformat():
+        return table.read().select(*columns)
+    return scored_repos(raw_table(data, store, RAW_REPOS), raw_table(data, store, RAW_RELEASES), as_of, columns)

@@ -12,6 +12,9 @@ from repotide.operators.validation import empty
 from repotide.schemas import TableSpec
 from repotide.sources.files import Files
 
+# A stream works off a backlog in micro-batches of at most this many files, so that a stop loses only one of them.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -44,11 +47,9 @@ class Inputs:
         """The table with the columns and types of its files rather than the declared ones."""
         return self.spark.read.parquet(self.path(spec))
 
-    def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up every file added to it."""
-        reader = self.spark.readStream.schema(spec.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table as a stream that picks up every file added to it, however old its modification time."""
+        reader = self.spark.readStream.schema(spec.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # The file source refuses the plain path of a single file, but takes a pattern that matches only that path.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
         return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from itertools import count
 from random import Random
 
 import pytest
 
+from repotide.analytics.sql import TOPIC_PAIRS
 from repotide.analytics.topics import topic_pairs
 from repotide.graph import queries
 from repotide.graph.related import related_repos
-from repotide.graph.themes import topic_communities
+from repotide.graph.themes import MIN_COVERAGE, MIN_LIFT, topic_communities
 from repotide.plans.cleaning import memberships
 from repotide.plans.sql import CATEGORISED_REPOS, COMMIT_TOTALS, MEMBERSHIPS
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_REPOS
@@ -154,5 +156,18 @@ def test_a_topic_that_goes_with_everything_does_not_glue_themes_together(spark):
     }
 
 
-def test_no_topics_give_no_themes(datasets):
-    assert queries.topic_communities(*datasets["empty"]).isEmpty()
+def test_topic_themes_follow_each_topics_strongest_pull(graph):
+    pulls, uses = defaultdict(dict), {}
+    for pair in graph.rows(TOPIC_PAIRS):
+        for own, other in ("ab", "ba"):
+            topic, uses[topic] = pair[f"topic_{own}"], pair[f"repos_{own}"]
+            if pair["lift"] >= MIN_LIFT and pair["repos_both"] >= MIN_COVERAGE * uses[topic]:
+                pulls[topic][pair[f"topic_{other}"]] = pair["repos_both"] * math.log(pair["lift"])
+    partners = {topic: sorted(pulls[topic].keys() & pulls.keys()) for topic in pulls}
+    closest = {topic: max(partners[topic], key=pulls[topic].get) for topic in pulls if partners[topic]}
+    groups = {topic: {topic} for topic in pulls}
+    for topic, partner in closest.items():
+        joined = groups[topic] | groups[partner]
+        groups |= dict.fromkeys(joined, joined)
+    expected = {topic: (max(sorted(groups[topic] & closest.keys()), key=uses.get), closest[topic]) for topic in closest}
+    assert by(queries.topic_communities(*graph.source), "topic", "theme", "closest_topic") == expected

@@ -132,6 +132,15 @@ def test_only_months_with_new_fetches_are_loaded_and_old_news_never_wins(data, s
     assert by(stored, "id", "published_at", "fetched_at", "first_fetched_at") == {1: (None, june, april)}
 
 
+def test_a_snapshot_takes_the_stored_scores_only_if_they_are_of_its_time(data, store):
+    land(data.folder, RAW_REPOS, [fetch(1, stars=1)])
+    run_transform(data, store, ago(1))
+    land(data.folder, RAW_REPOS, [fetch(1, stars=2, fetched_at=AS_OF)])
+    for as_of in (ago(1), AS_OF):
+        snapshots.record_snapshot(data, store, as_of)
+    assert column(store.daily_table(HISTORY).read(), "stars", "snapshot_date") == [1, 2]
+
+
 def test_backfill_never_overwrites_a_stored_day(data, store):
     land(data.folder, REPO_SNAPSHOTS, star_series(1, [None]))
     land(data.folder, RAW_REPOS, [fetch(1, stars=5, fetched_at=ago(1)), fetch(1, stars=4, fetched_at=ago(2))])

@@ -183,3 +183,20 @@ def test_bought_growth_is_flagged_and_kept_off_the_rising_list(spark, tmp_path):
         4: (True, 0, 300, []),
     }
     assert column(queries.earned_rising_stars(spark, data_dir), "id") == [2, 3]
+
+
+def test_every_burst_and_purge_is_found(source):
+    counted = """
+        WITH gains AS (
+            SELECT *, stars::BIGINT - lag(stars) OVER days AS gain,
+                gain / (snapshot_date - lag(snapshot_date) OVER days) AS rate
+            FROM repo_snapshots WHERE stars IS NOT NULL WINDOW days AS (PARTITION BY repo_id ORDER BY snapshot_date)),
+        marked AS (SELECT *, rate >= greatest(20, 5 * median(rate) OVER (PARTITION BY repo_id)) AS fast FROM gains),
+        runs AS (
+            SELECT *, fast AND (lag(fast) OVER (PARTITION BY repo_id ORDER BY snapshot_date)) IS NOT TRUE AS starts
+            FROM marked)
+        SELECT repo_id, count(*) FILTER (starts) AS bursts,
+            coalesce(sum(-gain) FILTER (-gain >= greatest(20, (stars - gain) / 20)), 0)::BIGINT AS purged_stars
+        FROM runs GROUP BY repo_id HAVING bursts + purged_stars > 0"""
+    found = queries.detect_inflated_stars(*source).select("repo_id", "bursts", "purged_stars")
+    assert_same_rows(found, run_sql(counted, source[1]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import pytest
@@ -93,6 +94,13 @@ def test_a_late_response_never_overwrites_newer_data(after, store):
     assert column(store.table(QUARANTINE).read(), "reason") == ["no_id"]
 
 
+def test_a_file_with_an_old_modification_time_still_counts(after, data_dir):
+    after(queries.stream_category_counts, RAW_REPOS, [fetch(1)])
+    land(data_dir, RAW_REPOS, [fetch(2)])
+    os.utime(f"{data_dir}/raw_repos.parquet/1.parquet", (0, 0))
+    assert column(after(queries.stream_category_counts, RAW_REPOS, [fetch(3)]), "repos") == [3]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, data_dir, store):
     land(data_dir, RAW_REPOS, [fetch(1, topics=["nlp"])])
     running = fetches.start_category_counts(Inputs(spark, data_dir).stream(RAW_REPOS), store, "200 milliseconds")
