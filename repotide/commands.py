@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from repotide import schemas
+from repotide.dashboard.cards import repo_page
 from repotide.domain import SEED_LANGUAGE, SEED_TOPICS, TOP_PER_TOPIC
 from repotide.ingestion.discovery import Search
 from repotide.jobs import loads, snapshots
@@ -18,7 +19,7 @@ from repotide.jobs.export import export_repos, load_repos
 from repotide.jobs.ingest import open_raw_repos, run_ingest
 from repotide.jobs.migration import migrate_raw_repos
 from repotide.jobs.publish import publish_views
-from repotide.jobs.transform import raw_table, run_transform
+from repotide.jobs.transform import raw_table, run_transform, stored_repos
 from repotide.sources.inputs import FILES_PER_BATCH, Inputs
 from repotide.sources.store import Store
 from repotide.sources.versions import unused_data
@@ -79,8 +80,18 @@ def export(spark: SparkSession, store_dir: str, export_dir: str) -> dict:
 
 def publish(spark: SparkSession, data_dir: str, store_dir: str, dashboard_dir: str) -> dict:
     """Store all dashboard views of the current scored table."""
+    store = Store(spark, store_dir)
+    contributors = raw_table(Inputs(spark, data_dir), store, schemas.RAW_CONTRIBUTORS)
+    return publish_views(stored_repos(store), contributors, dashboard_dir)
+
+
+def page(
+    spark: SparkSession, full_name: str, data_dir: str, store_dir: str, export_dir: str | None = None
+) -> dict | None:
+    """Show one repository's figures, leading contributors and README from the scored table, else from its export."""
     contributors = raw_table(Inputs(spark, data_dir), Store(spark, store_dir), schemas.RAW_CONTRIBUTORS)
-    return publish_views(load_repos(spark, store_dir)[1], contributors, dashboard_dir)
+    found = repo_page(load_repos(spark, store_dir, export_dir)[1], contributors, [full_name]).first()
+    return found and found.asDict()
 
 
 def snapshot(spark: SparkSession, data_dir: str, store_dir: str, as_of: datetime) -> dict:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from repotide.domain import PAGE_URL, RAW_FILE_URL
 from repotide.functions import text
 from repotide.functions.constants import constant
+from repotide.operators.joins import having_keys
+from repotide.operators.lineage import checkpoint_and_count
 from repotide.operators.ordering import first_per_group, top_per_group
 from repotide.plans.cleaning import current_contributors
 
@@ -42,6 +44,9 @@ _CARD_FIELDS = (
     ("release_count", "release_count", lambda count: count),
 )
 
+# What a repository's page shows as it is, beside the card.
+_PAGE_FIGURES = ("repo_age_days", "days_since_push", "days_since_release", "fork_to_star_ratio")
+
 
 def lookup_by_name(repos: DataFrame, names: Sequence[str]) -> DataFrame:
     """The whole row for each exact full name that exists; of several with one name, the smallest id."""
@@ -97,3 +102,11 @@ def rewrite_readme_links(repos: DataFrame) -> DataFrame:
     return repos.withColumn("rewritten", rewritten).select(
         "id", F.col("rewritten").alias("readme_content"), links.cast("int").alias("links_rewritten")
     )
+
+
+def repo_page(repos: DataFrame, raw_contributors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """All that is shown when one of the named repositories is opened: its figures, detail card and README."""
+    found, count = checkpoint_and_count(lookup_by_name(repos, names))
+    leaders = top_contributors(having_keys(raw_contributors, found.selectExpr("id AS repo_id"), count))
+    figures = found.select("id", "full_name", "category", *_PAGE_FIGURES)
+    return figures.join(repo_detail(found, leaders), "id").join(rewrite_readme_links(found), "id")

@@ -28,9 +28,9 @@ EXAMPLE_NAMES = (
 )
 
 
-def _with_momentum(data: Inputs, as_of: datetime, columns: Sequence[str] = ()) -> DataFrame:
+def _with_momentum(data: Inputs, as_of: datetime) -> DataFrame:
     repos = metrics.with_activity(cleaning.categorised_repos(data.raw_repos), as_of)
-    return with_declared_types(scoring.with_momentum(repos, columns), REPOS)
+    return with_declared_types(scoring.with_momentum(repos, lists.RISING_COLUMNS), REPOS)
 
 
 def _with_both_scores(data: Inputs, as_of: datetime) -> DataFrame:
@@ -38,8 +38,8 @@ def _with_both_scores(data: Inputs, as_of: datetime) -> DataFrame:
     return with_declared_types(scored, REPOS)
 
 
-def _whole_table(data: Inputs, as_of: datetime) -> DataFrame:
-    return scoring.repos_table(data.raw_repos, data.raw_contributors, data.raw_releases, as_of)
+def _named(data: Inputs, as_of: datetime, names: Sequence[str]) -> DataFrame:
+    return scoring.named_repos(data.raw_repos, data.raw_contributors, data.raw_releases, as_of, names)
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def rising_stars(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, age_limit: int = lists.DEFAULT_AGE_LIMIT
 ) -> DataFrame:
     """The 20 young repositories with the highest momentum."""
-    return lists.rising_stars(_with_momentum(Inputs(spark, data_dir), as_of, lists.RISING_COLUMNS), age_limit)
+    return lists.rising_stars(_with_momentum(Inputs(spark, data_dir), as_of), age_limit)
 
 
 def momentum_scatter(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 50 points of the stars-against-momentum chart for every position of the age slider."""
-    return lists.momentum_scatter(_with_momentum(Inputs(spark, data_dir), as_of, lists.RISING_COLUMNS))
+    return lists.momentum_scatter(_with_momentum(Inputs(spark, data_dir), as_of))
 
 
 def search_by_name(spark: SparkSession, data_dir: str, terms: Sequence[str] = EXAMPLE_TERMS) -> DataFrame:
@@ -82,20 +82,29 @@ def lookup_by_name(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, names: Sequence[str] = EXAMPLE_NAMES
 ) -> DataFrame:
     """The whole scored row of each repository asked for by its exact name."""
-    return cards.lookup_by_name(_whole_table(Inputs(spark, data_dir), as_of), names)
+    return cards.lookup_by_name(_named(Inputs(spark, data_dir), as_of, names), names)
 
 
 def compare_repos(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, names: Sequence[str] = EXAMPLE_NAMES
 ) -> DataFrame:
     """Up to four picked repositories side by side, in the order picked."""
-    return cards.compare_repos(_with_momentum(Inputs(spark, data_dir), as_of), names)
+    return cards.compare_repos(_named(Inputs(spark, data_dir), as_of, names), names)
 
 
 def repo_detail(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The detail card of every repository: display texts, link and leading contributors."""
     data = Inputs(spark, data_dir)
-    return cards.repo_detail(_whole_table(data, as_of), cards.top_contributors(data.raw_contributors))
+    repos = scoring.repos_table(data.raw_repos, data.raw_contributors, data.raw_releases, as_of)
+    return cards.repo_detail(repos, cards.top_contributors(data.raw_contributors))
+
+
+def repo_page(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, names: Sequence[str] = EXAMPLE_NAMES
+) -> DataFrame:
+    """The whole page of each repository asked for by its exact name: figures, detail card and README."""
+    data = Inputs(spark, data_dir)
+    return cards.repo_page(_named(data, as_of, names), data.raw_contributors, names)
 
 
 def top_contributors(spark: SparkSession, data_dir: str, repo_id: int | None = None) -> DataFrame:

@@ -27,8 +27,8 @@ def decoded(payloads: DataFrame) -> DataFrame:
 
 
 def last_downloads(payloads: DataFrame) -> DataFrame:
-    """The last response for each repository ``id``, successful or not. Only that one is decoded."""
-    return decoded(latest(payloads, ["repo_id"], ["fetched_at", "response_id"])).withColumnRenamed("repo_id", "id")
+    """The last response for each repository ``id``, successful or not. Its text is shuffled only if it is used."""
+    return latest(decoded(payloads), ["repo_id"], ["fetched_at", "response_id"]).withColumnRenamed("repo_id", "id")
 
 
 def fresh_readmes(raw_repos: DataFrame, as_of: datetime) -> DataFrame:

@@ -130,15 +130,20 @@ def parse_and_quarantine(pages: DataFrame, store: Store) -> tuple[DataFrame, int
 
 
 def crawl_audit(pages: DataFrame, raw_repos: DataFrame) -> DataFrame:
-    """Per day, topic and search pass: the responses, their results, and how many of those were repeats or new."""
+    """Per day, topic and search pass: the responses, their results, and how many of those were repeats or new.
+
+    Copies of a response are dropped after parsing, so that no body is shuffled.
+    """
     group = ["crawl_date", "topic", "search_pass"]
-    responses = distinct_responses(pages).selectExpr(
+    responses = pages.selectExpr(
         "*", "date(fetched_at) AS crawl_date", "if(created_after IS NULL, 'top', 'rising') AS search_pass"
     )
     known = raw_repos.select("id").distinct().withColumn("is_known", F.lit(True))
     yields = (
         page_entries(responses)
         .where("reason IS NULL")
+        .select(*group, "id", "response_id", "item_pos")
+        .distinct()
         .groupBy(*group, "id")
         .count()
         .join(known, "id", "left")
@@ -151,7 +156,9 @@ def crawl_audit(pages: DataFrame, raw_repos: DataFrame) -> DataFrame:
         )
     )
     return (
-        responses.groupBy(*group)
+        responses.select(*group, "response_id", "status")
+        .distinct()
+        .groupBy(*group)
         .agg(F.count("*").alias("responses"), F.count_if(F.col("status") != 200).alias("failed"))
         .join(yields, group, "left")
         .fillna(0)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.jobs.transform import stored_repos
 from repotide.operators.validation import empty
 from repotide.schemas import REPOS
 from repotide.sources.files import write_parquet
@@ -31,7 +32,7 @@ def export_repos(store: Store, export_dir: str) -> ExportReport:
     exports = VersionedFolder(store.spark, export_dir)
     number = exports.current()[0] + 1
     name = new_data_name(number)
-    rows = write_parquet(store.table(REPOS).read(), exports.data_path(name))
+    rows = write_parquet(stored_repos(store), exports.data_path(name))
     exports.publish(number, {"data": name, "rows": rows})
     report = ExportReport(exports.data_path(name), rows, exports.files.size_bytes(exports.data_path(name)))
     log.info("%s", report)

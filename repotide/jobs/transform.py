@@ -38,6 +38,14 @@ def run_transform(data: Inputs, store: Store, as_of: datetime) -> int:
     return written
 
 
+def stored_repos(store: Store) -> DataFrame:
+    """The scored table. A store that never had one is an error, so that a wrong path cannot empty what is published."""
+    table = store.table(REPOS)
+    if not table.is_written():
+        raise FileNotFoundError(f"{store.folder} has no scored table. Run the transform first.")
+    return table.read()
+
+
 def scores_as_of(data: Inputs, store: Store, as_of: datetime, columns: Sequence[str]) -> DataFrame:
     """Some short columns of the scored table: as stored if it was built for that time, else worked out anew."""
     table = store.table(REPOS)

@@ -20,9 +20,9 @@ BURST_MULTIPLE = 5
 BURST_SIGNS = {
     "no_release": "NOT near_release",
     "downloads_flat": "downloads_after < 1.1 * downloads_before",
-    "forks_flat": "expected_forks >= 8 AND burst_forks < expected_forks / 4",
+    "forks_flat": "expected_forks >= 8 AND fork_gain < expected_forks / 4",
     "abrupt_end": "afterglow < last_excess / 10",
-    "stars_doubled": "burst_stars >= greatest(stars_before, 100)",
+    "stars_doubled": "star_gain >= greatest(stars_before, 100)",
 }
 
 # Honest bursts often show one sign, so it takes this many to make one suspect.
@@ -32,11 +32,12 @@ SUSPECT_FROM = 2
 PURGE_SHARE = 0.05
 
 
-def _bursts(gains: DataFrame) -> DataFrame:
-    """One row per run of burst days, with what the star and fork series show during and after it."""
+def _events(snapshots: DataFrame) -> DataFrame:
+    """One row per purge and per run of burst days, with what the star and fork series show during and after it."""
     zero, gain, rate, usual = F.lit(0), F.col("gain"), F.col("rate"), F.col("usual")
     days = (
-        gains.withColumns(
+        daily_gains(snapshots)
+        .withColumns(
             {
                 "usual": F.greatest(F.median(rate).over(Window.partitionBy("repo_id")), zero),
                 "fork_gain": rise("forks"),
@@ -44,18 +45,19 @@ def _bursts(gains: DataFrame) -> DataFrame:
                 "rate_after": F.avg(F.greatest(rate, zero)).over(by_day().rangeBetween(1, 3)),
             }
         )
-        .withColumn("in_burst", (rate >= HOT_DAY_GAIN) & (rate >= BURST_MULTIPLE * usual))
-        .withColumn("calm_days", F.count_if(~F.col("in_burst")).over(by_day()))
+        .withColumn("is_burst", (rate >= HOT_DAY_GAIN) & (rate >= BURST_MULTIPLE * usual))
+        .withColumn("calm_days", F.count_if(~F.col("is_burst")).over(by_day()))
     )
-    stars_with_forks = F.sum(F.when(F.isnotnull("fork_gain"), gain))
+    stars_before, stars_with_forks = F.col("stars") - gain, F.sum(F.when(F.isnotnull("fork_gain"), gain))
+    is_purge = (-gain >= HOT_DAY_GAIN) & (-gain >= PURGE_SHARE * stars_before)
     return (
-        days.where("in_burst")
-        .groupBy("repo_id", "calm_days")
+        days.where(F.col("is_burst") | is_purge)
+        .groupBy("repo_id", "is_burst", "calm_days")
         .agg(
-            F.min("snapshot_date").alias("burst_start"),
-            F.min(F.col("stars") - gain).alias("stars_before"),
-            F.sum(gain).alias("burst_stars"),
-            F.sum("fork_gain").alias("burst_forks"),
+            F.min("snapshot_date").alias("start"),
+            F.min(stars_before).alias("stars_before"),
+            F.sum(gain).alias("star_gain"),
+            F.sum("fork_gain").alias("fork_gain"),
             (stars_with_forks * F.min_by("forks_per_star", "snapshot_date")).alias("expected_forks"),
             F.max_by(rate - usual, "snapshot_date").alias("last_excess"),
             F.max_by(F.col("rate_after") - usual, "snapshot_date").alias("afterglow"),
@@ -64,17 +66,17 @@ def _bursts(gains: DataFrame) -> DataFrame:
     )
 
 
-def _with_context(bursts: DataFrame, releases: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add the releases and downloads of the week either side of each burst's start, by an equi-join on those days."""
+def _with_context(events: DataFrame, releases: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add the releases and downloads of the week either side of each event's start, by an equi-join on those days."""
     offset = F.col("offset")
     release_days = releases.selectExpr("repo_id", "date(published_at) AS day", "true AS released").distinct()
     download_days = downloads.groupBy("repo_id", "download_date").sum("downloads").toDF("repo_id", "day", "downloads")
     return (
-        bursts.withColumn("offset", F.expr("explode(sequence(-7, 6))"))
-        .withColumn("day", F.col("burst_start") + offset)
+        events.withColumn("offset", F.expr("explode(sequence(-7, 6))"))
+        .withColumn("day", F.col("start") + offset)
         .join(release_days, ["repo_id", "day"], "left")
         .join(download_days, ["repo_id", "day"], "left")
-        .groupBy(*bursts.columns)
+        .groupBy(*events.columns)
         .agg(
             (F.count_if(F.col("released") & (offset <= 1)) > 0).alias("near_release"),
             F.avg(F.when(offset < 0, F.col("downloads"))).alias("downloads_before"),
@@ -89,30 +91,25 @@ def inflated_stars(snapshots: DataFrame, releases: DataFrame, downloads: DataFra
     ``suspect_stars`` came in suspect bursts and ``purged_stars`` went in purges. The ``signs`` are those of its worst
     burst, which began on ``burst_start``.
     """
-    gains, loss = daily_gains(snapshots), -F.col("gain")
-    signs = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in BURST_SIGNS.items())))
-    bursts = (
-        _with_context(_bursts(gains), releases, downloads)
+    is_burst, gain = F.col("is_burst"), F.col("star_gain")
+    signs = F.array_compact(F.array(*(F.when(is_burst & F.expr(test), name) for name, test in BURST_SIGNS.items())))
+    return (
+        _with_context(_events(snapshots), releases, downloads)
         .withColumn("signs", signs)
         .groupBy("repo_id")
         .agg(
-            F.count("*").alias("bursts"),
-            F.sum(F.when(F.size("signs") >= SUSPECT_FROM, F.col("burst_stars"))).alias("suspect_stars"),
-            F.max(F.struct(F.size("signs"), "burst_stars", "burst_start", "signs")).alias("worst"),
+            F.sum(F.when(F.size("signs") >= SUSPECT_FROM, gain).otherwise(0)).alias("suspect_stars"),
+            F.sum(F.when(is_burst, 0).otherwise(-gain)).alias("purged_stars"),
+            F.count_if(is_burst).alias("bursts"),
+            F.max(F.when(is_burst, F.struct(F.size("signs"), gain, "start", "signs"))).alias("worst"),
         )
-    )
-    is_purge = (loss >= HOT_DAY_GAIN) & (loss >= PURGE_SHARE * (F.col("stars") + loss))
-    purges = gains.where(is_purge).groupBy("repo_id").agg(F.sum(loss).alias("purged_stars"))
-    return (
-        bursts.join(purges, "repo_id", "full")
-        .fillna(0)
         .selectExpr(
             "repo_id",
             "suspect_stars + purged_stars > 0 AS is_inflated",
             "suspect_stars",
             "purged_stars",
             "bursts",
-            "worst.burst_start",
+            "worst.start AS burst_start",
             "coalesce(worst.signs, array()) AS signs",
         )
     )

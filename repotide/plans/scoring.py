@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from repotide.domain import MAINTENANCE_WEIGHTS, MOMENTUM_WEIGHTS
 from repotide.functions import scores
 from repotide.functions.times import time_literal
+from repotide.operators.joins import having_keys
+from repotide.operators.lineage import checkpoint_and_count
 from repotide.operators.ordering import highest_first, with_ranks
 from repotide.operators.validation import conform
 from repotide.plans.cleaning import categorised_repos, clean_repos
@@ -87,6 +89,20 @@ def repos_table(
     return conform(with_contributors(scored_repos(raw_repos, raw_releases, as_of), raw_contributors), REPOS)
 
 
+def named_repos(
+    raw_repos: DataFrame, raw_contributors: DataFrame, raw_releases: DataFrame, as_of: datetime, names: Sequence[str]
+) -> DataFrame:
+    """The rows of :func:`repos_table` for the repositories that ever had one of the full names.
+
+    They are ranked against the whole population, but only their own texts and contributors are shuffled.
+    """
+    ids, count = checkpoint_and_count(raw_repos.where(F.col("full_name").isin(*names)).select("id").distinct())
+    everyone = momentum(with_activity(clean_repos(raw_repos), as_of)).select("id", "momentum_score")
+    repos = with_activity(categorised_repos(having_keys(raw_repos, ids, count)), as_of).join(everyone, "id")
+    contributors = having_keys(raw_contributors, ids.toDF("repo_id"), count)
+    return conform(with_contributors(with_maintenance(repos, raw_releases, as_of), contributors), REPOS)
+
+
 def score_breakdown(raw_repos: DataFrame, raw_releases: DataFrame, as_of: datetime) -> DataFrame:
     """One row per repository and score term: its value, the points it brings, and the points it leaves unused."""
     scored = scored_repos(raw_repos, raw_releases, as_of, ["id", *(MOMENTUM_WEIGHTS | MAINTENANCE_WEIGHTS)])

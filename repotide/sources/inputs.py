@@ -40,8 +40,9 @@ class Inputs:
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
-        """Like :meth:`read`, but a missing table has no rows."""
-        return self.read(spec) if self.has(spec) else empty(self.spark, spec)
+        """Like :meth:`read`, but a table that the folder lacks has no rows. A missing folder is still an error."""
+        is_absent = not self.has(spec) and Files(self.spark, str(self.folder)).exists(str(self.folder))
+        return empty(self.spark, spec) if is_absent else self.read(spec)
 
     def read_as_written(self, spec: TableSpec) -> DataFrame:
         """The table with the columns and types of its files rather than the declared ones."""

@@ -92,9 +92,9 @@ def start_rising_board(
 
     def apply(batch: MicroBatch) -> None:
         age = age_days(as_of or datetime.now(timezone.utc))
-        stored = young.read()
-        current = batch.rows.select(*YOUNG_REPOS.names).unionByName(stored.join(batch.rows, "id", "left_anti"))
-        young.upsert(changes_between(stored, current.where(age <= DEFAULT_AGE_LIMIT), YOUNG_REPOS.key))
+        stored, is_young = young.read(), age <= DEFAULT_AGE_LIMIT
+        outdated = batch.touched(stored.where(is_young)).unionByName(stored.where(~is_young))
+        young.upsert(changes_between(outdated, batch.rows.where(is_young).drop("fetched_at"), YOUNG_REPOS.key))
         rated = young.read().withColumns({"repo_age_days": age, "stars_per_day": F.col("stars") / age})
         board.replace(top_per_group(rated, ["category"], [F.desc("stars_per_day"), "id"], RISING_ROWS))
 

@@ -45,6 +45,7 @@ def test_a_day_of_operations(run):
     assert run("publish DATA STORE --dashboard-dir TMP/dashboard")["leaderboard"] == 2
     shown = run("view leaderboard --export-dir TMP/export --ticked NLP")
     assert "owner/repo1" in shown and "owner/repo3" not in shown
+    assert run("page --full-name owner/repo1 DATA STORE")["top_logins"] == ["ada"]
     assert run("compact STORE") == {"compacted": ["raw_repos"]}
     assert any("/raw_repos/" in path for path in run("unused --folders TMP/store TMP/export")["unused"])
 

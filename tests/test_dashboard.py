@@ -7,10 +7,10 @@ from random import Random
 
 import pytest
 
-from repotide.dashboard import cards, lists, queries
+from repotide.dashboard import cards, lists, queries, sql
 from repotide.plans.queries import clean_repos
 from repotide.schemas import RAW_CONTRIBUTORS, REPOS
-from tests.compare import by, column, records
+from tests.compare import by, column, records, run_sql
 from tests.rows import ago, frame, member
 
 
@@ -104,3 +104,14 @@ def test_links_in_whole_tables_are_rewritten_as_python_would(datasets, dataset):
     originals = by(clean_repos(*datasets[dataset]), "id", "full_name", "readme_content")
     found = by(queries.rewrite_readme_links(*datasets[dataset]), "id", "readme_content", "links_rewritten")
     assert found == {repo: _rewritten(*original) for repo, original in originals.items()}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "empty"])
+def test_a_page_joins_the_scored_row_its_card_and_its_readme(datasets, dataset):
+    rows, details = (by(run_sql(text, datasets[dataset][1]), "id") for text in (sql.LOOKUP_BY_NAME, sql.REPO_DETAIL))
+    pages = by(queries.repo_page(*datasets[dataset]), "id")
+    assert pages.keys() == rows.keys()
+    for repo, page in pages.items():
+        readme, links = _rewritten(rows[repo]["full_name"], rows[repo]["readme_content"])
+        known = rows[repo] | details[repo] | {"readme_content": readme, "links_rewritten": links}
+        assert page == {name: known[name] for name in page} and page.keys() > details[repo].keys()

@@ -87,8 +87,8 @@ def test_the_daily_run_scores_and_exports_when_nothing_has_landed(data, store, t
     assert by(data.spark.read.parquet(report.export.path), "id", "contributor_count", "release_count") == {1: (0, 0)}
 
 
-def test_a_refresh_and_its_export_leave_nothing_of_the_earlier_ones(spark, data, store, tmp_path):
-    export_dir = str(tmp_path / "export")
+def test_a_refresh_and_its_export_leave_nothing_of_the_earlier_ones(spark, store, tmp_path):
+    data, export_dir = Inputs(spark, str(tmp_path)), str(tmp_path / "export")
     for repo in (1, 2):
         store.table(RAW_REPOS).replace(frame(spark, RAW_REPOS, [fetch(repo)]))
         run_transform(data, store, AS_OF)
@@ -104,10 +104,17 @@ def test_loading_from_nowhere_gives_an_empty_table_and_writes_nothing(spark, tmp
     assert not list(tmp_path.iterdir())
 
 
-def test_a_mistyped_data_folder_fails_instead_of_emptying_the_scored_table(data, store):
+@pytest.mark.parametrize("job", [run_ingest, run_transform])
+def test_a_mistyped_data_folder_fails_instead_of_storing_nothing(data, store, job):
     with pytest.raises(AnalysisException):
-        run_transform(data, store, AS_OF)
-    assert not store.table(REPOS).is_written()
+        job(data, store, AS_OF)
+    assert not store.table(REPOS).is_written() and not store.table(RAW_REPOS).is_written()
+
+
+def test_a_mistyped_store_fails_instead_of_emptying_the_export(store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        export_repos(store, str(tmp_path / "export"))
+    assert not list(tmp_path.iterdir())
 
 
 def test_publishing_replaces_the_views_and_skips_columns_that_the_table_lacks(spark, tmp_path):
