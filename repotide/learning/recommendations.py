@@ -16,6 +16,9 @@ ACTIVE_REPOS = 3
 # The model is each repository's nearest neighbours by shared people.
 _NEIGHBOURS = 20
 
+# What a similarity of 1 is worth.
+_POINTS = 2**30
+
 # A person's walk down the list of popular repositories is shared out in stretches of this many places.
 _STRETCH = 1_000
 
@@ -28,11 +31,16 @@ def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
     """
     neighbours = related_repos(members, count, _NEIGHBOURS, min_shared=1)
     own, owned = checkpoint_and_count(skew_join(members, people, ["login"], "left_semi", at_most=count))
+    # Whole-number points add up alike in any order. A person's own repositories come along without any, as vetoes.
+    points = (F.col("similarity") * _POINTS).cast("bigint").alias("points")
     similar = (
         skew_join(own, neighbours, ["repo_id"], at_most=owned)
-        .groupBy("login", F.col("related_id").alias("repo_id"))
-        .agg(F.bround(F.sum("similarity"), 12).alias("score"))
-        .join(own, ["login", "repo_id"], "left_anti")
+        .select("login", F.col("related_id").alias("repo_id"), points)
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy("login", "repo_id")
+        .agg((F.sum("points") / _POINTS).alias("score"), F.bool_or(F.isnull("points")).alias("is_own"))
+        .where("NOT is_own")
+        .drop("is_own")
     )
     by_score = [F.desc("score"), "repo_id"]
     similar = checkpoint(top_per_group(similar, ["login"], by_score, RECOMMENDATIONS))
