@@ -24,7 +24,7 @@ from repotide.operators.ordering import top_per_group
 PARTNERS = 5
 MIN_SHARED = 2
 
-# A hub has more repositories than this, and so many hubs are giants. Both only divide the work, not change the result.
+# A hub has more repositories than this, and so many hubs are giants. Neither value changes the result.
 HUB_DEGREE = 128
 GIANTS = 10
 
@@ -103,10 +103,13 @@ def _with_giant_bit(hub_links: DataFrame, giants: int) -> DataFrame:
 
 def _pairs_with_hubs(links: DataFrame, hub_links: DataFrame, at_most: int, offered: int) -> DataFrame:
     """The listed pairs with their shared hubs added, and the pairs that could win on shared hubs alone."""
+    # A class is named by a 128-bit hash of its hubs, so that no repository's hubs are ever gathered in one list.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
     repos, classed = checkpoint_and_count(
         hub_links.groupBy("repo_id", "size").agg(fingerprint.alias("class"), F.bit_or("bit").alias("giants"))
     )
+
+    # How many hubs, giants aside, each two classes have in common.
     class_links = skew_join(hub_links.where("bit = 0").select("repo_id", "login"), repos, ["repo_id"], at_most=at_most)
     class_links = checkpoint(class_links.select("login", "class", "giants").distinct())
     meetings = salt(class_links, ["login"], hot_above=HUB_DEGREE).spread().join(_as_other(class_links, "login"))
@@ -129,6 +132,7 @@ def _class_offers(repos: DataFrame, overlaps: DataFrame, at_most: int, offered:
     def with_combinations(rows: DataFrame, mask: str) -> DataFrame:
         return rows.selectExpr("*", f"explode(sequence(0, {mask})) AS bits").where(f"bits > 0 AND bits & {mask} = bits")
 
+    # Only a class's smallest members are ever offered: to the classes it overlaps, and to those with its giants.
     members = checkpoint(smallest(_as_other(repos), "other_class"))
     by_class = skew_join(overlaps, members, ["other_class"], at_most=at_most)
     by_bits = smallest(with_combinations(smallest(members, "other_giants"), "other_giants"), "bits")

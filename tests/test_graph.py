@@ -38,7 +38,7 @@ class Graph:
     def distances(self, start):
         found, queue = {start: 0}, [start]
         for node in queue:
-            for neighbour in self.links[node] - found.keys():
+            for neighbour in self.links[node].difference(found):
                 found[neighbour] = found[node] + 1
                 queue.append(neighbour)
         return found

@@ -9,11 +9,11 @@ from random import Random
 import pytest
 
 from repotide.domain import AS_OF
-from repotide.ingestion import discovery, readmes, search_pages
+from repotide.ingestion import discovery, queries, readmes, search_pages
 from repotide.ingestion.discovery import Search
-from repotide.schemas import RAW_REPOS, README_PAYLOADS, SEARCH_PAGES
+from repotide.schemas import QUARANTINE, RAW_REPOS, README_PAYLOADS, SEARCH_PAGES
 from tests.compare import by, column, records
-from tests.rows import ago, fetch, frame, item, page, payload
+from tests.rows import ago, fetch, frame, item, land, page, payload
 
 
 def entries_of(spark, *pages):
@@ -129,3 +129,19 @@ def test_the_rising_list_is_cut_before_it_gives_way_to_the_top_list(spark):
 def test_a_search_must_keep_something():
     with pytest.raises(ValueError):
         Search(per_topic=0)
+
+
+@pytest.mark.parametrize("query", [queries.parse_search_pages, queries.search_page_rejects])
+def test_a_reject_is_quarantined_once_with_its_raw_text(spark, store, tmp_path, query):
+    data_dir = land(tmp_path / "landed", SEARCH_PAGES, [page(1, [item(1)]), *[page(2, body="busy", status=429)] * 2])
+    for _ in range(2):
+        assert query(spark, data_dir, store.folder).count() == 1
+    assert by(store.table(QUARANTINE).read(), "response_id", "reason", "raw_text") == {2: ("http_error", "busy")}
+
+
+def test_the_split_between_cached_and_downloaded_readmes_is_logged(spark, tmp_path, caplog):
+    land(tmp_path, SEARCH_PAGES, [page(1, [item(1), item(2), item(3)])])
+    land(tmp_path, RAW_REPOS, [fetch(1, fetched_at=AS_OF, readme_content="cached")])
+    with caplog.at_level("INFO", logger="repotide"):
+        queries.attach_readmes(spark, land(tmp_path, README_PAYLOADS, [payload(1, 2)]))
+    assert "READMEs: 1 cached, 2 needed a download" in caplog.messages

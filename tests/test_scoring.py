@@ -7,7 +7,7 @@ from datetime import timedelta, timezone
 import pytest
 
 from repotide.domain import AS_OF
-from repotide.plans import cleaning, metrics, quality, scoring
+from repotide.plans import cleaning, metrics, quality, queries, scoring
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS
 from tests.compare import assert_same_rows, by
 from tests.odd_tables import odd_tables
@@ -91,3 +91,12 @@ def test_scores_worked_out_by_hand(spark, columns):
         3: pytest.approx((0.4 * 2 / 4 + 0.15 + 0.15, 0.3)),
         4: pytest.approx((0.7 / 4, 0.2 * 0.5)),
     }
+
+
+def test_the_rule_check_warns_of_a_changed_layout_and_of_missing_tables(spark, tmp_path, caplog):
+    raw = frame(spark, RAW_REPOS, [fetch(1), fetch(1, full_name=None, fetched_at=AS_OF)])
+    raw.withColumn("stars", raw.stars.cast("bigint")).write.parquet(f"{tmp_path}/raw_repos.parquet")
+    broken = queries.check_contract(spark, str(tmp_path)).where("NOT passed")
+    assert by(broken, "rule", "column_names", "violations") == {"key": ("id", 1), "not_null": ("full_name", 1)}
+    assert "raw_repos.stars: declared int, found bigint" in caplog.messages
+    assert "raw_releases is missing and counts as empty" in caplog.messages
