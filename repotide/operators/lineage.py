@@ -10,8 +10,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.sources.files import write_parquet
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -58,13 +56,26 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["size"]
 
 
-def save_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint_and_count`, but through a Parquet table in the scratch space.
+def save(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but through a Parquet table in the scratch space.
 
-    A checkpoint inherits the size estimate of the plan it replaces, and a loop that joins its state with itself
-    compounds those estimates without limit. A written table starts afresh from its true size.
+    The table is compressed, and a later plan reads only the columns that it needs. It also starts afresh from its true
+    size, whereas a checkpoint inherits the estimate of the plan it replaces, which a loop compounds without limit.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    count = write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def save_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`save`, working out aggregates over all rows in the same pass."""
+    seen = Observation()
+    saved = save(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, seen.get
+
+
+def save_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`save`, counting the rows in the same pass."""
+    saved, measured = save_and_measure(rows, size=F.count("*"))
+    return saved, measured["size"]

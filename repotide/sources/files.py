@@ -26,6 +26,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme, as other libraries need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size_bytes(self, folder: str) -> int:
         """The size of all files below the folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
