@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -64,7 +68,8 @@ def save(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    with _shuffles_released(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -79,3 +84,15 @@ def save_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`save`, counting the rows in the same pass."""
     saved, measured = save_and_measure(rows, size=F.count("*"))
     return saved, measured["size"]
+
+
+@contextlib.contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a query when it ends, not whenever the driver next collects its garbage."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
