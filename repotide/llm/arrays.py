@@ -67,6 +67,11 @@ def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers(lists.flatten()), offsets_of(numbers(lists.value_lengths().fill_null(0)))
 
 
+def entries(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row that each entry of a column of lists is in, and the entries."""
+    return owners(offsets_of(numbers(lists.value_lengths().fill_null(0)))), lists.flatten()
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The reverse of :func:`flat`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

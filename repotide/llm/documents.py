@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from repotide.operators.lineage import save_and_count
 
+# What tells documents apart: the id and, since ids may repeat, the :func:`variant` of the text.
+DOCUMENT = ["doc_id", "variant"]
+
 # A set of up to this many ids, 16 MB of them, is sent to every executor. A larger one is joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -21,6 +24,11 @@ def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
+def variant() -> Column:
+    """A hash of the text that tells rows with one id apart. A null text counts as empty."""
+    return F.hash(F.coalesce("text", F.lit(""))).alias("variant")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the ``doc_id`` in decimal leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

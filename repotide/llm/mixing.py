@@ -189,4 +189,6 @@ def _block_pieces(documents: DataFrame, block_words: int) -> DataFrame:
     )
     block_start = F.col("block") * block_words
     low, high = F.greatest("begin", block_start), F.least("finish", block_start + block_words)
-    return passes.withColumns({"position": low - block_start, "first_word": low - F.col("begin"), "n_words": high - low})
+    return passes.withColumns(
+        {"position": low - block_start, "first_word": low - F.col("begin"), "n_words": high - low}
+    )

@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.domain import AS_OF
-from repotide.llm import bpe, mixing, warc
-from repotide.llm.documents import read_table, texts_of
+from repotide.llm import bpe, minhash, mixing, substrings, warc
+from repotide.llm.class_model import fit_class_model
+from repotide.llm.documents import in_fold, read_table, texts_of
+from repotide.llm.embedding_dedup import embedding_duplicates
+from repotide.llm.neighbours import nearest_neighbours
 from repotide.llm.token_counts import token_count
 from repotide.llm.tokenizing import tokenizer_path
+from repotide.llm.toxicity import fit_toxicity
+from repotide.llm.words import single_spaced
 from repotide.operators.lineage import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
@@ -48,4 +54,49 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix that weighs the sources 5, 2 and 1 in turn."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"), mixing.repeating_weights((5, 2, 1))).usage()
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mix_sources(docs, mixing.repeating_weights(SOURCE_WEIGHTS)).usage()
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, of every embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings")).rows
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at 80% of their four-word shingles, and whether it is the one to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash.near_duplicates(docs, minhash.Similarity(shingle_words=4)).drop("variant")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in 20 that occurred earlier, and a digest of the words that are left."""
+    docs = texts_of(read_table(spark, data_dir, "documents"))
+    cut = substrings.remove_repeats(docs, min_words=20, count_as="n_removed").withColumn("text", single_spaced("text"))
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    n_words = F.col("n_removed") + F.when(F.col("text") == "", 0).otherwise(spaces + 1)
+    return cut.select("doc_id", n_words.alias("n_words"), "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class bigram model that learned from six in seven of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = fit_class_model(docs.where(~held_out))
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's toxicity by a network that learned from the labels of two in three of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -139,7 +139,8 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
     responses, revisits = rows.where("original_id IS NULL"), rows.where("original_id IS NOT NULL").drop("own")
     originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "own")
     resolved = skew_join(revisits, originals, ["original_id"], "left", at_most=count)
-    return resolved.unionByName(responses, allowMissingColumns=True).select("page_id", "own.*", "record_type", "refers_to")
+    both = resolved.unionByName(responses, allowMissingColumns=True)
+    return both.select("page_id", "own.*", "record_type", "refers_to")
 
 
 def _originals(captures: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from repotide.llm.arrays import offsets_of, ranges, text_bytes
+from repotide.llm.arrays import text_bytes
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -31,6 +31,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space. Only the white space that is anything else gets replaced."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 class Words(NamedTuple):
     """Word ``j`` is ``data[starts[j]:ends[j]]``, and text ``i`` has the words ``offsets[i]`` to ``offsets[i + 1]``."""
 
@@ -43,11 +48,6 @@ class Words(NamedTuple):
         """The fingerprint of every word."""
         return span_fingerprints(self.data, self.starts, self.ends - self.starts)
 
-    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The fingerprints and offsets of each text's runs of ``size`` words, in order. A shorter text has none."""
-        counts = np.maximum(np.diff(self.offsets) - size + 1, 0)
-        return run_fingerprints(self.fingerprints(), size)[ranges(self.offsets[:-1], counts)], offsets_of(counts)
-
 
 def split_words(texts: pa.Array, separators: str = string.whitespace) -> Words:
     """Find the words between the ASCII ``separators``. A null text has none."""

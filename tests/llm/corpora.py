@@ -50,3 +50,12 @@ def documents(spark, rows, partitions=3):
 
 def sample_rows(spark, data_dir, table, *columns):
     return [tuple(row) for row in spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns).collect()]
+
+
+def smallest_reachable(nodes, links):
+    """The smallest node that each node is connected with."""
+    smallest = {node: node for node in nodes}
+    while unequal := [link for link in links if smallest[link[0]] != smallest[link[1]]]:
+        for a, b in unequal:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest
