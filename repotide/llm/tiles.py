@@ -38,7 +38,8 @@ def compare_in_tiles(
         placed = skew_join(rows, grids, [key], other_at_most=count)
         placed = placed.withColumn(own, F.pmod(F.xxhash64(row_id), own))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copies.groupBy(key, "_rows", "_columns")
+        # Renaming makes the columns new ones to Spark, which otherwise refuses two sides that come from one table.
+        return copies.toDF(*copies.columns).groupBy(key, "_rows", "_columns")
 
     def compare_tile(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         return compare(left_block, right_block) if len(left_block) and len(right_block) else pa.table({})
