@@ -52,7 +52,7 @@ _FALSE_ALARMS = 0.03
 
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 0.5
+_EMBEDDING_RATE = 0.05
 
 
 class _Windows(NamedTuple):
@@ -106,7 +106,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, per_label: int = 5000, rounds: int = 2, steps: int = 120, seed: int = 0
+    docs: DataFrame, labels: DataFrame, *, per_label: int = 5000, rounds: int = 2, steps: int = 200, seed: int = 0
 ) -> ToxicityModel:
     """Train on at most ``per_label`` toxic and as many clean documents, drawn by hash from those that ``labels`` marks.
 
