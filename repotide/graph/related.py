@@ -4,29 +4,37 @@ Of all repositories that share the same people with a given one, the smallest ar
 repositories a person has, the more use is made of that:
 
 * Most people have a handful. The few pairs among those are listed and counted.
-* The rest are *hubs*. Repositories with the same hubs form a *class*, classes are paired in place of repositories, and
-  each class offers only its smallest members.
-* The few most prolific hubs are *giants*, through whom not even classes are paired. Each is one bit of a mask, and
-  every combination of bits offers only the smallest repositories that have it.
+* The rest are *hubs*. Repositories with the same hubs form a *class*, and only a class's smallest members are offered
+  as partners. Cheap candidates first give each repository a *floor* under its last wanted similarity. It then looks for
+  better ones through just enough of its rarest hubs, and keeps the best as it goes, so these pairs are never stored.
+* The few most prolific hubs are *giants*, through whom nobody looks. Each is one bit of a mask, and every combination
+  of bits offers only the smallest repositories that have it.
 
-An offer may understate what two repositories share, but then the pair is either also found in full or out of the race.
+A claim may understate what two repositories share, but then the pair is either also found in full or out of the race.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.operators.joins import salt, skew_join
-from repotide.operators.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from repotide.operators.lineage import checkpoint, checkpoint_and_measure
 from repotide.operators.ordering import top_per_group
 
 PARTNERS = 5
 MIN_SHARED = 2
 
-# A hub has more repositories than this, and so many hubs are giants. Neither value changes the result.
-HUB_DEGREE = 128
+# A hub has more repositories than the first of these, and so many hubs are giants. A repository's other hubs travel
+# with it as a list if there are no more than the third. None of the values changes the result.
+HUB_DEGREE = 32
 GIANTS = 10
+LISTED_HUBS = 256
+
+# Every probe of a hub meets many offers, so a hub is spread over several tasks from this many probes on.
+_PROBES_PER_TASK = 1_000
 
 _PAIR = ("repo_id", "size", "other_repo_id", "other_size")
 _SMALLEST_FIRST = ("other_size", "other_repo_id")
@@ -41,6 +49,7 @@ def related_repos(
     *,
     hub_degree: int = HUB_DEGREE,
     giants: int = GIANTS,
+    listed_hubs: int = LISTED_HUBS,
 ) -> DataFrame:
     """The ``partners`` others with the highest Jaccard ``similarity`` of people, of those sharing ``min_shared``.
 
@@ -53,21 +62,31 @@ def related_repos(
     is_hub = F.col("degree") > hub_degree
     links, found = checkpoint_and_measure(links, hub_links=F.count_if(is_hub))
 
-    ordinary, shares_enough = links.where(~is_hub).drop("degree"), F.col("shared") >= min_shared
+    ordinary = links.where(~is_hub).drop("degree")
     if found["hub_links"]:
-        # One more than wanted is offered, since a repository may find itself among the smallest.
-        claims = _pairs_with_hubs(ordinary, _with_giant_bit(links.where(is_hub), giants), count, partners + 1)
-        pairs = claims.where(shares_enough).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+        hubs = _Hubs(_with_giant_bit(links.where(is_hub), giants), count, partners, min_shared, listed_hubs)
+        best = hubs.best_partners(ordinary)
     else:
-        pairs = _listed_pairs(ordinary).where(shares_enough)
-    scored = pairs.selectExpr(
-        "repo_id",
-        "other_repo_id AS related_id",
-        "shared AS shared_people",
-        "shared / (size + other_size - shared) AS similarity",
+        best = _best(_listed_pairs(ordinary), partners, min_shared)
+    return best.selectExpr(
+        "repo_id", "position", "other_repo_id AS related_id", "shared AS shared_people", "similarity"
     )
-    best = top_per_group(scored, ["repo_id"], [F.desc("similarity"), F.desc("shared_people"), "related_id"], partners)
-    return best.select("repo_id", "position", "related_id", "shared_people", "similarity")
+
+
+def _best(pairs: DataFrame, partners: int, min_shared: int) -> DataFrame:
+    """Each repository's leading pairs, with ``similarity`` and ``position``. No pair may come twice."""
+    scored = pairs.where(F.col("shared") >= min_shared).select(*_PAIR, "shared", _similarity().alias("similarity"))
+    return top_per_group(scored, ["repo_id"], [F.desc("similarity"), F.desc("shared"), "other_repo_id"], partners)
+
+
+def _similarity() -> Column:
+    return F.expr("shared / (size + other_size - shared)")
+
+
+def _in_both_directions(pairs: DataFrame, own: list[str]) -> DataFrame:
+    other = [f"other_{name}" for name in own]
+    mirrored = F.struct(*(F.col(source).alias(name) for source, name in zip(other + own, own + other)))
+    return pairs.select(F.inline(F.array(F.struct(*own, *other), mirrored)), "shared")
 
 
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
@@ -81,8 +100,7 @@ def _listed_pairs(links: DataFrame) -> DataFrame:
     """
     own = [name for name in links.columns if name != "login"]
     other = [f"other_{name}" for name in own]
-    mirrored = F.struct(*(F.col(source).alias(name) for source, name in zip(other + own, own + other)))
-    return (
+    counted = (
         links.groupBy("login")
         .agg(F.collect_list(F.struct(*own)).alias("repos"))
         .select("repos", F.inline("repos"))
@@ -90,8 +108,8 @@ def _listed_pairs(links: DataFrame) -> DataFrame:
         .where("repo_id < other_repo_id")
         .groupBy(*own, *other)
         .agg(F.count("*").alias("shared"))
-        .select(F.inline(F.array(F.struct(*own, *other), mirrored)), "shared")
     )
+    return _in_both_directions(counted, own)
 
 
 def _with_giant_bit(hub_links: DataFrame, giants: int) -> DataFrame:
@@ -101,44 +119,94 @@ def _with_giant_bit(hub_links: DataFrame, giants: int) -> DataFrame:
     return hub_links.withColumn("bit", F.coalesce(*bits, F.lit(0)))
 
 
-def _pairs_with_hubs(links: DataFrame, hub_links: DataFrame, at_most: int, offered: int) -> DataFrame:
-    """The listed pairs with their shared hubs added, and the pairs that could win on shared hubs alone."""
-    # A class is named by a 128-bit hash of its hubs, so that no repository's hubs are ever gathered in one list.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
-    repos, classed = checkpoint_and_count(
-        hub_links.groupBy("repo_id", "size").agg(fingerprint.alias("class"), F.bit_or("bit").alias("giants"))
-    )
-
-    # How many hubs, giants aside, each two classes have in common.
-    class_links = skew_join(hub_links.where("bit = 0").select("repo_id", "login"), repos, ["repo_id"], at_most=at_most)
-    class_links = checkpoint(class_links.select("login", "class", "giants").distinct())
-    meetings = salt(class_links, ["login"], hot_above=HUB_DEGREE).spread().join(_as_other(class_links, "login"))
-    overlaps = checkpoint(meetings.groupBy("class", "giants", "other_class").agg(F.count("*").alias("hubs")))
-
-    links = skew_join(links, repos.drop("size"), ["repo_id"], "left", at_most=at_most)
-    listed, count = checkpoint_and_count(_listed_pairs(links))
-    listed = skew_join(listed, overlaps.drop("giants"), ["class", "other_class"], "left", at_most=count)
-    on_offer = salt(repos, ["class"], at_most=classed).spread().join(_class_offers(repos, overlaps, classed, offered))
-    in_full = listed.selectExpr(*_PAIR, f"shared + coalesce(hubs, 0) + {_SHARED_GIANTS} AS shared")
-    return in_full.union(on_offer.where("repo_id != other_repo_id").select(*_PAIR, "shared"))
-
-
-def _class_offers(repos: DataFrame, overlaps: DataFrame, at_most: int, offered: int) -> DataFrame:
-    """For each ``class`` and number of ``shared`` hubs, the ``offered`` smallest repositories that share so many."""
-
-    def smallest(rows: DataFrame, *within: str) -> DataFrame:
-        return top_per_group(rows, within, _SMALLEST_FIRST, offered).drop("position")
-
-    def with_combinations(rows: DataFrame, mask: str) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence(0, {mask})) AS bits").where(f"bits > 0 AND bits & {mask} = bits")
-
-    # Only a class's smallest members are ever offered: to the classes it overlaps, and to those with its giants.
-    members = checkpoint(smallest(_as_other(repos), "other_class"))
-    by_class = skew_join(overlaps, members, ["other_class"], at_most=at_most)
-    by_bits = smallest(with_combinations(smallest(members, "other_giants"), "other_giants"), "bits")
-    classes = members.selectExpr("other_class AS class", "other_giants AS giants").distinct()
-    by_giants = skew_join(with_combinations(classes, "giants"), by_bits, ["bits"], at_most=at_most)
-    offers = by_class.unionByName(by_giants, allowMissingColumns=True).selectExpr(
-        "class", *_SMALLEST_FIRST, f"coalesce(hubs, 0) + {_SHARED_GIANTS} AS shared"
-    )
-    return smallest(offers.distinct(), "class", "shared")
+class _Hubs:
+    """The search through the hubs' links. ``repos`` has a row for each repository with any."""
+
+    def __init__(self, hub_links: DataFrame, at_most: int, partners: int, min_shared: int, listed_hubs: int):
+        self.at_most, self.partners, self.min_shared = at_most, partners, min_shared
+        # A class is named by a 128-bit hash of its hubs, which needs no list of them.
+        fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
+        repos = hub_links.groupBy("repo_id", "size").agg(
+            fingerprint.alias("class"),
+            F.bit_or("bit").alias("giants"),
+            (F.count_if(F.col("bit") == 0) > listed_hubs).alias("is_crowded"),
+        )
+        offered = self._smallest(_as_other(repos), "other_class").selectExpr("other_repo_id", "true")
+        self.repos = checkpoint(repos.join(offered.toDF("repo_id", "is_offered"), "repo_id", "left").drop("class"))
+        lesser = hub_links.where("bit = 0").select("repo_id", "login", "degree")
+        self.links = checkpoint(self._join(lesser, self.repos, "repo_id"))
+
+    def best_partners(self, ordinary: DataFrame) -> DataFrame:
+        """The result of :func:`_best` over all pairs, given the links of the people who are no hubs."""
+        rarest_first = F.sort_array(F.collect_list(F.struct("degree", "login")))["login"].alias("hubs")
+        own = ["repo_id", "size", "giants", "is_offered"]
+        lists = checkpoint(self.links.where("NOT is_crowded").groupBy(own).agg(rarest_first))
+        offers = _as_other(lists.where("is_offered")).withColumn("login", F.explode("other_hubs"))
+
+        rarest = lists.withColumn("login", F.get("hubs", 0))
+        guesses = self._compared(self._join(rarest, self._smallest(offers, "login"), "login"))
+        known = checkpoint(self._merged(self._in_full(ordinary), self._by_giants(), self._with_crowded(), guesses))
+        return self._merged(known, _best(self._above_floor(lists, offers, known), self.partners, self.min_shared))
+
+    def _join(self, rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return skew_join(rows, other, [key], how, at_most=self.at_most)
+
+    def _smallest(self, rows: DataFrame, within: str) -> DataFrame:
+        # One more than wanted is offered, since a repository may find itself among the smallest.
+        return top_per_group(rows, [within], _SMALLEST_FIRST, self.partners + 1).drop("position")
+
+    def _merged(self, *claims: DataFrame) -> DataFrame:
+        pairs = reduce(DataFrame.union, (rows.select(*_PAIR, "shared") for rows in claims))
+        pairs = pairs.where("repo_id != other_repo_id").groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+        return _best(pairs, self.partners, self.min_shared)
+
+    @staticmethod
+    def _compared(pairs: DataFrame) -> DataFrame:
+        common = pairs.withColumn("common", F.array_intersect("hubs", "other_hubs"))
+        return common.withColumn("shared", F.expr(f"size(common) + {_SHARED_GIANTS}"))
+
+    def _above_floor(self, lists: DataFrame, offers: DataFrame, known: DataFrame) -> DataFrame:
+        """The pairs that share a listed hub and reach the floor. Each is counted at the rarest hub that it shares."""
+        floors = known.where(F.col("position") == self.partners).selectExpr("repo_id", "similarity AS floor")
+        probes = (
+            lists.join(floors, "repo_id", "left")
+            .fillna(0.0, ["floor"])
+            .select("*", F.posexplode("hubs").alias("rarer", "login"))
+            .withColumn("at_best", F.expr("size(hubs) - rarer + bit_count(giants)"))
+            .where(f"at_best >= {self.min_shared} AND at_best / size >= floor")
+        )
+        met = salt(probes, ["login"], hot_above=_PROBES_PER_TASK).spread().join(offers)
+        possible = met.where("least(at_best, other_size) / (size + other_size - least(at_best, other_size)) >= floor")
+        compared = self._compared(possible.where("repo_id != other_repo_id"))
+        return compared.where((_similarity() >= F.col("floor")) & (F.get("common", 0) == F.col("login")))
+
+    def _in_full(self, ordinary: DataFrame) -> DataFrame:
+        """The listed pairs with their shared hubs added. Those of the smaller repository are looked up in the other."""
+        links = self._join(ordinary, self.repos.select("repo_id", "giants"), "repo_id", "left")
+        pairs = checkpoint(_listed_pairs(links).where("(size, repo_id) < (other_size, other_repo_id)"))
+        key, hubs = ["repo_id", "other_repo_id"], self.links.select("repo_id", "login")
+        common = self._join(pairs.select(key), hubs, "repo_id").join(_as_other(hubs, "login"), [key[1], "login"])
+        counted = pairs.join(common.groupBy(key).count(), key, "left")
+        counted = counted.withColumn("shared", F.expr(f"shared + coalesce(count, 0) + {_SHARED_GIANTS}"))
+        return _in_both_directions(counted, ["repo_id", "size"])
+
+    def _with_crowded(self) -> DataFrame:
+        """The pairs of the few repositories that have too many hubs for a list, counted hub by hub."""
+        own = ["repo_id", "size", "giants"]
+        crowded = _as_other(self.links.where("is_crowded").select("login", *own), "login")
+        counted = self._join(self.links, crowded, "login").groupBy(*own, *crowded.columns[1:]).count()
+        return _in_both_directions(counted.withColumn("shared", F.expr(f"count + {_SHARED_GIANTS}")), own)
+
+    def _by_giants(self) -> DataFrame:
+        """For each repository and number of ``shared`` giants, the smallest others that share so many."""
+
+        def with_combinations(rows: DataFrame, mask: str) -> DataFrame:
+            combined = rows.selectExpr("*", f"explode(sequence(0, {mask})) AS bits")
+            return combined.where(f"bits > 0 AND bits & {mask} = bits")
+
+        repos = self.repos.select("repo_id", "size", "giants")
+        by_mask = self._smallest(_as_other(repos), "other_giants")
+        by_bits = self._smallest(with_combinations(by_mask, "other_giants"), "bits")
+        offers = with_combinations(repos.select("giants").distinct(), "giants").join(by_bits, "bits")
+        offers = offers.selectExpr(f"struct(giants, {_SHARED_GIANTS} AS shared) AS terms", *_SMALLEST_FIRST).distinct()
+        return self._join(repos, self._smallest(offers, "terms").select("terms.*", *_SMALLEST_FIRST), "giants")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.topics import topic_set
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import checkpoint_and_count
-from repotide.operators.ordering import top_per_group
+from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.operators.ordering import top_per_group, with_ranks
 
 SIMILAR_REPOS = 5
 MIN_TOPICS = 3
@@ -19,15 +17,16 @@ MIN_SIMILARITY = 0.5
 # One more than wanted is kept at every stage, since a repository may find itself among them.
 _KEPT = SIMILAR_REPOS + 1
 
-# A topic set is represented by this many of its topics: all of a short one, a MinHash sample of a long one.
-SKETCH_SIZE = 7
+# The topic sets are sorted in this many random ways, and compared with so many neighbours on either side in each.
+ORDERS = 40
+REACH = 4
 
 
 def similar_repos(repos: DataFrame) -> DataFrame:
     """For each repository, up to five others whose topics have a Jaccard ``similarity`` of at least a half.
 
-    Repositories with the same topics are handled as one set. Similarities are exact, and so is the choice of partners
-    among sets that fit the sketch; longer ones may miss a partner.
+    Repositories with the same topics are handled as one set. Similarities are exact and use all topics, but a partner
+    may be missed.
     """
     described = repos.select("id", topic_set().alias("topics")).where(F.size("topics") >= MIN_TOPICS)
     described, count = checkpoint_and_count(described)
@@ -36,7 +35,7 @@ def similar_repos(repos: DataFrame) -> DataFrame:
         .groupBy("topics")
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids"))
     )
-    candidates, candidate_count = checkpoint_and_count(_candidate_sets(sets, set_count))
+    candidates, candidate_count = checkpoint_and_count(_candidate_sets(sets))
     others = sets.selectExpr("set_id AS other_id", "topics AS other_topics", "ids")
     offers = (
         skew_join(candidates, others, ["other_id"], at_most=min(candidate_count, set_count))
@@ -59,23 +58,17 @@ def similar_repos(repos: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_sets(sets: DataFrame, count: int) -> DataFrame:
-    """Pair each topic set with itself and with the smallest sets that contain a large part of its sketch.
+def _candidate_sets(sets: DataFrame) -> DataFrame:
+    """Pair each topic set with itself and with its neighbours in each of several MinHash orders.
 
-    Of all sets that contain the same part, the smallest are the most similar. So a part that millions of sets have
-    still yields only a handful of candidates for each.
+    An order hashes all topics of a set, sorts the hashes and sorts the sets by those lists. Two sets agree in each next
+    hash with a chance of about their similarity, so the most similar tend to be adjacent. This is like a MinHash band
+    that gains rows until its bucket is small: topics that millions of sets share cause no more work than rare ones.
     """
-    size, mask = F.col("size"), F.col("mask")
-    sketch = F.slice(F.sort_array(F.transform("topics", lambda topic: F.xxhash64(topic))), 1, SKETCH_SIZE)
-    chosen = (F.when(mask.bitwiseAND(1 << bit) != 0, F.get("sketch", bit)).otherwise(0) for bit in range(SKETCH_SIZE))
-    # Sets that are half alike share at least half of each. Samples of such sets overlap a little less by chance.
-    least_part = F.when(size <= SKETCH_SIZE, size * MIN_SIMILARITY).otherwise(int(SKETCH_SIZE * MIN_SIMILARITY))
-    parts = (
-        sets.select("set_id", F.size("topics").alias("size"), sketch.alias("sketch"))
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(sketch)) - 1))"))
-        .where(F.bit_count(mask) >= least_part)
-        .select("set_id", "size", reduce(lambda left, right: left.bitwiseXOR(right), chosen).alias("part"))
-    )
-    smallest = top_per_group(parts, ["part"], ["size", "set_id"], _KEPT)
-    met = skew_join(parts, smallest.selectExpr("part", "set_id AS other_id"), ["part"], at_most=count)
-    return met.select("set_id", "other_id").union(sets.select("set_id", "set_id")).distinct()
+    hashes = F.sort_array(F.transform("topics", lambda topic: F.hash("ordering", topic)))
+    hashed = sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
+    order = ["ordering", "hashes", "set_id"]
+    ranked = with_ranks(hashed.withColumn("hashes", hashes).select(order), {"place": order})
+    placed = checkpoint(ranked.select("set_id", "place"))
+    around = placed.selectExpr("set_id AS other_id", f"explode(sequence(place - {REACH}, place + {REACH})) AS place")
+    return placed.join(around, "place").select("set_id", "other_id").distinct()

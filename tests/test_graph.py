@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import count
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -13,7 +14,9 @@ from repotide.analytics.sql import TOPIC_PAIRS
 from repotide.analytics.topics import topic_pairs
 from repotide.graph import queries
 from repotide.graph.related import related_repos
+from repotide.graph.similar import similar_repos
 from repotide.graph.themes import MIN_COVERAGE, MIN_LIFT, topic_communities
+from repotide.operators.lineage import checkpoint_and_count
 from repotide.plans.cleaning import memberships
 from repotide.plans.sql import CATEGORISED_REPOS, COMMIT_TOTALS, MEMBERSHIPS
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_REPOS
@@ -126,19 +129,60 @@ def test_similar_repos_reach_nine_tenths_of_the_best_possible(graph):
     assert partners.keys() == sets.keys() and reached >= 0.9 * possible
 
 
-@pytest.mark.parametrize("min_shared, hub_degree, giants", [(2, 8, 3), (1, 8, 10), (2, 1, 0)])
-def test_related_repos_are_exact_however_the_work_is_divided(strained, min_shared, hub_degree, giants):
-    draw = Random(hub_degree + giants)
-    reach = {"all": 0.9, "half": 0.5, "third": 0.33} | {f"p{number}": 0.2 * 0.9**number for number in range(30)}
-    teams = {repo: {login for login, share in reach.items() if draw.random() < share} for repo in range(120)}
+def test_similar_repos_with_long_topic_lists(spark):
+    draw, sets = Random(0), []
+
+    def filled(topics: set, size: int) -> set:
+        while len(topics) < size:
+            topics.update(draw.choices([f"t{rank}" for rank in range(60)], [1 / rank for rank in range(1, 61)]))
+        return topics
+
+    for size in draw.choices(range(12, 21), k=750):
+        first = filled(set(), size)
+        sets += [first, filled(set(draw.sample(sorted(first), round(0.7 * size))), size)]
+    repos = frame(spark, RAW_REPOS, [fetch(repo, topics=sorted(topics)) for repo, topics in enumerate(sets)])
+    exact = ([len(own & other) / len(own | other) for other in sets if other is not own] for own in sets)
+    possible = sum(similarity for row in exact for similarity in sorted(row)[-5:] if similarity >= 0.5)
+    assert sum(row["similarity"] for row in records(similar_repos(repos))) >= 0.95 * possible
+
+
+def closest_teams(teams: dict[int, set], min_shared: int) -> list[tuple]:
     expected = []
     for repo, own in teams.items():
         partners = [(len(own & team), len(own | team), other) for other, team in teams.items() if other != repo]
         ranked = sorted((-both / either, -both, other) for both, either, other in partners if both >= min_shared)
         expected += [(repo, place, other, -both, -share) for place, (share, both, other) in enumerate(ranked[:5], 1)]
+    return expected
+
+
+@pytest.mark.parametrize("min_shared, hub_degree, giants, listed", [(2, 8, 3, 2), (1, 8, 10, 256), (2, 1, 0, 4)])
+def test_related_repos_are_exact_however_the_work_is_divided(strained, min_shared, hub_degree, giants, listed):
+    draw = Random(hub_degree + giants)
+    reach = {"all": 0.9, "half": 0.5, "third": 0.33} | {f"p{number}": 0.2 * 0.9**number for number in range(30)}
+    teams = {repo: {login for login, share in reach.items() if draw.random() < share} for repo in range(120)}
     members = frame(strained, RAW_CONTRIBUTORS, [member(repo, login) for repo in teams for login in teams[repo]])
-    found = related_repos(memberships(members), members.count(), 5, min_shared, hub_degree=hub_degree, giants=giants)
-    assert sorted(found.collect()) == expected
+    found = related_repos(
+        memberships(members), members.count(), 5, min_shared, hub_degree=hub_degree, giants=giants, listed_hubs=listed
+    )
+    assert sorted(found.collect()) == closest_teams(teams, min_shared)
+
+
+def test_twice_the_repositories_with_random_hubs_store_twice_the_rows(spark):
+    stored = []
+
+    def counted_checkpoint(rows):
+        rows, size = checkpoint_and_count(rows)
+        stored[-1] += size
+        return rows
+
+    for size in (600, 1_200):
+        draw = Random(size)
+        teams = {repo: {f"hub{hub}" for hub in range(100) if draw.random() < 0.08} for repo in range(size)}
+        members = frame(spark, RAW_CONTRIBUTORS, [member(repo, login) for repo in teams for login in teams[repo]])
+        stored.append(0)
+        with mock.patch("repotide.graph.related.checkpoint", counted_checkpoint):
+            assert sorted(related_repos(memberships(members), members.count()).collect()) == closest_teams(teams, 2)
+    assert stored[1] < 2.2 * stored[0]
 
 
 def test_people_on_every_repository_do_not_pair_them_all(spark):
