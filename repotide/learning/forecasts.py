@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +23,13 @@ RELEASE_HORIZON = timedelta(days=90)
 _STEADY_DAYS = 28
 _RECENT_DAYS = (2, 7, 14)
 
-# With fewer examples than this, a fitted correction to the steady pace would mostly be noise.
-_MIN_EXAMPLES = 200
+# The ridge penalty. It is fixed, so it holds the correction near zero on thin data and fades as examples grow.
+_PENALTY = 50.0
 
 _RELEASE_COUNT_DAYS = (30, 90, 180, 365)
 
 
-def _fitted_sum(regression: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+def _fitted_sum(regression: LogisticRegression, examples: DataFrame) -> Column:
     """Fit the regression to the ``label`` of the examples, and return its weighted sum of the ``features`` array."""
     model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     weights = model.coefficients.toArray().tolist()
@@ -72,17 +73,19 @@ def _pace(gains: DataFrame, origins: list[date]) -> DataFrame:
 def forecast_star_gain(snapshots: DataFrame, cutoff: date) -> DataFrame:
     """The stars that each repository will gain in the two weeks after ``cutoff``, next to the actual gain if known.
 
-    The forecast is the repository's steady pace, corrected by a regression on its latest days. The regression is
+    The forecast is the repository's steady pace, corrected by a ridge regression on its latest days. That is
     fitted on the two weeks that end at the cutoff, so no later row can influence it.
     """
     rehearsal = cutoff - STAR_HORIZON
     is_example = (F.col("origin") == rehearsal) & F.isnotnull("actual_gain")
     paces = _pace(daily_gains(snapshots), [rehearsal, cutoff])
-    paces, found = checkpoint_and_measure(paces, examples=F.count_if(is_example))
-    log_gain = F.col("steady")
-    if found["examples"] >= _MIN_EXAMPLES:
-        examples = paces.where(is_example).withColumn("label", F.log1p("actual_gain") - log_gain)
-        log_gain += _fitted_sum(LinearRegression(regParam=0.1, fitIntercept=False, solver="normal"), examples)
+    terms = [F.get("features", index) for index in range(len(_RECENT_DAYS))]
+    factors = product(terms, [*terms, F.log1p("actual_gain") - F.col("steady")])
+    moments = {f"moment{index}": F.sum(F.when(is_example, one * other)) for index, (one, other) in enumerate(factors)}
+    paces, found = checkpoint_and_measure(paces, **moments)
+    sums = np.reshape([found[name] or 0.0 for name in moments], (len(terms), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _PENALTY * np.eye(len(terms)), sums[:, -1]).tolist()
+    log_gain = sum((weight * term for weight, term in zip(weights, terms)), F.col("steady"))
     predicted = F.greatest(F.expm1(log_gain), F.lit(0.0)).alias("predicted_gain")
     return paces.where(F.col("origin") == cutoff).select("repo_id", "stars_at_cutoff", predicted, "actual_gain")
 

@@ -18,15 +18,17 @@ BURST_MULTIPLE = 5
 
 # What speaks against a burst, and the test for it. A test that lacks the data to decide counts as not met.
 BURST_SIGNS = {
-    "no_release": "NOT near_release",
+    "no_release": "publishes_releases AND NOT near_release",
     "downloads_flat": "downloads_after < 1.1 * downloads_before",
     "forks_flat": "expected_forks >= 8 AND fork_gain < expected_forks / 4",
     "abrupt_end": "afterglow < last_excess / 10",
     "stars_doubled": "star_gain >= greatest(stars_before, 100)",
 }
 
-# Honest bursts often show one sign, so it takes this many to make one suspect.
+# Honest bursts often show one sign, so it takes this many to make one suspect. One of them must be direct: the other
+# two describe any small project that goes viral.
 SUSPECT_FROM = 2
+DIRECT_SIGNS = ["downloads_flat", "forks_flat", "abrupt_end"]
 
 # Losing this share of all stars at once is what happens when the code host removes fake accounts.
 PURGE_SHARE = 0.05
@@ -70,6 +72,7 @@ def _with_context(events: DataFrame, releases: DataFrame, downloads: DataFrame)
     """Add the releases and downloads of the week either side of each event's start, by an equi-join on those days."""
     offset = F.col("offset")
     release_days = releases.selectExpr("repo_id", "date(published_at) AS day", "true AS released").distinct()
+    publishers = release_days.where("day IS NOT NULL").selectExpr("repo_id", "true AS publishes_releases").distinct()
     download_days = downloads.groupBy("repo_id", "download_date").sum("downloads").toDF("repo_id", "day", "downloads")
     return (
         events.withColumn("offset", F.expr("explode(sequence(-7, 6))"))
@@ -82,6 +85,7 @@ def _with_context(events: DataFrame, releases: DataFrame, downloads: DataFrame)
             F.avg(F.when(offset < 0, F.col("downloads"))).alias("downloads_before"),
             F.avg(F.when(offset >= 0, F.col("downloads"))).alias("downloads_after"),
         )
+        .join(publishers, "repo_id", "left")
     )
 
 
@@ -93,12 +97,13 @@ def inflated_stars(snapshots: DataFrame, releases: DataFrame, downloads: DataFra
     """
     is_burst, gain = F.col("is_burst"), F.col("star_gain")
     signs = F.array_compact(F.array(*(F.when(is_burst & F.expr(test), name) for name, test in BURST_SIGNS.items())))
+    is_suspect = (F.size("signs") >= SUSPECT_FROM) & F.arrays_overlap("signs", F.lit(DIRECT_SIGNS))
     return (
         _with_context(_events(snapshots), releases, downloads)
         .withColumn("signs", signs)
         .groupBy("repo_id")
         .agg(
-            F.sum(F.when(F.size("signs") >= SUSPECT_FROM, gain).otherwise(0)).alias("suspect_stars"),
+            F.sum(F.when(is_suspect, gain).otherwise(0)).alias("suspect_stars"),
             F.sum(F.when(is_burst, 0).otherwise(-gain)).alias("purged_stars"),
             F.count_if(is_burst).alias("bursts"),
             F.max(F.when(is_burst, F.struct(F.size("signs"), gain, "start", "signs"))).alias("worst"),

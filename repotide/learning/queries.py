@@ -1,4 +1,7 @@
-"""Train a model on the tables of a data folder and return its predictions."""
+"""Train a model on the tables of a data folder and return its predictions.
+
+A query that is given a ``store_dir`` prefers the tables that jobs have written there to those that landed.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from repotide.domain import AS_OF
 from repotide.learning import forecasts, inflation, profiles, recommendations, text, themes
 from repotide.plans import cleaning, metrics, scoring
 from repotide.sources.inputs import Inputs
+from repotide.sources.tracked import Tracked
 
 # The latest cutoffs whose outcome the last full day before ``AS_OF`` still shows.
 _STAR_CUTOFF = AS_OF.date() - timedelta(days=1) - forecasts.STAR_HORIZON
@@ -27,9 +31,11 @@ def readme_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.text_themes(cleaning.categorised_repos(Inputs(spark, data_dir).raw_repos))
 
 
-def forecast_star_gain(spark: SparkSession, data_dir: str, cutoff: date = _STAR_CUTOFF) -> DataFrame:
+def forecast_star_gain(
+    spark: SparkSession, data_dir: str, cutoff: date = _STAR_CUTOFF, store_dir: str | None = None
+) -> DataFrame:
     """How many stars each watched repository gains in the two weeks after the cutoff: forecast and outcome."""
-    return forecasts.forecast_star_gain(Inputs(spark, data_dir).repo_snapshots, cutoff)
+    return forecasts.forecast_star_gain(Tracked(spark, data_dir, store_dir).repo_snapshots, cutoff)
 
 
 def predict_next_release(spark: SparkSession, data_dir: str, cutoff: datetime = _RELEASE_CUTOFF) -> DataFrame:
@@ -49,18 +55,22 @@ def recommend_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_and_check(cleaning.memberships(Inputs(spark, data_dir).raw_contributors))
 
 
-def detect_inflated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_inflated_stars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The repositories with a burst or purge of stars, flagged where their growth looks bought rather than earned."""
-    data = Inputs(spark, data_dir)
+    data = Tracked(spark, data_dir, store_dir)
     releases = cleaning.current_releases(data.raw_releases)
     return inflation.inflated_stars(data.repo_snapshots, releases, cleaning.current_downloads(data.package_downloads))
 
 
 def earned_rising_stars(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, age_limit: int = lists.DEFAULT_AGE_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    age_limit: int = lists.DEFAULT_AGE_LIMIT,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The rising list without the repositories whose stars look bought; the next best take their places."""
-    repos = metrics.with_activity(cleaning.categorised_repos(Inputs(spark, data_dir).raw_repos), as_of)
-    flagged = detect_inflated_stars(spark, data_dir).where("is_inflated").selectExpr("repo_id AS id")
+    repos = metrics.with_activity(cleaning.categorised_repos(Tracked(spark, data_dir, store_dir).raw_repos), as_of)
+    flagged = detect_inflated_stars(spark, data_dir, store_dir).where("is_inflated").selectExpr("repo_id AS id")
     earned = scoring.with_momentum(repos, lists.RISING_COLUMNS).join(flagged, "id", "left_anti")
     return lists.rising_stars(earned, age_limit)

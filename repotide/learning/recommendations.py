@@ -1,11 +1,16 @@
-"""Recommend repositories to people from the ones that they already work on."""
+"""Recommend repositories to people by random walks from the ones that they already work on.
+
+A walk goes from one of a person's repositories to another of its people, and on to another repository of theirs. The
+share of walks that end at a repository is its score (Eksombatchai et al., "Pixie", 2018). Every repository within that
+distance can be reached, yet a step is one lookup by position, so large teams and prolific people cost no more than
+others and no pairs of repositories are formed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.graph.related import related_repos
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count
 from repotide.operators.ordering import highest_first, top_per_group, with_ranks
@@ -13,35 +18,42 @@ from repotide.operators.ordering import highest_first, top_per_group, with_ranks
 RECOMMENDATIONS = 10
 ACTIVE_REPOS = 3
 
-# The model is each repository's nearest neighbours by shared people.
-_NEIGHBOURS = 20
-
-# What a similarity of 1 is worth.
-_POINTS = 2**30
+# A person sends out at least this many walks, the same number from each of their repositories.
+WALKS = 200
 
-# A person's walk down the list of popular repositories is shared out in stretches of this many places.
+# A person's way down the list of popular repositories is shared out in stretches of this many places.
 _STRETCH = 1_000
 
 
+def _walk_ends(members: DataFrame, own: DataFrame) -> DataFrame:
+    """For each ``login`` of ``own``, the share of its walks that end at a ``repo_id``. The draws are hashes."""
+    links = with_ranks(members, {"repo_place": ["repo_id"]}, within=["login"], size="repos").where("repos > 1")
+    links = checkpoint(with_ranks(links, {"person_place": ["login"]}, within=["repo_id"], size="people"))
+
+    def step(walks: DataFrame, at: str, place: str, choices: str) -> DataFrame:
+        skipped = F.pmod(F.xxhash64("walker", "start", "walk", F.lit(at)), F.col(choices) - 1)
+        another = ((F.col(place) + skipped) % F.col(choices) + 1).alias(place)
+        moving = walks.where(F.col(choices) > 1).select("walker", "start", "walk", "sent", at, another)
+        return moving.join(links, [at, place])
+
+    each = F.ceil(WALKS / F.col("repos"))
+    walks = links.join(own, ["login", "repo_id"], "left_semi").withColumns(
+        {"walker": F.col("login"), "start": F.col("repo_id"), "sent": each * F.col("repos")}
+    )
+    walks = walks.withColumn("walk", F.explode(F.sequence(F.lit(1), each)))
+    ends = step(step(walks, "repo_id", "person_place", "people"), "login", "repo_place", "repos")
+    visits = ends.groupBy("walker", "sent", "repo_id").count()
+    return visits.selectExpr("walker AS login", "repo_id", "count / sent AS score")
+
+
 def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
     """Ten repositories for each of ``people`` that they do not work on yet, given ``count`` checkpointed memberships.
 
-    A repository scores the sum of its similarities to the person's own ones that it is a nearest neighbour of. Where
-    that yields fewer than ten, the most popular repositories fill the list, with scores below zero.
+    Where a person's walks reach fewer than ten, or they have only one repository, the most popular repositories fill
+    the list, with scores below zero.
     """
-    neighbours = related_repos(members, count, _NEIGHBOURS, min_shared=1)
     own, owned = checkpoint_and_count(skew_join(members, people, ["login"], "left_semi", at_most=count))
-    # Whole-number points add up alike in any order. A person's own repositories come along without any, as vetoes.
-    points = (F.col("similarity") * _POINTS).cast("bigint").alias("points")
-    similar = (
-        skew_join(own, neighbours, ["repo_id"], at_most=owned)
-        .select("login", F.col("related_id").alias("repo_id"), points)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("login", "repo_id")
-        .agg((F.sum("points") / _POINTS).alias("score"), F.bool_or(F.isnull("points")).alias("is_own"))
-        .where("NOT is_own")
-        .drop("is_own")
-    )
+    similar = _walk_ends(members, own).join(own, ["login", "repo_id"], "left_anti")
     by_score = [F.desc("score"), "repo_id"]
     similar = checkpoint(top_per_group(similar, ["login"], by_score, RECOMMENDATIONS))
     served = similar.where(F.col("position") == RECOMMENDATIONS).select("login")

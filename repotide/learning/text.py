@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.domain import OTHER_CATEGORY
 from repotide.learning.holdout import is_held_out
-from repotide.operators.lineage import checkpoint_and_measure
-
-# The models know this many of the most widespread words, which bounds their size whatever that of the corpus.
-VOCABULARY = 2**18
+from repotide.operators.joins import skew_join
+from repotide.operators.lineage import checkpoint_and_count
 
 _SMOOTHING = 0.3
 
+# A tag has a name right after its bracket, and then only attributes with values. So "a < b or c > d" is prose.
+_TAG = r"""</?[a-z][a-z0-9]*+(?:\s++[\w:-]++=(?:"[^"<>]*+"|'[^'<>]*+'|[^\s"'<>]++))*+\s*+/?>"""
+
 # Link targets and HTML tags are skipped: they name files and hosts, not what a project does.
-_SEPARATORS = r"\]\([^)\s]*+\)|<[^<>]*+>|https?://\S++|[^\p{L}\p{M}\p{N}]"
+_LINK_TARGET = r'\]\([^)\s]*+(?: "[^"\n]*+")?\)'
+_SEPARATORS = rf"{_LINK_TARGET}|{_TAG}|https?://\S++|[^\p{{L}}\p{{M}}\p{{N}}]"
 
 
-def words() -> Column:
-    """The distinct lower-case words of the whole description and README. Repeats would let long texts dominate."""
-    text = F.lower(F.concat_ws(" ", "description", "readme_content"))
+def words(*columns: str) -> Column:
+    """The distinct lower-case words of whole texts, by default the description and the README."""
+    text = F.lower(F.concat_ws(" ", *(columns or ("description", "readme_content"))))
     return F.array_remove(F.array_distinct(F.split(text, _SEPARATORS)), "").alias("words")
 
 
@@ -32,24 +32,33 @@ def categories_from_text(repos: DataFrame) -> DataFrame:
     """Predict a category with naive Bayes for each repository that it was not trained on.
 
     Those are the ``unlabelled`` ones, whose topics gave no category, and a ``held_out`` fifth of the others, on which
-    the accuracy can be measured. With nothing to train on, everything stays uncategorised at confidence 0.
+    the accuracy can be measured. The model is a table with a row for every word, however many there are. With nothing
+    to train on, everything stays uncategorised at confidence 0.
     """
     role = F.when(F.col("category") == OTHER_CATEGORY, "unlabelled").when(is_held_out("id"), "held_out")
     texts = repos.select("id", role.alias("role"), F.col("category").alias("known_category"), words())
     # A blank is no word, so it can stand for the absence of text, which is a clue like any other.
-    texts = texts.withColumn("words", F.expr("if(size(words) = 0, array(' '), words)"))
-    texts, found = checkpoint_and_measure(texts, examples=F.count_if(F.isnull("role")))
+    texts, count = checkpoint_and_count(texts.withColumn("words", F.expr("if(size(words) = 0, array(' '), words)")))
     training, rest = texts.where("role IS NULL"), texts.where("role IS NOT NULL")
-    if not found["examples"]:
+    totals = sorted(training.groupBy("known_category").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    if not totals:
         return rest.drop("words").withColumns({"predicted_category": F.lit(OTHER_CATEGORY), "confidence": F.lit(0.0)})
 
-    labels = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
-            NaiveBayes(smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]),
-        ]
-    ).fit(labels.transform(training))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(rest).select("id", "role", "known_category", "predicted_category", confidence)
+    categories, word = [category for category, _, _ in totals], F.explode("words").alias("word")
+    log_uses = (F.log(F.count_if(F.col("known_category") == category) + _SMOOTHING) for category in categories)
+    model = training.select("known_category", word).groupBy("word").agg(F.array(*log_uses).alias("log_uses"))
+    model, vocabulary = checkpoint_and_count(model)
+    fits = (
+        F.sum(F.get("log_uses", index) - math.log(uses + _SMOOTHING * vocabulary))
+        for index, (_, _, uses) in enumerate(totals)
+    )
+    known_words = skew_join(rest.select("id", word), model, ["word"], at_most=count)
+    evidence = known_words.groupBy("id").agg(F.array(*fits).alias("fits"))
+
+    priors = F.lit([math.log(examples) for _, examples, _ in totals])
+    scored = rest.drop("words").join(evidence, "id", "left")
+    scored = scored.withColumn("scores", F.coalesce(F.zip_with(priors, "fits", lambda prior, fit: prior + fit), priors))
+    best = F.array_max("scores")
+    winner = F.element_at(F.lit(categories), F.array_position("scores", best).cast("int")).alias("predicted_category")
+    confidence = 1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return scored.select("id", "role", "known_category", winner, confidence.alias("confidence"))

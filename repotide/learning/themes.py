@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.domain import OTHER_CATEGORY
 from repotide.functions.constants import constant
-from repotide.learning.text import VOCABULARY, words
-from repotide.operators.joins import broadcast_if_small
+from repotide.learning.latent import latent_coordinates
+from repotide.learning.text import words
+from repotide.operators.joins import skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count
+from repotide.operators.ordering import top_per_group
 
 THEME_WORDS = 10
 
-# K-means makes more clusters than there are likely to be themes, and those that are this alike are joined again.
-CLUSTERS = 24
-_SAME_THEME = 0.25
-_ITERATIONS = 12
+# K-means makes this many clusters in as many latent dimensions, and those that are this alike are joined again.
+CLUSTERS = 12
+_SAME_THEME = 0.6
+_ITERATIONS = 15
 
 # A word helps to tell themes apart if it is in at least so many texts, and in at most this share of them.
-_RAREST_WORD = 3
+_RAREST_WORD = 2
 _COMMONEST_WORD = 0.2
 
 
@@ -31,52 +33,65 @@ def text_themes(repos: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
     A theme ``is_missed`` by the fixed categories if most of its repositories are uncategorised.
     """
-    texts, count = checkpoint_and_count(repos.select("id", "full_name", "category", words()))
-    assigned, word_lists = _assign_themes(texts, count, clusters)
+    described = words("description").alias("described")
+    texts, count = checkpoint_and_count(repos.select("id", "full_name", "category", words(), described))
+    entries, size = checkpoint_and_count(_weighted_words(texts, count))
+    themes = _assign_themes(entries, count, clusters) if size else entries.selectExpr("id", "0 AS theme")
+    assigned = checkpoint(texts.drop("words", "described").join(themes, "id", "left"))
     summaries = assigned.groupBy("theme").agg(
         F.count("*").alias("theme_repos"),
         F.avg((F.col("category") == OTHER_CATEGORY).cast("int")).alias("uncategorised_share"),
     )
-    return assigned.join(broadcast_if_small(summaries, clusters + 1), "theme", "left").select(
-        "id",
-        "full_name",
-        "category",
-        "theme",
-        F.get(constant(word_lists, "array<array<string>>"), "theme").alias("theme_words"),
-        "theme_repos",
-        "uncategorised_share",
-        (F.col("uncategorised_share") > 0.5).alias("is_missed"),
+    summaries = _theme_words(entries.join(themes, "id"), summaries, count).join(summaries, "theme")
+    return (
+        skew_join(assigned, summaries, ["theme"], "left", at_most=count)
+        .select("id", "full_name", "category", *summaries.columns)
+        .withColumn("is_missed", F.col("uncategorised_share") > 0.5)
     )
 
 
-def _assign_themes(texts: DataFrame, count: int, clusters: int) -> tuple[DataFrame, list[list[str]]]:
-    """Add each text's ``theme``, by k-means on the directions of TF-IDF vectors; also list the words of each theme."""
-    without_themes = texts.withColumn("theme", F.lit(None).cast("int")), []
-    if _COMMONEST_WORD * count < _RAREST_WORD:
-        return without_themes
-    vectoriser = CountVectorizer(
-        inputCol="words", outputCol="present", vocabSize=VOCABULARY, minDF=_RAREST_WORD, maxDF=_COMMONEST_WORD * count
-    ).fit(texts)
-    vocabulary = np.array(vectoriser.vocabulary, dtype=object)
-    if not vocabulary.size:
-        return without_themes
-    present = checkpoint(vectoriser.transform(texts).drop("words"))
-    vectors = IDF(inputCol="present", outputCol="features").fit(present).transform(present)
-    is_telling = F.size(F.unwrap_udt("present")["values"]) > 0
-    k_means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, solver="row", seed=1)
-    model = k_means.fit(vectors.where(is_telling))
-
-    theme_of_cluster, directions = _join_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))
+def _weighted_words(texts: DataFrame, count: int) -> DataFrame:
+    """``id``, ``word`` and a ``weight`` that gives each text length one.
+
+    A word weighs more the rarer it is and the more often it is in descriptions. Those say what a project is about,
+    whereas words that only READMEs have are mostly instructions and markup.
+    """
+    uses = texts.select("id", "described", F.explode("words").alias("word"))
+    holders, describers = F.count("*"), F.count_if(F.array_contains("described", F.col("word")))
+    weight = F.log((count + 1) / (holders + 1)) * F.sqrt((describers + 0.1) / (holders + 1))
+    is_telling = holders.between(_RAREST_WORD, _COMMONEST_WORD * count)
+    telling = uses.groupBy("word").agg(F.when(is_telling, weight).alias("weight")).dropna()
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("id")))
+    weighted = skew_join(uses.drop("described"), telling, ["word"], at_most=count)
+    return weighted.withColumn("weight", F.col("weight") / length)
+
+
+def _assign_themes(entries: DataFrame, count: int, clusters: int) -> DataFrame:
+    """Each ``id`` with its ``theme``, by k-means on the directions of the texts' latent coordinates."""
+    points = latent_coordinates(entries, count, clusters).where("exists(coordinates, value -> abs(value) > 1e-100)")
+    points = checkpoint(points.select("id", array_to_vector(F.col("coordinates")).alias("features")))
+    model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, solver="row", seed=1).fit(points)
+    theme_of_cluster = _join_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))
     theme = F.get(constant(theme_of_cluster, "array<int>"), "prediction")
-    themed = model.transform(vectors.where(is_telling)).select("id", "full_name", "category", theme.alias("theme"))
-    assigned = themed.unionByName(present.where(~is_telling).drop("present"), allowMissingColumns=True)
-    return checkpoint(assigned), vocabulary[np.argsort(-directions, kind="stable")[:, :THEME_WORDS]].tolist()
+    return model.transform(points).select("id", theme.alias("theme"))
+
+
+def _theme_words(entries: DataFrame, summaries: DataFrame, count: int) -> DataFrame:
+    """Each ``theme`` with the ``theme_words`` that weigh most in it beyond what its size would explain."""
+    totals = entries.groupBy("theme", "word").agg(F.sum("weight").alias("weight"))
+    totals = totals.withColumn("overall", F.sum("weight").over(Window.partitionBy("word")))
+    sizes = dict(summaries.dropna().select("theme", "theme_repos").collect())
+    shares = constant([sizes.get(theme, 0) / count for theme in range(max(sizes, default=-1) + 1)], "array<double>")
+    surplus = totals.withColumn("surplus", F.col("weight") - F.col("overall") * F.get(shares, "theme"))
+    best = top_per_group(surplus, ["theme"], [F.desc("surplus"), "word"], THEME_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return best.groupBy("theme").agg(in_order.word.alias("theme_words"))
 
 
-def _join_alike(centres: np.ndarray, sizes: np.ndarray) -> tuple[list[int], np.ndarray]:
+def _join_alike(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
     """Join the clusters that stand out from the average text in much the same direction, the most alike first.
 
-    Returns the theme of each cluster, and the direction in which each theme stands out.
+    Returns the theme of each cluster.
     """
     weights = np.maximum(sizes[: len(centres)], 1)
     offsets = (centres - np.average(centres, axis=0, weights=weights)) * weights[:, None]
@@ -87,5 +102,5 @@ def _join_alike(centres: np.ndarray, sizes: np.ndarray) -> tuple[list[int], np.n
         likeness = np.triu(directions @ directions.T, 1)
         kept, joined = np.unravel_index(likeness.argmax(), likeness.shape)
         if likeness[kept, joined] < _SAME_THEME:
-            return themes.tolist(), directions
+            return themes.tolist()
         themes = np.unique(np.where(themes == joined, kept, themes), return_inverse=True)[1]

@@ -44,6 +44,31 @@ def test_held_out_categories_do_not_influence_a_prediction(datasets):
     assert_same_rows(*(text.categories_from_text(rows).drop("role", "known_category") for rows in (repos, altered)))
 
 
+def test_prose_between_angle_brackets_counts_and_markup_does_not(spark):
+    readme = 'Latency < 5 ms\n> quote <b and c> <img src="x.png" width=3 /> </p> ![plot](out/y.png "a title")'
+    [found] = column(frame(spark, RAW_REPOS, [fetch(1, readme_content=readme)]).select(text.words()), "words")
+    assert found == ["latency", "5", "ms", "quote", "b", "and", "c", "plot"]
+
+
+def test_a_word_counts_however_many_others_there_are(spark):
+    common = [" ".join(f"w{block}x{word}" for word in range(3_000)) for block in range(90)]
+    rows = [(5 * number + 1, "NLP", "", readme) for number, readme in enumerate(common * 2)]
+    rows += [(2, "AI Agents", "rarest", ""), (5, "NLP", "rarest", ""), (10, "NLP", "unseen", "")]
+    repos = spark.createDataFrame(rows, "id long, category string, description string, readme_content string")
+    confidence = by(text.categories_from_text(repos), "id", "confidence")
+    assert confidence[5] < confidence[10] == pytest.approx(180 / 181)
+
+
+def test_the_forecast_is_fitted_on_few_examples_too(spark):
+    speeding_up = [int(100 * 1.1**day) for day in range(50)]
+
+    def forecast(repos: int) -> float:
+        history = frame(spark, REPO_SNAPSHOTS, [row for repo in range(repos) for row in star_series(repo, speeding_up)])
+        return forecasts.forecast_star_gain(history, ago(1).date()).first().predicted_gain
+
+    assert forecast(20) > 1.5 * forecast(1)
+
+
 def test_star_forecast(source):
     outcomes = """
         SELECT repo_id, now.stars,
@@ -155,6 +180,13 @@ def test_a_theme_of_uncategorised_repositories_is_reported_as_missed(spark):
     assert sorted(found[7]["theme_words"]) == [f"w7x{word}" for word in range(10)]
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
+def test_the_samples_uncategorised_field_is_one_missed_theme(datasets, dataset):
+    found = records(queries.readme_themes(*datasets[dataset]).select("theme_words", "is_missed").dropna().distinct())
+    assert [row["is_missed"] for row in found if {"audio", "music", "voice"} & set(row["theme_words"])] == [True]
+    assert not {"png", "title", "plot", "img", "src", "out"} & {word for row in found for word in row["theme_words"]}
+
+
 @pytest.mark.parametrize("dataset", ["odd", "empty"])
 def test_themes_cope_with_hardly_any_text(datasets, dataset):
     found = by(queries.readme_themes(*datasets[dataset]), "id")
@@ -164,8 +196,8 @@ def test_themes_cope_with_hardly_any_text(datasets, dataset):
 
 
 def test_bought_growth_is_flagged_and_kept_off_the_rising_list(spark, tmp_path):
-    def history(repo, gains, forks_follow=True):
-        stars = (1_000 + np.cumsum(gains)).tolist()
+    def history(repo, gains, forks_follow=True, start=1_000):
+        stars = (start + np.cumsum(gains)).tolist()
         land(tmp_path, REPO_SNAPSHOTS, star_series(repo, stars, [n // 10 if forks_follow else 100 for n in stars]))
         land(tmp_path, RAW_REPOS, [fetch(repo, stars=stars[-1], created_at=ago(60))])
 
@@ -174,15 +206,19 @@ def test_bought_growth_is_flagged_and_kept_off_the_rising_list(spark, tmp_path):
     history(2, [*calm, 400, 200, 90, 40, 18, 9, *calm])
     history(3, [40] * 30)
     history(4, [*calm, -300, *calm])
-    land(tmp_path, RAW_RELEASES, [release(1, 2, ago(22))])
+    for small in (5, 6):
+        history(small, [*calm, 400, 200, 90, 40, 18, 9, *calm], start=150)
+    land(tmp_path, RAW_RELEASES, [release(1, 2, ago(22)), release(2, 1, ago(50)), release(3, 6, ago(50))])
     data_dir = land(tmp_path, PACKAGE_DOWNLOADS, [])
     found = queries.detect_inflated_stars(spark, data_dir)
     assert by(found, "repo_id", "is_inflated", "suspect_stars", "purged_stars", "signs") == {
         1: (True, 800, 0, ["no_release", "forks_flat", "abrupt_end"]),
         2: (False, 0, 0, []),
         4: (True, 0, 300, []),
+        5: (False, 0, 0, ["stars_doubled"]),
+        6: (False, 0, 0, ["no_release", "stars_doubled"]),
     }
-    assert column(queries.earned_rising_stars(spark, data_dir), "id") == [2, 3]
+    assert column(queries.earned_rising_stars(spark, data_dir), "id") == [2, 3, 5, 6]
 
 
 def test_every_burst_and_purge_is_found(source):
