@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-_UTC_OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
-_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(Z|{_UTC_OFFSET})?)?\z"
+# A calendar date with an optional time and offset, with or without the separators.
+_UTC_OFFSET = r"[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)"
+_ISO_TIME = rf"\A(\d{{4}})-?(\d\d)-?(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|{_UTC_OFFSET})?)?\z"
 
 
 def naive_utc(moment: datetime) -> datetime:
@@ -45,8 +46,9 @@ def week_start(day: str) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 time such as ``2025-06-30T14:00:00+02:00`` as UTC; anything unreadable gives null."""
-    zone = F.regexp_extract(text, _ISO_TIME, 1)
-    local = F.left(text, F.length(text) - F.length(zone)).try_cast("timestamp_ntz")
+    zone = F.regexp_extract(text, _ISO_TIME, 8)
+    with_gaps = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.$7")
+    local = F.regexp_replace(with_gaps, r"(?<=[T:.])(?!\d)", "00").try_cast("timestamp_ntz")
     shifted = F.convert_timezone(F.when(zone != "", zone).otherwise("Z"), F.lit("Z"), local)
     # Nearly all times come as whole seconds in UTC, and those need no conversion.
     is_utc = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")

@@ -1,4 +1,7 @@
-"""Queries over the landed responses and the fetch log of a data folder."""
+"""Queries over the landed responses and the fetch log of a data folder.
+
+A query that is given a ``store_dir`` prefers the tables that jobs have written there to those that landed.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +9,24 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repotide.domain import AS_OF, SEED_LANGUAGE, TOP_PER_TOPIC
 from repotide.ingestion import discovery, readmes, search_pages
 from repotide.ingestion.discovery import Search
-from repotide.operators.lineage import checkpoint_and_measure
+from repotide.operators.lineage import checkpoint
 from repotide.plans.cleaning import clean_repos, current_repos
 from repotide.schemas import QUARANTINE
 from repotide.sources.inputs import Inputs
 from repotide.sources.store import Store
+from repotide.sources.tracked import Tracked
 
 log = logging.getLogger(__name__)
 
 
 def parse_search_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One typed repository row per search result. What cannot be parsed goes to the store's quarantine."""
-    pages = search_pages.distinct_responses(Inputs(spark, data_dir).search_pages)
-    entries, _ = search_pages.parse_and_quarantine(pages, Store.at(spark, store_dir))
-    return search_pages.results(entries)
+    entries, _ = search_pages.parse_and_quarantine(Inputs(spark, data_dir).search_pages, Store.at(spark, store_dir))
+    return search_pages.distinct_results(entries)
 
 
 def search_page_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -71,30 +73,31 @@ def select_ingest_batch(
     return batch.select("id", "source", "topic", "full_name", "stars", "response_id")
 
 
-def attach_readmes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def attach_readmes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """The README of every landed repository, from the cache or from a download. The split is logged."""
-    data = Inputs(spark, data_dir)
+    data = Tracked(spark, data_dir, store_dir)
     landed = search_pages.results(search_pages.page_entries(data.search_pages)).select("id").distinct()
-    is_cached = F.col("source") == "cache"
-    attached, split = checkpoint_and_measure(
-        readmes.attach_readmes(landed, data.raw_repos, data.readme_payloads, as_of),
-        cached=F.count_if(is_cached),
-        to_download=F.count_if(~is_cached),
-    )
-    log.info("READMEs: %(cached)d cached, %(to_download)d needed a download", split)
+    attached = readmes.attach_readmes(checkpoint(landed), data.raw_repos, data.readme_payloads, as_of)
+    log.info("READMEs by source: %s", dict(attached.groupBy("source").count().collect()))
     return attached
 
 
-def readme_download_queue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def readme_download_queue(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """The landed repositories whose README the crawler should ask for next, and why."""
-    data = Inputs(spark, data_dir)
+    data = Tracked(spark, data_dir, store_dir)
     landed = search_pages.newest_results(search_pages.page_entries(data.search_pages))
     return readmes.download_queue(landed, data.raw_repos, data.readme_payloads, as_of)
 
 
-def refetch_queue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, stale_days: int = 7) -> DataFrame:
+def refetch_queue(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, stale_days: int = 7, store_dir: str | None = None
+) -> DataFrame:
     """The tracked repositories that the crawler should fetch again, because their scores rest on old counters."""
-    return discovery.refetch_queue(clean_repos(Inputs(spark, data_dir).raw_repos), as_of, stale_days)
+    return discovery.refetch_queue(clean_repos(Tracked(spark, data_dir, store_dir).raw_repos), as_of, stale_days)
 
 
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:

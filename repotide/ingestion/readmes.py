@@ -44,14 +44,14 @@ def fresh_readmes(raw_repos: DataFrame, as_of: datetime) -> DataFrame:
 
 def attach_readmes(repos: DataFrame, raw_repos: DataFrame, payloads: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``readme_content`` and its ``source``: the cache if fresh, else the last download, else nothing."""
-    cached = fresh_readmes(raw_repos, as_of).withColumnRenamed("readme_content", "cached")
-    downloaded = last_downloads(payloads).selectExpr("id", "readme_content AS downloaded")
-    source = F.when(F.isnotnull("cached"), "cache").when(F.isnotnull("downloaded"), "fetched").otherwise("missing")
+    cached = fresh_readmes(raw_repos, as_of).selectExpr("id", "readme_content AS cached", "true AS is_cached")
+    downloaded = last_downloads(payloads).selectExpr("id", "readme_content AS downloaded", "true AS is_fetched")
+    source = F.when(F.col("is_cached"), "cache").when(F.col("is_fetched"), "fetched").otherwise("missing")
     return (
         repos.join(cached, "id", "left")
         .join(downloaded, "id", "left")
         .withColumns({"source": source, "readme_content": F.coalesce("cached", "downloaded", F.lit(""))})
-        .drop("cached", "downloaded")
+        .drop("cached", "is_cached", "downloaded", "is_fetched")
     )
 
 

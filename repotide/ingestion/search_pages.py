@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repotide.domain import DESCRIPTION_LENGTH
 from repotide.functions.times import parse_iso_time
 from repotide.operators.latest import latest
-from repotide.operators.lineage import checkpoint
+from repotide.operators.lineage import save
 from repotide.schemas import QUARANTINE, RAW_REPOS
 from repotide.sources.store import Store
 
@@ -16,7 +16,7 @@ from repotide.sources.store import Store
 RESULT_ORDER = ("fetched_at", "response_id", "item_pos")
 RESULT_COLUMNS = ("response_id", "item_pos", *(name for name in RAW_REPOS.names if name != "readme_content"))
 
-# Every value is read as text and cast later, so that one of the wrong type costs that value and not its page.
+# Numbers, flags and times are read as text and cast later, so that one of the wrong type is simply null.
 _ITEM_SCHEMA = """struct<
     id string, full_name string, name string, description string, language string, homepage string,
     default_branch string, stargazers_count string, forks_count string, open_issues_count string,
@@ -50,24 +50,40 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return latest(responses, ["response_id"])
 
 
+def _framed_items(item_type: str) -> Column:
+    """A struct with the body's ``items``, or null unless the body is one well-formed object with items of that type.
+
+    ``from_json`` stops at the end of the first value and ignores what follows. The body is therefore parsed as the
+    first of two documents in a list: the parser arrives at the second only if the body is one well-formed value. The
+    second holds the body's digest, which the body cannot know and so cannot forge.
+    """
+    framed = F.concat(F.lit('{"documents":['), "body", F.lit(',{"marker":"'), "digest", F.lit('"}]}'))
+    schema = f"documents array<struct<items array<{item_type}>, marker string>>, damage string"
+
+    def unframed(parsed: Column) -> Column:
+        is_whole = parsed.damage.isNull() & (F.get(parsed.documents, 1).marker == F.col("digest"))
+        return F.when(is_whole, F.get(parsed.documents, 0))
+
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), unframed)[0]
+
+
 def _with_items(pages: DataFrame) -> DataFrame:
     """Add each page's ``items``, or its ``page_fault`` if it cannot be read.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. The body is therefore parsed as the
-    first of two documents in a list: the parser arrives at the second only if the body is one well-formed value.
+    A page is parsed in one go. Only if that fails is it tried again item by item, so that an item of the wrong shape
+    costs no more than itself.
     """
-    framed = F.concat(F.lit('{"documents":['), "body", F.lit(',{"is_marker":"true"}]}'))
-    schema = f"documents array<struct<items array<{_ITEM_SCHEMA}>, is_marker string>>, damage string"
-    succeeded = F.col("status") == 200
-    is_one_object = F.expr(
-        """parsed.damage IS NULL AND size(parsed.documents) = 2
-           AND parsed.documents[0] IS NOT NULL AND parsed.documents[1].is_marker = 'true'"""
-    )
-    return pages.withColumn("parsed", F.when(succeeded, F.from_json(framed, schema, _STRICT_JSON))).withColumns(
-        {
-            "page_fault": F.when(~succeeded, "http_error").when(is_one_object, None).otherwise("bad_json"),
-            "items": F.get("parsed.documents", 0)["items"],
-        }
+
+    def item_by_item(page: Column) -> Column:
+        return page.withField("items", F.transform(page["items"], lambda text: F.from_json(text, _ITEM_SCHEMA)))
+
+    succeeded, page = F.col("status") == 200, F.col("page")
+    parsed = F.coalesce(_framed_items(_ITEM_SCHEMA), F.transform(F.array(_framed_items("string")), item_by_item)[0])
+    fault = F.when(~succeeded, "http_error").when(page.isNull(), "bad_json")
+    return (
+        pages.withColumn("digest", F.md5("body"))
+        .withColumn("page", F.when(succeeded, parsed))
+        .withColumns({"page_fault": fault, "items": page["items"]})
     )
 
 
@@ -113,6 +129,11 @@ def results(entries: DataFrame) -> DataFrame:
     return entries.where("reason IS NULL").selectExpr(*RESULT_COLUMNS)
 
 
+def distinct_results(entries: DataFrame) -> DataFrame:
+    """The :func:`results` without those of redelivered responses. Dropping them after parsing shuffles no body."""
+    return latest(results(entries), ["response_id", "item_pos"])
+
+
 def newest_results(entries: DataFrame) -> DataFrame:
     """The newest result for each repository. Copies of a response need not be removed first."""
     return latest(results(entries), ["id"], RESULT_ORDER)
@@ -125,7 +146,7 @@ def rejects(entries: DataFrame) -> DataFrame:
 
 def parse_and_quarantine(pages: DataFrame, store: Store) -> tuple[DataFrame, int]:
     """Parse the pages once and put their rejects in the store's quarantine; return the entries and that number."""
-    entries = checkpoint(page_entries(pages))
+    entries = save(page_entries(pages))
     return entries, store.table(QUARANTINE).upsert(rejects(entries))
 
 

@@ -36,6 +36,9 @@ def test_times_become_utc_in_any_session_and_unreadable_ones_null(strained):
         "2025-01-01T01:00:00+02:00": datetime(2024, 12, 31, 23),
         "2025-01-01T01:00:00.5-0530": datetime(2025, 1, 1, 6, 30, 0, 500_000),
         "2025-01-01T01:00:00": datetime(2025, 1, 1, 1),
+        "2025-06-30T12:00:00,5Z": datetime(2025, 6, 30, 12, 0, 0, 500_000),
+        "2025-06-30": datetime(2025, 6, 30),
+        **dict.fromkeys(("20250630T120000Z", "2025-06-30T12Z", "2025-07-01T06:00+18:00"), datetime(2025, 6, 30, 12)),
         **dict.fromkeys(("", "yesterday", "2025-02-30T00:00:00Z", "2025-01-01T01:00:00+25:00", "12:30")),
     }
     found = search_pages.results(entries_of(strained, page(1, [item(1, pushed_at=text) for text in times])))
@@ -47,6 +50,7 @@ def test_nothing_is_salvaged_from_a_body_that_is_not_one_json_object(spark):
     whole = json.dumps({"items": [item(1)]})
     bodies = [None, "", "null", "7", "[]", f"[{whole}]", "<html>", whole[:-1], whole.replace('"', "'"), '{"a": NaN}']
     bodies += [whole + tail for tail in ("x", "}", "]}", whole, f",{whole}")]
+    bodies += [f'{whole},{{"{name}":"true"}}]}} junk' for name in ("marker", "is_marker")]
     entries = entries_of(spark, *(page(number, body=body) for number, body in enumerate(bodies)))
     assert by(entries, "response_id", "item_pos", "reason", "raw_text") == {
         number: (0, "bad_json", body) for number, body in enumerate(bodies)
@@ -67,6 +71,17 @@ def test_empty_pages_are_no_rejects_and_a_bad_item_costs_only_itself(spark):
     assert json.loads(rejects[3]["raw_text"]) == {"id": 3}
 
 
+def test_an_item_of_the_wrong_shape_costs_no_other(spark):
+    items = [item(1, topics="llm", size=4), item(2, license="MIT", owner=[1]), 7, item(4, license={"spdx_id": "MIT"})]
+    entries = entries_of(spark, page(1, items))
+    assert by(search_pages.results(entries), "id", "topics", "license", "size_kb") == {
+        1: ([], None, 4),
+        2: (["llm"], None, 0),
+        4: (["llm"], "MIT", 0),
+    }
+    assert by(search_pages.rejects(entries), "item_pos", "reason", "raw_text") == {3: ("no_id", "7")}
+
+
 def test_readmes_decode_as_python_decodes_them(spark):
     # The broken UTF-8 is made up for the test.
     draw = Random(2)

@@ -53,4 +53,11 @@ def test_one_repositorys_contributors_are_picked_at_the_scan(source):
 
 def test_each_page_is_parsed_once(source):
     results = search_pages.results(search_pages.page_entries(Inputs(*source).search_pages))
-    assert plan_of(results).count("from_json(") == 1
+    parses = re.findall(r"from_json\(StructField\((\w+),", plan_of(results))
+    # The second and third are the item-by-item reading, which only a page that the first fails on gets to.
+    assert parses == ["documents", "documents", "id"]
+
+
+def test_no_body_is_shuffled(source):
+    results = search_pages.distinct_results(search_pages.page_entries(Inputs(*source).search_pages))
+    assert ["body" in shuffle for shuffle in shuffles(plan_of(results))] == [False]
