@@ -1,4 +1,7 @@
-"""Trend, people, topic and ecosystem queries over the tables of a data folder."""
+"""Trend, people, topic and ecosystem queries over the tables of a data folder.
+
+A query that is given a ``store_dir`` prefers the tables that jobs have written there to those that landed.
+"""
 
 from __future__ import annotations
 
@@ -10,27 +13,28 @@ from repotide.analytics import changes, downloads, ecosystem, estimates, history
 from repotide.domain import AS_OF
 from repotide.plans import cleaning, metrics, scoring
 from repotide.sources.inputs import Inputs
+from repotide.sources.tracked import Tracked
 
 
-def weekly_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_star_growth(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each repository's stars on every day against the same weekday one week earlier."""
-    return history.weekly_star_growth(Inputs(spark, data_dir).repo_snapshots)
+    return history.weekly_star_growth(Tracked(spark, data_dir, store_dir).repo_snapshots)
 
 
-def fill_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_snapshot_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The star history as an unbroken daily series with a seven-day average gain, for charts."""
-    return history.fill_gaps(Inputs(spark, data_dir).repo_snapshots)
+    return history.fill_gaps(Tracked(spark, data_dir, store_dir).repo_snapshots)
 
 
-def category_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_weekly_trend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How many stars each category gains per week, and how the categories' shares shift."""
-    data = Inputs(spark, data_dir)
+    data = Tracked(spark, data_dir, store_dir)
     return history.category_weekly_trend(data.repo_snapshots, cleaning.categorised_repos(data.raw_repos))
 
 
-def leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each category's daily top ten by stars, and how far each entry moved in a week."""
-    data = Inputs(spark, data_dir)
+    data = Tracked(spark, data_dir, store_dir)
     return history.leaderboard_moves(data.repo_snapshots, cleaning.categorised_repos(data.raw_repos))
 
 
@@ -44,14 +48,16 @@ def category_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.category_migrations(Inputs(spark, data_dir).raw_repos)
 
 
-def release_cadence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def release_cadence(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """How regularly each repository ships, and whether its next release is overdue."""
-    return releases.release_cadence(cleaning.current_releases(Inputs(spark, data_dir).raw_releases), as_of)
+    return releases.release_cadence(cleaning.current_releases(Tracked(spark, data_dir, store_dir).raw_releases), as_of)
 
 
-def release_star_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_star_lift(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stars gained in the week after each release against the week before it."""
-    data = Inputs(spark, data_dir)
+    data = Tracked(spark, data_dir, store_dir)
     return releases.release_star_lift(cleaning.current_releases(data.raw_releases), data.repo_snapshots)
 
 

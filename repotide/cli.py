@@ -38,6 +38,9 @@ VIEWS = (
     cards.rewrite_readme_links,
 )
 
+# What to look for is the user's to say, whatever example the function falls back on.
+_ALWAYS_ASKED = ("names", "terms")
+
 _OPTION_TYPES = {
     str: {},
     str | None: {},
@@ -70,7 +73,7 @@ def _add_command(choices: Any, function: Callable) -> argparse.ArgumentParser:
         reading = {"choices": get_args(kind)} if get_origin(kind) is Literal else _OPTION_TYPES[kind]
         if option.name == "as_of":
             absent = {"default": datetime.now(timezone.utc), "help": "ISO time, UTC if it has no offset; default: now"}
-        elif option.default is option.empty:
+        elif option.default is option.empty or option.name in _ALWAYS_ASKED:
             absent = {"required": True}
         else:
             absent = {"default": option.default, "help": "default: %(default)s"}

@@ -105,8 +105,18 @@ def rewrite_readme_links(repos: DataFrame) -> DataFrame:
 
 
 def repo_page(repos: DataFrame, raw_contributors: DataFrame, names: Sequence[str]) -> DataFrame:
-    """All that is shown when one of the named repositories is opened: its figures, detail card and README."""
+    """All that is shown when one of the named repositories is opened: its figures, detail card and README.
+
+    ``top_contributions`` are the totals of the card's ``top_logins``, in the same order.
+    """
     found, count = checkpoint_and_count(lookup_by_name(repos, names))
     leaders = top_contributors(having_keys(raw_contributors, found.selectExpr("id AS repo_id"), count))
     figures = found.select("id", "full_name", "category", *_PAGE_FIGURES)
-    return figures.join(repo_detail(found, leaders), "id").join(rewrite_readme_links(found), "id")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "contributions")))
+    totals = leaders.groupBy(F.col("repo_id").alias("id")).agg(in_order.contributions.alias("top_contributions"))
+    return (
+        figures.join(repo_detail(found, leaders), "id")
+        .join(totals, "id", "left")
+        .withColumn("top_contributions", F.coalesce("top_contributions", F.array()))
+        .join(rewrite_readme_links(found), "id")
+    )

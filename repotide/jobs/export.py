@@ -28,12 +28,13 @@ class ExportReport:
 
 
 def export_repos(store: Store, export_dir: str) -> ExportReport:
-    """Write the scored table below ``export_dir``. It takes the place of the earlier export once it is complete."""
+    """Write the scored table below ``export_dir``. Once it is complete, ``current.json`` there points to it."""
     exports = VersionedFolder(store.spark, export_dir)
     number = exports.current()[0] + 1
     name = new_data_name(number)
     rows = write_parquet(stored_repos(store), exports.data_path(name))
     exports.publish(number, {"data": name, "rows": rows})
+    exports.advertise()
     report = ExportReport(exports.data_path(name), rows, exports.files.size_bytes(exports.data_path(name)))
     log.info("%s", report)
     return report

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.times import time_literal
-from repotide.operators.joins import having_keys
 from repotide.operators.latest import latest
+from repotide.operators.lineage import scratch_folder
 from repotide.schemas import RAW_RELEASES, STORED_RELEASES, TableSpec
 from repotide.sources.store import Store, Table
 
@@ -64,19 +64,19 @@ def load_releases(raw_releases: DataFrame, store: Store) -> list[str]:
     """Merge the release log into the store one calendar month of fetches at a time; return the months merged.
 
     Each month is recorded as done, with its number of fetches, in the same commit as its rows. A rerun therefore
-    skips it unless more of its fetches have arrived.
+    skips it unless more of its fetches have arrived. However many months there are, the log is read twice: once to
+    count them, and once to sort the unfinished ones into a folder each.
     """
     table = store.table(STORED_RELEASES)
-    done, fetched_at = table.progress, F.col("fetched_at")
-    months = raw_releases.groupBy(F.trunc(F.to_date(fetched_at), "month"))
-    merged = []
-    for month, fetches, first, last in sorted(months.agg(F.count("*"), F.min(fetched_at), F.max(fetched_at)).collect()):
-        load = f"{month:%Y-%m}"
-        if done.get(load) == fetches:
-            continue
-        arrived = raw_releases.where(fetched_at.between(time_literal(first), time_literal(last)))
-        stored = having_keys(table.read(), arrived.select("id").distinct(), fetches)
-        both = stored.unionByName(arrived.withColumn("first_fetched_at", fetched_at))
-        log.info("Load %s: merged %d releases", load, table.upsert(_merged_releases(both), progress={load: fetches}))
-        merged.append(load)
-    return merged
+    dated, done = raw_releases.withColumn(
+        "month", F.substring(F.col("fetched_at").cast("string"), 1, 7)
+    ), table.progress
+    due = {month: fetches for month, fetches in dated.groupBy("month").count().collect() if done.get(month) != fetches}
+    staged = scratch_folder(store.spark, "months")
+    dated.where(F.col("month").isin(*due)).write.partitionBy("month").parquet(staged)
+    for month, fetches in sorted(due.items()):
+        arrived = store.spark.read.schema(raw_releases.schema).parquet(f"{staged}/month={month}")
+        stored = table.lookup(arrived.select("id").distinct(), fetches)
+        both = stored.unionByName(arrived.withColumn("first_fetched_at", F.col("fetched_at")))
+        log.info("Load %s: merged %d releases", month, table.upsert(_merged_releases(both), progress={month: fetches}))
+    return sorted(due)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from repotide.operators.validation import conform, layout_differences
 from repotide.schemas import RAW_REPOS
-from repotide.sources.store import Store
+from repotide.sources.store import HAS_REPEATS, Store
 
 log = logging.getLogger(__name__)
 
@@ -19,13 +19,14 @@ def migrate_raw_repos(layouts: Sequence[DataFrame], store: Store) -> int:
     """Replace the store's raw table with the rows of all ``layouts``, one DataFrame for each, and return its size.
 
     Columns are matched by name. One that a layout lacks takes its declared default, while nulls in a column that it
-    has stay null; reading all files under one merged schema could not tell the two apart. Every row is kept.
+    has stay null; reading all files under one merged schema could not tell the two apart. Every row is kept,
+    until the first job that upserts into the table reduces it to the latest fetch of each repository.
     """
     for rows in layouts:
         for difference in layout_differences(rows, RAW_REPOS):
             log.info("Migrating %s", difference)
     migrated = reduce(DataFrame.union, (conform(rows, RAW_REPOS) for rows in layouts))
-    written = store.table(RAW_REPOS).replace(migrated)
+    written = store.table(RAW_REPOS).replace(migrated, progress={HAS_REPEATS: True})
     store.initialise()
     log.info("Migrated %d rows", written)
     return written

@@ -20,7 +20,7 @@ def publish_views(repos: DataFrame, raw_contributors: DataFrame, dashboard_dir:
     """Write each view of ``repos`` to a folder of its name and return their sizes.
 
     The views are independent, so their Spark jobs run side by side. They replace the earlier ones all at once, which
-    keeps a reader from mixing two versions of the table.
+    keeps a reader from mixing two versions of the table. ``current.json`` in the folder says where they are.
     """
     leaders = checkpoint(cards.top_contributors(raw_contributors))
     views = {
@@ -42,6 +42,7 @@ def publish_views(repos: DataFrame, raw_contributors: DataFrame, dashboard_dir:
 
     sizes = dict(zip(views, side_by_side(repos.sparkSession, *(partial(write, name) for name in views))))
     dashboard.publish(number, {"data": data, "views": sizes})
+    dashboard.advertise()
     log.info("Published %s to %s", sizes, dashboard.data_path(data))
     return sizes
 

@@ -16,6 +16,7 @@ from repotide.schemas import HISTORY, REPO_SNAPSHOTS, TableSpec
 from repotide.sources.daily import DailyTable
 from repotide.sources.inputs import Inputs
 from repotide.sources.store import Store
+from repotide.sources.tracked import Tracked
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +62,8 @@ def backfill(data: Inputs, store: Store) -> int:
 
 def raise_alerts(data: Inputs, store: Store) -> int:
     """Bring the alert table in line with the history and return how many alerts were raised, extended or withdrawn."""
-    alerts, history = store.table(TRENDING_ALERTS), store.daily_table(HISTORY)
-    streaks = hot_streaks(history.read() if history.is_written() else data.repo_snapshots)
+    alerts = store.table(TRENDING_ALERTS)
+    streaks = hot_streaks(Tracked(data.spark, data.folder, store.folder).repo_snapshots)
     changed = alerts.upsert(changes_between(alerts.read(), streaks, TRENDING_ALERTS.key))
     log.info("%d alerts changed", changed)
     return changed

@@ -13,16 +13,15 @@ from repotide.plans.scoring import repos_table, scored_repos
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS, REPOS, TableSpec
 from repotide.sources.inputs import Inputs
 from repotide.sources.store import Store
+from repotide.sources.tracked import Tracked
 
 log = logging.getLogger(__name__)
 
 
 def raw_table(data: Inputs, store: Store, spec: TableSpec) -> DataFrame:
     """A raw table from the store if a job has loaded it there, else from the data folder."""
-    table = store.table(spec)
-    if table.is_written():
-        return table.read()
-    return data.read(spec) if spec is RAW_REPOS else data.read_or_empty(spec)
+    tracked = Tracked(data.spark, data.folder, store.folder)
+    return tracked.read(spec) if spec is RAW_REPOS else tracked.read_or_empty(spec)
 
 
 def run_transform(data: Inputs, store: Store, as_of: datetime) -> int:

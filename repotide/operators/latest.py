@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.joins import fits_broadcast, has_fixed_width
+from repotide.operators.joins import has_fixed_width
 from repotide.operators.lineage import checkpoint
 from repotide.operators.ordering import first_per_group
 
@@ -28,16 +28,14 @@ def latest(log: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_
 
 
 def supersede(
-    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",), *, at_most: int
+    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",)
 ) -> tuple[DataFrame, DataFrame]:
-    """Those of ``at_most`` ``arrivals`` that become current, and the ``stored`` rows that they replace.
+    """The ``arrivals`` that become current, and the ``stored`` rows that they replace.
 
     Both inputs have one row per key. An arrival becomes current if nothing is stored for its key or the stored row is
-    older. The keys of a few arrivals filter the stored rows as they are scanned, so that the rest are not shuffled.
+    older. Only the stored rows with the arrivals' keys matter, so look those up first.
     """
-    keys, recency, stored_at = arrivals.select(*key), F.struct(*order), F.col("_stored_at")
-    if fits_broadcast(keys, at_most):
-        stored = stored.join(F.broadcast(keys), list(key), "left_semi")
+    recency, stored_at = F.struct(*order), F.col("_stored_at")
     known = stored.select(*key, recency.alias("_stored_at"), F.struct(*stored.columns).alias("_stored"))
     newer = checkpoint(arrivals.join(known, list(key), "left").where(stored_at.isNull() | (recency > stored_at)))
     return newer.drop("_stored_at", "_stored"), newer.where(stored_at.isNotNull()).select("_stored.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +48,14 @@ class DailyTable:
         """The current version. The DataFrame keeps showing that version whatever is written later."""
         return self._scan(self._versions.current()[1])
 
-    def upsert(self, rows: DataFrame, *, newest_by: Sequence[str] = ()) -> int:
-        """Replace or insert whole rows by key and return how many were given.
-
-        A stored row that is greater by the columns ``newest_by`` stays. No key may come twice or be null.
-        """
+    def upsert(self, rows: DataFrame) -> int:
+        """Replace or insert whole rows by key and return how many were given. No key may come twice or be null."""
         number, days = self._versions.current()
         rows, batch = checkpoint_and_measure(conform(rows, self.spec), size=F.count("*"), days=F.collect_set(DAY))
         touched = {day: days[day] for day in map(str, batch["days"]) if day in days}
         if touched:
             both = rows.selectExpr("*", "true AS _is_new").union(self._scan(touched).selectExpr("*", "false"))
-            rows = latest(both, self.spec.key, [*newest_by, "_is_new"]).drop("_is_new")
+            rows = latest(both, self.spec.key, ["_is_new"]).drop("_is_new")
         self._versions.publish(number + 1, days | self._write(rows, number + 1))
         return batch["size"]
 

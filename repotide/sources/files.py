@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(rows: DataFrame, folder: str) -> int:
+def write_parquet(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> int:
     """Write the rows to a folder that must not exist yet, and return how many there were."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    rows.observe(written, F.count("*").alias("rows")).write.options(**options or {}).parquet(folder)
     return written.get["rows"]
 
 
@@ -49,11 +50,15 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a small file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Give a small file new content, in a single write."""
+        stream = self._system.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)

@@ -1,7 +1,8 @@
 """Keyed Parquet tables with an all-or-nothing refresh and upsert.
 
 An upsert writes only its own rows, so its cost follows the batch and not the table. Reading lays those changes over
-the last full write with an anti-join, and they are folded together before they pile up.
+the last full write with an anti-join, and they are folded together before they pile up. Every file is sorted by key, so
+looking up a few keys reads only the Parquet pages that can hold them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.operators.changes import DELETED
-from repotide.operators.joins import broadcast_if_small
+from repotide.operators.joins import broadcast_if_small, having_keys
 from repotide.operators.latest import latest
 from repotide.operators.lineage import scratch_folder
 from repotide.operators.validation import conform, empty, enforce_rules
@@ -29,6 +30,13 @@ Progress = Mapping[str, Any]
 # Changes are folded together before a table would have more folders of them than this.
 MOST_CHANGE_FOLDERS = 8
 
+# The note with which a writer says that it left several fetches of a key in the table.
+HAS_REPEATS = "has_repeats"
+
+# A lookup narrows its scan to at most this many ranges of keys, and Parquet skips in steps of so many rows.
+_LOOKUP_RANGES = 64
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2048"}
+
 _VERSION = "_version"
 
 
@@ -72,9 +80,11 @@ class Table:
             self._publish(1, _Contents())
 
     def start_from(self, rows: DataFrame) -> None:
-        """Fill a table that was never written with its first rows; leave any other as it is."""
+        """Make the table ready for upserts: fill a new one, and reduce one with repeats to each key's latest fetch."""
         if not self.is_written():
             self.replace(rows)
+        elif self.progress.get(HAS_REPEATS):
+            self.replace(latest(self.read(), self.spec.key), progress={HAS_REPEATS: False})
 
     def read(self, *, mark_last_write: str | None = None) -> DataFrame:
         """The current version. The DataFrame keeps showing that version whatever is written later.
@@ -87,6 +97,20 @@ class Table:
             rows = rows.withColumn(mark_last_write, F.col(_VERSION) == number)
         return rows.drop(_VERSION)
 
+    def lookup(self, keys: DataFrame, key_count: int) -> DataFrame:
+        """The rows that match one of at most ``key_count`` keys, whose columns include the table's first key column.
+
+        That column must hold whole numbers. The keys are summed up in a few ranges of it, which reach the scan.
+        """
+        lead = self.spec.key[0]
+        low, high = keys.agg(F.min(lead), F.max(lead)).first()
+        if low is None:
+            return empty(self.spark, self.spec)
+        stretch = F.expr(f"{lead} div {(high - low) // (_LOOKUP_RANGES - 1) + 1}")
+        ranges = keys.groupBy(stretch).agg(F.min(lead), F.max(lead)).collect()
+        nearby = self.read().where(" OR ".join(f"{lead} >= {first} AND {lead} <= {last}" for _, first, last in ranges))
+        return having_keys(nearby, keys, key_count)
+
     def replace(self, rows: DataFrame, *, validate: bool = False, progress: Progress | None = None) -> int:
         """Make ``rows`` the whole table and return their number.
 
@@ -131,7 +155,9 @@ class Table:
 
     def _write(self, rows: DataFrame, number: int) -> tuple[str, int]:
         name = new_data_name(number)
-        return name, write_parquet(rows, self._versions.data_path(name))
+        return name, write_parquet(
+            rows.sortWithinPartitions(*self.spec.key), self._versions.data_path(name), _PAGE_ROWS
+        )
 
     def _scan(self, name: str, spec: TableSpec) -> DataFrame:
         rows = self.spark.read.schema(spec.ddl).parquet(self._versions.data_path(name))

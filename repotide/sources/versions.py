@@ -40,6 +40,12 @@ class VersionedFolder:
         """Make ``content`` the current version. Its number must follow that of the last."""
         self.files.create_text(self._version_path(number), json.dumps(content, indent=2))
 
+    def advertise(self) -> None:
+        """Copy the newest version to ``current.json``, for other tools. Its ``path`` is relative to that file."""
+        number, content = self.current()
+        manifest = {"version": number, "path": f"data/{content.pop('data')}", **content}
+        self.files.write_text(f"{self.folder}/current.json", json.dumps(manifest, indent=2))
+
     def data_path(self, name: str) -> str:
         """Where the data folder of that name lies."""
         return f"{self.folder}/data/{name}"

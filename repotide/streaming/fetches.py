@@ -69,7 +69,7 @@ def start_category_counts(fetches: DataFrame, store: Store, every: str | None =
         return rows.select("category", one, one * F.col("stars"), F.when(F.col("is_archived"), one).otherwise(0))
 
     def apply(batch: MicroBatch) -> None:
-        entering, leaving = supersede(members.read(), batch.rows, CATEGORY_MEMBERS.key, at_most=batch.size)
+        entering, leaving = supersede(batch.counterparts(members), batch.rows, CATEGORY_MEMBERS.key)
         if not batch.is_applied_to(counts):
             terms = counts.read().union(signed(entering, 1)).union(signed(leaving, -1))
             totals = terms.groupBy("category").sum().toDF(*CATEGORY_COUNTS.names)
@@ -134,10 +134,12 @@ def start_star_alerts(fetches: DataFrame, store: Store, every: str | None = None
 
 def start_daily_snapshots(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``live_snapshots``: the counters of each repository's last fetch of each day, however late it arrives."""
-    history = store.daily_table(LIVE_SNAPSHOTS)
+    history = store.table(LIVE_SNAPSHOTS)
 
     def apply(batch: MicroBatch) -> None:
-        history.upsert(batch.rows.withColumnRenamed("fetched_at", "last_fetched_at"), newest_by=["last_fetched_at"])
+        arrivals = batch.rows.withColumnRenamed("fetched_at", "last_fetched_at")
+        newer, _ = supersede(batch.counterparts(history), arrivals, LIVE_SNAPSHOTS.key, ["last_fetched_at"])
+        history.upsert(newer)
 
     last_of_day = partial(latest, key=LIVE_SNAPSHOTS.key)
     return start(dated_counters(fetches), apply, store, LIVE_SNAPSHOTS.name, every, prepare=last_of_day)

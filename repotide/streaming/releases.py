@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repotide.operators.joins import having_keys
+from repotide.operators.changes import changes_between
 from repotide.operators.latest import latest, supersede
+from repotide.operators.lineage import checkpoint
 from repotide.schemas import RAW_RELEASES, TableSpec
 from repotide.sources.store import Store
 from repotide.streaming.runner import MicroBatch, start
@@ -21,6 +22,7 @@ RELEASE_STATES = TableSpec(
     {**RAW_RELEASES.types_of("id", "fetched_at", "repo_id", "is_prerelease"), "day": "date"},
     key=("id",),
 )
+RELEASE_DAYS = TableSpec("release_days", {"repo_id": "bigint", "day": "date", "held": "bigint"}, key=("repo_id", "day"))
 RELEASE_ACTIVITY = TableSpec(
     "release_activity",
     {"window_start": "date", "releases": "bigint", "prereleases": "bigint", "repos": "bigint"},
@@ -28,28 +30,31 @@ RELEASE_ACTIVITY = TableSpec(
 )
 
 
-def _window_changes(stored: DataFrame, entering: DataFrame, leaving: DataFrame) -> DataFrame:
-    """How much each window's figures change, given all stored releases of the repositories concerned.
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("held", "releases", "prereleases")]
 
-    A repository adds one to a window's distinct count when its releases there go from none to some, and takes one away
-    when they go back to none. Releases are counted per day before they are repeated for their seven windows.
-    """
 
-    def weighted(rows: DataFrame, held: int, change: int) -> DataFrame:
-        prereleases = F.when(F.col("is_prerelease"), change).otherwise(0)
-        weights = {"held": F.lit(held), "releases": F.lit(change), "prereleases": prereleases}
-        return rows.where("day IS NOT NULL").withColumns(weights)
+def _day_changes(held: DataFrame, entering: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Per repository and day, the releases ``held`` so far and the change in ``releases`` and ``prereleases``."""
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        prereleases = F.when(F.col("is_prerelease"), sign).otherwise(0)
+        return rows.where("day IS NOT NULL").select("repo_id", "day", F.lit(0), F.lit(sign), prereleases)
+
+    unchanged = held.selectExpr(*RELEASE_DAYS.names, "0 AS releases", "0 AS prereleases")
+    return unchanged.union(signed(entering, 1)).union(signed(leaving, -1)).groupBy("repo_id", "day").agg(*_sums())
 
-    sums = [F.sum(name).alias(name) for name in ("held", "releases", "prereleases")]
+
+def _window_changes(day_changes: DataFrame) -> DataFrame:
+    """How much each window's figures change, given all days of the repositories concerned.
+
+    A repository adds one to a window's distinct count when its releases there go from none to some, and takes one away
+    when they go back to none.
+    """
     return (
-        weighted(stored, 1, 0)
-        .unionByName(weighted(entering, 0, 1))
-        .unionByName(weighted(leaving, 0, -1))
-        .groupBy("repo_id", "day")
-        .agg(*sums)
-        .withColumn("days_in", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+        day_changes.withColumn("days_in", F.explode(F.lit(list(range(WINDOW_DAYS)))))
         .groupBy("repo_id", F.date_sub("day", "days_in").alias("window_start"))
-        .agg(*sums)
+        .agg(*_sums())
         .selectExpr("window_start", "releases", "prereleases", "int(held + releases > 0) - int(held > 0) AS repos")
     )
 
@@ -59,16 +64,20 @@ def start_release_activity(fetches: DataFrame, store: Store, every: str | None =
 
     A release counts by its latest fetch, so a newer one can add it to its windows, move it or withdraw it.
     """
-    states, activity = store.table(RELEASE_STATES), store.table(RELEASE_ACTIVITY)
+    states, days, activity = map(store.table, (RELEASE_STATES, RELEASE_DAYS, RELEASE_ACTIVITY))
+    days.start_from(states.read().where("day IS NOT NULL").groupBy(*RELEASE_DAYS.key).agg(F.count("*").alias("held")))
 
     def apply(batch: MicroBatch) -> None:
-        stored = states.read()
-        entering, leaving = supersede(stored, batch.rows, RELEASE_STATES.key, at_most=batch.size)
-        if not batch.is_applied_to(activity):
-            repos = entering.unionByName(leaving).select("repo_id").distinct()
-            changes = _window_changes(having_keys(stored, repos, 2 * batch.size), entering, leaving)
-            totals = activity.read().unionByName(changes).groupBy("window_start").sum().toDF(*RELEASE_ACTIVITY.names)
-            activity.replace(totals.where("releases > 0"), progress=batch.progress)
+        entering, leaving = supersede(batch.counterparts(states), batch.rows, RELEASE_STATES.key)
+        if not batch.is_applied_to(days):
+            held = days.lookup(entering.unionByName(leaving).select("repo_id").distinct(), 2 * batch.size)
+            changes = checkpoint(_day_changes(held, entering, leaving))
+            if not batch.is_applied_to(activity):
+                totals = activity.read().unionByName(_window_changes(changes)).groupBy("window_start").sum()
+                activity.replace(totals.toDF(*RELEASE_ACTIVITY.names).where("releases > 0"), progress=batch.progress)
+            counts = (changes.selectExpr("repo_id", "day", f"{count} AS held") for count in ("held", "held + releases"))
+            before, after = (rows.where("held > 0") for rows in counts)
+            days.upsert(changes_between(before, after, RELEASE_DAYS.key), progress=batch.progress)
         states.upsert(entering)
 
     stream = fetches.withColumn("day", F.to_date("published_at")).select(*RELEASE_STATES.names)

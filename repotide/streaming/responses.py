@@ -10,10 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repotide.ingestion import readmes, search_pages
 from repotide.operators.changes import changes_between
-from repotide.operators.joins import having_keys
 from repotide.operators.latest import supersede
 from repotide.operators.slices import slice_rows
-from repotide.plans.cleaning import current_repos
 from repotide.schemas import QUARANTINE, RAW_REPOS, SEARCH_PAGES, TableSpec
 from repotide.sources.store import Store
 from repotide.streaming.runner import MicroBatch, start
@@ -74,8 +72,8 @@ def start_ingest(pages: DataFrame, store: Store, every: str | None = None) -> St
     def apply(batch: MicroBatch) -> None:
         store.table(QUARANTINE).upsert(search_pages.rejects(batch.rows))
         results = search_pages.newest_results(batch.rows)
-        newer, _ = supersede(winners.read(), results, ["id"], search_pages.RESULT_ORDER, at_most=batch.size)
-        stored = current_repos(having_keys(raw.read(), newer.select("id"), batch.size))
+        newer, _ = supersede(batch.counterparts(winners), results, ["id"], search_pages.RESULT_ORDER)
+        stored = raw.lookup(newer.select("id"), batch.size)
         merged = newer.join(stored.selectExpr("id", "fetched_at AS stored_at", "readme_content"), "id", "left")
         raw.upsert(merged.where("stored_at IS NULL OR stored_at <= fetched_at"))
         winners.upsert(newer)

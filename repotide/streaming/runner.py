@@ -30,6 +30,10 @@ class MicroBatch:
         """The stored rows whose ``id`` occurs in the batch."""
         return having_keys(stored, self.rows.select("id").distinct(), self.size)
 
+    def counterparts(self, table: Table) -> DataFrame:
+        """The table's rows whose key occurs in the batch. Only the parts of its files that can hold them are read."""
+        return table.lookup(self.rows.select(*table.spec.key), self.size)
+
     def near(self, column: str, before: timedelta = timedelta(), after: timedelta = timedelta()) -> Column:
         """Whether a time lies in the batch's span, widened on either side. Parquet skips what lies outside."""
         return F.col(column).between(time_literal(self.first - before), time_literal(self.last + after))

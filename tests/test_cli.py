@@ -60,12 +60,26 @@ def test_the_stages_one_by_one(run):
     assert run("export STORE --export-dir TMP/export")["rows"] == 4
 
 
+def test_analyses_and_queues_see_what_the_jobs_stored(run, spark, tmp_path):
+    run("snapshot DATA STORE --as-of 2025-06-30")
+    later = "--as-of 2025-07-07"
+    land(tmp_path / "landed", SEARCH_PAGES, [page(2, [item(1, stargazers_count=12)])])
+    assert "owner/repo1" in run(f"query refetch_queue DATA STORE {later}")
+    run(f"ingest DATA STORE {later}")
+    assert "owner/repo1" not in run(f"query refetch_queue DATA STORE {later}")
+    run(f"snapshot DATA STORE {later}")
+    run("query weekly_star_growth DATA STORE --output TMP/growth")
+    assert column(spark.read.parquet(f"{tmp_path}/growth").dropna(), "star_gain") == [7]
+
+
 def test_a_query_is_written_whole(run, spark, tmp_path):
     assert run("query search_by_name DATA --terms REPO nothing --output TMP/found")["rows_written"] == 1
     assert column(spark.read.parquet(f"{tmp_path}/found"), "term") == ["REPO"]
 
 
-@pytest.mark.parametrize("line", ["", "daily DATA", "query nonsense DATA", "transform DATA STORE --as-of soon"])
+@pytest.mark.parametrize(
+    "line", ["", "daily DATA", "query nonsense DATA", "query repo_page DATA", "transform DATA STORE --as-of soon"]
+)
 def test_a_bad_command_line_is_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

@@ -111,7 +111,9 @@ def test_a_page_joins_the_scored_row_its_card_and_its_readme(datasets, dataset):
     rows, details = (by(run_sql(text, datasets[dataset][1]), "id") for text in (sql.LOOKUP_BY_NAME, sql.REPO_DETAIL))
     pages = by(queries.repo_page(*datasets[dataset]), "id")
     assert pages.keys() == rows.keys()
+    leaders = records(run_sql(f"FROM ({sql.TOP_CONTRIBUTORS}) ORDER BY position", datasets[dataset][1]))
     for repo, page in pages.items():
         readme, links = _rewritten(rows[repo]["full_name"], rows[repo]["readme_content"])
         known = rows[repo] | details[repo] | {"readme_content": readme, "links_rewritten": links}
+        known["top_contributions"] = [row["contributions"] for row in leaders if row["repo_id"] == repo]
         assert page == {name: known[name] for name in page} and page.keys() > details[repo].keys()

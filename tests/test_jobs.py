@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from repotide.domain import AS_OF
 from repotide.jobs import loads, queries, snapshots, sql
@@ -30,6 +33,7 @@ from repotide.schemas import (
     STORED_RELEASES,
 )
 from repotide.sources.inputs import Inputs
+from repotide.streaming.queries import stream_ingest_pages
 from tests.compare import assert_same_rows, by, column, records, run_sql
 from tests.rows import ago, fetch, frame, item, land, member, page, payload, release, star_series
 from tests.stops import run_with_stops
@@ -98,6 +102,14 @@ def test_a_refresh_and_its_export_leave_nothing_of_the_earlier_ones(spark, store
         assert (source, column(repos, "id")) == (expected, [2])
 
 
+def test_other_tools_find_the_current_export_by_its_manifest(spark, store, tmp_path):
+    for repo in (1, 2):
+        store.table(REPOS).replace(frame(spark, REPOS, [{"id": repo}]))
+        export_repos(store, str(tmp_path / "export"))
+    manifest = json.loads((tmp_path / "export" / "current.json").read_text())
+    assert pq.read_table(tmp_path / "export" / manifest["path"])["id"].to_pylist() == [2]
+
+
 def test_loading_from_nowhere_gives_an_empty_table_and_writes_nothing(spark, tmp_path):
     source, repos = load_repos(spark, f"{tmp_path}/store", f"{tmp_path}/export")
     assert (source, repos.count(), dict(repos.dtypes)) == ("none", 0, REPOS.columns)
@@ -139,6 +151,15 @@ def test_only_months_with_new_fetches_are_loaded_and_old_news_never_wins(data, s
     assert by(stored, "id", "published_at", "fetched_at", "first_fetched_at") == {1: (None, june, april)}
 
 
+def test_the_release_log_is_read_twice_however_many_months_it_has(data, store):
+    fetches = [release(month, 9, None, fetched_at=datetime(2025, month, 1)) for month in range(1, 6)]
+    land(data.folder, RAW_RELEASES, fetches)
+    rows_read = data.spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    assert len(loads.load_releases(data.raw_releases.where(tally()), store)) == 5
+    assert rows_read.value == 2 * len(fetches)
+
+
 def test_a_snapshot_takes_the_stored_scores_only_if_they_are_of_its_time(data, store):
     land(data.folder, RAW_REPOS, [fetch(1, stars=1)])
     run_transform(data, store, ago(1))
@@ -173,3 +194,14 @@ def test_migration_tells_an_absent_column_from_a_null(spark, store):
     assert migrated.dtypes == list(RAW_REPOS.columns.items())
     assert by(migrated.distinct(), "id", "stars", "watchers", "is_archived") == {1: (7, 0, False), 2: (None,) * 3}
     assert by(store.table(METADATA).read(), "key", "value") == {"schema_version": "0.1.0"}
+
+
+@pytest.mark.parametrize(
+    "job", [queries.ingest_repos, queries.upsert_raw_repos, queries.daily_run, stream_ingest_pages]
+)
+def test_a_migrated_store_gives_the_same_table_as_a_fresh_one(spark, data, store, job):
+    fetches = [fetch(1, fetched_at=ago(days)) for days in (40, 30, 30, 0)]
+    land(data.folder, RAW_REPOS, [*fetches, fetch(2, fetched_at=ago(50)), fetch(2, fetched_at=ago(40), is_fork=True)])
+    land(data.folder, SEARCH_PAGES, [page(1, [item(3)])])
+    migrate_raw_repos([data.raw_repos], store)
+    assert_same_rows(job(spark, data.folder, store_dir=store.folder), job(spark, data.folder))

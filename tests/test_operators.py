@@ -125,11 +125,10 @@ def test_latest_keeps_a_null_of_the_newest_row_and_reduces_before_the_shuffle(sp
     assert by(current, "id", "fetched_at", "n") == {1: (2, None), 2: (1, None)}
 
 
-@pytest.mark.parametrize("at_most", [4, 10**12])
-def test_only_newer_arrivals_supersede(spark, at_most):
+def test_only_newer_arrivals_supersede(spark):
     stored = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (9, 5)], "id int, fetched_at int")
     arrivals = spark.createDataFrame([(1, 4), (2, 5), (3, 6), (4, 1)], stored.schema)
-    entering, leaving = supersede(stored, arrivals, ["id"], at_most=at_most)
+    entering, leaving = supersede(stored, arrivals, ["id"])
     assert by(entering, "id", "fetched_at") == {3: 6, 4: 1}
     assert by(leaving, "id", "fetched_at") == {3: 5}
 

@@ -15,7 +15,7 @@ from repotide.operators.validation import BrokenRules, layout_differences
 from repotide.schemas import HISTORY, KEYED_TABLES, METADATA, RAW_REPOS, REPO_SNAPSHOTS, TableSpec
 from repotide.sources.store import MOST_CHANGE_FOLDERS
 from repotide.sources.versions import VersionedFolder, unused_data
-from tests.compare import by, column, plan_of
+from tests.compare import by, column, plan_of, rows_scanned
 from tests.rows import fetch, frame, star_series
 
 NOTES = TableSpec("notes", {"id": "bigint", "text": "string"}, key=("id",), required=("id", "text"))
@@ -127,3 +127,13 @@ def test_a_cluster_checkpoints_in_its_shared_folder_or_not_at_all():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_root(_cluster_session({}))
+
+
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, store):
+    table = store.table(NOTES)
+    table.replace(notes(spark, "first", 300_000).orderBy(F.hash("id")).coalesce(1))
+    table.upsert(notes(spark, "second", 5, 6))
+    found = table.lookup(spark.createDataFrame([(5,), (250_000,), (-3,)], "id long"), 3)
+    assert dict(found.collect()) == {5: "second", 250_000: "first"}
+    assert rows_scanned(found) < 5_000
+    assert table.lookup(notes(spark, "none", 0).select("id"), 0).isEmpty()

@@ -53,6 +53,13 @@ def test_shuffled_batches_copies_and_stops_do_not_change_the_result(spark, data_
     assert_same_rows(run_on(2)(), run_sql(getattr(sql, stream.__name__.upper()), data_dir))
 
 
+def test_one_more_fetch_writes_one_more_row(after, store):
+    after(queries.stream_daily_snapshots, RAW_REPOS, [fetch(repo) for repo in range(2_000)])
+    history = after(queries.stream_daily_snapshots, RAW_REPOS, [fetch(7, stars=9, fetched_at=ago(2, hours=-1))])
+    assert history.selectExpr("count(*)", "sum(stars)").first() == (2_000, 9)
+    assert store.spark.read.parquet(f"{store.folder}/live_snapshots/data/*").count() == 2_001
+
+
 def test_a_late_fetch_withdraws_an_alert(after):
     jump = [fetch(1, stars=100, fetched_at=ago(4)), fetch(1, stars=160, fetched_at=ago(2))]
     assert column(after(queries.stream_star_alerts, RAW_REPOS, jump), "star_gain") == [60]
