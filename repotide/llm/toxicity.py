@@ -37,8 +37,8 @@ from repotide.llm.word_inputs import (
 from repotide.operators.lineage import save, save_and_measure
 from repotide.operators.ordering import first_per_group
 
-WINDOW_WORDS = 48
-STRIDE_WORDS = 40
+WINDOW_WORDS = 96
+STRIDE_WORDS = 80
 
 _HIDDEN = 12
 _WINDOWS_AT_ONCE = 1024
@@ -106,7 +106,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, per_label: int = 5000, rounds: int = 2, steps: int = 200, seed: int = 0
+    docs: DataFrame, labels: DataFrame, *, per_label: int = 5000, rounds: int = 2, steps: int = 150, seed: int = 0
 ) -> ToxicityModel:
     """Train on at most ``per_label`` toxic and as many clean documents, drawn by hash from those that ``labels`` marks.
 

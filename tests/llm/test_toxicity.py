@@ -39,7 +39,7 @@ def scores(spark, model, texts):
 
 
 def test_one_insult_is_found_anywhere_in_a_long_text(spark, model):
-    places = [0, 39, 40, 47, 48, 15_000, -1]
+    places = [0, 79, 80, 95, 96, 15_000, -1]
     assert min(scores(spark, model, [text(9000, 30_001, "GRUMBLOR!", place) for place in places])) >= 0.7
 
 
