@@ -126,3 +126,8 @@ def test_tables_without_pairs(spark, rows):
     assert set(map(tuple, embedding_duplicates(embeddings(spark, rows)).rows.collect())) == {
         (row[0], 0, row[0], True) for row in rows
     }
+
+
+def test_duplicates_on_the_samples(spark, sample_dir):
+    rows = sample_rows(spark, sample_dir, "embeddings", "vec_id", "embedding")
+    assert set(map(tuple, queries.near_duplicate_embeddings(spark, sample_dir).collect())) == true_duplicates(rows)

@@ -6,15 +6,16 @@ import io
 import re
 from collections import Counter
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from repotide.llm import warc
+from repotide.llm import queries, warc
 from repotide.llm.seekable import FrameReader
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, sample_rows
 
 CAPTURED_AT = datetime(2025, 1, 2, 3, 4, 5)
 
@@ -94,3 +95,13 @@ def test_stray_bundles_are_ignored_and_damaged_ones_fail(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     warc.write_archive(pages_of(spark, []), str(tmp_path), CAPTURED_AT)
     assert warc.resolve_revisits(read_back(spark, tmp_path), size=F.length("payload")).collect() == []
+
+
+def test_the_report_on_the_samples(spark, sample_dir):
+    expected, originals = set(), {}
+    for page_id, html in sorted(sample_rows(spark, sample_dir, "pages", "page_id", "html")):
+        payload = (html or "").encode()
+        original = originals.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.add((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert set(map(tuple, queries.warc_round_trip(spark, sample_dir).collect())) == expected
