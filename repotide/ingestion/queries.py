@@ -80,7 +80,8 @@ def attach_readmes(
     data = Tracked(spark, data_dir, store_dir)
     landed = search_pages.results(search_pages.page_entries(data.search_pages)).select("id").distinct()
     attached = readmes.attach_readmes(checkpoint(landed), data.raw_repos, data.readme_payloads, as_of)
-    log.info("READMEs by source: %s", dict(attached.groupBy("source").count().collect()))
+    split = attached.selectExpr("count_if(source = 'cache')", "count_if(source != 'cache')").first()
+    log.info("READMEs: %d cached, %d needed a download", *split)
     return attached
 
 

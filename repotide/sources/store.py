@@ -102,8 +102,8 @@ class Table:
 
         That column must hold whole numbers. The keys are summed up in a few ranges of it, which reach the scan.
         """
-        lead = self.spec.key[0]
-        low, high = keys.agg(F.min(lead), F.max(lead)).first()
+        lead, keys = self.spec.key[0], keys.dropna()
+        low, high = keys.agg(F.min(lead), F.max(lead)).first() if self.is_written() else (None, None)
         if low is None:
             return empty(self.spark, self.spec)
         stretch = F.expr(f"{lead} div {(high - low) // (_LOOKUP_RANGES - 1) + 1}")
