@@ -5,7 +5,8 @@ by it are compared with each other, and each keeps the best that it has met. The
 nodes that lie on the same sides of random hyperplanes.
 
 A list that holds nothing but *links*, cosines at or above the threshold, is saturated: there may be more than it has
-room for. It is doubled until it has room to spare or reaches its largest size.
+room for. It is doubled until it has room to spare or reaches its largest size. A list that is still full then holds a
+random choice of links. The very nearest would all lie in one tight clump and hide the links that lead out of it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from repotide.llm.arrays import Batches, as_lists, balanced_runs, numbers, offsets_of
 from repotide.llm.vectors import as_matrix, unit
+from repotide.llm.words import scramble
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import save, save_and_measure
 from repotide.operators.ordering import top_per_group
@@ -101,7 +103,7 @@ def _local_joins(memberships: DataFrame, nodes: Nodes, descent: Descent, graph:
     """What comparing the members of each group offers them beyond the ``floor``, the worst that they already list."""
     vectors = nodes.rows.select("node", "vector", F.lit(_NO_FLOOR).alias("floor"))
     if graph is not None:
-        floors = graph.groupBy("node").agg(F.min("cosine").alias("worst"), F.count("*").alias("listed"))
+        floors = graph.groupBy("node").agg(F.min("merit").alias("worst"), F.count("*").alias("listed"))
         floor = F.when(F.col("listed") >= descent.neighbours, F.col("worst")).otherwise(_NO_FLOOR)
         has_room = (F.col("listed") < descent.most_neighbours) & (floor >= descent.threshold)
         floor = F.when(has_room, math.nextafter(descent.threshold, -1)).otherwise(floor)
@@ -109,7 +111,7 @@ def _local_joins(memberships: DataFrame, nodes: Nodes, descent: Descent, graph:
     members = F.sort_array(F.collect_list(F.struct("node", "floor", "vector"))).alias("members")
     groups = memberships.join(vectors, "node").groupBy("group").agg(members).select("members")
     compare = partial(_compare_members, nodes.dimensions, descent)
-    return groups.mapInArrow(compare, "node long, neighbour long, cosine double")
+    return groups.mapInArrow(compare, "node long, neighbour long, cosine double, merit double")
 
 
 def _compare_members(dimensions: int, descent: Descent, batches: Batches) -> Batches:
@@ -118,22 +120,27 @@ def _compare_members(dimensions: int, descent: Descent, batches: Batches) -> Bat
         for first, last in balanced_runs(sizes, _MEMBERS_AT_ONCE):
             ids, floors, vectors = batch["members"][first:last].flatten().flatten()
             ids, floors, points = numbers(ids), numbers(floors), unit(as_matrix(vectors, dimensions))
-            offers = []
-            for start, end in pairwise(offsets_of(sizes[first:last])):
-                rows, columns, cosines = _best_pairs(points[start:end], floors[start:end], descent)
-                offers.append((ids[start + rows], ids[start + columns], cosines))
-            yield pa.record_batch(list(map(np.concatenate, zip(*offers))), ["node", "neighbour", "cosine"])
+            groups = (slice(*ends) for ends in pairwise(offsets_of(sizes[first:last])))
+            offers = [_offers(ids[group], points[group], floors[group], descent) for group in groups]
+            yield pa.record_batch(list(map(np.concatenate, zip(*offers))), ["node", "neighbour", "cosine", "merit"])
 
 
-def _best_pairs(points: np.ndarray, floors: np.ndarray, descent: Descent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's nearest others that are above its floor and could enter its list."""
+def _offers(ids: np.ndarray, points: np.ndarray, floors: np.ndarray, descent: Descent) -> tuple[np.ndarray, ...]:
+    """For each member of a group, its links and half a list of its nearest others, if their merit beats its floor.
+
+    A link's merit is a fixed random number above one, and that of any other pair is its cosine.
+    """
     cosines = points @ points.T
     np.fill_diagonal(cosines, _NO_FLOOR)
-    nearest = np.argsort(-cosines, axis=1)[:, : descent.most_neighbours]
-    best = cosines[np.arange(len(points))[:, None], nearest]
-    is_wanted = (np.arange(best.shape[1]) < descent.neighbours // 2) | (best >= descent.threshold)
-    rows, places = np.nonzero(is_wanted & (best > floors[:, None]))
-    return rows, nearest[rows, places], best[rows, places]
+    merits, (rows, columns) = cosines.copy(), np.nonzero(cosines >= descent.threshold)
+    if len(rows):
+        keys = ids.view(np.uint64)
+        merits[rows, columns] = 1 + scramble(scramble(keys)[rows] + keys[columns]) / 2.0**64
+    best = np.argsort(-merits, axis=1)[:, : descent.most_neighbours]
+    merits = merits[np.arange(len(ids))[:, None], best]
+    is_wanted = (np.arange(best.shape[1]) < descent.neighbours // 2) | (merits >= descent.threshold)
+    rows, places = np.nonzero(is_wanted & (merits > floors[:, None]))
+    return ids[rows], ids[best[rows, places]], cosines[rows, best[rows, places]], merits[rows, places]
 
 
 def _improved(graph: DataFrame | None, offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
@@ -142,9 +149,9 @@ def _improved(graph: DataFrame | None, offers: DataFrame, descent: Descent) -> t
     if graph is not None:
         known = known.unionByName(graph.withColumn("is_new", F.lit(False)))
     pairs = known.groupBy("node", "neighbour").agg(
-        F.max("cosine").alias("cosine"), F.bool_and("is_new").alias("is_new")
+        F.max("cosine").alias("cosine"), F.max("merit").alias("merit"), F.bool_and("is_new").alias("is_new")
     )
-    ranked = top_per_group(pairs, ["node"], [F.desc("cosine"), "neighbour"], descent.most_neighbours)
+    ranked = top_per_group(pairs, ["node"], [F.desc("merit"), "neighbour"], descent.most_neighbours)
     links = F.count_if(F.col("cosine") >= descent.threshold)
     doublings = F.ceil(F.log2((links.over(Window.partitionBy("node")) + 1) / descent.neighbours))
     room = descent.neighbours * F.pow(2, F.greatest(doublings, F.lit(0)))

@@ -105,6 +105,14 @@ def test_links_and_components_are_exact_on_planted_groups(strained):
     }
 
 
+def test_two_tight_clumps_that_fill_their_lists_are_still_linked(spark):
+    chance = np.random.default_rng(3)
+    centres = np.pad([[1, 0], [0.93, 0.36]], ((0, 0), (0, 30)))
+    rows = list(enumerate((np.repeat(centres, 100, axis=0) + chance.normal(0, 0.002, (200, 32))).tolist()))
+    found = embedding_duplicates(embeddings(spark, rows)).rows
+    assert set(map(tuple, found.collect())) == {(vec_id, 199, 0, vec_id == 0) for vec_id in range(200)}
+
+
 def test_descent_adds_links_and_enlarges_saturated_lists(spark):
     rows = planted_rows()
     nodes = Nodes(spark.createDataFrame(rows, "node long, vector array<double>"), len(rows), 32)
