@@ -104,7 +104,7 @@ def fit_class_model(
     """Learn a model from the ``text`` of every row; a repeated row counts again, and no rows give a flat model.
 
     A word is clustered if it occurs ``min_count`` times and makes up ``min_share`` of the tokens. So at most
-    ``1 / min_share`` words, 18 bytes each, are ever on the driver or sent to the tasks. ``classes`` is at least 3.
+    ``1 / min_share`` words, 18 bytes each, are ever collected or sent to the tasks. ``classes`` is at least 3.
     """
     texts = docs.select("text")
     partial_counts = texts.mapInArrow(_count_tokens, "word long, count long")

@@ -59,7 +59,7 @@ def cluster_words(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word and the counts of class transitions, from the rows of :func:`bigram_shards`.
 
-    Words must be numbered from the most frequent on. The driver holds one class per word and no bigram.
+    Words must be numbered from the most frequent on. One class per word is collected, but no bigram.
     """
     tasks = min(shards, 4 * partial_counts.sparkSession.sparkContext.defaultParallelism)
     by_shard = partial_counts.repartition(tasks, "shard").sortWithinPartitions("shard")

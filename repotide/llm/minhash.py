@@ -95,10 +95,10 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each document that :func:`near_duplicates` keeps, and all rows without an id, with all columns."""
     rows = docs.select("doc_id", variant(), F.struct("*").alias("row"))
-    verdicts = near_duplicates(docs, similarity).join(rows.groupBy("doc_id").count(), "doc_id")
-    verdicts = save(verdicts.where("NOT kept OR count > 1"))
-    affected, others = split_by_ids(rows, verdicts.select("doc_id"))
-    return others.select("row.*").union(_one_each(affected, verdicts.where("kept")).select("row.*"))
+    decisions = near_duplicates(docs, similarity).join(rows.groupBy("doc_id").count(), "doc_id")
+    decisions = save(decisions.where("NOT kept OR count > 1"))
+    affected, others = split_by_ids(rows, decisions.select("doc_id"))
+    return others.select("row.*").union(_one_each(affected, decisions.where("kept")).select("row.*"))
 
 
 def _sketch(similarity: Similarity, batches: Batches) -> Batches:

@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional GRU that reads every text in overlapping windows.
 
 A document is as toxic as its worst window. Training follows the same rule: Spark finds the most suspicious window of
-each labelled document, the driver fits the network to those windows in NumPy, and the two steps are repeated with the
+each labelled document, the network is fitted to those windows in NumPy, and the two steps are repeated with the
 better network. Clean windows of earlier rounds stay among the examples. Scoring shuffles nothing.
 """
 
@@ -87,7 +87,7 @@ class ToxicityModel:
         return toxicity(text)
 
     def window_logits(self, spelling: Spelling, evidence: np.ndarray, windows: _Windows) -> np.ndarray:
-        """The network's verdict on each window, given the evidence of each distinct word."""
+        """The network's logit for each window, given the evidence of each distinct word."""
         embedded = embed(self.embeddings, spelling.distinct, spelling.grams, spelling.gram_offsets)
         table = np.pad(np.column_stack((evidence, embedded)), ((0, 1), (0, 0)))
         found = np.zeros(len(windows.starts))
