@@ -68,9 +68,8 @@ def load_releases(raw_releases: DataFrame, store: Store) -> list[str]:
     count them, and once to sort the unfinished ones into a folder each.
     """
     table = store.table(STORED_RELEASES)
-    dated, done = raw_releases.withColumn(
-        "month", F.substring(F.col("fetched_at").cast("string"), 1, 7)
-    ), table.progress
+    done = table.progress
+    dated = raw_releases.withColumn("month", F.substring(F.col("fetched_at").cast("string"), 1, 7))
     due = {month: fetches for month, fetches in dated.groupBy("month").count().collect() if done.get(month) != fetches}
     staged = scratch_folder(store.spark, "months")
     dated.where(F.col("month").isin(*due)).write.partitionBy("month").parquet(staged)

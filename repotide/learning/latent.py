@@ -2,7 +2,7 @@
 
 Two short texts on one subject often have no word in common. Their coordinates are still close, because these follow
 the main directions in which words occur together. The directions are found by subspace iteration, in which a step is
-two joins with the table; the driver sees only a matrix of dimensions by dimensions.
+two joins with the table, and only a matrix of dimensions by dimensions is collected.
 """
 
 from __future__ import annotations

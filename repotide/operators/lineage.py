@@ -88,7 +88,7 @@ def save_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextlib.contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a query when it ends, not whenever the driver next collects its garbage."""
+    """Have Spark free the shuffle files of a query when it ends, not at the next garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
