@@ -25,15 +25,16 @@ log = logging.getLogger(__name__)
 
 def parse_search_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One typed repository row per search result. What cannot be parsed goes to the store's quarantine."""
-    entries, _ = search_pages.parse_and_quarantine(Inputs(spark, data_dir).search_pages, Store.at(spark, store_dir))
+    entries = search_pages.saved_entries(Inputs(spark, data_dir).search_pages)
+    search_pages.quarantine(entries, Store.at(spark, store_dir))
     return search_pages.distinct_results(entries)
 
 
 def search_page_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the responses and results that cannot be ingested, and list them with their reasons."""
-    quarantine = Store.at(spark, store_dir).table(QUARANTINE)
-    quarantine.upsert(search_pages.rejects(search_pages.page_entries(Inputs(spark, data_dir).search_pages)))
-    return quarantine.read().drop("raw_text")
+    store = Store.at(spark, store_dir)
+    search_pages.quarantine(search_pages.page_entries(Inputs(spark, data_dir).search_pages), store)
+    return store.table(QUARANTINE).read().drop("raw_text")
 
 
 def decode_readmes(spark: SparkSession, data_dir: str) -> DataFrame:

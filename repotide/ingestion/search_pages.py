@@ -144,10 +144,14 @@ def rejects(entries: DataFrame) -> DataFrame:
     return latest(entries.where("reason IS NOT NULL").select(*QUARANTINE.names), QUARANTINE.key)
 
 
-def parse_and_quarantine(pages: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """Parse the pages once and put their rejects in the store's quarantine; return the entries and that number."""
-    entries = save(page_entries(pages))
-    return entries, store.table(QUARANTINE).upsert(rejects(entries))
+def saved_entries(pages: DataFrame) -> DataFrame:
+    """The :func:`page_entries` as a scratch table, so that each later use reads only its columns and parses nothing."""
+    return save(page_entries(pages))
+
+
+def quarantine(entries: DataFrame, store: Store) -> int:
+    """Put the :func:`rejects` in the store's quarantine and return their number."""
+    return store.table(QUARANTINE).upsert(rejects(entries))
 
 
 def crawl_audit(pages: DataFrame, raw_repos: DataFrame) -> DataFrame:

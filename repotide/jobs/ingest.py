@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from repotide.functions.times import time_literal
 from repotide.ingestion.discovery import POOL_COLUMNS, Search, select_batch
 from repotide.ingestion.readmes import attach_readmes
-from repotide.ingestion.search_pages import newest_results, parse_and_quarantine
+from repotide.ingestion.search_pages import newest_results, quarantine, saved_entries
 from repotide.operators.concurrency import side_by_side
 from repotide.operators.joins import having_keys
 from repotide.operators.lineage import checkpoint_and_count
@@ -47,13 +47,15 @@ def run_ingest(data: Inputs, store: Store, as_of: datetime, search: Search = Sea
     chosen ids as they are scanned, so only the batch's own texts are shuffled and written.
     """
     store.initialise()
-    table, (entries, quarantined) = side_by_side(
-        store.spark,
-        lambda: open_raw_repos(data, store),
-        lambda: parse_and_quarantine(data.read_or_empty(SEARCH_PAGES), store),
+    table, entries = side_by_side(
+        store.spark, lambda: open_raw_repos(data, store), lambda: saved_entries(data.read_or_empty(SEARCH_PAGES))
     )
     pool = newest_results(entries).select(*POOL_COLUMNS)
-    ids, size = checkpoint_and_count(select_batch(pool, search, as_of).select("id"))
+    quarantined, (ids, size) = side_by_side(
+        store.spark,
+        lambda: quarantine(entries, store),
+        lambda: checkpoint_and_count(select_batch(pool, search, as_of).select("id")),
+    )
 
     batch = newest_results(having_keys(entries, ids, size)).withColumn("fetched_at", time_literal(as_of))
     stored = having_keys(table.read(), ids, size)

@@ -14,13 +14,17 @@ SCHEMA_VERSION = "0.1.0"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its ordered columns with their SQL types, and the rules its rows should keep."""
+    """A table's name, its ordered columns with their SQL types, and the rules its rows should keep.
+
+    A table that is only ever read whole, rather than ``is_looked_up`` by key, is spared the sorting of its files.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     defaults: Mapping[str, int | bool | str] = field(default_factory=dict)
+    is_looked_up: bool = True
 
     @property
     def names(self) -> list[str]:
@@ -161,6 +165,7 @@ REPOS = TableSpec(
     key=("id",),
     required=("id", "full_name"),
     defaults={"is_archived": False},
+    is_looked_up=False,
 )
 
 STORED_RELEASES = TableSpec(

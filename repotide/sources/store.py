@@ -1,7 +1,7 @@
 """Keyed Parquet tables with an all-or-nothing refresh and upsert.
 
 An upsert writes only its own rows, so its cost follows the batch and not the table. Reading lays those changes over
-the last full write with an anti-join, and they are folded together before they pile up. Every file is sorted by key, so
+the last full write with an anti-join, and they are folded together before they pile up. Files are sorted by key, so
 looking up a few keys reads only the Parquet pages that can hold them.
 """
 
@@ -155,9 +155,8 @@ class Table:
 
     def _write(self, rows: DataFrame, number: int) -> tuple[str, int]:
         name = new_data_name(number)
-        return name, write_parquet(
-            rows.sortWithinPartitions(*self.spec.key), self._versions.data_path(name), _PAGE_ROWS
-        )
+        laid_out = rows.sortWithinPartitions(*self.spec.key) if self.spec.is_looked_up else rows
+        return name, write_parquet(laid_out, self._versions.data_path(name), _PAGE_ROWS)
 
     def _scan(self, name: str, spec: TableSpec) -> DataFrame:
         rows = self.spark.read.schema(spec.ddl).parquet(self._versions.data_path(name))

@@ -12,7 +12,7 @@ from repotide.ingestion import readmes, search_pages
 from repotide.operators.changes import changes_between
 from repotide.operators.latest import supersede
 from repotide.operators.slices import slice_rows
-from repotide.schemas import QUARANTINE, RAW_REPOS, SEARCH_PAGES, TableSpec
+from repotide.schemas import RAW_REPOS, SEARCH_PAGES, TableSpec
 from repotide.sources.store import Store
 from repotide.streaming.runner import MicroBatch, start
 
@@ -70,7 +70,7 @@ def start_ingest(pages: DataFrame, store: Store, every: str | None = None) -> St
     raw, winners = store.table(RAW_REPOS), store.table(NEWEST_RESULTS)
 
     def apply(batch: MicroBatch) -> None:
-        store.table(QUARANTINE).upsert(search_pages.rejects(batch.rows))
+        search_pages.quarantine(batch.rows, store)
         results = search_pages.newest_results(batch.rows)
         newer, _ = supersede(batch.counterparts(winners), results, ["id"], search_pages.RESULT_ORDER)
         stored = raw.lookup(newer.select("id"), batch.size)
