@@ -13,6 +13,8 @@ DOCUMENT = ["doc_id", "variant"]
 # A set of up to this many ids, 16 MB of them, is sent to every executor. A larger one is joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table of that name in a data folder."""
@@ -20,7 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the ``others``, with null texts made empty."""
+    """Only ``doc_id``, ``text`` and the ``others``, with null texts made empty, ready to be sent to Python.
+
+    A batch on its way there is held several times over, outside the heap. So this also sets the session's limit on the
+    bytes of an Arrow batch, unless it has one of its own.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, "8m")
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
