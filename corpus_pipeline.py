@@ -42,11 +42,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row, and a digest of the text that the ids decode to.
-
-    This makes the session's Arrow batches smaller, which leaves a task's memory to the tokenizer and its cache.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row, and a digest of the text that the ids decode to."""
     tokens = encode(docs, tokenizer_path(ENCODING_TOKENIZER), round_trip=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return tokens.select("doc_id", "token_ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
