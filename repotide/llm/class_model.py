@@ -106,7 +106,7 @@ def fit_class_model(
     A word is clustered if it occurs ``min_count`` times and makes up ``min_share`` of the tokens. So at most
     ``1 / min_share`` words, 18 bytes each, are ever collected or sent to the tasks. ``classes`` is at least 3.
     """
-    texts = docs.select("text")
+    texts = texts_of(docs).select("text")
     partial_counts = texts.mapInArrow(_count_tokens, "word long, count long")
     counted = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
     vocabulary, totals = save_and_measure(counted, tokens=F.sum("count"), distinct=F.count("*"))

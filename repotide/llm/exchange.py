@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from repotide.llm.arrays import Batches, numbers
 from repotide.operators.lineage import save
@@ -61,8 +62,7 @@ def cluster_words(
 
     Words must be numbered from the most frequent on. One class per word is collected, but no bigram.
     """
-    tasks = min(shards, 4 * partial_counts.sparkSession.sparkContext.defaultParallelism)
-    by_shard = partial_counts.repartition(tasks, "shard").sortWithinPartitions("shard")
+    by_shard = partial_counts.repartitionById(shards, F.col("shard").cast("int"))
     table = save(by_shard.mapInArrow(_merge_shards, partial_counts.schema))
 
     classes = (FIXED_WORDS + np.arange(words) % (class_count - FIXED_WORDS)).astype(np.int16)
