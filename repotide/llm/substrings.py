@@ -6,7 +6,8 @@ earlier: in a document with a smaller id, or further up in the same one.
 1. **Winnow.** Each window chooses, as its *anchor*, the run of ``anchor_words`` words in it with the smallest hash.
    Equal windows choose equal anchors, and neighbouring ones mostly the same, so there are few anchors to shuffle.
 2. **Seed.** Each occurrence of an anchor is joined with the first one only, so a common passage costs no more than its
-   occurrences.
+   occurrences. Where a text says a few words over and over, a seed points at the occurrence just before it instead, so
+   that the whole run lines up as one match.
 3. **Extend.** The words around the seeds are fetched from the earlier document and compared in both directions. The
    maximal matches of at least ``min_words`` are repeats.
 4. **Settle the rest.** A window may differ from its anchor's first occurrence and still equal another. The few windows
@@ -114,25 +115,41 @@ def _winnow(prints: np.ndarray, offsets: np.ndarray, lengths: _Lengths) -> tuple
 
 
 def _anchors(lengths: _Lengths, batches: Batches) -> Batches:
+    """Every chosen anchor. Unless its ``period`` is 0, all windows that chose it also start that many words earlier."""
     for batch in by_bytes(batches):
         words = split_words(batch["text"])
-        _, chosen, anchors = _winnow(words.fingerprints(), words.offsets, lengths)
-        is_new = np.diff(chosen, prepend=-1) > 0
-        rows = owners(words.offsets)[chosen[is_new]]
-        positions = pa.array(chosen[is_new] - words.offsets[rows], pa.int32())
-        places = batch.select(DOCUMENT).take(rows).append_column("position", positions)
-        yield places.append_column("anchor", pa.array(anchors[is_new]))
+        prints, offsets = words.fingerprints(), words.offsets
+        windows, chosen, anchors = _winnow(prints, offsets, lengths)
+        firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
+        chosen, anchors, choosers = chosen[firsts], anchors[firsts], np.diff(firsts, append=len(windows))
+        rows = owners(offsets)[chosen]
+        gaps = np.diff(chosen, prepend=chosen[:1])
+        recurs = (anchors == np.roll(anchors, 1)) & (windows[firsts] - gaps >= offsets[rows])
+        covered = choosers[recurs] + lengths.window - 1
+        recurs[recurs] = _equal_earlier(prints, windows[firsts[recurs]], covered, gaps[recurs])
+        positions, periods = (pa.array(column, pa.int32()) for column in (chosen - offsets[rows], gaps * recurs))
+        columns = [*batch.select(DOCUMENT).take(rows).columns, positions, periods, pa.array(anchors)]
+        yield pa.record_batch(columns, [*DOCUMENT, "position", "period", "anchor"])
+
+
+def _equal_earlier(prints: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Whether the ``sizes[i]`` words from each ``starts[i]`` on also start ``gaps[i]`` words earlier."""
+    equal = np.ones(len(starts), bool)
+    for step in range(sizes.max(initial=0)):
+        places = starts + np.minimum(step, sizes - 1)
+        equal &= prints[places] == prints[places - gaps]
+    return equal
 
 
 def _seed(texts: DataFrame, lengths: _Lengths) -> DataFrame:
     """The ``seeds`` of a document that line up, ``shift`` words on, with the words ``low`` to ``high`` of a source."""
-    anchors = texts.mapInArrow(partial(_anchors, lengths), "doc_id long, variant int, position int, anchor long")
-    seeds = _later_occurrences(anchors, ["anchor"]).select(
+    schema = "doc_id long, variant int, position int, period int, anchor long"
+    seeds = _later_occurrences(texts.mapInArrow(partial(_anchors, lengths), schema), ["anchor"]).selectExpr(
         *DOCUMENT,
         "position",
-        F.col("first.doc_id").alias("source_id"),
-        F.col("first.variant").alias("source_variant"),
-        (F.col("position") - F.col("first.position")).alias("shift"),
+        "if(period > 0, doc_id, first.doc_id) AS source_id",
+        "if(period > 0, variant, first.variant) AS source_variant",
+        "if(period > 0, period, position - first.position) AS shift",
     )
     stretch = F.floor(F.col("position") / _STRETCH_WORDS).alias("stretch")
     stretches = seeds.groupBy(*DOCUMENT, *_SOURCE, "shift", stretch)

@@ -39,6 +39,10 @@ def hard_corpus():
         long[:2000] + ["changed"] + long[2001:] + long[100:160],
         ["same"] * 300,
         ["tick", "tock", "é" * 50] * 90,
+        *(
+            (prose(seed, seed % 4, 3) + prose(seed % 5, 1 + seed % 7) * chance.randrange(2, 30)) * 2
+            for seed in range(70)
+        ),
     ]
     texts = [*(chance.choice([" ", "\n", " \t"]).join(found) for found in lists), *AWKWARD_TEXTS, *AWKWARD_TEXTS]
     chance.shuffle(texts)
@@ -59,6 +63,12 @@ def test_spans_are_maximal(spark):
     assert [(row.doc_id, row.spans) for row in repeated_spans(docs).collect()] == [(2, [(1, 3001), (3002, 3052)])]
 
 
+def test_a_million_times_the_same_words_are_one_span(spark):
+    docs = documents(spark, [(1, "spam " * 1_000_000), (2, "top " + "tick tock " * 100_000 + "end"), (3, "spam " * 99)])
+    found = {row.doc_id: row.spans for row in repeated_spans(docs).collect()}
+    assert found == {1: [(1, 1_000_000)], 2: [(3, 200_001)], 3: [(0, 99)]}
+
+
 def test_layout_other_columns_and_odd_rows_are_kept(spark):
     passage = " ".join(prose(0, 60))
     unchanged = [(1, f" {passage}\n"), (1, f" {passage}\n"), (2, None), (2, "another\ttext"), (None, passage)]
