@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from repotide.llm.arrays import offsets_of, owners
 from repotide.llm.words import run_fingerprints, scramble, split_words
 
-# Sets are intersected as 0/1 matrices, this many shingles at a time.
-_COLUMNS = 4096
+# Sets are intersected as 0/1 matrices of about this many cells, so the fewer the sets, the more shingles at a time.
+_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +54,9 @@ def intersection_sizes(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndar
     column_of = np.where(is_shared, np.cumsum(is_shared) - 1, -1)
     cells = [(owners(offsets), column_of[side], len(offsets) - 1) for side, (_, offsets) in zip(sides, (left, right))]
     sizes, shared = np.zeros((len(left[1]) - 1, len(right[1]) - 1), np.int64), int(is_shared.sum())
-    for first in range(0, shared, _COLUMNS):
-        one, other = (_incidence(*side, range(first, min(first + _COLUMNS, shared))) for side in cells)
+    width = _CELLS // max(*sizes.shape, 1) + 1
+    for first in range(0, shared, width):
+        one, other = (_incidence(*side, range(first, min(first + width, shared))) for side in cells)
         sizes += (one @ other.T).astype(np.int64)
     return sizes
 
