@@ -33,6 +33,9 @@ _FIRST_REACH = 64
 # Tokens that a window and a half must have in common, next to those that change, to count as agreeing.
 _AGREEING_TOKENS = 4
 
+# Repeated rows share a tree only if they come from one partition, so that no task has to make more copies than that.
+_TREE = ["doc_id", "digest", "origin"]
+
 
 class Encoded(NamedTuple):
     """A text and its tokens."""
@@ -54,16 +57,16 @@ def encode(docs: DataFrame, tokenizer_file: str, *, leaf_chars: int = 1 << 15, r
     is_long = F.octet_length("text") > leaf_chars
     short = texts.where(~is_long).mapInArrow(partial(_encode_whole, definition, round_trip), result)
 
-    leaf = "doc_id long, digest string, place int, text string"
+    leaf = "doc_id long, digest string, origin int, place int, text string"
     leaves = (
         texts.where(is_long)
-        .withColumn("digest", F.sha2("text", 256))
+        .withColumns({"digest": F.sha2("text", 256), "origin": F.spark_partition_id()})
         .mapInArrow(partial(_cut_leaves, leaf_chars), leaf)
-        .groupBy("doc_id", "digest", "place", "text")
+        .groupBy(*_TREE, "place", "text")
         .agg(F.count("*").alias("copies"))
         .mapInArrow(partial(_encode_leaves, definition), f"{leaf}, copies long, ids array<int>")
     )
-    trees = leaves.groupBy("doc_id", "digest", "copies").agg(
+    trees = leaves.groupBy(*_TREE, "copies").agg(
         F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves")
     )
     return short.unionByName(trees.mapInArrow(partial(_concatenate_trees, definition, round_trip), result))
@@ -178,7 +181,7 @@ def _cut_leaves(leaf_chars: int, batches: Batches) -> Batches:
     for batch in batches:
         for row, text in enumerate(batch["text"]):
             leaves = halves(text.as_py(), leaf_chars)
-            keys = batch.select(["doc_id", "digest"]).take([row] * len(leaves))
+            keys = batch.select(_TREE).take([row] * len(leaves))
             places = pa.array(range(len(leaves)), pa.int32())
             yield keys.append_column("place", places).append_column("text", pa.array(leaves))
 

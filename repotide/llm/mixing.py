@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide import settings
+from repotide.llm.copies import numbered_copies
 from repotide.llm.words import word_count
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import save, save_and_count, save_and_measure
@@ -71,10 +72,10 @@ class Mix:
         The one document of a source at which its target ends stays whole if half of it or more is taken.
         """
         passes = F.floor(F.try_divide("taken", "size") + 0.5)
-        repeats = self._taken().groupBy("identity").agg(F.sum(passes).alias("repeats")).where("repeats > 0")
+        wanted = self._taken().groupBy("identity").agg(F.sum(passes).alias("copies")).where("copies > 0")
+        wanted, found = save_and_measure(wanted, most=F.max("copies"))
         rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-        copies = rows.join(repeats, "identity").select("row", F.explode(F.sequence(F.lit(1), "repeats")))
-        return copies.select("row.*")
+        return numbered_copies(rows.join(wanted, "identity"), "identity", found["most"] or 0).select("row.*")
 
     def _taken(self) -> DataFrame:
         place = ["stream", "start", "size"]

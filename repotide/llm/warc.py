@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from repotide.llm.arrays import Batches, by_bytes
+from repotide.llm.copies import numbered_copies
 from repotide.llm.seekable import FrameReader, FrameWriter
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import save_and_count
@@ -86,14 +87,15 @@ def write_archive(
         .withColumn("digest", F.sha2("payload", 256))
         .withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )
-    is_large = F.length("payload") >= revisit_bytes
+    digests, count = save_and_count(captures.select("capture", "page_id", "digest", F.length("payload").alias("size")))
+    originals = _originals(digests.where(F.col("size") >= revisit_bytes), count)
+    [most_copies] = digests.groupBy("capture").count().agg(F.max("count")).first()
     # Payloads are shuffled once, by capture, so a payload that a third of the pages have is spread like any other.
     distinct = captures.groupBy("capture").agg(
         *(F.first(name).alias(name) for name in ("page_id", "url", "digest", "payload")), F.count("*").alias("copies")
     )
     records = (
-        distinct.join(_originals(captures.where(is_large)), "capture", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        numbered_copies(distinct.join(originals, "capture", "left"), "capture", most_copies or 0)
         .withColumn("record_id", _record_id(F.col("capture"), F.col("copy")))
         .withColumn("original_id", F.nullif(_record_id(F.col("original"), F.lit(1)), F.col("record_id")))
         .select("record_id", "original_id", "page_id", "url", "digest", "payload")
@@ -143,9 +145,8 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
     return both.select("page_id", "own.*", "record_type", "refers_to")
 
 
-def _originals(captures: DataFrame) -> DataFrame:
+def _originals(digests: DataFrame, count: int) -> DataFrame:
     """For each ``capture`` whose payload occurs more than once, the capture that is its ``original``."""
-    digests, count = save_and_count(captures.select("capture", "page_id", "digest"))
     first = F.min_by("capture", F.struct(F.isnull("page_id"), "page_id", "capture"))
     repeated = digests.groupBy("digest").agg(first.alias("original"), F.count("*").alias("rows")).where("rows > 1")
     return skew_join(digests, repeated, ["digest"], at_most=count).select("capture", "original").distinct()
