@@ -21,7 +21,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.llm.arrays import Batches, as_lists, by_bytes, numbers, text_bytes
@@ -30,7 +30,7 @@ from repotide.llm.shingle_sets import intersection_sizes, shingle_sets, signatur
 from repotide.llm.stars import star_components, with_component
 from repotide.llm.tiles import compare_in_tiles
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import save, save_and_count
+from repotide.operators.lineage import save, save_and_count, save_and_measure
 
 # A task confirms links among this many shingles at a time, counting a surcharge for every document.
 _BLOCK_SHINGLES = 1_000_000
@@ -75,8 +75,8 @@ def near_duplicates(
     """
     texts = texts_of(docs, variant()).where("doc_id IS NOT NULL")
     sketch = "doc_id long, variant int, n_shingles long, digest binary, signature binary"
-    sketches, count = save_and_count(texts.mapInArrow(partial(_sketch, similarity), sketch))
-    documents = _with_first_twin(sketches, count)
+    sketches = save(texts.mapInArrow(partial(_sketch, similarity), sketch))
+    documents = _with_first_twin(sketches)
     distinct = documents.where("doc_id = twin AND n_shingles > 0").select(*DOCUMENT, "n_shingles")
     signed = save(_one_each(sketches.select(*DOCUMENT, "signature"), distinct))
 
@@ -114,12 +114,23 @@ def _sketch(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
-def _with_first_twin(sketches: DataFrame, count: int) -> DataFrame:
+def _join_groups(rows: DataFrame, key: str, *aggregates: Column, how: str = "inner") -> DataFrame:
+    """Join the rows with the ``size`` and ``aggregates`` of each group of two or more that share the ``key``.
+
+    The groups are written first. That tells whether any needs salt, and lets Spark split a lopsided partition of the
+    join, which it cannot do right on top of an aggregation.
+    """
+    groups = rows.groupBy(key).agg(F.count("*").alias("size"), *aggregates).where("size > 1")
+    groups, found = save_and_measure(groups, count=F.count("*"), largest=F.max("size"))
+    return skew_join(rows, groups, [key], how, at_most=found["largest"] or 0, other_at_most=found["count"])
+
+
+def _with_first_twin(sketches: DataFrame) -> DataFrame:
     """One row per id, with the smallest id that has the same shingles as its ``twin``."""
     fullest = F.max(F.struct("n_shingles", "variant", "digest")).alias("chosen")
     documents = sketches.groupBy("doc_id").agg(fullest).select("doc_id", "chosen.*")
-    twins = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("twin"))
-    joined = skew_join(documents, twins, ["digest"], "left", at_most=count, like=sketches)
+    twin = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("twin")
+    joined = _join_groups(documents, "digest", twin, how="left")
     return save(joined.select(*DOCUMENT, "n_shingles", F.coalesce("twin", "doc_id").alias("twin")))
 
 
@@ -134,9 +145,7 @@ def _followers(signed: DataFrame, similarity: Similarity) -> DataFrame:
     starts = range(1, 2 * similarity.hashes, width)
     bands = ", ".join(f"xxhash64({start}, substr(signature, {start}, {width}))" for start in starts)
     members = signed.select("doc_id", F.explode(F.expr(f"array({bands})")).alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared, count = save_and_count(buckets.where("size > 1").drop("size"))
-    return save(skew_join(members, shared, ["bucket"], other_at_most=count).where("doc_id != first"))
+    return save(_join_groups(members, "bucket", F.min("doc_id").alias("first")).where("doc_id != first").drop("size"))
 
 
 def _verified_pairs(followers: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,10 +187,9 @@ def _prefix_links(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select("doc_id", "cluster", "n_shingles", "text")
     sets, count = save_and_count(texts.mapInArrow(list_shingles, listed))
     postings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    repeated = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    from_commonest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle"))
+    from_commonest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "shingle"))
     prefixes = save(
-        skew_join(postings, repeated, ["shingle"], at_most=count)
+        _join_groups(postings, "shingle")
         .withColumn("place", from_commonest.cast("long"))
         .where(100 * F.col("place") >= similarity.percent * F.col("n_shingles"))
         .select("shingle", "cluster")
