@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide import settings
 from repotide.llm.arrays import (
+    BATCH_BYTES,
     Batches,
     as_lists,
     as_texts,
+    balanced_runs,
     by_bytes,
     entries,
     flat,
@@ -42,7 +46,7 @@ from repotide.llm.arrays import (
 from repotide.llm.documents import DOCUMENT, split_by_ids, texts_of, variant
 from repotide.llm.words import run_fingerprints, split_words
 from repotide.operators.joins import skew_join
-from repotide.operators.lineage import save, save_and_measure
+from repotide.operators.lineage import save, save_and_count, save_and_measure
 
 # Seeds that line up with the same earlier document are extended together if they fall in one stretch of this length.
 _STRETCH_WORDS = 1024
@@ -169,12 +173,9 @@ def _later_occurrences(occurrences: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _extend(texts: DataFrame, matches: DataFrame, lengths: _Lengths) -> DataFrame:
-    """Each seeded document's ``repeats`` and ``open_windows``. An excerpt is cut once, however many ask for it."""
+    """Each seeded document's ``repeats`` and ``open_windows``."""
     texts = texts.dropDuplicates(DOCUMENT)
-    asked = F.collect_list(F.struct("low", "high")).alias("asked")
-    requests = matches.select(_EXCERPT).distinct().groupBy(_SOURCE).agg(asked)
-    asked_of = texts.toDF("source_id", "text", "source_variant").join(requests, _SOURCE)
-    excerpts = asked_of.mapInArrow(_excerpts, "source_id long, source_variant int, low int, high int, excerpt string")
+    excerpts = _fetch(texts.toDF("source_id", "text", "source_variant"), matches.select(_EXCERPT).distinct())
     match = F.struct((F.col("low") + F.col("shift")).alias("start"), "seeds", "excerpt")
     served = skew_join(matches, excerpts, _EXCERPT).groupBy(DOCUMENT).agg(F.collect_list(match).alias("matches"))
     schema = (
@@ -184,15 +185,39 @@ def _extend(texts: DataFrame, matches: DataFrame, lengths: _Lengths) -> DataFram
     return save(texts.join(served, DOCUMENT).mapInArrow(partial(_compare, lengths), schema))
 
 
+def _fetch(sources: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``excerpt`` to each wanted range of a source.
+
+    Any number of documents may quote different parts of one. Its ranges are then dealt into shares of bounded size,
+    each of which gets a copy of the text.
+    """
+
+    def cut(texts: DataFrame, asked: DataFrame, key: list[str]) -> DataFrame:
+        requests = asked.groupBy(key).agg(F.collect_list(F.struct("low", "high")).alias("asked"))
+        schema = "source_id long, source_variant int, low int, high int, excerpt string"
+        return texts.join(requests, key).mapInArrow(_excerpts, schema)
+
+    shares = F.ceil(F.count("*") / settings.hot_key_rows(wanted.sparkSession)).alias("shares")
+    popular, count = save_and_count(wanted.groupBy(_SOURCE).agg(shares).where("shares > 1"))
+    if not count:
+        return cut(sources, wanted, _SOURCE)
+    many, few = (skew_join(wanted, popular, _SOURCE, how, other_at_most=count) for how in ("inner", "left_anti"))
+    dealt = many.withColumn("share", F.pmod(F.xxhash64("low", "high"), "shares"))
+    copies = sources.join(popular, _SOURCE).withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
+    return cut(sources, few, _SOURCE).union(cut(copies, dealt, [*_SOURCE, "share"]))
+
+
 def _excerpts(batches: Batches) -> Batches:
     for batch in by_bytes(batches):
         words = split_words(batch["text"])
         rows, asked = entries(batch["asked"])
         first = words.offsets[rows] + numbers(asked.field("low"))
         last = np.minimum(words.offsets[rows] + numbers(asked.field("high")), words.offsets[rows + 1]) - 1
-        excerpts = [words.data[start:end].tobytes() for start, end in zip(words.starts[first], words.ends[last])]
-        columns = [*batch.select(_SOURCE).take(rows).columns, *asked.flatten(), pa.array(excerpts, pa.string())]
-        yield pa.record_batch(columns, [*_EXCERPT, "excerpt"])
+        starts, ends = words.starts[first], words.ends[last]
+        keys = pa.record_batch([*batch.select(_SOURCE).take(rows).columns, *asked.flatten()], _EXCERPT)
+        for some in starmap(slice, balanced_runs(ends - starts, BATCH_BYTES)):
+            excerpts = [words.data[start:end].tobytes() for start, end in zip(starts[some], ends[some])]
+            yield keys[some].append_column("excerpt", pa.array(excerpts, pa.string()))
 
 
 def _compare(lengths: _Lengths, batches: Batches) -> Batches:

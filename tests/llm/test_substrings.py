@@ -8,7 +8,8 @@ from hashlib import sha256
 
 import pytest
 
-from repotide.llm import queries
+from repotide import settings
+from repotide.llm import queries, substrings
 from repotide.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, sample_rows, words
 
@@ -57,6 +58,20 @@ def test_exactly_the_repeated_windows_go(strained, min_words, anchor_words):
     assert {row.doc_id: (words(row.text), row.size) for row in cut} == brute_force(rows, min_words)
 
 
+def test_the_quotations_of_one_text_are_fetched_in_bounded_shares(strained, monkeypatch):
+    def checked(batches, cut=substrings._excerpts, most=3 * settings.hot_key_rows(strained)):
+        for batch in batches:
+            if max(batch["asked"].value_lengths().to_pylist()) > most:
+                raise MemoryError
+            yield from cut([batch])
+
+    monkeypatch.setattr(substrings, "_excerpts", checked)
+    book = prose("book", 4000)
+    rows = [(0, " ".join(book)), *((start, " ".join(book[start : start + 30])) for start in range(1, 3900, 13))]
+    found = {row.doc_id: row.spans for row in repeated_spans(documents(strained, rows), 20).collect()}
+    assert found == {doc_id: [(0, 30)] for doc_id, _ in rows[1:]}
+
+
 def test_spans_are_maximal(spark):
     passage = prose(0, 3000)
     docs = documents(spark, [(1, " ".join(passage)), (2, " ".join(["new", *passage, "new", *passage[5:55]]))])
