@@ -32,6 +32,7 @@ from repotide.llm.word_inputs import (
     embed,
     feature_counts,
     nudge,
+    quote,
     spell,
 )
 from repotide.operators.lineage import save, save_and_measure
@@ -43,10 +44,6 @@ STRIDE_WORDS = 80
 _HIDDEN = 12
 _WINDOWS_AT_ONCE = 1024
 
-# The model keeps the evidence of this many features, and trains on windows of up to this many bytes.
-_MOST_FEATURES = 200_000
-_MOST_WINDOW_BYTES = 2048
-
 # The chance that a harmless window is taken for a toxic example, through a wrong label or a wrong choice of window.
 _FALSE_ALARMS = 0.03
 
@@ -106,17 +103,27 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, per_label: int = 5000, rounds: int = 2, steps: int = 150, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    per_label: int = 5000,
+    evidence_size: int = 200_000,
+    rounds: int = 2,
+    steps: int = 150,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Train on at most ``per_label`` toxic and as many clean documents, drawn by hash from those that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels and ids are passed over, and a document that any row marks as
     toxic is toxic. Copies and most near copies count once. Without a toxic example, every score is next to 0.
+
+    Every word and n-gram reaches the network through its embedding. The ``evidence_size`` most telling ones of the
+    sample also bring their log-odds. Only those and one window per document and round are collected.
     """
     sample, sizes = save_and_measure(_sample(docs, labels, per_label, seed), toxic=F.sum("label"), all=F.count("*"))
     chance = np.random.default_rng(seed)
     model = ToxicityModel(
-        _gather_evidence(sample, ((sizes["toxic"] or 0) + 1) / (sizes["all"] + 2)),
+        _gather_evidence(sample, ((sizes["toxic"] or 0) + 1) / (sizes["all"] + 2), evidence_size),
         0.01 * chance.standard_normal((EMBEDDING_SIZE, EMBEDDING_ROWS), np.float32),
         gru.initial_weights(INPUT_SIZE, _HIDDEN, chance),
     )
@@ -124,7 +131,7 @@ def fit_toxicity(
     for turn in range(rounds):
         mined = sample.mapInArrow(partial(_worst_windows, model, turn > 0), "label int, text string")
         earlier = [examples.filter(numbers(examples["label"]) == 0)] if turn else []
-        examples = pa.concat_tables([mined.where(F.octet_length("text") <= _MOST_WINDOW_BYTES).toArrow(), *earlier])
+        examples = pa.concat_tables([mined.toArrow(), *earlier])
         if not numbers(examples["label"]).any():
             model.weights["output"][:], model.weights["output_bias"][:] = 0, -20
             break
@@ -189,7 +196,7 @@ def _by_label(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
             yield label, batch["text"].filter(numbers(batch["label"]) == label)
 
 
-def _gather_evidence(sample: DataFrame, share: float) -> Evidence:
+def _gather_evidence(sample: DataFrame, share: float, size: int) -> Evidence:
     def count(batches: Batches) -> Batches:
         for label, texts in _by_label(batches):
             features, counts = feature_counts(texts)
@@ -201,7 +208,7 @@ def _gather_evidence(sample: DataFrame, share: float) -> Evidence:
     expected = (F.col("toxic") + F.col("clean") - 1) * share
     surplus = (F.col("toxic") - expected) / F.sqrt(expected + 1)
     telling = counts.where((F.col("toxic") >= LEAST_TOXIC) & (surplus > 0)).orderBy(surplus.desc(), "feature")
-    return Evidence(*map(numbers, telling.limit(_MOST_FEATURES).toArrow().columns), share)
+    return Evidence(*map(numbers, telling.limit(size).toArrow().columns), share)
 
 
 def _worst_windows(model: ToxicityModel, is_trained: bool, batches: Batches) -> Batches:
@@ -209,7 +216,7 @@ def _worst_windows(model: ToxicityModel, is_trained: bool, batches: Batches) ->
     lookup = EvidenceLookup(model.evidence)
     for label, texts in _by_label(batches):
         spelling = spell(texts)
-        words, windows, evidence = spelling.words, _windows(spelling), lookup.of(spelling, label)
+        windows, evidence = _windows(spelling), lookup.of(spelling, label)
         if is_trained:
             suspicion = model.window_logits(spelling, evidence, windows)
         else:
@@ -217,11 +224,17 @@ def _worst_windows(model: ToxicityModel, is_trained: bool, batches: Batches) ->
             suspicion = np.append(evidence.sum(axis=1), 0)[grid].max(axis=0)
         by_text = np.lexsort((-suspicion, owners(windows.offsets)))
         worst = by_text[windows.offsets[:-1][np.diff(windows.offsets) > 0]]
-        spans = zip(words.starts[windows.starts[worst]], words.ends[windows.ends[worst] - 1])
-        excerpts = pa.array([words.data[start:end].tobytes() for start, end in spans], pa.string())
+        excerpts = quote(spelling.words, windows.starts[worst], windows.ends[worst])
         yield pa.record_batch({"label": np.full(len(worst), label, np.int32), "text": excerpts})
 
 
+def _rotated(grid: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """Start each window at a random word and wrap around, so that the network cannot learn where a word stood."""
+    sizes = (grid >= 0).sum(axis=0)
+    places = (np.arange(len(grid))[:, None] + chance.integers(sizes)) % sizes
+    return np.where(grid >= 0, np.take_along_axis(grid, places, axis=0), -1)
+
+
 def _train(model: ToxicityModel, examples: pa.Table, steps: int, chance: np.random.Generator) -> None:
     """Improve the model in place on texts of one window each, with a falling learning rate."""
     spelling, labels = spell(examples["text"].combine_chunks()), numbers(examples["label"])
@@ -231,7 +244,7 @@ def _train(model: ToxicityModel, examples: pa.Table, steps: int, chance: np.rand
     odds = np.bincount(labels)[labels] ** -0.5
     for step in range(steps):
         drawn = chance.choice(len(labels), _BATCH_WINDOWS, p=odds / odds.sum())
-        grid = _word_grid(spelling, spelling.words.offsets[drawn], spelling.words.offsets[drawn + 1])
+        grid = _rotated(_word_grid(spelling, spelling.words.offsets[drawn], spelling.words.offsets[drawn + 1]), chance)
         is_word = grid >= 0
         words, word_labels = grid[is_word], np.broadcast_to(labels[drawn], grid.shape)[is_word]
         sizes = spelling.gram_offsets[words + 1] - spelling.gram_offsets[words]

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from repotide.llm.arrays import offsets_of, owners, ranges
+from repotide.llm.arrays import as_texts, offsets_of, owners, ranges
 from repotide.llm.words import Words, span_fingerprints, split_words
 
 EMBEDDING_SIZE = 4
@@ -33,6 +33,10 @@ LEAST_TOXIC = 2
 # Sizes of the character n-grams, in bytes, counting a space on either side of the word.
 _GRAM_BYTES = np.array([5, 8])
 
+# A longer word, or a script without spaces, is read in pieces. They overlap enough to keep every n-gram whole.
+_WORD_BYTES = 32
+_PIECE_STRIDE = 18
+
 
 class Spelling(NamedTuple):
     """The words of some texts: which distinct word each is, and the fingerprints of those and of their n-grams."""
@@ -46,7 +50,7 @@ class Spelling(NamedTuple):
 
 def spell(texts: pa.Array) -> Spelling:
     """Take texts apart, in lower case and without ASCII punctuation. A short word is its own n-gram."""
-    words = split_words(pc.utf8_lower(texts), string.whitespace + string.punctuation)
+    words = _in_pieces(split_words(pc.utf8_lower(texts), string.whitespace + string.punctuation))
     numbers, distinct = pd.factorize(words.fingerprints().view(np.int64))
     example = np.zeros(len(distinct), np.int64)
     example[numbers] = np.arange(len(numbers))
@@ -62,6 +66,30 @@ def spell(texts: pa.Array) -> Spelling:
     return Spelling(words, numbers, distinct, grams, offsets_of(counts.sum(axis=1)))
 
 
+def quote(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """For each run of words, a text of at most 33 bytes a word that :func:`spell` takes apart into the same words."""
+    chosen = ranges(starts, ends - starts)
+    sizes = words.ends[chosen] - words.starts[chosen] + 1
+    letters, offsets = words.data.take(ranges(words.starts[chosen], sizes), mode="clip"), offsets_of(sizes)
+    letters[offsets[1:] - 1] = ord(" ")
+    return as_texts(letters, offsets[offsets_of(ends - starts)])
+
+
+def _in_pieces(words: Words) -> Words:
+    """The same words, with each long one replaced by overlapping pieces of whole characters."""
+    excess = np.maximum(words.ends - words.starts - _WORD_BYTES, 0)
+    if not excess.any():
+        return words
+    firsts = offsets_of(1 - (-excess // _PIECE_STRIDE))
+    word = owners(firsts)
+    starts = words.starts[word] + (np.arange(len(word)) - firsts[word]) * _PIECE_STRIDE
+    ends = np.minimum(starts + _WORD_BYTES, words.ends[word])
+    is_continuation = np.append(words.data >> 6 == 0b10, False)
+    for _ in range(3):
+        starts, ends = starts + is_continuation[starts], ends - is_continuation[ends]
+    return Words(words.data, starts, ends, firsts[words.offsets])
+
+
 def feature_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of all words and n-grams, and how many of the texts hold each."""
     spelling = spell(texts)

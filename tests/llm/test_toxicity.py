@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -56,6 +58,20 @@ def test_clean_and_odd_rows_stay_with_all_their_columns(spark, model):
     assert scores(spark, model, []) == []
 
 
+def test_a_script_without_spaces_is_learned_too(spark):
+    def unspaced(seed, is_toxic):
+        # Random characters, with four that stand in for an insult.
+        chance = random.Random(seed)
+        letters = [chr(0x4E00 + chance.randrange(40)) for _ in range(800)]
+        letters.insert(chance.randrange(800), "咕噜咕哝" * is_toxic)
+        return "".join(letters)
+
+    docs = documents(spark, [(n, unspaced(n, n % 4 == 0)) for n in range(400)])
+    model = fit_toxicity(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    found = scores(spark, model, [unspaced(1000 + n, n % 2 == 0) for n in range(40)])
+    assert [score >= 0.7 for score in found] == [True, False] * 20
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert scores(spark, model, ["anything at all"]) == [pytest.approx(0, abs=1e-6)]
