@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.llm.arrays import Batches, as_lists, balanced_runs, numbers, offsets_of
@@ -46,6 +46,10 @@ class Descent:
     group_size: int = 256
     most_steps: int = 12
 
+    def bits(self, nodes: int) -> int:
+        """How many hyperplanes cut that many nodes into regions of about the group size."""
+        return max(math.ceil(math.log2(nodes / self.group_size)), 0)
+
 
 @dataclass(frozen=True)
 class Nodes:
@@ -68,23 +72,29 @@ def descend(nodes: Nodes, descent: Descent, seed: int, graph: DataFrame | None =
     return graph
 
 
-def _random_groups(nodes: Nodes, descent: Descent, seed: int) -> DataFrame:
-    """``node`` and ``group``, once per grouping. A crowded region is dealt at random into groups of bounded size."""
-    bits, dimensions = max(math.ceil(math.log2(nodes.count / descent.group_size)), 0), nodes.dimensions
+def regions_of(nodes: Nodes, descent: Descent, seed: int) -> Column:
+    """The region that the ``vector`` lies in for each grouping. No two groupings share a region's number."""
+    bits, dimensions = descent.bits(nodes.count), nodes.dimensions
     planes = np.random.default_rng(seed).standard_normal((dimensions, descent.groupings, bits))
 
     @F.arrow_udf("array<long>")
     def regions(vectors: pa.Array) -> pa.Array:
         codes = (np.tensordot(unit(as_matrix(vectors, dimensions)), planes, axes=1) > 0) @ (1 << np.arange(bits))
+        codes += np.arange(descent.groupings) << bits
         return as_lists(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
 
-    key = ["grouping", "region"]
-    placed = save(nodes.rows.select("node", regions("vector").alias("regions")))
-    placed = placed.select("node", F.posexplode("regions").alias(*key))
-    crowds = placed.groupBy(key).agg(F.ceil(F.count("*") / (2 * descent.group_size)).alias("lanes"))
-    lane = F.pmod(F.xxhash64(F.lit(seed), "grouping", "node"), "lanes")
-    joined = skew_join(placed, crowds, key, at_most=nodes.count, other_at_most=descent.groupings << bits)
-    return joined.select("node", F.xxhash64(*key, lane).alias("group"))
+    return regions("vector")
+
+
+def _random_groups(nodes: Nodes, descent: Descent, seed: int) -> DataFrame:
+    """``node`` and ``group``, once per grouping. A crowded region is dealt at random into groups of bounded size."""
+    placed = save(nodes.rows.select("node", regions_of(nodes, descent, seed).alias("regions")))
+    placed = placed.select("node", F.explode("regions").alias("region"))
+    crowds = placed.groupBy("region").agg(F.ceil(F.count("*") / (2 * descent.group_size)).alias("lanes"))
+    lane = F.pmod(F.xxhash64(F.lit(seed), "region", "node"), "lanes")
+    region_count = descent.groupings << descent.bits(nodes.count)
+    joined = skew_join(placed, crowds, ["region"], at_most=nodes.count, other_at_most=region_count)
+    return joined.select("node", F.xxhash64("region", lane).alias("group"))
 
 
 def _neighbourhoods(graph: DataFrame, descent: Descent, step: int) -> DataFrame:

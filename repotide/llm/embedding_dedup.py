@@ -1,9 +1,10 @@
 """Near-duplicate embeddings from a neighbour graph.
 
 Exact copies become one node, :mod:`repotide.llm.descent` finds the nodes' neighbours, and the edges at or above the
-threshold are the links. No list can hold a large group of near copies, so in a component where lists had to be enlarged
-the links are counted exactly, without ever being listed. An audit then compares a sample of nodes with all others by
-brute force, and the descent goes on from new random groups while it finds too few of their links.
+threshold are the links. No list can hold a large group of near copies. So :mod:`repotide.llm.bridges` adds the links
+that lead into such a group, and in a component where lists had to be enlarged the links are counted exactly, without
+ever being listed. An audit then compares a sample of nodes with all others by brute force, and the descent goes on from
+new random groups while it finds too few of their links.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.arrays import Batches, numbers
+from repotide.llm.bridges import bridges
 from repotide.llm.descent import Descent, Nodes, descend
 from repotide.llm.stars import star_components
 from repotide.llm.tiles import compare_in_tiles
-from repotide.llm.vectors import as_matrix, unit, vectors_of
+from repotide.llm.vectors import all_cosines, cosine, vectors_of
 from repotide.operators.joins import skew_join
 from repotide.operators.lineage import save, save_and_count, save_and_measure
 
@@ -64,7 +66,7 @@ def embedding_duplicates(
     truth = _audit_sample(nodes, descent.threshold, audited, block_rows)
     for attempt in range(attempts):
         graph = descend(nodes, descent, attempt, graph)
-        linked = _linked_nodes(graph, nodes, descent, block_rows)
+        linked = _linked_nodes(graph, nodes, descent, attempt, block_rows)
         shares = truth.join(linked, "node", "left").select(F.coalesce("links", F.lit(0)) / F.col("true_links"))
         [reached] = shares.toDF("share").agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()
         if reached >= recall:
@@ -95,24 +97,37 @@ def _audit_sample(nodes: Nodes, threshold: float, size: int, block_rows: int) ->
     return save(nodes.rows.mapInArrow(count_links, _COUNTS).groupBy("node").agg(F.sum("links").alias("true_links")))
 
 
-def _linked_nodes(graph: DataFrame, nodes: Nodes, descent: Descent, block_rows: int) -> DataFrame:
+def _linked_nodes(graph: DataFrame, nodes: Nodes, descent: Descent, seed: int, block_rows: int) -> DataFrame:
     """Each linked ``node`` with its ``component`` and its number of ``links``, copies of the other nodes included."""
     listed = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour")
+    linked = _connect(listed, nodes)
+    if (crowded := _dense_groups(linked, nodes, descent.most_neighbours)) is not None:
+        missed, count = save_and_count(bridges(crowded, linked, nodes, descent, seed, block_rows))
+        if count:
+            linked = _connect(listed.union(missed), nodes)
+    if (enlarged := _dense_groups(linked, nodes, descent.neighbours)) is None:
+        return linked.drop("degree")
+    exact = _exact_links(enlarged, nodes.dimensions, descent.threshold, block_rows)
+    return save(linked.join(exact, "node", "left").selectExpr("node", "component", "coalesce(exact, links) AS links"))
+
+
+def _connect(listed: DataFrame, nodes: Nodes) -> DataFrame:
+    """Each ``node`` of the listed links with its ``component``, its ``degree``, and its ``links`` counting copies."""
     edges = listed.union(listed.select("neighbour", "node")).distinct()
     weighed = skew_join(edges, nodes.rows.selectExpr("node AS neighbour", "copies"), ["neighbour"], at_most=nodes.count)
     degrees = weighed.groupBy("node").agg(F.sum("copies").alias("links"), F.count("*").alias("degree"))
     linked = degrees.join(star_components(listed), "node", "left")
-    linked, count = save_and_count(linked.withColumn("component", F.coalesce("component", "node")))
+    return save(linked.withColumn("component", F.coalesce("component", "node")))
 
-    dense = linked.where(F.col("degree") >= descent.neighbours).selectExpr("component AS node").distinct()
-    centres, centre_count = save_and_count(
-        nodes.rows.join(dense, "node").selectExpr("node AS component", "vector AS centre")
-    )
-    if not centre_count:
-        return linked.drop("degree")
-    members = skew_join(linked.select("node", "component"), centres, ["component"], at_most=count)
-    exact = _exact_links(members.join(nodes.rows, "node"), nodes.dimensions, descent.threshold, block_rows)
-    return save(linked.join(exact, "node", "left").selectExpr("node", "component", "coalesce(exact, links) AS links"))
+
+def _dense_groups(linked: DataFrame, nodes: Nodes, degree: int) -> DataFrame | None:
+    """The members of the components in which a node has that ``degree``, each with the ``centre``; or None."""
+    dense = linked.where(F.col("degree") >= degree).selectExpr("component AS node").distinct()
+    centres, count = save_and_count(nodes.rows.join(dense, "node").selectExpr("node AS component", "vector AS centre"))
+    if not count:
+        return None
+    members = skew_join(linked.select("node", "component"), centres, ["component"], at_most=nodes.count)
+    return members.join(nodes.rows, "node")
 
 
 def _exact_links(members: DataFrame, dimensions: int, threshold: float, block_rows: int) -> DataFrame:
@@ -121,12 +136,7 @@ def _exact_links(members: DataFrame, dimensions: int, threshold: float, block_ro
     Members within half the threshold's angle of the component's centre are all linked with each other, so a tight group
     costs no comparisons. Only the others, the rim, are compared with the whole component.
     """
-    half_way = math.cos(math.acos(threshold) / 2) + 1e-12
-
-    @F.arrow_udf("boolean")
-    def is_near(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        products = unit(as_matrix(vectors, dimensions)) * unit(as_matrix(centres, dimensions))
-        return pa.array(products.sum(axis=1) > half_way)
+    is_near = cosine("vector", "centre", dimensions) > math.cos(math.acos(threshold) / 2) + 1e-12
 
     def count_tile(rim: pa.Table, others: pa.Table) -> pa.Table:
         linked, in_core = _are_linked(rim, others, dimensions, threshold), numbers(others["in_core"])
@@ -134,7 +144,7 @@ def _exact_links(members: DataFrame, dimensions: int, threshold: float, block_ro
         links = np.concatenate((linked @ numbers(others["copies"]), numbers(rim["copies"]) @ linked[:, in_core]))
         return pa.table({"node": ids, "links": links}).filter(links > 0)
 
-    members, count = save_and_count(members.withColumn("in_core", is_near("vector", "centre")).drop("centre"))
+    members, count = save_and_count(members.withColumn("in_core", is_near).drop("centre"))
     core = members.where("in_core").select("component", "node", "copies")
     sizes = core.groupBy("component").agg(F.sum("copies").alias("size"))
     within_core = skew_join(core, sizes, ["component"], at_most=count).selectExpr("node", "size - copies AS links")
@@ -145,5 +155,5 @@ def _exact_links(members: DataFrame, dimensions: int, threshold: float, block_ro
 
 
 def _are_linked(left: pa.Table, right: pa.Table | pa.RecordBatch, dimensions: int, threshold: float) -> np.ndarray:
-    cosines = unit(as_matrix(left["vector"], dimensions)) @ unit(as_matrix(right["vector"], dimensions)).T
+    cosines = all_cosines(left["vector"], right["vector"], dimensions)
     return (cosines >= threshold) & (numbers(left["node"])[:, None] != numbers(right["node"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.arrays import flat
@@ -33,3 +33,19 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length one, by way of their largest component so that no square overflows."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def all_cosines(left: pa.Array | pa.ChunkedArray, right: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The cosine of each left vector with each right one."""
+    return unit(as_matrix(left, dimensions)) @ unit(as_matrix(right, dimensions)).T
+
+
+def cosine(one: str, other: str, dimensions: int) -> Column:
+    """The cosine of two vectors of the same row."""
+
+    @F.arrow_udf("double")
+    def cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+        products = unit(as_matrix(left, dimensions)) * unit(as_matrix(right, dimensions))
+        return pa.array(products.sum(axis=1).clip(-1, 1))
+
+    return cosines(one, other)

@@ -113,6 +113,15 @@ def test_two_tight_clumps_that_fill_their_lists_are_still_linked(spark):
     assert set(map(tuple, found.collect())) == {(vec_id, 199, 0, vec_id == 0) for vec_id in range(200)}
 
 
+def test_a_single_link_between_two_large_groups_is_not_crowded_out(spark):
+    chance = np.random.default_rng(4)
+    angles = np.radians([0] * 600 + [65] * 600 + [20, 45])
+    points = np.pad(np.column_stack((np.cos(angles), np.sin(angles))), ((0, 0), (0, 30)))
+    rows = list(enumerate((points + chance.normal(0, 0.002, points.shape)).tolist()))
+    found = embedding_duplicates(embeddings(spark, rows)).rows
+    assert set(map(tuple, found.collect())) == {(n, 600 + (n >= 1200), 0, n == 0) for n in range(1202)}
+
+
 def test_descent_adds_links_and_enlarges_saturated_lists(spark):
     rows = planted_rows()
     nodes = Nodes(spark.createDataFrame(rows, "node long, vector array<double>"), len(rows), 32)
