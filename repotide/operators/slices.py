@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from repotide.operators.lineage import checkpoint_and_count
 # Sort keys, each ascending with nulls first, that leave no ties within a group.
 Order = Sequence[Column | str]
 
-# These bound the sample and the summaries, which are all that is ever collected, whatever the size of the data.
+# These bound the sample, whatever the size of the data. Only a cut and a summary per slice are ever collected.
 _MOST_SLICES = 16_000
 _SAMPLES_PER_SLICE = 20
 
@@ -146,10 +145,11 @@ def slice_rows(rows: DataFrame, *orders: Order, within: Sequence[str] = (), weig
 
     keys = {f"_slice{index}": _sort_key(within, order) for index, order in enumerate(orders)}
     keyed = rows.withColumns(keys)
-    sample = keyed.sample(stride / slice_size, seed=0).select(*keys).collect() if count > hot_above else []
+    sample = keyed.sample(stride / slice_size, seed=0)
+    large_groups = _inner_cuts(sample, within, list(keys), stride) if count > hot_above else []
     cuts, slicings = {}, []
     for column, order in zip(keys, orders):
-        cuts[column], cut_groups = _choose_cuts([row[column] for row in sample], len(within), stride)
+        cuts[column], cut_groups = _with_ends([group[column] for group in large_groups], len(within))
         slicings.append(_Slicing(order, column, cut_groups))
     return SlicedRows(bucketise(keyed, cuts), within, slicings, weight)
 
@@ -160,15 +160,22 @@ def _sort_key(within: Sequence[str], order: Order) -> Column:
     return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
 
-def _choose_cuts(sample: list[Row], group_width: int, stride: int) -> tuple[list[dict], list[range]]:
-    """Cut each group at every ``stride``-th sampled key and at both ends; also return each such group's slices."""
-    sample.sort(key=lambda key: [(part is not None, part) for part in key])
-    inner_cuts = {} if group_width else {(): []}
-    for group, keys in groupby(sample, key=lambda key: key[:group_width]):
-        if inner := list(keys)[stride::stride]:
-            inner_cuts[group] = inner
+def _inner_cuts(sample: DataFrame, within: Sequence[str], keys: Sequence[str], stride: int) -> list[Row]:
+    """For each group with more than ``stride`` sampled rows, every ``stride``-th of each of its sorted ``keys``."""
+
+    def thinned(key: str) -> Column:
+        return F.filter(F.sort_array(F.collect_list(key)), lambda _, index: (index > 0) & (index % stride == 0))
+
+    groups = sample.groupBy(*within).agg(*(thinned(key).alias(key) for key in keys))
+    return groups.where(F.size(keys[0]) > 0).select(*keys).collect()
+
+
+def _with_ends(inner_cuts: list[list[Row]], group_width: int) -> tuple[list[dict], list[range]]:
+    """The groups' inner cuts in one sorted list, with one more at both ends of each; and each group's slices."""
+    by_group = {} if group_width else {(): []}
+    by_group |= {inner[0][:group_width]: inner for inner in inner_cuts}
     cuts, cut_groups = [], []
-    for group, inner in inner_cuts.items():
+    for group, inner in sorted(by_group.items(), key=lambda item: [(part is not None, part) for part in item[0]]):
         cut_groups.append(range(len(cuts) + 1, len(cuts) + len(inner) + 2))
         cuts += [(*group, -1), *inner, (*group, 1)]
     return [{f"part{index}": part for index, part in enumerate(cut)} for cut in cuts], cut_groups
