@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from repotide.functions.times import time_literal
@@ -46,17 +46,24 @@ def run_ingest(data: Inputs, store: Store, as_of: datetime, search: Search = Sea
     The choice is made on a few columns. The landed results, the store and the landed READMEs are then cut down to the
     chosen ids as they are scanned, so only the batch's own texts are shuffled and written.
     """
-    store.initialise()
-    table, entries = side_by_side(
-        store.spark, lambda: open_raw_repos(data, store), lambda: saved_entries(data.read_or_empty(SEARCH_PAGES))
-    )
-    pool = newest_results(entries).select(*POOL_COLUMNS)
-    quarantined, (ids, size) = side_by_side(
-        store.spark,
-        lambda: quarantine(entries, store),
-        lambda: checkpoint_and_count(select_batch(pool, search, as_of).select("id")),
+
+    def prepare_store() -> Table:
+        store.initialise()
+        return open_raw_repos(data, store)
+
+    table, entries = side_by_side(store.spark, prepare_store, lambda: saved_entries(data.read_or_empty(SEARCH_PAGES)))
+    (written, cached), quarantined = side_by_side(
+        store.spark, lambda: _upsert_batch(data, table, entries, as_of, search), lambda: quarantine(entries, store)
     )
+    report = IngestReport(written, cached, quarantined)
+    log.info("%s", report)
+    return report
+
 
+def _upsert_batch(data: Inputs, table: Table, entries: DataFrame, as_of: datetime, search: Search) -> tuple[int, int]:
+    """Store the chosen repositories; return their number and that of the READMEs taken from the cache."""
+    pool = newest_results(entries).select(*POOL_COLUMNS)
+    ids, size = checkpoint_and_count(select_batch(pool, search, as_of).select("id"))
     batch = newest_results(having_keys(entries, ids, size)).withColumn("fetched_at", time_literal(as_of))
     stored = having_keys(table.read(), ids, size)
     payloads = having_keys(data.read_or_empty(README_PAYLOADS), ids.toDF("repo_id"), size)
@@ -64,6 +71,4 @@ def run_ingest(data: Inputs, store: Store, as_of: datetime, search: Search = Sea
 
     readmes = Observation()
     written = table.upsert(rows.observe(readmes, F.count_if(F.col("source") == "cache").alias("cached")))
-    report = IngestReport(written, readmes.get["cached"], quarantined)
-    log.info("%s", report)
-    return report
+    return written, readmes.get["cached"]
