@@ -12,17 +12,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from repotide.schemas import INPUT_TABLES
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB with a view for each table of the data folder."""
     with duckdb.connect() as connection:
-        for spec in INPUT_TABLES:
-            path = Path(data_dir, f"{spec.name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
