@@ -8,9 +8,10 @@ from itertools import combinations
 
 import pytest
 
-from repotide.llm import queries
+from repotide.llm import queries, sql
 from repotide.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
 from repotide.llm.stars import star_components
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import AWKWARD_TEXTS, documents, lowered_words, prose, sample_rows, smallest_reachable
 
 
@@ -84,4 +85,6 @@ def test_stars_find_the_smallest_node_of_paths_and_hubs(strained):
 
 def test_the_report_on_the_samples(spark, sample_dir):
     rows = sample_rows(spark, sample_dir, "documents", "doc_id", "text")
-    assert reported(queries.near_duplicate_documents(spark, sample_dir)) == brute_force(rows, 4)
+    report = queries.near_duplicate_documents(spark, sample_dir)
+    assert reported(report) == brute_force(rows, 4)
+    assert_same_rows(report, run_sql(sql.NEAR_DUPLICATE_DOCUMENTS, sample_dir))

@@ -9,8 +9,9 @@ from hashlib import sha256
 import pytest
 
 from repotide import settings
-from repotide.llm import queries, substrings
+from repotide.llm import queries, sql, substrings
 from repotide.llm.substrings import remove_repeats, repeated_spans
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, sample_rows, words
 
 
@@ -98,7 +99,9 @@ def test_an_empty_table(spark):
 
 def test_the_report_on_the_samples(spark, sample_dir):
     expected = brute_force(sample_rows(spark, sample_dir, "documents", "doc_id", "text"), 20)
-    assert set(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == {
+    report = queries.repeated_passages(spark, sample_dir)
+    assert_same_rows(report, run_sql(sql.REPEATED_PASSAGES, sample_dir))
+    assert set(map(tuple, report.collect())) == {
         (doc_id, len(kept) + removed, removed, sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, (kept, removed) in expected.items()
     }

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repotide.llm import queries
+from repotide.llm import queries, sql
 from repotide.llm.descent import Descent, Nodes, descend
 from repotide.llm.embedding_dedup import embedding_duplicates
 from repotide.llm.multiprobe import HashTables
 from repotide.llm.neighbours import nearest_neighbours
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import sample_rows, smallest_reachable
 
 UNUSABLE = [
@@ -145,6 +146,14 @@ def test_tables_without_pairs(spark, rows):
     }
 
 
+def test_the_report_on_planted_groups(spark, tmp_path):
+    embeddings(spark, [*planted_rows(), *UNUSABLE]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    report = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert_same_rows(report, run_sql(sql.NEAR_DUPLICATE_EMBEDDINGS, tmp_path))
+
+
 def test_duplicates_on_the_samples(spark, sample_dir):
     rows = sample_rows(spark, sample_dir, "embeddings", "vec_id", "embedding")
-    assert set(map(tuple, queries.near_duplicate_embeddings(spark, sample_dir).collect())) == true_duplicates(rows)
+    report = queries.near_duplicate_embeddings(spark, sample_dir)
+    assert set(map(tuple, report.collect())) == true_duplicates(rows)
+    assert_same_rows(report, run_sql(sql.NEAR_DUPLICATE_EMBEDDINGS, sample_dir))

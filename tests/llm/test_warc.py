@@ -13,8 +13,9 @@ import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from repotide.llm import queries, warc
+from repotide.llm import queries, sql, warc
 from repotide.llm.seekable import FrameReader
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import prose, sample_rows
 
 CAPTURED_AT = datetime(2025, 1, 2, 3, 4, 5)
@@ -104,4 +105,12 @@ def test_the_report_on_the_samples(spark, sample_dir):
         original = originals.setdefault(payload, page_id) if len(payload) >= 100 else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
         expected.add((page_id, len(payload), sha256(payload).hexdigest(), *kind))
-    assert set(map(tuple, queries.warc_round_trip(spark, sample_dir).collect())) == expected
+    report = queries.warc_round_trip(spark, sample_dir)
+    assert set(map(tuple, report.collect())) == expected
+    assert_same_rows(report, run_sql(sql.WARC_ROUND_TRIP, sample_dir))
+
+
+def test_the_report_on_pages_with_revisits(spark, tmp_path):
+    pages = [(page_id, url, html) for page_id, (_, url, html) in enumerate(PAGES)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert_same_rows(queries.warc_round_trip(spark, str(tmp_path)), run_sql(sql.WARC_ROUND_TRIP, tmp_path))
