@@ -185,7 +185,7 @@ def _prefix_links(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     listed = "doc_id long, cluster long, n_shingles long, shingles array<long>"
     texts = documents.select("doc_id", "cluster", "n_shingles", "text")
-    sets, count = save_and_count(texts.mapInArrow(list_shingles, listed))
+    sets = save(texts.mapInArrow(list_shingles, listed))
     postings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     from_commonest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "shingle"))
     prefixes = save(
@@ -193,9 +193,10 @@ def _prefix_links(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("place", from_commonest.cast("long"))
         .where(100 * F.col("place") >= similarity.percent * F.col("n_shingles"))
         .select("shingle", "cluster")
+        .distinct()
     )
-    holders = prefixes.groupBy("shingle").agg(F.min("cluster").alias("first"), F.max("cluster").alias("last"))
-    return skew_join(prefixes, holders.where("first < last"), ["shingle"], at_most=count).select("cluster", "first")
+    holders = _join_groups(prefixes, "shingle", F.min("cluster").alias("first"))
+    return holders.where("cluster != first").select("cluster", "first")
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
