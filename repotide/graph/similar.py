@@ -1,12 +1,18 @@
-"""Find repositories with nearly the same topics, with a fixed amount of work for each."""
+"""Find the repositories with the most similar topics.
+
+A few cheap comparisons give each topic set a ``floor``, the similarity that a further partner has to beat. A prefix
+filter then finds every set that may beat it. The floors only save work: however poor they are, no partner is lost.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.topics import topic_set
-from repotide.operators.joins import skew_join
+from repotide.operators.joins import salt, skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count
 from repotide.operators.ordering import top_per_group, with_ranks
 
@@ -17,16 +23,24 @@ MIN_SIMILARITY = 0.5
 # One more than wanted is kept at every stage, since a repository may find itself among them.
 _KEPT = SIMILAR_REPOS + 1
 
-# The topic sets are sorted in this many random ways, and compared with so many neighbours on either side in each.
-ORDERS = 40
-REACH = 4
+# For the floors, the sets are sorted in this many random ways and compared with so many neighbours on either side.
+_FLOOR_ORDERS = 8
+_FLOOR_REACH = 4
+_LOWEST_FLOOR = math.nextafter(MIN_SIMILARITY, 0)
+
+# A set's outline is its size and these words of 64 bits, in which each of its topics sets one bit.
+_WORDS = [f"bits_{word}" for word in range(4)]
+_OUTLINE = ["set_id", "size", *_WORDS]
+
+# The sets that share a topic are compared in tiles with about this many on a side.
+_TILE_SETS = 1_000
 
 
 def similar_repos(repos: DataFrame) -> DataFrame:
     """For each repository, up to five others whose topics have a Jaccard ``similarity`` of at least a half.
 
-    Repositories with the same topics are handled as one set. Similarities are exact and use all topics, but a partner
-    may be missed.
+    Repositories with the same topics are handled as one set. Similarities are exact and use all topics, and the partners
+    are the most similar ones. The choice among equally similar ones is arbitrary but repeatable.
     """
     described = repos.select("id", topic_set().alias("topics")).where(F.size("topics") >= MIN_TOPICS)
     described, count = checkpoint_and_count(described)
@@ -35,7 +49,26 @@ def similar_repos(repos: DataFrame) -> DataFrame:
         .groupBy("topics")
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids"))
     )
-    candidates, candidate_count = checkpoint_and_count(_candidate_sets(sets))
+    outlines = checkpoint(_outlines(sets))
+    first = checkpoint(_best_offers(_adjacent_sets(outlines), sets, set_count))
+    floors = first.where(F.col("position") == _KEPT).selectExpr("set_id", "similarity AS floor")
+    candidates = _sets_above_floor(outlines, floors, set_count).union(first.select("set_id", "other_id"))
+    best = (
+        _best_offers(candidates, sets, set_count)
+        .groupBy("set_id", "topics")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "similar_id", "similarity"))).alias("best"))
+    )
+    partners = F.slice(F.filter("best", lambda offer: offer.similar_id != F.col("id")), 1, SIMILAR_REPOS)
+    return (
+        skew_join(described, best, ["topics"], at_most=count)
+        .select("id", F.posexplode(partners).alias("index", "partner"))
+        .selectExpr("id", "index + 1 AS position", "partner.similar_id", "partner.similarity")
+    )
+
+
+def _best_offers(candidates: DataFrame, sets: DataFrame, set_count: int) -> DataFrame:
+    """For each ``set_id``, the most similar repositories of the sets that it is paired with as ``other_id``."""
+    candidates, candidate_count = checkpoint_and_count(candidates.distinct())
     others = sets.selectExpr("set_id AS other_id", "topics AS other_topics", "ids")
     offers = (
         skew_join(candidates, others, ["other_id"], at_most=min(candidate_count, set_count))
@@ -43,22 +76,78 @@ def similar_repos(repos: DataFrame) -> DataFrame:
         .withColumn("shared", F.size(F.array_intersect("topics", "other_topics")))
         .withColumn("similarity", F.expr("shared / (size(topics) + size(other_topics) - shared)"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
-        .select("set_id", "topics", "similarity", F.explode("ids").alias("similar_id"))
+        .select("set_id", "other_id", "topics", "similarity", F.explode("ids").alias("similar_id"))
     )
-    best = (
-        top_per_group(offers, ["set_id"], [F.desc("similarity"), "similar_id"], _KEPT)
-        .groupBy("set_id", "topics")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "similar_id", "similarity"))).alias("best"))
+    return top_per_group(offers, ["set_id"], [F.desc("similarity"), "similar_id"], _KEPT)
+
+
+def _outlines(sets: DataFrame) -> DataFrame:
+    """Each set's ``topics`` and outline."""
+    bits = F.transform("topics", lambda topic: F.pmod(F.hash(topic), F.lit(64 * len(_WORDS))))
+    words = (
+        f"aggregate(filter(bits, b -> b DIV 64 = {index}), 0L, (word, b) -> word | shiftleft(1L, b % 64)) AS {name}"
+        for index, name in enumerate(_WORDS)
     )
-    partners = F.slice(F.filter("best", lambda offer: offer.similar_id != F.col("id")), 1, SIMILAR_REPOS)
+    return sets.withColumn("bits", bits).selectExpr("set_id", "topics", "size(topics) AS size", *words)
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias("other_id" if name == "set_id" else f"other_{name}") for name in names]
+
+
+def _most_shared() -> Column:
+    """The most topics that two outlines can share: every bit in which they differ is a topic that one of them lacks."""
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _WORDS)
+    return F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _sets_above_floor(outlines: DataFrame, floors: DataFrame, set_count: int) -> DataFrame:
+    """Pair each set with all that may beat its floor, or reach the least similarity if it has none.
+
+    Two sets meet at the rarest topic that they share, and can share no more than the ``rest`` that either has from
+    there on. Sets of the same size and rest form blocks, so a crowd that could only tie is passed over block by block.
+    """
+    prefixes, bucket = checkpoint(_prefixes(outlines, set_count)), ["topic", "size", "rest"]
+    blocks = (
+        with_ranks(prefixes, {"place": ["set_id"]}, within=bucket)
+        .groupBy(*bucket, F.ceil(F.col("place") / _TILE_SETS))
+        .agg(F.collect_list(F.struct(*_as_other("set_id", *_WORDS))).alias("others"))
+        .select("topic", *_as_other("size", "rest"), "others")
+    )
+    seekers = prefixes.join(floors, "set_id", "left").fillna({"floor": _LOWEST_FLOOR}).where("rest / size > floor")
     return (
-        skew_join(described, best, ["topics"], at_most=count)
-        .select("id", F.posexplode(partners).alias("index", "partner"))
-        .selectExpr("id", "index + 1 AS position", "partner.similar_id", "partner.similarity")
+        salt(seekers, ["topic"], at_most=set_count, hot_above=_TILE_SETS)
+        .spread()
+        .join(blocks)
+        .where(_similarity(F.least("rest", "other_rest")) > F.col("floor"))
+        .select(*_OUTLINE, "floor", "other_size", F.inline("others"))
+        .where(_similarity(_most_shared()) > F.col("floor"))
+        .select("set_id", "other_id")
+    )
+
+
+def _prefixes(outlines: DataFrame, set_count: int) -> DataFrame:
+    """A set's outline for each ``topic`` that can be the rarest it shares with a partner, and the ``rest`` from it."""
+    held = outlines.select("set_id", F.explode("topics").alias("topic"))
+    rarest_first = (
+        skew_join(held, held.groupBy("topic").count(), ["topic"], at_most=set_count)
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "topic"))).alias("uses"))
+    )
+    return (
+        rarest_first.join(outlines, "set_id")
+        .select(*_OUTLINE, F.posexplode("uses").alias("index", "use"))
+        .where("use.count > 1")
+        .selectExpr(*_OUTLINE, "use.topic", "size - index AS rest")
+        .where(F.col("rest") >= MIN_SIMILARITY * F.col("size"))
     )
 
 
-def _candidate_sets(sets: DataFrame) -> DataFrame:
+def _adjacent_sets(outlines: DataFrame) -> DataFrame:
     """Pair each topic set with itself and with its neighbours in each of several MinHash orders.
 
     An order hashes all topics of a set, sorts the hashes and sorts the sets by those lists. Two sets agree in each next
@@ -66,9 +155,11 @@ def _candidate_sets(sets: DataFrame) -> DataFrame:
     that gains rows until its bucket is small: topics that millions of sets share cause no more work than rare ones.
     """
     hashes = F.sort_array(F.transform("topics", lambda topic: F.hash("ordering", topic)))
-    hashed = sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
+    hashed = outlines.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(_FLOOR_ORDERS))))
     order = ["ordering", "hashes", "set_id"]
-    ranked = with_ranks(hashed.withColumn("hashes", hashes).select(order), {"place": order})
-    placed = checkpoint(ranked.select("set_id", "place"))
-    around = placed.selectExpr("set_id AS other_id", f"explode(sequence(place - {REACH}, place + {REACH})) AS place")
-    return placed.join(around, "place").select("set_id", "other_id").distinct()
+    ranked = with_ranks(hashed.select("ordering", hashes.alias("hashes"), *_OUTLINE), {"place": order})
+    placed = checkpoint(ranked.select(*_OUTLINE, "place"))
+    places = F.sequence(F.col("place") - _FLOOR_REACH, F.col("place") + _FLOOR_REACH)
+    around = placed.select(*_as_other(*_OUTLINE), F.explode(places).alias("place"))
+    pairs = placed.join(around, "place").where(_similarity(_most_shared()) >= MIN_SIMILARITY)
+    return pairs.select("set_id", "other_id")

@@ -146,6 +146,26 @@ def test_similar_repos_with_long_topic_lists(spark):
     assert sum(row["similarity"] for row in records(similar_repos(repos))) >= 0.95 * possible
 
 
+@pytest.mark.parametrize("vocabulary, shortest", [(60, 12), (300, 3)])
+def test_similar_repos_are_the_most_similar_of_all(spark, vocabulary, shortest):
+    draw, sets, found = Random(1), [], defaultdict(list)
+    for size in draw.choices(range(shortest, 21), k=2_500):
+        sets.append(set(sorted(range(1, vocabulary + 1), key=lambda rank: draw.expovariate(1 / rank))[:size]))
+    sets += sets[:20] + sets[:5] * 7
+    rows = [(repo, [f"t{rank}" for rank in topics]) for repo, topics in enumerate(sets)]
+    for row in sorted(similar_repos(spark.createDataFrame(rows, "id long, topics array<string>")).collect()):
+        found[row.id].append(row.similarity)
+    for repo, own in enumerate(sets):
+        exact = [(shared := len(own & other)) / (len(own) + len(other) - shared) for other in sets]
+        assert found[repo] == sorted((similarity for similarity in exact if similarity >= 0.5), reverse=True)[1:6]
+
+
+def test_everyone_in_a_crowd_of_ties_finds_the_one_better_partner(spark):
+    repos = spark.range(20_000).selectExpr("id", "array('a', 'b', 'c', string(nullif(id, 777))) AS topics")
+    found = similar_repos(repos).where("id != 777").selectExpr("similar_id = 777 AS is_core", "similarity")
+    assert set(found.groupBy(*found.columns).count().collect()) == {(True, 0.75, 19_999), (False, 0.6, 4 * 19_999)}
+
+
 def closest_teams(teams: dict[int, set], min_shared: int) -> list[tuple]:
     expected = []
     for repo, own in teams.items():
