@@ -1,9 +1,9 @@
-"""The links into a large group of near copies that neighbour lists have no room for.
+"""The links that neighbour lists have no room for, and those that splitting a crowded region hides.
 
 A full list holds only some of its node's links, so the one link that leads out of a large group may be in no list at
 all. Such a group is therefore enclosed in a ball. By the triangle inequality, only a node within the threshold's angle
 of that ball can be linked with it. Those nodes are sought in every region that the group reaches into, and are then
-compared with all of its members.
+compared with all of its members. The other nodes of a crowded region are all compared with each other.
 """
 
 from __future__ import annotations
@@ -57,10 +57,35 @@ def bridges(
     placed = save(labelled.select("node", "vector", component, regions.alias("regions")))
     placed = placed.withColumn("region", F.explode("regions")).drop("regions")
     touched = having_keys(placed.select("region", "component"), balls.select("component"), count).distinct()
-    reached = skew_join(touched, balls, ["component"], at_most=descent.groupings << descent.bits(nodes.count))
+    reached = skew_join(touched, balls, ["component"], at_most=descent.regions(nodes.count))
 
     tiling = {"row_id": "node", "block_size": block_rows}
     reached = reached.withColumn("node", F.col("component"))
     near = compare_in_tiles(reached, placed, "region", within_reach, "component long, node long", **tiling)
     near = save(near.distinct().join(nodes.rows.select("node", "vector"), "node"))
     return compare_in_tiles(near, members, "component", first_links, "node long, neighbour long", **tiling)
+
+
+def crowded_region_links(
+    members: DataFrame | None, nodes: Nodes, descent: Descent, seed: int, block_rows: int
+) -> DataFrame:
+    """All links, as ``node`` and ``neighbour``, within the regions that were split into several groups.
+
+    The ``members`` of large groups of near copies are left to :func:`bridges`.
+    """
+    dimensions, threshold = nodes.dimensions, descent.threshold
+
+    def all_links(left: pa.Table, right: pa.Table) -> pa.Table:
+        ones, others = numbers(left["node"]), numbers(right["node"])
+        rows, columns = np.nonzero(all_cosines(left["vector"], right["vector"], dimensions) >= threshold)
+        return pa.table({"node": ones[rows], "neighbour": others[columns]}).filter(ones[rows] < others[columns])
+
+    located = save(nodes.rows.select("node", "vector", regions_of(nodes, descent, seed).alias("regions")))
+    region = F.explode("regions").alias("region")
+    sizes = located.select(region).groupBy("region").count()
+    crowded, count = save_and_count(sizes.where(F.col("count") > descent.largest_group).select("region"))
+    if members is not None:
+        located = save(located.join(members, "node", "left_anti"))
+    placed = having_keys(located.select("node", "vector", region), crowded, count)
+    tiling = {"row_id": "node", "block_size": block_rows}
+    return compare_in_tiles(placed, placed, "region", all_links, "node long, neighbour long", **tiling).distinct()

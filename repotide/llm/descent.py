@@ -2,7 +2,8 @@
 
 A neighbour of a neighbour is likely to be a neighbour too. So in every step, the nodes that list a node or are listed
 by it are compared with each other, and each keeps the best that it has met. The first lists come from small groups of
-nodes that lie on the same sides of random hyperplanes.
+nodes that lie on the same sides of random hyperplanes. A larger table needs more hyperplanes, which part more pairs, so
+it is grouped more often.
 
 A list that holds nothing but *links*, cosines at or above the threshold, is saturated: there may be more than it has
 room for. It is doubled until it has room to spare or reaches its largest size. A list that is still full then holds a
@@ -12,6 +13,7 @@ random choice of links. The very nearest would all lie in one tight clump and hi
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -28,28 +30,55 @@ from repotide.operators.joins import skew_join
 from repotide.operators.lineage import save, save_and_measure
 from repotide.operators.ordering import top_per_group
 
-# Descent has converged once a step adds less than this share to the links.
+# Descent has converged once a step adds less than this share to all links, and to those of the lists not enlarged.
 _LEAST_GAIN = 0.001
 
+_LEAST_GROUPINGS = 16
+
+# Every grouping shuffles a copy of the vectors, so only this many are worked on together.
+_GROUPINGS_AT_ONCE = 16
+
 _MEMBERS_AT_ONCE = 8192
 _NO_FLOOR = -2.0
 
 
 @dataclass(frozen=True)
 class Descent:
-    """The sizes of the lists, and the number and size of the random groups that each node starts in."""
+    """The sizes of the lists, and the number and size of the random groups that each node starts in.
+
+    Unless ``groupings`` is given, there are so many that a pair at the threshold shares no region with at most the
+    ``miss_chance``, whatever the size of the table.
+    """
 
     threshold: float = 0.9
     neighbours: int = 8
     most_neighbours: int = 32
-    groupings: int = 16
+    groupings: int | None = None
     group_size: int = 256
     most_steps: int = 12
+    miss_chance: float = 1e-4
+
+    @property
+    def largest_group(self) -> int:
+        """A region with more nodes than this is crowded, and is split into several groups."""
+        return 2 * self.group_size
 
     def bits(self, nodes: int) -> int:
         """How many hyperplanes cut that many nodes into regions of about the group size."""
         return max(math.ceil(math.log2(nodes / self.group_size)), 0)
 
+    def groupings_for(self, nodes: int) -> int:
+        """How often that many nodes are cut into regions."""
+        if self.groupings is not None:
+            return self.groupings
+        together = (1 - math.acos(self.threshold) / math.pi) ** self.bits(nodes)
+        needed = math.log(self.miss_chance) / math.log1p(-together) if together < 1 else 1
+        return max(math.ceil(needed), _LEAST_GROUPINGS)
+
+    def regions(self, nodes: int) -> int:
+        """The number of regions in all groupings together."""
+        return self.groupings_for(nodes) << self.bits(nodes)
+
 
 @dataclass(frozen=True)
 class Nodes:
@@ -62,39 +91,41 @@ class Nodes:
 
 def descend(nodes: Nodes, descent: Descent, seed: int, graph: DataFrame | None = None) -> DataFrame:
     """Rows of ``node``, ``neighbour`` and ``cosine``, refined from any given ``graph`` until links stop growing."""
-    offers = _local_joins(_random_groups(nodes, descent, seed), nodes, descent, graph)
-    graph, links = _improved(graph, offers, descent)
+    for groups in _random_groups(nodes, descent, seed):
+        graph, found = _improved(graph, _local_joins(groups, nodes, descent, graph), descent)
     for step in range(descent.most_steps):
         offers = _local_joins(_neighbourhoods(graph, descent, step), nodes, descent, graph)
-        before, (graph, links) = links, _improved(graph, offers, descent)
-        if links <= before * (1 + _LEAST_GAIN):
+        before, (graph, found) = found["links"], _improved(graph, offers, descent)
+        if found["links"] <= before * (1 + _LEAST_GAIN) and found["new_sparse"] <= found["sparse"] * _LEAST_GAIN:
             break
     return graph
 
 
 def regions_of(nodes: Nodes, descent: Descent, seed: int) -> Column:
     """The region that the ``vector`` lies in for each grouping. No two groupings share a region's number."""
-    bits, dimensions = descent.bits(nodes.count), nodes.dimensions
-    planes = np.random.default_rng(seed).standard_normal((dimensions, descent.groupings, bits))
+    bits, groupings, dimensions = descent.bits(nodes.count), descent.groupings_for(nodes.count), nodes.dimensions
+    planes = np.random.default_rng(seed).standard_normal((dimensions, groupings, bits))
 
     @F.arrow_udf("array<long>")
     def regions(vectors: pa.Array) -> pa.Array:
-        codes = (np.tensordot(unit(as_matrix(vectors, dimensions)), planes, axes=1) > 0) @ (1 << np.arange(bits))
-        codes += np.arange(descent.groupings) << bits
+        points = unit(as_matrix(vectors, dimensions))
+        codes = np.column_stack([(points @ cuts > 0) @ (1 << np.arange(bits)) for cuts in planes.swapaxes(0, 1)])
+        codes += np.arange(groupings) << bits
         return as_lists(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
 
     return regions("vector")
 
 
-def _random_groups(nodes: Nodes, descent: Descent, seed: int) -> DataFrame:
-    """``node`` and ``group``, once per grouping. A crowded region is dealt at random into groups of bounded size."""
-    placed = save(nodes.rows.select("node", regions_of(nodes, descent, seed).alias("regions")))
-    placed = placed.select("node", F.explode("regions").alias("region"))
-    crowds = placed.groupBy("region").agg(F.ceil(F.count("*") / (2 * descent.group_size)).alias("lanes"))
-    lane = F.pmod(F.xxhash64(F.lit(seed), "region", "node"), "lanes")
-    region_count = descent.groupings << descent.bits(nodes.count)
-    joined = skew_join(placed, crowds, ["region"], at_most=nodes.count, other_at_most=region_count)
-    return joined.select("node", F.xxhash64("region", lane).alias("group"))
+def _random_groups(nodes: Nodes, descent: Descent, seed: int) -> Iterator[DataFrame]:
+    """``node`` and ``group`` for some groupings at a time. A crowded region is dealt at random into bounded groups."""
+    located = save(nodes.rows.select("node", regions_of(nodes, descent, seed).alias("regions")))
+    for first in range(0, descent.groupings_for(nodes.count), _GROUPINGS_AT_ONCE):
+        placed = located.select("node", F.explode(F.slice("regions", first + 1, _GROUPINGS_AT_ONCE)).alias("region"))
+        crowds = placed.groupBy("region").agg(F.ceil(F.count("*") / descent.largest_group).alias("lanes"))
+        lane = F.pmod(F.xxhash64(F.lit(seed), "region", "node"), "lanes")
+        region_count = _GROUPINGS_AT_ONCE << descent.bits(nodes.count)
+        joined = skew_join(placed, crowds, ["region"], at_most=nodes.count, other_at_most=region_count)
+        yield joined.select("node", F.xxhash64("region", lane).alias("group"))
 
 
 def _neighbourhoods(graph: DataFrame, descent: Descent, step: int) -> DataFrame:
@@ -153,8 +184,12 @@ def _offers(ids: np.ndarray, points: np.ndarray, floors: np.ndarray, descent: De
     return ids[rows], ids[best[rows, places]], cosines[rows, best[rows, places]], merits[rows, places]
 
 
-def _improved(graph: DataFrame | None, offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
-    """Each node's best of its list and the offers, marked where it ``is_new``; and the number of links listed."""
+def _improved(graph: DataFrame | None, offers: DataFrame, descent: Descent) -> tuple[DataFrame, dict[str, int]]:
+    """Each node's best of its list and the offers, marked where it ``is_new``; and the numbers of links listed.
+
+    Besides all ``links``, those in lists that were not enlarged are counted as ``sparse`` and ``new_sparse``, so that a
+    large group of near copies cannot hide what the other nodes still gain.
+    """
     known = offers.withColumn("is_new", F.lit(True))
     if graph is not None:
         known = known.unionByName(graph.withColumn("is_new", F.lit(False)))
@@ -162,9 +197,12 @@ def _improved(graph: DataFrame | None, offers: DataFrame, descent: Descent) -> t
         F.max("cosine").alias("cosine"), F.max("merit").alias("merit"), F.bool_and("is_new").alias("is_new")
     )
     ranked = top_per_group(pairs, ["node"], [F.desc("merit"), "neighbour"], descent.most_neighbours)
-    links = F.count_if(F.col("cosine") >= descent.threshold)
-    doublings = F.ceil(F.log2((links.over(Window.partitionBy("node")) + 1) / descent.neighbours))
+    is_link = F.col("cosine") >= descent.threshold
+    doublings = F.ceil(F.log2((F.count_if(is_link).over(Window.partitionBy("node")) + 1) / descent.neighbours))
     room = descent.neighbours * F.pow(2, F.greatest(doublings, F.lit(0)))
-    kept = ranked.withColumn("room", room).where("position <= room").select(known.columns)
-    graph, found = save_and_measure(kept, links=links)
-    return graph, found["links"]
+    kept = ranked.withColumn("room", room).where("position <= room").drop("position")
+    is_sparse = is_link & (F.col("room") == descent.neighbours)
+    graph, found = save_and_measure(
+        kept, links=F.count_if(is_link), sparse=F.count_if(is_sparse), new_sparse=F.count_if(is_sparse & kept.is_new)
+    )
+    return graph.drop("room"), found

@@ -2,9 +2,10 @@
 
 Exact copies become one node, :mod:`repotide.llm.descent` finds the nodes' neighbours, and the edges at or above the
 threshold are the links. No list can hold a large group of near copies. So :mod:`repotide.llm.bridges` adds the links
-that lead into such a group, and in a component where lists had to be enlarged the links are counted exactly, without
-ever being listed. An audit then compares a sample of nodes with all others by brute force, and the descent goes on from
-new random groups while it finds too few of their links.
+that lead into such a group or lie in a crowded region, and in a component where lists had to be enlarged the links are
+counted exactly, without ever being listed. Thus no pair that shares a region is lost. An audit then compares samples of
+the nodes inside and outside those components with all others by brute force, and the descent goes on from new random
+groups while it finds too few of the links of either.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.arrays import Batches, numbers
-from repotide.llm.bridges import bridges
+from repotide.llm.bridges import bridges, crowded_region_links
 from repotide.llm.descent import Descent, Nodes, descend
 from repotide.llm.stars import star_components
 from repotide.llm.tiles import compare_in_tiles
@@ -31,6 +33,10 @@ log = logging.getLogger(__name__)
 
 _COUNTS = "node long, links long"
 
+# An audit's sample grows by portions until it holds this many linked nodes, and one scan takes only so many portions.
+_AUDITED_LINKED = 200
+_PORTIONS_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Duplicates:
@@ -51,10 +57,11 @@ def embedding_duplicates(
 ) -> Duplicates:
     """Link the vectors whose cosine reaches the threshold, and keep the smallest id of each component.
 
-    Every link is real; ``recall`` is the share of an audited node's links that must be found on average, within that
-    many ``attempts``. There is one row per id. An unusable vector links with nothing; see :func:`vectors_of` for those
-    and for null and repeated ids. A shorter vector is padded with zeros. Other columns are ignored, and an empty table
-    gives no rows.
+    Every link is real, and is lost with at most the descent's ``miss_chance``. ``recall`` is the share of an audited
+    node's links that must be found on average, within that many ``attempts``; a sample starts with about ``audited``
+    nodes. There is one row per id. An unusable vector links with nothing; see :func:`vectors_of` for those and for null
+    and repeated ids. A shorter vector is padded with zeros. Other columns are ignored, and an empty table gives no
+    rows.
     """
     vectors, count = save_and_count(vectors_of(embeddings))
     distinct = vectors.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
@@ -63,12 +70,12 @@ def embedding_duplicates(
         return Duplicates(vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept"), 1.0)
 
     nodes, graph = Nodes(rows, **sizes), None
-    truth = _audit_sample(nodes, descent.threshold, audited, block_rows)
     for attempt in range(attempts):
         graph = descend(nodes, descent, attempt, graph)
         linked = _linked_nodes(graph, nodes, descent, attempt, block_rows)
-        shares = truth.join(linked, "node", "left").select(F.coalesce("links", F.lit(0)) / F.col("true_links"))
-        [reached] = shares.toDF("share").agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()
+        labelled = rows.join(linked, "node", "left").fillna({"links": 0, "is_counted": False})
+        kinds = (labelled.where(kind) for kind in ("is_counted", "NOT is_counted"))
+        reached = min(_audited_recall(kind, nodes, descent, audited, block_rows) for kind in kinds)
         if reached >= recall:
             break
     log.log(logging.INFO if reached >= recall else logging.WARNING, "Found %.3f of the audited links", reached)
@@ -83,32 +90,58 @@ def embedding_duplicates(
     return Duplicates(report.withColumn("kept", F.expr("vec_id = component_id")), reached)
 
 
-def _audit_sample(nodes: Nodes, threshold: float, size: int, block_rows: int) -> DataFrame:
+def _audited_recall(population: DataFrame, nodes: Nodes, descent: Descent, size: int, block_rows: int) -> float:
+    """The mean share of their true links that sampled nodes have as ``links``; one if none has any.
+
+    The sample grows in portions of about ``size`` until it holds enough linked nodes or the whole population, or shows
+    linked nodes to be rarer than the miss chance. Otherwise a table without duplicates would have all pairs compared.
+    """
+    portions = math.ceil(population.count() / size)
+    portion = F.pmod(F.xxhash64("node"), F.lit(portions))
+    taken, linked, found = 0, 0, 0.0
+    while linked < _AUDITED_LINKED and taken < portions and taken * size * descent.miss_chance < _AUDITED_LINKED:
+        first, taken = taken, taken + min(2 * taken + 1, _PORTIONS_AT_ONCE)
+        sample = save(population.where(portion.between(first, taken - 1)).select("node", "vector", "links"))
+        truth = _true_links(sample.toArrow(), nodes, descent.threshold, block_rows)
+        count, shares = truth.join(sample, "node").selectExpr("count(*)", "sum(links / true_links)").first()
+        linked, found = linked + count, found + (shares or 0)
+    log.info("The audit's sample holds %d linked nodes", linked)
+    return found / linked if linked else 1.0
+
+
+def _true_links(sample: pa.Table, nodes: Nodes, threshold: float, block_rows: int) -> DataFrame:
     """The ``true_links`` of those sampled nodes that have any, from one scan of all nodes."""
-    sample, dimensions = nodes.rows.orderBy(F.xxhash64("node")).limit(size).toArrow(), nodes.dimensions
+    dimensions = nodes.dimensions
 
     def count_links(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), block_rows):
+            for start, some in product(range(0, len(batch), block_rows), sample.to_batches(block_rows)):
                 others = batch.slice(start, block_rows)
-                links = _are_linked(sample, others, dimensions, threshold) @ numbers(others["copies"])
-                yield pa.record_batch({"node": numbers(sample["node"]), "links": links}).filter(links > 0)
+                links = _are_linked(some, others, dimensions, threshold) @ numbers(others["copies"])
+                yield pa.record_batch({"node": numbers(some["node"]), "links": links}).filter(links > 0)
 
-    return save(nodes.rows.mapInArrow(count_links, _COUNTS).groupBy("node").agg(F.sum("links").alias("true_links")))
+    return nodes.rows.mapInArrow(count_links, _COUNTS).groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
 def _linked_nodes(graph: DataFrame, nodes: Nodes, descent: Descent, seed: int, block_rows: int) -> DataFrame:
-    """Each linked ``node`` with its ``component`` and its number of ``links``, copies of the other nodes included."""
+    """Each linked ``node`` with its ``component`` and its number of ``links``, copies of the other nodes included.
+
+    It ``is_counted`` if the links of its component were counted exactly.
+    """
     listed = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour")
     linked = _connect(listed, nodes)
-    if (crowded := _dense_groups(linked, nodes, descent.most_neighbours)) is not None:
-        missed, count = save_and_count(bridges(crowded, linked, nodes, descent, seed, block_rows))
-        if count:
-            linked = _connect(listed.union(missed), nodes)
+    crowded = _dense_groups(linked, nodes, descent.most_neighbours)
+    missed = crowded_region_links(crowded, nodes, descent, seed, block_rows).join(listed, listed.columns, "left_anti")
+    if crowded is not None:
+        missed = missed.union(bridges(crowded, linked, nodes, descent, seed, block_rows))
+    missed, count = save_and_count(missed)
+    if count:
+        linked = _connect(listed.union(missed), nodes)
     if (enlarged := _dense_groups(linked, nodes, descent.neighbours)) is None:
-        return linked.drop("degree")
+        return linked.selectExpr("node", "component", "links", "false AS is_counted")
     exact = _exact_links(enlarged, nodes.dimensions, descent.threshold, block_rows)
-    return save(linked.join(exact, "node", "left").selectExpr("node", "component", "coalesce(exact, links) AS links"))
+    columns = "node", "component", "coalesce(exact, links) AS links", "exact IS NOT NULL AS is_counted"
+    return save(linked.join(exact, "node", "left").selectExpr(*columns))
 
 
 def _connect(listed: DataFrame, nodes: Nodes) -> DataFrame:
@@ -154,6 +187,8 @@ def _exact_links(members: DataFrame, dimensions: int, threshold: float, block_ro
     return within_core.union(with_rim).groupBy("node").agg(F.sum("links").alias("exact"))
 
 
-def _are_linked(left: pa.Table, right: pa.Table | pa.RecordBatch, dimensions: int, threshold: float) -> np.ndarray:
+def _are_linked(
+    left: pa.Table | pa.RecordBatch, right: pa.Table | pa.RecordBatch, dimensions: int, threshold: float
+) -> np.ndarray:
     cosines = all_cosines(left["vector"], right["vector"], dimensions)
     return (cosines >= threshold) & (numbers(left["node"])[:, None] != numbers(right["node"]))

@@ -139,6 +139,34 @@ def test_a_poor_audit_leads_to_another_attempt(spark):
     assert once < twice < 1
 
 
+def barely_linked_pairs(chance, count):
+    """Pairs of 64-dimensional vectors at a cosine of 0.905."""
+    axes = np.linalg.qr(chance.normal(size=(count, 64, 2))).Q * chance.choice([-1, 1], (count, 1, 1))
+    return np.concatenate((axes[:, :, 0], axes @ [0.905, np.sqrt(1 - 0.905**2)]))
+
+
+@pytest.mark.parametrize("count", [1, 50_000, 3_000_000, 100_000_000])
+def test_the_miss_chance_does_not_grow_with_the_table(count):
+    together = (1 - np.arccos(0.9) / np.pi) ** Descent().bits(count)
+    assert (1 - together) ** Descent().groupings_for(count) <= 1e-4
+
+
+def test_barely_linked_pairs_survive_many_hyperplanes_and_a_large_group(spark):
+    chance = np.random.default_rng(5)
+    points = np.concatenate((barely_linked_pairs(chance, 1000), chance.normal(1, 0.01, (1000, 64))))
+    found = embedding_duplicates(embeddings(spark, list(enumerate(points.tolist()))), Descent(group_size=2), attempts=1)
+    pairs = {(n, 1, n % 1000, n < 1000) for n in range(2000)}
+    assert set(map(tuple, found.rows.collect())) == pairs | {(n, 999, 2000, n == 2000) for n in range(2000, 3000)}
+
+
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(6)
+    parts = barely_linked_pairs(chance, 20), chance.normal(1, 0.01, (1500, 64)), chance.normal(size=(3000, 64))
+    table = embeddings(spark, list(enumerate(np.concatenate(parts).tolist())))
+    found = embedding_duplicates(table, Descent(groupings=1, most_steps=0), attempts=1)
+    assert found.recall == found.rows.where("vec_id < 40 AND n_links = 1").count() / 40 < 0.9
+
+
 @pytest.mark.parametrize("rows", [[], UNUSABLE, [(1, [1.0])]])
 def test_tables_without_pairs(spark, rows):
     assert set(map(tuple, embedding_duplicates(embeddings(spark, rows)).rows.collect())) == {
