@@ -1,9 +1,8 @@
 """Recommend repositories to people by random walks from the ones that they already work on.
 
 A walk goes from one of a person's repositories to another of its people, and on to another repository of theirs. The
-share of walks that end at a repository is its score (Eksombatchai et al., "Pixie", 2018). Every repository within that
-distance can be reached, yet a step is one lookup by position, so large teams and prolific people cost no more than
-others and no pairs of repositories are formed.
+chance that it ends at a repository is that one's score. No walks are drawn: the chances are summed over all paths.
+Paths through a *hub*, a large team or a prolific person, are followed once for all people who reach the same hubs.
 """
 
 from __future__ import annotations
@@ -11,39 +10,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.operators.joins import skew_join
+from repotide.operators.joins import salt, skew_join
 from repotide.operators.lineage import checkpoint, checkpoint_and_count
 from repotide.operators.ordering import highest_first, top_per_group, with_ranks
 
 RECOMMENDATIONS = 10
 ACTIVE_REPOS = 3
 
-# A person sends out at least this many walks, the same number from each of their repositories.
-WALKS = 200
+# A team with more people than this, or a person with more repositories, is a hub. No score depends on it.
+HUB_SIZE = 256
 
 # A person's way down the list of popular repositories is shared out in stretches of this many places.
 _STRETCH = 1_000
 
 
-def _walk_ends(members: DataFrame, own: DataFrame) -> DataFrame:
-    """For each ``login`` of ``own``, the share of its walks that end at a ``repo_id``. The draws are hashes."""
-    links = with_ranks(members, {"repo_place": ["repo_id"]}, within=["login"], size="repos").where("repos > 1")
-    links = checkpoint(with_ranks(links, {"person_place": ["login"]}, within=["repo_id"], size="people"))
-
-    def step(walks: DataFrame, at: str, place: str, choices: str) -> DataFrame:
-        skipped = F.pmod(F.xxhash64("walker", "start", "walk", F.lit(at)), F.col(choices) - 1)
-        another = ((F.col(place) + skipped) % F.col(choices) + 1).alias(place)
-        moving = walks.where(F.col(choices) > 1).select("walker", "start", "walk", "sent", at, another)
-        return moving.join(links, [at, place])
+def _walk_ends(members: DataFrame, own: DataFrame, count: int) -> DataFrame:
+    """For each ``login`` of ``own``, the chance of ending at each ``repo_id`` that may be among their best."""
+    movers = members.groupBy("login").agg(F.count("*").alias("repos")).where("repos > 1")
+    links = skew_join(members, movers, ["login"], at_most=count)
+    teams = links.groupBy("repo_id").agg(F.count("*").alias("people"))
+    links = checkpoint(skew_join(links, teams, ["repo_id"], at_most=count, like=members))
+    steps = links.where("people > 1").selectExpr(
+        "repo_id AS start", "login", "people", "repos", "1 / (people - 1) / (repos - 1) AS chance"
+    )
+    starts = links.join(own, ["login", "repo_id"], "left_semi")
+    starts = starts.selectExpr("login AS walker", "repo_id AS start", "people")
+
+    is_large, is_prolific = F.col("people") > HUB_SIZE, F.col("repos") > HUB_SIZE
+    total = F.sum("chance").alias("chance")
+    mates = starts.where(~is_large).join(steps.where(~is_large), "start").where("walker != login")
+    mates = checkpoint(mates.groupBy("walker", "login", "repos").agg(total))
+    ends = mates.where(~is_prolific).join(links.where(~is_prolific), "login").groupBy("walker", "repo_id").agg(total)
+    prolific = mates.where(is_prolific).drop("repos")
+    hubs = starts.where(is_large).unionByName(prolific, allowMissingColumns=True)
+    hubs = hubs.groupBy("walker").agg(F.sort_array(F.collect_list(F.struct("start", "login"))).alias("hubs"))
+    circles, walkers = checkpoint_and_count(hubs.withColumn("circle", F.sha2(F.to_json("hubs"), 256)))
+    if walkers:
+        beyond = _beyond_hubs(circles, steps.where(is_large), links.select("login", "repo_id"), count)
+        ends = _with_hub_paths(checkpoint(ends), circles.drop("hubs"), beyond, prolific, own, count)
+    ends = ends.groupBy(F.col("walker").alias("login"), "repo_id").agg(total)
+    # Single precision lets equal sums tie, in whatever order they were added up.
+    score = "double(float(chance / repos)) AS score"
+    return skew_join(checkpoint(ends), movers, ["login"], at_most=count).selectExpr("login", "repo_id", score)
+
+
+def _beyond_hubs(circles: DataFrame, large_teams: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """What a ``circle`` of people with the same hubs reaches: by a ``chance`` through teams, and through ``logins``.
+
+    Repositories that are reached through the same prolific people come in the same order for the whole circle. That
+    order is their ``place``.
+    """
 
-    each = F.ceil(WALKS / F.col("repos"))
-    walks = links.join(own, ["login", "repo_id"], "left_semi").withColumns(
-        {"walker": F.col("login"), "start": F.col("repo_id"), "sent": each * F.col("repos")}
+    def fanned_out(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+        return salt(rows, [key], at_most=count).spread().join(other)
+
+    hubs = circles.select("circle", "hubs").distinct().select("circle", F.inline("hubs"))
+    team_ends = fanned_out(links, large_teams, "login").groupBy("start", "repo_id").agg(F.sum("chance").alias("chance"))
+    by_teams = fanned_out(checkpoint(team_ends), hubs.drop("login"), "start")
+    reached = (
+        by_teams.unionByName(fanned_out(links, hubs.drop("start"), "login"), allowMissingColumns=True)
+        .groupBy("circle", "repo_id")
+        .agg(F.expr("coalesce(sum(chance), 0) AS chance"), F.sort_array(F.collect_list("login")).alias("logins"))
+        .withColumn("through", F.to_json("logins"))
     )
-    walks = walks.withColumn("walk", F.explode(F.sequence(F.lit(1), each)))
-    ends = step(step(walks, "repo_id", "person_place", "people"), "login", "repo_place", "repos")
-    visits = ends.groupBy("walker", "sent", "repo_id").count()
-    return visits.selectExpr("walker AS login", "repo_id", "count / sent AS score")
+    order = {"place": [highest_first("chance").cast("float"), "repo_id"]}
+    return checkpoint(with_ranks(reached, order, within=["circle", "through"]).drop("through"))
+
+
+def _with_hub_paths(
+    ends: DataFrame, circles: DataFrame, beyond: DataFrame, prolific: DataFrame, own: DataFrame, count: int
+) -> DataFrame:
+    """Add the ``chance`` of the paths through hubs, to the other paths' ``ends`` and to the first places beyond hubs.
+
+    Any other repository has a full list ahead of it that scores at least as much.
+    """
+    places = _places(own).withColumnRenamed("login", "walker")
+    places = skew_join(places, circles, ["walker"], at_most=count, like=own.selectExpr("login AS walker"))
+    leading = skew_join(places, beyond, ["circle", "place"], at_most=count)
+    known = skew_join(ends.drop("chance"), circles, ["walker"], at_most=count)
+    known = skew_join(known, beyond, ["circle", "repo_id"], at_most=count)
+    reached = checkpoint(leading.unionByName(known).select("walker", "repo_id", "chance", "logins").distinct())
+    by_people = reached.select("walker", "repo_id", F.explode("logins").alias("login"))
+    by_people = skew_join(by_people, prolific, ["walker", "login"], at_most=count)
+    return ends.unionByName(reached.drop("logins")).unionByName(by_people.drop("login"))
 
 
 def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
@@ -53,7 +102,7 @@ def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
     the list, with scores below zero.
     """
     own, owned = checkpoint_and_count(skew_join(members, people, ["login"], "left_semi", at_most=count))
-    similar = _walk_ends(members, own).join(own, ["login", "repo_id"], "left_anti")
+    similar = _walk_ends(members, own, count).join(own, ["login", "repo_id"], "left_anti")
     by_score = [F.desc("score"), "repo_id"]
     similar = checkpoint(top_per_group(similar, ["login"], by_score, RECOMMENDATIONS))
     served = similar.where(F.col("position") == RECOMMENDATIONS).select("login")
@@ -63,19 +112,23 @@ def recommend(members: DataFrame, count: int, people: DataFrame) -> DataFrame:
     return top_per_group(best_offers, ["login"], by_score, RECOMMENDATIONS)
 
 
-def _popular_others(members: DataFrame, own: DataFrame, at_most: int) -> DataFrame:
-    """Popular repositories for each person of ``own``, looking far enough down the list to pass all of their own."""
-    chart = with_ranks(members.groupBy("repo_id").count(), {"place": [highest_first("count"), "repo_id"]})
+def _places(own: DataFrame) -> DataFrame:
+    """For each ``login``, every ``place`` of a list that they may need in order to pass all their own repositories."""
     start, last = F.col("start"), F.col("count") + RECOMMENDATIONS
-    places = (
+    return (
         own.groupBy("login")
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_STRETCH))))
         .repartition("login", "start")
         .select("login", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, last))).alias("place"))
     )
+
+
+def _popular_others(members: DataFrame, own: DataFrame, at_most: int) -> DataFrame:
+    """Popular repositories for each person of ``own``, looking far enough down the list to pass all of their own."""
+    chart = with_ranks(members.groupBy("repo_id").count(), {"place": [highest_first("count"), "repo_id"]})
     return (
-        skew_join(places, chart, ["place"], at_most=at_most)
+        skew_join(_places(own), chart, ["place"], at_most=at_most)
         .selectExpr("login", "repo_id", "-1 / count AS score")
         .join(own, ["login", "repo_id"], "left_anti")
     )

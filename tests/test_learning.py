@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -156,6 +157,36 @@ def test_recommendations(source):
         assert sum(row["is_hidden"] for rows in lists.values() for row in rows) >= 0.1 * len(hidden)
 
 
+def walk_chances(links):
+    """For each person, the chance that a two-step walk ends at each repository that is not theirs."""
+    own, teams, chances = defaultdict(set), defaultdict(set), defaultdict(Counter)
+    for repo, login in links:
+        own[login].add(repo)
+    for repo, login in links:
+        if len(own[login]) > 1:
+            teams[repo].add(login)
+    for team in teams.values():
+        for login, mate in permutations(team, 2):
+            for end in own[mate] - own[login]:
+                chances[login][end] += 1 / len(own[login]) / (len(team) - 1) / (len(own[mate]) - 1)
+    return chances
+
+
+@pytest.mark.parametrize("hub_size", [12, 256])
+def test_recommendations_are_the_likeliest_ends_of_a_walk(spark, monkeypatch, hub_size):
+    monkeypatch.setattr(recommendations, "HUB_SIZE", hub_size)
+    draw, found = Random(2), defaultdict(list)
+    links = {(repo, f"p{person}") for person in range(150) for repo in draw.sample(range(200), draw.randint(1, 6))}
+    links |= {(repo, f"p{person}") for repo in range(3) for person in draw.sample(range(150), 60)}
+    links |= {(repo, f"p{person}") for person in range(3) for repo in draw.sample(range(200), 70)}
+    members, chances = spark.createDataFrame(sorted(links), "repo_id bigint, login string"), walk_chances(links)
+    for row in recommendations.recommend(members, len(links), members.select("login")).where("score > 0").collect():
+        assert row.score == pytest.approx(chances[row.login][row.repo_id])
+        found[row.login].append(row.score)
+    for login, ends in chances.items():
+        assert sorted(found[login]) == pytest.approx(sorted(ends.values())[-10:])
+
+
 def test_someone_on_nearly_every_repository_is_offered_the_rest(spark):
     links = [(repo, "busy") for repo in range(30)] + [(repo, f"p{repo}") for repo in (29, 40, 41)]
     found = recommendations.recommend_and_check(spark.createDataFrame(links, "repo_id bigint, login string"))
