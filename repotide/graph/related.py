related_repos: stop reshuffling rows that cannot give a partner

Symptom: related_repos wrote and read 155 MB of shuffle for 15 MB of contributor rows.
Evidence: All memberships went by login twice (33 MB) before people with one repository were dropped. Every listed pair, mostly with a single shared person, then went through the hub lookup and both merges (53 MB).
Fix: Count a person's repositories in one salted shuffle. Drop a pair as soon as it is counted unless it can still reach the minimum, look hubs up only where both sides have some, and rank repositories without hubs directly. Size and hub flags are attached in one join. No broadcast hint is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 536 -> 568 s, shuffle 1.73 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 239 -> 107 MB; at 6 GB of input CPU 1700 -> 1297 s, shuffle 10.24 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1209 -> 470 MB; with hot keys, at 1 GB of input CPU 542 -> 470 s, shuffle 1.73 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 107 MB.

@@ -3,7 +3,8 @@
 Of all repositories that share the same people with a given one, the smallest are the most similar to it. The more
 repositories a person has, the more use is made of that:
 
-* Most people have a handful. The few pairs among those are listed and counted.
+* Most people have a handful. The few pairs among those are listed and counted. That settles every repository which
+  has only such people.
 * The rest are *hubs*. Repositories with the same hubs form a *class*, and only a class's smallest members are offered
   as partners. Cheap candidates first give each repository a *floor* under its last wanted similarity. It then looks for
   better ones through just enough of its rarest hubs, and keeps the best as it goes, so these pairs are never stored.
@@ -39,6 +40,7 @@ _PROBES_PER_TASK = 1_000
 _PAIR = ("repo_id", "size", "other_repo_id", "other_size")
 _SMALLEST_FIRST = ("other_size", "other_repo_id")
 _SHARED_GIANTS = "coalesce(bit_count(giants & other_giants), 0)"
+_MAY_SHARE_LESSER_HUBS = "(has_lesser_hubs AND other_has_lesser_hubs) IS TRUE"
 
 
 def related_repos(
@@ -55,19 +57,18 @@ def related_repos(
 
     ``members`` are ``count`` distinct memberships. They are read several times, so checkpoint them first.
     """
-    degrees = members.groupBy("login").agg(F.count("*").alias("degree")).where("degree > 1")
     sizes = members.groupBy("repo_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    links = skew_join(members, degrees, ["login"], at_most=count)
-    links = skew_join(links, sizes, ["repo_id"], at_most=count, other_at_most=count, like=members)
+    links = salt(members.where("login IS NOT NULL"), ["login"], at_most=count).with_key_count("degree")
     is_hub = F.col("degree") > hub_degree
-    links, found = checkpoint_and_measure(links, hub_links=F.count_if(is_hub))
+    links, found = checkpoint_and_measure(links.where("degree > 1"), hub_links=F.count_if(is_hub))
 
     ordinary = links.where(~is_hub).drop("degree")
     if found["hub_links"]:
-        hubs = _Hubs(_with_giant_bit(links.where(is_hub), giants), count, partners, min_shared, listed_hubs)
+        hubs = _Hubs(_with_giant_bit(links.where(is_hub), giants), sizes, count, partners, min_shared, listed_hubs)
         best = hubs.best_partners(ordinary)
     else:
-        best = _best(_listed_pairs(ordinary), partners, min_shared)
+        sized = skew_join(ordinary, sizes, ["repo_id"], at_most=count, other_at_most=count)
+        best = _best(_listed_pairs(sized), partners, min_shared)
     return best.selectExpr(
         "repo_id", "position", "other_repo_id AS related_id", "shared AS shared_people", "similarity"
     )
@@ -120,17 +121,26 @@ def _with_giant_bit(hub_links: DataFrame, giants: int) -> DataFrame:
 
 
 class _Hubs:
-    """The search through the hubs' links. ``repos`` has a row for each repository with any."""
+    """The search through the hubs' links. A *lesser* hub is one that is no giant.
 
-    def __init__(self, hub_links: DataFrame, at_most: int, partners: int, min_shared: int, listed_hubs: int):
+    ``teams`` has every repository of ``sizes``, with null ``giants`` if it has no hub. ``repos`` has those with a hub.
+    """
+
+    def __init__(
+        self, hub_links: DataFrame, sizes: DataFrame, at_most: int, partners: int, min_shared: int, listed_hubs: int
+    ):
         self.at_most, self.partners, self.min_shared = at_most, partners, min_shared
         # A class is named by a 128-bit hash of its hubs, which needs no list of them.
         fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "login")) for half in ("high", "low")))
-        repos = hub_links.groupBy("repo_id", "size").agg(
+        lesser_hubs = F.count_if(F.col("bit") == 0)
+        by_repo = hub_links.groupBy("repo_id").agg(
             fingerprint.alias("class"),
             F.bit_or("bit").alias("giants"),
-            (F.count_if(F.col("bit") == 0) > listed_hubs).alias("is_crowded"),
+            (lesser_hubs > 0).alias("has_lesser_hubs"),
+            (lesser_hubs > listed_hubs).alias("is_crowded"),
         )
+        self.teams = checkpoint(sizes.join(by_repo, "repo_id", "left"))
+        repos = self.teams.where("giants IS NOT NULL").drop("has_lesser_hubs")
         offered = self._smallest(_as_other(repos), "other_class").selectExpr("other_repo_id", "true")
         self.repos = checkpoint(repos.join(offered.toDF("repo_id", "is_offered"), "repo_id", "left").drop("class"))
         lesser = hub_links.where("bit = 0").select("repo_id", "login", "degree")
@@ -145,11 +155,14 @@ class _Hubs:
 
         rarest = lists.withColumn("login", F.get("hubs", 0))
         guesses = self._compared(self._join(rarest, self._smallest(offers, "login"), "login"))
-        known = checkpoint(self._merged(self._in_full(ordinary), self._by_giants(), self._with_crowded(), guesses))
-        return self._merged(known, _best(self._above_floor(lists, offers, known), self.partners, self.min_shared))
+        listed = self._contenders(ordinary)
+        known = checkpoint(self._merged(self._in_full(listed), self._by_giants(), self._with_crowded(), guesses))
+        searched = self._merged(known, _best(self._above_floor(lists, offers, known), self.partners, self.min_shared))
+        without_hubs = _in_both_directions(listed, ["repo_id", "size", "giants"]).where("giants IS NULL")
+        return searched.union(_best(without_hubs, self.partners, self.min_shared))
 
-    def _join(self, rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return skew_join(rows, other, [key], how, at_most=self.at_most)
+    def _join(self, rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+        return skew_join(rows, other, [key], at_most=self.at_most)
 
     def _smallest(self, rows: DataFrame, within: str) -> DataFrame:
         # One more than wanted is offered, since a repository may find itself among the smallest.
@@ -157,8 +170,8 @@ class _Hubs:
 
     def _merged(self, *claims: DataFrame) -> DataFrame:
         pairs = reduce(DataFrame.union, (rows.select(*_PAIR, "shared") for rows in claims))
-        pairs = pairs.where("repo_id != other_repo_id").groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-        return _best(pairs, self.partners, self.min_shared)
+        pairs = pairs.where(f"repo_id != other_repo_id AND shared >= {self.min_shared}")
+        return _best(pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), self.partners, self.min_shared)
 
     @staticmethod
     def _compared(pairs: DataFrame) -> DataFrame:
@@ -180,15 +193,25 @@ class _Hubs:
         compared = self._compared(possible.where("repo_id != other_repo_id"))
         return compared.where((_similarity() >= F.col("floor")) & (F.get("common", 0) == F.col("login")))
 
-    def _in_full(self, ordinary: DataFrame) -> DataFrame:
-        """The listed pairs with their shared hubs added. Those of the smaller repository are looked up in the other."""
-        links = self._join(ordinary, self.repos.select("repo_id", "giants"), "repo_id", "left")
-        pairs = checkpoint(_listed_pairs(links).where("(size, repo_id) < (other_size, other_repo_id)"))
+    def _contenders(self, ordinary: DataFrame) -> DataFrame:
+        """The listed pairs that can share enough people, the smaller repository first. ``shared`` includes giants."""
+        links = self._join(ordinary, self.teams.select("repo_id", "size", "giants", "has_lesser_hubs"), "repo_id")
+        pairs = _listed_pairs(links).where("(size, repo_id) < (other_size, other_repo_id)")
+        pairs = pairs.withColumn("shared", F.expr(f"shared + {_SHARED_GIANTS}"))
+        return checkpoint(pairs.where(f"shared >= {self.min_shared} OR {_MAY_SHARE_LESSER_HUBS}"))
+
+    def _in_full(self, listed: DataFrame) -> DataFrame:
+        """The listed pairs of the repositories that have hubs, with their shared lesser hubs added.
+
+        Where both repositories have lesser hubs, those of the smaller are looked up in the other.
+        """
+        pairs, complete = listed.where(_MAY_SHARE_LESSER_HUBS), listed.where(f"NOT {_MAY_SHARE_LESSER_HUBS}")
         key, hubs = ["repo_id", "other_repo_id"], self.links.select("repo_id", "login")
         common = self._join(pairs.select(key), hubs, "repo_id").join(_as_other(hubs, "login"), [key[1], "login"])
         counted = pairs.join(common.groupBy(key).count(), key, "left")
-        counted = counted.withColumn("shared", F.expr(f"shared + coalesce(count, 0) + {_SHARED_GIANTS}"))
-        return _in_both_directions(counted, ["repo_id", "size"])
+        counted = counted.withColumn("shared", F.expr("shared + coalesce(count, 0)")).drop("count")
+        claims = _in_both_directions(complete.unionByName(counted), ["repo_id", "size", "giants"])
+        return claims.where("giants IS NOT NULL")
 
     def _with_crowded(self) -> DataFrame:
         """The pairs of the few repositories that have too many hubs for a list, counted hub by hub."""

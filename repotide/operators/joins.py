@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -58,6 +58,18 @@ class Salted:
         copies = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), self.lanes - 1)))
         return self.rows.join(copies, self._join_key, how).drop("_lane")
 
+    def with_key_count(self, name: str) -> DataFrame:
+        """The rows with the number of rows that have their key, which must not be null.
+
+        The rows are shuffled once and counted where they land. Only the totals of hot keys are counted apart.
+        """
+        counted = self.rows.withColumn(name, F.count("*").over(Window.partitionBy(*self._join_key)))
+        if self.lanes is None:
+            return counted
+        totals = self.rows.where(self.lanes > 1).groupBy(*self.key).agg(F.count("*").alias("_total"))
+        counted = replace(self, rows=counted).join(totals, "left")
+        return counted.withColumn(name, F.coalesce("_total", name)).drop("_total")
+
     def spread(self) -> Salted:
         """Use all tasks for a join that multiplies the rows, which Spark would otherwise size by its small input."""
         partitions = settings.shuffle_partitions(self.rows.sparkSession)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -87,3 +90,22 @@ def rows_scanned(collected: DataFrame) -> int:
         return sum(below(node.children().apply(index)) for index in range(node.children().size()))
 
     return below(collected._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled(build: Callable[[], DataFrame]) -> list[tuple[set[str], int]]:
+    """The columns and the number of rows of each shuffle behind a result, those of its checkpoints included."""
+
+    def below(node) -> Iterator[tuple[set[str], int]]:
+        name = node.nodeName()
+        if name == "Exchange":
+            yield set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    with mock.patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=ClassicFrame.checkpoint) as saved:
+        result = build()
+    result.collect()
+    steps = [*(call.args[0] for call in saved.call_args_list), result]
+    return [shuffle for step in steps for shuffle in below(step._jdf.queryExecution().executedPlan())]

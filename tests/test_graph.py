@@ -20,7 +20,7 @@ from repotide.operators.lineage import checkpoint_and_count
 from repotide.plans.cleaning import memberships
 from repotide.plans.sql import CATEGORISED_REPOS, COMMIT_TOTALS, MEMBERSHIPS
 from repotide.schemas import RAW_CONTRIBUTORS, RAW_REPOS
-from tests.compare import assert_same_rows, by, records, run_sql
+from tests.compare import assert_same_rows, by, records, rows_shuffled, run_sql
 from tests.rows import fetch, frame, member
 
 
@@ -211,6 +211,33 @@ def test_people_on_every_repository_do_not_pair_them_all(spark):
     assert found.first() == (500_000, 1.0, 1_199)
 
 
+def test_people_with_one_repository_are_shuffled_once(strained):
+    # Only two people, who share the first two repositories, have more than one.
+    members = strained.range(3_000).selectExpr("id div 2 AS repo_id", "string(if(id < 4, id % 2, id)) AS login")
+    shuffles = rows_shuffled(lambda: related_repos(members, 3_000))
+    assert 3_000 <= sum(rows for columns, rows in shuffles if "login" in columns) < 3_100
+
+
+def test_pairs_that_cannot_share_enough_people_are_shuffled_only_to_be_counted(strained):
+    # On a grid, each repository shares one person with those in its row and another with those in its column.
+    teams = {repo: {f"row{repo // 8}", f"column{repo % 8}"} for repo in range(64)}
+    teams |= {repo: {"hub", f"own{repo}"} for repo in range(100, 110)}
+    members = frame(strained, RAW_CONTRIBUTORS, [member(repo, login) for repo in teams for login in teams[repo]])
+    shuffles = rows_shuffled(lambda: related_repos(memberships(members), members.count(), hub_degree=8))
+    pairs = 16 * math.comb(8, 2)
+    assert pairs <= sum(rows for columns, rows in shuffles if {"repo_id", "other_repo_id"} <= columns) < 2 * pairs
+
+
+@pytest.mark.parametrize("hub_degree", [2, 99])
+def test_a_null_login_counts_towards_a_team_but_no_null_links_anything(strained, hub_degree):
+    teams = {repo: {None, f"p{repo // 2}", f"q{repo // 4}"} for repo in range(40)}
+    rows = [(repo, login) for repo in teams for login in teams[repo]] + [(None, "p0"), (None, "q0"), (None, None)]
+    members = strained.createDataFrame(rows, "repo_id bigint, login string")
+    found = related_repos(members, len(rows), hub_degree=hub_degree, giants=2)
+    strangers = {repo: {login or f"unknown{repo}" for login in team} for repo, team in teams.items()}
+    assert sorted(found.collect()) == closest_teams(strangers, 2)
+
+
 def test_a_topic_that_goes_with_everything_does_not_glue_themes_together(spark):
     lists = [["yolo", "camera", "lens"]] * 6 + [["audio", "speech"]] * 5 + [["camera"], ["speech"]] + [["solo"]] * 9
     repos = frame(spark, RAW_REPOS, [fetch(number, topics=[*topics, "python"]) for number, topics in enumerate(lists)])

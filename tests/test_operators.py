@@ -102,6 +102,13 @@ def test_a_salted_join_equals_a_plain_one(strained, skewed, how):
     assert_same_rows(skew_join(skewed, other, ["team"], how), skewed.join(other, "team", how))
 
 
+@pytest.mark.parametrize("hot_above", [12, 10_000], ids=["salted", "plain"])
+def test_a_key_is_counted_over_all_its_lanes(skewed, hot_above):
+    rows = skewed.select("team", "points").where("team IS NOT NULL")
+    expected = rows.withColumn("size", F.count("*").over(Window.partitionBy("team")))
+    assert_same_rows(salt(rows, ["team"], hot_above=hot_above).with_key_count("size"), expected)
+
+
 def test_salt_spreads_only_the_hot_key_even_if_its_rows_are_copies(spark):
     rows = spark.range(0, 600_000, numPartitions=32).selectExpr("if(id % 3 = 0, -1, id) AS key")
     lanes = salt(rows, ["key"]).rows.groupBy(F.expr("key = -1 AS is_hot"), "_lane").count().collect()
