@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide import settings
 from repotide.functions.scores import language_key
 from repotide.functions.times import time_literal
 from repotide.operators.distributions import with_standing
@@ -48,19 +48,22 @@ def health_rollup(scored: DataFrame) -> DataFrame:
     """Size and health for every combination of category, language and license; a null label means all.
 
     The rows are first reduced to a histogram over days since the last push, which the calendar bounds. Only that is
-    multiplied by the cube, and the exact medians are read off it.
+    multiplied by the cube, and the exact medians are read off it. It is dealt out by day before that, so each task
+    finishes all the subtotals of its days by itself.
     """
     labels, days = ["category", "language", "license"], "days_since_push"
     sums = [F.sum(name).alias(name) for name in ("repos", "stars", "momentum_score", "maintenance_score")]
-    subsets = [[*subset, days] for size in range(len(labels) + 1) for subset in combinations(labels, size)]
-    histograms = (
+    bars = (
         scored.withColumns({"language": language_key(), "repos": F.lit(1)})
         .fillna({"license": "none"})
         .groupBy(*labels, days)
         .agg(*sums)
-        .groupingSets(subsets, *labels, days)
-        .agg(*sums)
+        .repartition(settings.shuffle_partitions(scored.sparkSession), days)
     )
+    # With grouping sets, Spark would forget that the rows are dealt out by day and shuffle them again.
+    for label in labels:
+        bars = bars.withColumn(label, F.explode(F.array(label, F.lit(None))))
+    histograms = bars.groupBy(*labels, days).agg(*sums)
     group, repos = Window.partitionBy(*labels), F.sum("repos")
     so_far = repos.over(group.orderBy(days))
     holds_middle = repos.over(group).between(2 * (so_far - F.col("repos")), 2 * so_far)

@@ -8,12 +8,12 @@ from itertools import combinations_with_replacement
 
 import pytest
 
-from repotide.analytics import estimates, history, people, queries, releases, topics
+from repotide.analytics import ecosystem, estimates, history, people, queries, releases, topics
 from repotide.domain import AS_OF
 from repotide.plans.scoring import RANKED_TERMS
 from repotide.plans.sql import CATEGORISED_REPOS, MEMBERSHIPS, SCORED_REPOS
-from repotide.schemas import RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS, REPO_SNAPSHOTS
-from tests.compare import by, column, records, run_sql
+from repotide.schemas import RAW_CONTRIBUTORS, RAW_RELEASES, RAW_REPOS, REPO_SNAPSHOTS, REPOS
+from tests.compare import by, column, records, rows_shuffled, run_sql
 from tests.rows import ago, fetch, frame, member, release, star_series
 
 
@@ -51,6 +51,24 @@ def test_a_huge_list_of_one_off_tags_still_counts_without_being_squared(spark):
     assert topics.topic_pairs(repos).collect() == [("a", "b", 3, 3, 3, 3 * 4 / 9)]
 
 
+def test_the_subtotals_of_the_rollup_are_shuffled_once(strained):
+    scored = strained.range(100).selectExpr("'NLP'", "'Go'", "'MIT'", "1", "int(id)", "0.5D", "0.25D")
+    shuffles = rows_shuffled(lambda: ecosystem.health_rollup(scored.toDF(*ecosystem.ROLLUP_COLUMNS)))
+    assert [rows for _, rows in shuffles if rows > 100] == [8 * 100]
+
+
+def test_the_rollup_counts_copies_and_tells_a_missing_label_from_a_subtotal(strained):
+    rows = [("NLP", None, None, 1, 0, 0.5, 1.0)] * 2 + [("NLP", "Go", None, None, day, 0.25, 0.0) for day in (3, 9999)]
+    rollup = ecosystem.health_rollup(frame(strained, REPOS, [dict(zip(ecosystem.ROLLUP_COLUMNS, row)) for row in rows]))
+    figures = {"unknown": (2, 2, 0.5, 1.0, 0), "go": (2, None, 0.25, 0.0, 5001), None: (4, 2, 0.375, 0.5, 1.5)}
+    assert Counter(rollup.collect()) == Counter(
+        (category, language, license_code, *figures[language])
+        for category in ("NLP", None)
+        for language in figures
+        for license_code in ("none", None)
+    )
+
+
 @pytest.fixture(params=["sf0.1", "odd", "empty"])
 def source(request, datasets):
     return datasets[request.param]
