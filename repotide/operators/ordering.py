@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide import settings
+from repotide.operators.joins import has_fixed_width
 from repotide.operators.slices import Order, slice_rows
 
 
@@ -27,8 +28,10 @@ def with_ranks(
     """Add each row's place in its group, from 1, by each named order; and the group's ``size`` if that is named.
 
     No task holds a large group; see :mod:`repotide.operators.slices`. The rows are checkpointed now and shuffled once
-    per order, so leave out the columns that are not needed.
+    per order, or once in all if they carry texts or lists, so leave out the columns that are not needed.
     """
+    if len(ranks) > 1 and not has_fixed_width(rows.drop(*within)):
+        return _with_joined_ranks(rows, ranks, within, size)
     sliced = slice_rows(rows, *ranks.values(), within=within)
     columns = {name: sliced.position(index) for index, name in enumerate(ranks)}
     if size:
@@ -36,6 +39,23 @@ def with_ranks(
     return sliced.with_columns(**columns)
 
 
+def _with_joined_ranks(
+    rows: DataFrame, ranks: Mapping[str, Order], within: Sequence[str], size: str | None
+) -> DataFrame:
+    """Send only the sort keys from one order to the next, and join their places to the rows at the end.
+
+    They meet on a row number that the checkpoint fixes. Unlike a key of the data, it is never null, repeated or hot.
+    """
+    sliced = slice_rows(rows.withColumn("_row", F.monotonically_increasing_id()), *ranks.values(), within=within)
+    places = sliced.unsliced
+    for index, name in enumerate(ranks):
+        places = sliced.along(index, places).withColumn(name, sliced.position(index))
+        if size and index == 0:
+            places = places.withColumn(size, sliced.group_size())
+    added = [*ranks, size] if size else list(ranks)
+    return sliced.unsliced.drop(*added).join(places.select("_row", *added), "_row").drop("_row")
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Only those rows meet in one task."""
     return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))

@@ -37,10 +37,11 @@ _SLICES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class _Slicing:
-    """One sort order, the column that numbers its slices, and the slices of each group that was cut."""
+    """One sort order, the column that numbers its slices, its cuts, and the slices of each group that was cut."""
 
     order: Order
     column: str
+    cuts: list[dict]
     cut_groups: list[range]
 
     def lookup(self, by_slice: dict[int, object], data_type: DataType) -> Column:
@@ -51,9 +52,13 @@ class _Slicing:
 
 @dataclass(frozen=True)
 class SlicedRows:
-    """Checkpointed ``rows`` with their slice numbers, and window functions over them. Made by :func:`slice_rows`."""
+    """Checkpointed ``rows`` with their slice numbers, and window functions over them. Made by :func:`slice_rows`.
+
+    ``unsliced`` reads the same checkpoint without working out any slice number.
+    """
 
     rows: DataFrame
+    unsliced: DataFrame
     within: Sequence[str]
     slicings: Sequence[_Slicing]
     weight: str | None = None
@@ -90,6 +95,15 @@ class SlicedRows:
         """The rows as they came, with the given columns added."""
         return self.rows.withColumns(columns).drop(*(slicing.column for slicing in self.slicings))
 
+    def along(self, order: int, rows: DataFrame) -> DataFrame:
+        """The :attr:`unsliced` ``rows``, with any added columns, sliced and dealt out for a window by one order.
+
+        All tasks are used. Bare sort keys compress so well that Spark would otherwise crowd them into a few.
+        """
+        slicing, partitions = self.slicings[order], settings.shuffle_partitions(rows.sparkSession)
+        keyed = rows.withColumn(slicing.column, _sort_key(self.within, slicing.order))
+        return bucketise(keyed, {slicing.column: slicing.cuts}).repartition(partitions, *self.within, slicing.column)
+
     def narrowed_to(self, rows: DataFrame) -> SlicedRows:
         """The same slices over some of :attr:`rows`. A second window over those needs no further shuffle."""
         return replace(self, rows=rows)
@@ -150,8 +164,8 @@ def slice_rows(rows: DataFrame, *orders: Order, within: Sequence[str] = (), weig
     cuts, slicings = {}, []
     for column, order in zip(keys, orders):
         cuts[column], cut_groups = _with_ends([group[column] for group in large_groups], len(within))
-        slicings.append(_Slicing(order, column, cut_groups))
-    return SlicedRows(bucketise(keyed, cuts), within, slicings, weight)
+        slicings.append(_Slicing(order, column, cuts[column], cut_groups))
+    return SlicedRows(bucketise(keyed, cuts), rows, within, slicings, weight)
 
 
 def _sort_key(within: Sequence[str], order: Order) -> Column:

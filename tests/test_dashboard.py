@@ -10,7 +10,7 @@ import pytest
 from repotide.dashboard import cards, lists, queries, sql
 from repotide.plans.queries import clean_repos
 from repotide.schemas import RAW_CONTRIBUTORS, REPOS
-from tests.compare import by, column, records, run_sql
+from tests.compare import by, column, records, rows_shuffled, run_sql
 from tests.rows import ago, frame, member
 
 
@@ -33,6 +33,22 @@ def test_no_pick_lists_everything_but_no_tick_lists_nothing(repos):
     assert column(lists.leaderboard(repos, ["NLP", "AI Agents"]), "id", "momentum_position") == [1, 4, 2]
 
 
+def test_the_leaderboard_shuffles_names_once_for_its_three_orders(strained):
+    rows = [{"id": number, "full_name": f"owner/repo{number}", "category": "NLP"} for number in range(50)]
+    shuffles = rows_shuffled(lambda: lists.leaderboard(frame(strained, REPOS, rows)))
+    assert [count for columns, count in shuffles if "full_name" in columns] == [50]
+
+
+def test_the_leaderboard_gives_null_and_repeated_ids_places_of_their_own(strained):
+    names = ("id", "stars", "momentum_score", "maintenance_score")
+    values = [(1, 9, 0.25, None), (1, 5, 0.75, 0.5), (None, 5, None, 1.0), (None, None, 0.5, 0.25)]
+    rows = [{"category": "NLP", **dict(zip(names, row))} for row in values + [(2, None, None, None)] * 20]
+    board = lists.leaderboard(frame(strained, REPOS, rows))
+    places = sorted(board.select("position", "momentum_position", "maintenance_position").collect())
+    assert places[:4] == [(1, 3, 4), (2, 4, 1), (3, 1, 2), (4, 2, 3)]
+    assert [sorted(order) for order in zip(*places)] == [list(range(1, 25))] * 3
+
+
 def test_the_age_limit_includes_its_last_day_and_has_a_range(repos):
     assert column(lists.rising_stars(repos, 7), "id", "position") == [1, 4]
     with pytest.raises(ValueError):

@@ -47,6 +47,15 @@ def test_sliced_ranks_equal_a_plain_window(skewed, within):
     assert_same_rows(with_ranks(skewed, orders, within=within, size="size"), expected)
 
 
+@pytest.mark.parametrize("within", [[], ["team"]])
+def test_rows_with_texts_get_the_ranks_of_rows_without(skewed, within):
+    orders = {"up": ["points", "id"], "down": [highest_first("points"), "id"]}
+    bare, note = skewed.select("id", *within, "points"), F.col("points").cast("string")
+    found = with_ranks(bare.withColumn("note", note), orders, within=within, size="size")
+    expected = with_ranks(bare, orders, within=within, size="size").withColumn("note", note)
+    assert_same_rows(found, expected.select(*bare.columns, "note", *orders, "size"))
+
+
 def test_neighbours_are_found_across_slices_without_a_value(skewed):
     sparse = skewed.withColumn("mark", F.when(F.col("id") % 97 == 5, F.struct("id", "points")))
     sliced, by_id = slice_rows(sparse, ["id"], within=["team"]), Window.partitionBy("team").orderBy("id")
