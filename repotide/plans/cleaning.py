@@ -27,8 +27,11 @@ def clean_repos(raw_repos: DataFrame) -> DataFrame:
 
 
 def categorised_repos(raw_repos: DataFrame) -> DataFrame:
-    """The cleaned repositories with their ``category`` and the ``matched_topic`` that decided it."""
-    matched = clean_repos(raw_repos).withColumn("matched_topic", matched_topic())
+    """The cleaned repositories with their ``category`` and the ``matched_topic`` that decided it.
+
+    Topics are matched before the latest fetch is picked, so only a query that uses the lists has to shuffle them.
+    """
+    matched = clean_repos(raw_repos.withColumn("matched_topic", matched_topic()))
     return matched.withColumn("category", category(F.col("matched_topic")))
 
 

@@ -6,13 +6,14 @@ import re
 
 import pytest
 
+from repotide.analytics import queries as analytics
 from repotide.dashboard import queries as dashboard
 from repotide.domain import AS_OF
 from repotide.ingestion import search_pages
 from repotide.plans import queries as plans
 from repotide.plans.scoring import repos_table
 from repotide.sources.inputs import Inputs
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_shuffled
 
 
 @pytest.fixture
@@ -35,6 +36,11 @@ def test_texts_are_not_read_where_they_are_not_shown(source, query):
     assert not re.search("ReadSchema: .*(readme_content|description)", plan_of(query(*source)))
 
 
+@pytest.mark.parametrize("query", [dashboard.leaderboard, analytics.health_rollup])
+def test_topic_lists_are_not_shuffled_just_to_name_a_category(source, query):
+    assert not any("topics" in columns for columns, _ in rows_shuffled(lambda: query(*source)))
+
+
 def test_the_scored_table_shuffles_readmes_once_and_nothing_into_one_task(source):
     data = Inputs(*source)
     plan = plan_of(repos_table(data.raw_repos, data.raw_contributors, data.raw_releases, AS_OF))

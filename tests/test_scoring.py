@@ -53,6 +53,13 @@ def test_the_owners_first_known_topic_decides_the_category(spark):
     }
 
 
+def test_only_the_latest_usable_fetch_decides_the_category(spark):
+    older = [fetch(number, topics=["nlp"], fetched_at=ago(9)) for number in (1, 2, 3, None)]
+    newer = [fetch(1, topics=None), fetch(2, topics=["rag"], is_fork=None), *[fetch(3, topics=[None, "yolo"])] * 2]
+    found = by(cleaning.categorised_repos(frame(spark, RAW_REPOS, older + newer)), "id", "topics", "category")
+    assert found == {1: ([], "Other AI"), 2: (["nlp"], "NLP"), 3: ([None, "yolo"], "Computer Vision")}
+
+
 @pytest.mark.parametrize("as_of", [AS_OF, AS_OF.replace(hour=14, tzinfo=timezone(timedelta(hours=2)))])
 def test_days_are_whole_24_hour_periods_cut_toward_zero(strained, as_of):
     times = [ago(2), ago(2, microseconds=-1), ago(0.5), ago(-0.5), ago(-1.5), ago(120)]
